@@ -1,0 +1,86 @@
+"""Merge changes into a stored table, for file formats that have no ``MERGE INTO``."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trophylake.operators.joins import lookup
+from trophylake.sources.warehouse import TableEntry, Warehouse
+
+BUCKET = "key_bucket"
+BUCKET_BYTES_SETTING = "spark.trophylake.bucketBytes"
+
+_DEFAULT_BUCKET_BYTES = 1 << 30
+_MAX_BUCKETS = 1024
+_GROWTH = 4
+
+
+class KeyedTable:
+    """A table partitioned by a hash of ``spread_by``; a merge rewrites only the buckets that it touches.
+
+    The table starts as one bucket. When its buckets have outgrown ``spark.trophylake.bucketBytes``,
+    the next merge spreads it over four times as many. A merge that names its ``batch_id`` is skipped
+    if the table has seen that batch or a later one; the id is saved together with the merged rows, so
+    even sums are applied exactly once.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, spread_by: Sequence[str]):
+        self.warehouse = warehouse
+        self.name = name
+        self.spread_by = spread_by
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self.name)
+
+    def rows(self) -> DataFrame:
+        return self.warehouse.table(self.name).drop(BUCKET)
+
+    def fold(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Store ``combine`` of the stored rows and the batch. Its result must keep the batch's columns."""
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            return combine(batch if stored is None else stored.select(batch.columns).union(batch))
+
+        self._rewrite(batch, merged, batch_id)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows that match a row of ``groups`` in all its columns, and insert ``rows``."""
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            return rows if stored is None else lookup(stored, groups, groups.columns, "anti").unionByName(rows)
+
+        self._rewrite(groups, merged, None)
+
+    def _rewrite(
+        self, touched: DataFrame, merged: Callable[[DataFrame | None], DataFrame], batch_id: int | None
+    ) -> None:
+        entry = self.warehouse.entry(self.name)
+        notes = dict(entry.notes if entry else {"buckets": 1})
+        if batch_id is not None:
+            if batch_id <= notes.get("batch", -1):
+                return
+            notes["batch"] = batch_id
+
+        buckets = notes["buckets"]
+        replaced = list(range(buckets))
+        if entry and self._has_outgrown(entry):
+            notes["buckets"] = buckets = buckets * _GROWTH
+        elif buckets > 1:
+            replaced = [row[0] for row in touched.selectExpr(self._bucket(buckets)).distinct().collect()]
+
+        stored = self.warehouse.table(self.name).where(F.col(BUCKET).isin(replaced)).drop(BUCKET) if entry else None
+        rows = merged(stored).selectExpr("*", self._bucket(buckets))
+        if buckets > _GROWTH:
+            rows = rows.hint("rebalance", BUCKET)
+        self.warehouse.replace_partitions(self.name, rows, BUCKET, replaced, notes)
+
+    def _bucket(self, buckets: int) -> str:
+        number = f"int(pmod(xxhash64({', '.join(self.spread_by)}), {buckets}))" if buckets > 1 else "0"
+        return f"{number} AS {BUCKET}"
+
+    def _has_outgrown(self, entry: TableEntry) -> bool:
+        if not entry.partitions or entry.notes["buckets"] >= _MAX_BUCKETS:
+            return False
+        limit = int(self.warehouse.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        return self.warehouse.files.size(next(iter(entry.partitions.values()))) > limit

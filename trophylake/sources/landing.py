@@ -1,0 +1,54 @@
+"""The landing zone: one Parquet table per export, every field as text.
+
+Each record also carries the console it came from (``source_folder``) and the day it arrived
+(``delivered_on``).
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trophylake.sources import exports
+from trophylake.sources.exports import Export
+
+_ARRIVAL = "source_folder string, delivered_on date"
+
+
+def landed_schema(export: Export) -> str:
+    return ", ".join([*(f"{column} string" for column in export.columns), _ARRIVAL])
+
+
+@dataclass(frozen=True)
+class Landing:
+    """The landing zone under ``folder``. Schemas are declared, so opening a table runs no job."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, export: Export) -> DataFrame:
+        return self._table(export.landed_name, landed_schema(export))
+
+    def games(self) -> DataFrame:
+        return self.read(exports.GAMES)
+
+    def achievements(self) -> DataFrame:
+        return self.read(exports.ACHIEVEMENTS)
+
+    def history(self) -> DataFrame:
+        return self.read(exports.HISTORY)
+
+    def players(self) -> DataFrame:
+        return self.read(exports.PLAYERS)
+
+    def prices(self) -> DataFrame:
+        return self.read(exports.PRICES)
+
+    def libraries(self) -> DataFrame:
+        return self.read(exports.LIBRARIES)
+
+    def files(self) -> DataFrame:
+        """Small hand-made exports that nobody has parsed yet, one row per file."""
+        return self._table("raw_files", f"file_id bigint, file_name string, content string, {_ARRIVAL}")
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

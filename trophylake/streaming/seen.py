@@ -1,0 +1,31 @@
+"""Tell first sightings from repeats across all batches of a stream."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from trophylake.operators.joins import lookup
+from trophylake.sources.warehouse import LOAD_ID, Warehouse
+
+
+class SeenRows:
+    """An append-only table of the distinct ``key`` values seen so far, partitioned by the batch that brought them.
+
+    It does the work of a streaming ``dropDuplicates`` whose state could never be evicted.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str]):
+        self.warehouse = warehouse
+        self.name = name
+        self.key = key
+
+    def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store and return those of the distinct ``rows`` that are new. A replay returns the same rows."""
+        if self.warehouse.exists(self.name):
+            rows = lookup(rows, self.warehouse.table(self.name).select(*self.key), self.key, "anti")
+        self.warehouse.append(self.name, rows, batch_id)
+        return self.warehouse.load(self.name, batch_id)
+
+    def through(self, batch_id: int) -> DataFrame:
+        """The rows admitted up to and including a batch."""
+        return self.warehouse.table(self.name).where(f"bigint({LOAD_ID}) <= {batch_id}").drop(LOAD_ID)
