@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trophylake.entities.libraries import ownership
 from trophylake.operators.baskets import frequent_pairs, similar_baskets
-from trophylake.operators.graphs import communities, modularity, with_component
+from trophylake.operators.graphs import communities
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
 from trophylake.sources.landing import Landing
@@ -41,18 +41,9 @@ def audience_communities(pairs: DataFrame) -> DataFrame:
         .selectExpr("console AS scope", "gameid_a AS source", "gameid_b AS target", "n_both AS weight")
     )
     members = communities(edges)
-    scores = checkpoint(modularity(edges, members))
-
-    # Where simultaneous moves did worse than no division at all, whole components serve instead.
-    failed = scores.where("modularity < 0").select("scope")
-    if not failed.isEmpty():
-        redone = with_component(members.join(failed, "scope", "semi").drop("community"), edges.join(failed, "scope", "semi"))
-        members = members.join(failed, "scope", "anti").union(redone)
-        scores = modularity(edges, members)
-
     sizes = members.groupBy("scope", "community").agg(F.count("*").alias("community_games"))
-    return lookup(lookup(members, sizes, ["scope", "community"]), scores, ["scope"]).withColumnsRenamed(
-        {"scope": "console", "node": "gameid", "community": "community_id"}
+    return lookup(members, sizes, ["scope", "community"]).selectExpr(
+        "scope AS console", "node AS gameid", "strength", "community AS community_id", "community_games", "modularity"
     )
 
 

@@ -21,13 +21,15 @@ class IncrementalTable(Protocol):
         """The table as it is stored now."""
 
 
+def delivered_between(records: DataFrame, since: date | None, before: date | None) -> DataFrame:
+    """The records delivered from one day until the day before another; None means no limit."""
+    recent = records.where(f"delivered_on >= DATE '{since}'") if since else records
+    return recent.where(f"delivered_on < DATE '{before}'") if before else recent
+
+
 def delivery_batches(records: DataFrame, cuts: Sequence[date] = BACKFILL_CUTS) -> list[DataFrame]:
     """The records delivered before the first cut, between each two cuts, and from the last cut on."""
-    batches = []
-    for first, beyond in pairwise([None, *cuts, None]):
-        batch = records.where(f"delivered_on >= DATE '{first}'") if first else records
-        batches.append(batch.where(f"delivered_on < DATE '{beyond}'") if beyond else batch)
-    return batches
+    return [delivered_between(records, since, before) for since, before in pairwise([None, *cuts, None])]
 
 
 def backfill(table: IncrementalTable, *landed: DataFrame, cuts: Sequence[date] = BACKFILL_CUTS) -> DataFrame:

@@ -117,7 +117,7 @@ def modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def communities(edges: DataFrame, sweeps: int = 6, moving_percent: int = 70) -> DataFrame:
-    """Divide an undirected graph into connected communities: ``(scope, node, strength, community)``.
+    """Divide an undirected graph into connected communities: ``(scope, node, strength, community, modularity)``.
 
     In each sweep nodes move to the neighbouring community that raises modularity most, as in the
     first phase of the Louvain method. All move at once, so some sit out each sweep, chosen by hash,
@@ -146,4 +146,14 @@ def communities(edges: DataFrame, sweeps: int = 6, moving_percent: int = 70) ->
 
     labelled = lookup(edges, _at("source", members, "label"), ["scope", "source"])
     inside = lookup(labelled, _at("target", members, "label"), ["scope", "target", "label"], "semi")
-    return with_component(members, inside).selectExpr(*_NODE, "strength", "component AS community")
+    nodes = members.select(*_NODE, "strength")
+    divided = with_component(nodes, inside).withColumnRenamed("component", "community")
+    scores = checkpoint(modularity(edges, divided))
+
+    # Where simultaneous moves did worse than no division at all, whole components serve instead.
+    failed = scores.where("modularity < 0")
+    if not failed.isEmpty():
+        redone = with_component(*(lookup(rows, failed, ["scope"], "semi") for rows in (nodes, edges)))
+        divided = lookup(divided, failed, ["scope"], "anti").union(redone)
+        scores = modularity(edges, divided)
+    return lookup(divided, scores, ["scope"])
