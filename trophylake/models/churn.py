@@ -42,7 +42,7 @@ def churn_examples(unlocks: DataFrame, period: ChurnPeriod) -> DataFrame:
     ]
     players = days.groupBy(*PLAYER).agg(
         F.expr(f"{inputs[0]} AS idle_days"),
-        F.expr(f"bool_or(day BETWEEN DATE '{period.start}' AND DATE '{period.end}') AS churned"),
+        F.expr(f"NOT bool_or(day BETWEEN DATE '{period.start}' AND DATE '{period.end}') AS churned"),
         F.expr(f"array({inputs[0]}, {', '.join(f'log1p({each})' for each in inputs)}) AS inputs"),
     )
     return players.where(f"idle_days <= {(period.start - period.recent_from).days}").select("*", is_held_out("playerid"))
