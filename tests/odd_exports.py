@@ -9,7 +9,8 @@ DELIVERIES = [date(2023, 12, 25), date(2023, 12, 31), date(2024, 1, 1), date(202
 GAME_IDS = [str(number) for number in (*range(1, 13), 3000000015)]
 PLAYER_IDS = [str(number) for number in (*range(1, 31), 41000000000000777, 41000000000000778)]
 
-ODD_IDS = [None, "", " ", "N/A", " 7 ", "07", "+7", "-7", "7x", "7.0", "1E+5", "7\n", "\t7", "٧", "9" * 19, str(2**63 - 1)]
+LONG_IDS = ["9" * 19, str(2**63 - 1)]
+ODD_IDS = [None, "", " ", "N/A", " 7 ", "07", "+7", "-7", "7x", "7.0", "1E+5", "7\n", "\t7", "٧", *LONG_IDS]
 ODD_ACHIEVEMENT_IDS = [None, "", "7", "7_", "_7", "7_ACH_1", " 7_1", "7_1\n", "07_1", "7_01", "7_1_2", "9" * 20 + "_1"]
 ODD_PRICES = [None, "", "Free", "9,99", "$9.99", "9.990", " 9.99 ", "9.985", "-9.985", "0", ".5", "5.", "1e2", "9" * 11]
 ODD_DAYS = [None, "", "N/A", "2024", "2024-2", "2024-1-5", " 2024-01-05 ", "2024-01-05Tx", "2023-02-30", "0000-01-01"]

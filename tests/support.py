@@ -99,6 +99,21 @@ def assert_matches_sql(result: DataFrame, landing_dir: str, statement: str) -> N
     assert_matches_query(result, landing_dir, load_sql(statement))
 
 
+def smallest_connected(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Each node of the edges with the smallest node that it is connected to, by union-find."""
+    parents = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for source, target in edges:
+        low, high = sorted([root(source), root(target)])
+        parents[high] = low
+    return {node: root(node) for node in parents}
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as it stands: the final one if ``result`` has been collected."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

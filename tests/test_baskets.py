@@ -33,9 +33,10 @@ def rows(spark, baskets):
 def test_frequent_pairs_are_counted_exactly(rows, baskets, min_count, splitting):
     singles = Counter((scope, item) for (scope, _), items in baskets.items() for item in items)
     pairs = Counter((scope, *pair) for (scope, _), items in baskets.items() for pair in combinations(sorted(items), 2))
+    frequent = {pair: n for pair, n in pairs.items() if n >= min_count}
     assert_rows(
         frequent_pairs(rows, min_count, **splitting),
-        [(scope, a, b, n, singles[scope, a], singles[scope, b]) for (scope, a, b), n in pairs.items() if n >= min_count],
+        [(scope, a, b, n, singles[scope, a], singles[scope, b]) for (scope, a, b), n in frequent.items()],
     )
 
 

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, frame, plain, rows_of
+from tests.support import assert_rows, frame, plain, rows_of, smallest_connected
 from trophylake.analytics.co_ownership import game_communities
 from trophylake.analytics.networks import game_flow_rank
 from trophylake.operators.graphs import communities, connected_components, page_rank
@@ -15,20 +15,6 @@ from trophylake.operators.graphs import communities, connected_components, page_
 EDGES = "scope string, source long, target long, weight long"
 
 
-def smallest_connected(edges):
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            node = parents[node]
-        return node
-
-    for source, target in edges:
-        low, high = sorted([root(source), root(target)])
-        parents[high] = low
-    return {node: root(node) for node in parents}
-
-
 def solved_page_rank(nodes, weights):
     moves = np.array([[weights.get((source, target), 0) for target in nodes] for source in nodes], dtype=float)
     moves[moves.sum(axis=1) == 0] = 1

@@ -1,12 +1,12 @@
 """Exact comparisons among baskets of items, without joining a basket or an item with itself in full.
 
 Input has the distinct rows ``(scope, basket, item)``, with integer baskets and items. Only rows of
-one scope are compared.
+one scope are compared. The input is read several times; checkpoint it if it is costly.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trophylake.operators.joins import lookup
@@ -15,6 +15,7 @@ from trophylake.runtime import checkpoint, shuffle_partitions
 
 _BASKET = ("scope", "basket")
 _ITEM = ("scope", "item")
+_BASKET_PAIR = ("scope", "a", "b", "size_a", "size_b")
 _MASK_BITS = 62
 
 
@@ -23,56 +24,68 @@ def frequent_pairs(rows: DataFrame, min_count: int, tile_items: int = 256, salt_
 
     * Items in fewer than ``min_count`` baskets can't be in such a pair and are left out first.
     * Such a pair also occurs outside the ``min_count - 1`` largest baskets. Those propose no partners;
-      they become one bit per item, and their share of a count is read from the bits.
+      they become one bit of each item's ``mask``, and their share of a count is read from the masks.
     * Other baskets are cut into tiles of about ``tile_items``. Each item takes its partners along as
       short arrays to one task, or to one per ``salt_rows`` baskets if it is popular, and they are
       counted there. Pairs that are too rare never leave that task.
-
-    ``rows`` is read several times; checkpoint it if it is costly.
     """
-    by_size = Window.partitionBy("scope").orderBy(F.desc("size"), "basket")
-    sizes = rows.groupBy(*_BASKET).agg(F.count("*").alias("size"))
-    largest = (
-        sizes.withColumn("bit", F.row_number().over(by_size))
-        .where(f"bit <= {min(min_count - 1, _MASK_BITS)}")
-        .select(*_BASKET, "bit")
-    )
-    baskets = sizes.join(largest, list(_BASKET), "left")
-    members = lookup(rows, baskets.selectExpr(*_BASKET, "bit", f"ceil(size / {tile_items}) AS n_tiles"), _BASKET)
+    members = checkpoint(_with_basket_role(rows, min(min_count - 1, _MASK_BITS), tile_items))
     items = checkpoint(
         members.groupBy(*_ITEM)
         .agg(F.count("*").alias("n"), F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask"))
         .where(f"n >= {min_count}")
     )
-
     # An item that is counted in one task needs there all that the largest baskets can't supply.
     needs = items.selectExpr(
         *_ITEM, f"ceil(n / {salt_rows}) AS n_salts", f"if(n_salts = 1, {min_count} - bit_count(mask), 1) AS need"
     )
-    proposing = lookup(members.where("bit IS NULL"), needs, _ITEM)
-    tiles = proposing.groupBy(*_BASKET, F.expr("pmod(xxhash64(item), n_tiles) AS tile")).agg(
-        F.collect_list("item").alias("partners")
+    pairs = _count_partners(_partner_lists(lookup(members.where("bit IS NULL"), needs, _ITEM)))
+    for side in "ab":
+        facts = items.selectExpr("scope", f"item AS item_{side}", f"n AS n_{side}", f"mask AS mask_{side}")
+        pairs = lookup(pairs, facts, ["scope", f"item_{side}"])
+    return pairs.selectExpr(
+        "scope", "item_a", "item_b", "n_counted + bit_count(mask_a & mask_b) AS n_both", "n_a", "n_b"
+    ).where(f"n_both >= {min_count}")
+
+
+def _with_basket_role(rows: DataFrame, n_largest: int, tile_items: int) -> DataFrame:
+    """Add the basket's number of tiles and, if it is among its scope's largest, its ``bit``."""
+    sizes = rows.groupBy(*_BASKET).agg(F.count("*").alias("size"))
+    by_size = Window.partitionBy("scope").orderBy(F.desc("size"), "basket")
+    largest = sizes.select(*_BASKET, F.row_number().over(by_size).alias("bit")).where(f"bit <= {n_largest}")
+    roles = sizes.join(largest, list(_BASKET), "left").withColumn("n_tiles", F.ceil(F.col("size") / tile_items))
+    return lookup(rows, roles.drop("size"), _BASKET)
+
+
+def _partner_lists(members: DataFrame) -> DataFrame:
+    """For each member and each tile of its basket, the tile's greater items as ``partners``."""
+    tiles = members.groupBy(*_BASKET, "n_tiles", F.expr("pmod(xxhash64(item), n_tiles) AS tile")).agg(
+        F.collect_list(F.struct("item", "n_salts", "need")).alias("members")
     )
-    stripes = lookup(
-        proposing.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile"), tiles, [*_BASKET, "tile"]
-    ).selectExpr(
-        *_ITEM, "need", "pmod(xxhash64(basket), n_salts) AS salt", "filter(partners, other -> other > item) AS partners"
+    visitors = tiles.selectExpr(*_BASKET, "n_tiles", "explode(sequence(0, n_tiles - 1)) AS tile", "members")
+    hosts = tiles.selectExpr(*_BASKET, "n_tiles", "tile", "members.item AS hosted")
+    return (
+        visitors.join(hosts, [*_BASKET, "n_tiles", "tile"])
+        .select(*_BASKET, "hosted", F.inline("members"))
+        .selectExpr(
+            *_ITEM,
+            "need",
+            "pmod(xxhash64(basket), n_salts) AS salt",
+            "filter(hosted, other -> other > item) AS partners",
+        )
     )
-    counted = (
-        stripes.repartition(shuffle_partitions(rows.sparkSession), *_ITEM, "salt")
+
+
+def _count_partners(partner_lists: DataFrame) -> DataFrame:
+    return (
+        partner_lists.repartition(shuffle_partitions(partner_lists.sparkSession), *_ITEM, "salt")
         .withColumn("item_b", F.explode("partners"))
         .groupBy(*_ITEM, "salt", "need", "item_b")
         .count()
         .where("count >= need")
-        .groupBy("scope", F.expr("item AS item_a"), "item_b")
-        .agg(F.sum("count").alias("count"))
+        .groupBy("scope", F.col("item").alias("item_a"), "item_b")
+        .agg(F.sum("count").alias("n_counted"))
     )
-    for side in "ab":
-        facts = items.selectExpr("scope", f"item AS item_{side}", f"n AS n_{side}", f"mask AS mask_{side}")
-        counted = lookup(counted, facts, ["scope", f"item_{side}"])
-    return counted.selectExpr(
-        "scope", "item_a", "item_b", "count + bit_count(mask_a & mask_b) AS n_both", "n_a", "n_b"
-    ).where(f"n_both >= {min_count}")
 
 
 def similar_baskets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -82,45 +95,59 @@ def similar_baskets(rows: DataFrame, threshold: Fraction, min_size: int = 1) ->
     rarest first, two similar baskets must share one of their first few items (prefix filtering, as
     in Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"), so only those are
     joined, and popular items seldom are. Each candidate is then counted exactly.
-
-    ``rows`` is read several times; checkpoint it if it is costly.
     """
-    top, bottom = threshold.as_integer_ratio()
+    copies = checkpoint(_with_original(rows, min_size))
+    originals = copies.where("basket = original")
+    candidates = _prefix_candidates(lookup(rows, originals.select(*_BASKET, "size"), _BASKET), threshold)
+    close = _with_shared_items(candidates, rows).where(_is_enough("n_shared", threshold))
+    equal = originals.where("n_copies > 1").selectExpr(
+        "scope", "basket AS a", "basket AS b", "size AS size_a", "size AS size_b", "size AS n_shared"
+    )
+
+    pairs = close.unionByName(equal)
+    for side in "ab":
+        stands_for = copies.selectExpr("scope", f"original AS {side}", f"basket AS copy_{side}")
+        pairs = lookup(pairs, stands_for, ["scope", side])
+    return pairs.where("a != b OR copy_a < copy_b").selectExpr(
+        "scope",
+        "least(copy_a, copy_b) AS basket_a",
+        "greatest(copy_a, copy_b) AS basket_b",
+        "n_shared",
+        "n_shared / (size_a + size_b - n_shared) AS jaccard",
+    )
+
+
+def _with_original(rows: DataFrame, min_size: int) -> DataFrame:
+    """Each basket's ``size``, the smallest basket with the same items, and how many such baskets there are."""
     fingerprint = [F.expr(f"bit_xor(xxhash64({seed}, item)) AS print_{seed}") for seed in (1, 2)]
     baskets = rows.groupBy(*_BASKET).agg(F.count("*").alias("size"), *fingerprint).where(f"size >= {min_size}")
     content = ["scope", "size", "print_1", "print_2"]
     originals = baskets.groupBy(*content).agg(F.min("basket").alias("original"), F.count("*").alias("n_copies"))
-    copies = checkpoint(lookup(baskets, originals, content).select(*_BASKET, "original", "size", "n_copies"))
+    return lookup(baskets, originals, content).select(*_BASKET, "size", "original", "n_copies")
 
-    searched = lookup(rows, copies.where("basket = original").select(*_BASKET, "size"), _BASKET)
-    rarity = searched.groupBy(*_ITEM).count()
-    ordered = with_position(lookup(searched, rarity, _ITEM), "place", _BASKET, ["count", "item"])
 
-    # From their first shared item on, both baskets must have room for the overlap that the pair needs.
+def _is_enough(overlap: str, threshold: Fraction, sizes: str = "size_a + size_b") -> Column:
+    """Whether baskets of these ``sizes`` reach the threshold with this ``overlap``, in exact integers."""
+    top, bottom = threshold.as_integer_ratio()
+    return F.expr(f"({overlap}) * {top + bottom} >= ({sizes}) * {top}")
+
+
+def _prefix_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs, ``a`` no larger than ``b``, that have room for enough overlap from a shared item on."""
+    rarity = members.groupBy(*_ITEM).agg(F.count("*").alias("n_baskets"))
+    ordered = with_position(lookup(members, rarity, _ITEM), "place", _BASKET, ["n_baskets", "item"])
+
     def side(name: str) -> DataFrame:
-        return ordered.selectExpr(*_ITEM, f"basket AS {name}", f"size AS size_{name}", f"size - place + 1 AS room_{name}")
+        room = f"size - place + 1 AS room_{name}"
+        return ordered.selectExpr(*_ITEM, f"basket AS {name}", f"size AS size_{name}", room)
 
-    smaller = side("a").where(f"room_a * {top + bottom} >= size_a * {2 * top}")
-    larger = side("b").where(f"room_b * {bottom} >= size_b * {top}")
-    may_reach = F.expr(
-        f"(size_a, a) < (size_b, b) AND least(room_a, room_b) * {top + bottom} >= (size_a + size_b) * {top}"
-    )
-    pair = ["scope", "a", "b", "size_a", "size_b"]
-    candidates = lookup(larger, smaller, _ITEM, also=may_reach).select(*pair).distinct()
-
-    items_of_a = lookup(candidates, rows.withColumnRenamed("basket", "a"), ["scope", "a"])
-    close = (
-        lookup(items_of_a, rows.withColumnRenamed("basket", "b"), [*_ITEM, "b"], "semi")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("n_shared"))
-        .where(f"n_shared * {top + bottom} >= (size_a + size_b) * {top}")
-        .selectExpr("scope", "a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard")
-    )
-    equal = copies.where("basket = original AND n_copies > 1").selectExpr("scope", "basket", "original", "size", "1D")
+    smaller = side("a").where(_is_enough("room_a", threshold, sizes="2 * size_a"))
+    larger = side("b").where(f"room_b * {threshold.denominator} >= size_b * {threshold.numerator}")
+    may_reach = F.expr("(size_a, a) < (size_b, b)") & _is_enough("least(room_a, room_b)", threshold)
+    return lookup(larger, smaller, _ITEM, also=may_reach).select(*_BASKET_PAIR).distinct()
 
-    found = close.union(equal)
-    for name in "ab":
-        found = lookup(found, copies.selectExpr("scope", f"original AS {name}", f"basket AS copy_{name}"), ["scope", name])
-    return found.where("a != b OR copy_a < copy_b").selectExpr(
-        "scope", "least(copy_a, copy_b) AS basket_a", "greatest(copy_a, copy_b) AS basket_b", "n_shared", "jaccard"
-    )
+
+def _with_shared_items(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    items_of_a = lookup(pairs, rows.withColumnRenamed("basket", "a"), ["scope", "a"])
+    shared = lookup(items_of_a, rows.withColumnRenamed("basket", "b"), [*_ITEM, "b"], "semi")
+    return shared.groupBy(*_BASKET_PAIR).agg(F.count("*").alias("n_shared"))

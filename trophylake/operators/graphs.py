@@ -59,47 +59,57 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _surfer_moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each node passes to each ``target``, the scope's relay included.
+
+    The relay borrows a real node's id and is told apart by ``is_relay`` or ``to_relay``.
+    """
+    out_weights = edges.groupBy("scope", "source").agg(F.sum("weight").alias("out_weight"))
+    relays = nodes.groupBy("scope").agg(F.min("node").alias("relay"), F.count("*").alias("n_nodes"))
+    served = lookup(nodes, relays, ["scope"])
+    dead_ends = served.join(out_weights.withColumnRenamed("source", "node"), list(_NODE), "anti")
+    along_edges = lookup(edges, out_weights, ["scope", "source"])
+    return (
+        along_edges.selectExpr("scope", "source", "false", "target", "false", "weight / out_weight")
+        .union(dead_ends.selectExpr("scope", "node", "false", "relay", "true", "1D"))
+        .union(served.selectExpr("scope", "relay", "true", "node", "false", "1 / n_nodes"))
+        .union(relays.selectExpr("scope", "relay", "true", "relay", "true", "0D"))
+        .toDF("scope", "node", "is_relay", "target", "to_relay", "share")
+    )
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps_per_check: int = 6
 ) -> DataFrame:
     """Weighted PageRank as ``(scope, node, score)``; each scope's scores add up to 1.
 
-    Nodes without outgoing edges pass their score to one extra node per scope, which hands it on to all
-    nodes evenly. That gives the usual scores without a global sum in each step. Iteration ends when no
-    score changes by more than ``tolerance`` of itself.
+    Nodes without outgoing edges pass their score to one extra node per scope, the relay, which hands it
+    on to all nodes evenly. That gives the usual scores without a global sum in each step. Iteration
+    ends when no score changes by more than ``tolerance`` of itself; errors shrink by ``damping`` or
+    better with every step.
     """
-    out_weights = edges.groupBy("scope", "source").agg(F.sum("weight").alias("out_weight"))
-    spares = nodes.groupBy("scope").agg(F.min("node").alias("spare"), F.count("*").alias("n_nodes"))
-    with_spare = lookup(nodes, spares, ["scope"])
-    dead_ends = with_spare.join(out_weights.withColumnRenamed("source", "node"), list(_NODE), "anti")
-    # The extra node borrows a real node's id and is told apart by its flag.
-    moves = checkpoint(
-        lookup(edges, out_weights, ["scope", "source"])
-        .selectExpr("scope", "source AS node", "false AS extra", "target", "false AS to_extra", "weight / out_weight AS share")
-        .union(dead_ends.selectExpr("scope", "node", "false", "spare", "true", "1D"))
-        .union(with_spare.selectExpr("scope", "spare", "true", "node", "false", "1 / n_nodes"))
-        .union(spares.selectExpr("scope", "spare", "true", "spare", "true", "0D"))
-    )
-    state = [*_NODE, "extra"]
+    if not 0 <= damping < 1:
+        raise ValueError(f"PageRank converges for a damping from 0 to below 1, not {damping}")
+    moves = checkpoint(_surfer_moves(nodes, edges))
+    state = [*_NODE, "is_relay"]
 
     def step(scores: DataFrame) -> DataFrame:
         return (
             lookup(moves, scores, state)
-            .groupBy("scope", "target", "to_extra")
-            .agg(F.expr(f"{damping}D * sum(share * score) + if(to_extra, 0, 1 - {damping}D)"))
+            .groupBy("scope", "target", "to_relay")
+            .agg(F.expr(f"{damping}D * sum(share * score) + if(to_relay, 0, 1 - {damping}D)"))
             .toDF(*state, "score")
         )
 
-    scores = moves.where("extra").selectExpr("scope", "target AS node", "to_extra AS extra", "if(to_extra, 0D, 1D) AS score")
-    while True:
+    starts = moves.where("is_relay").selectExpr("scope", "target", "to_relay", "if(to_relay, 0D, 1D)")
+    scores, is_moving = starts.toDF(*state, "score"), True
+    while is_moving:
         for _ in range(steps_per_check - 1):
             scores = step(scores)
-        before = scores.withColumnRenamed("score", "before")
-        compared = checkpoint(step(scores).join(before, state))
+        compared = checkpoint(step(scores).join(scores.withColumnRenamed("score", "before"), state))
         scores = compared.drop("before")
-        if compared.where(f"abs(score - before) > score * {tolerance}").isEmpty():
-            break
-    real = scores.where("NOT extra")
+        is_moving = not compared.where(f"abs(score - before) > score * {tolerance}").isEmpty()
+    real = scores.where("NOT is_relay")
     totals = real.groupBy("scope").agg(F.sum("score").alias("total"))
     return lookup(real, totals, ["scope"]).selectExpr(*_NODE, "score / total AS score")
 
@@ -116,6 +126,35 @@ def modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _move_to_best_label(members: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Give each node the label, of those that its ``arcs`` reach, under which modularity is highest."""
+    volumes = members.groupBy("scope", "label").agg(F.sum("strength").alias("volume"))
+    offers = _at("neighbour", lookup(members, volumes, ["scope", "label"]), "label", "volume")
+    gain = "pull - strength * ((volume - if(is_own, strength, 0)) / total)"
+    return (
+        lookup(arcs, offers, ["scope", "neighbour"])
+        .groupBy(*_NODE, "strength", "total", "label", "volume")
+        .agg(F.sum("weight").alias("pull"), F.expr("bool_or(node = neighbour) AS is_own"))
+        .groupBy(*_NODE, "strength")
+        .agg(F.expr(f"max(struct({gain}, is_own, label)).label AS label"))
+    )
+
+
+def _local_moves(edges: DataFrame, sweeps: int, moving_percent: int) -> DataFrame:
+    """``(scope, node, strength, label)`` after the sweeps; every node starts with a label of its own."""
+    arcs = _both_ways(edges)
+    strengths = arcs.groupBy(*_NODE).agg(F.sum("weight").alias("strength"))
+    totals = strengths.groupBy("scope").agg(F.expr("double(sum(strength)) AS total"))
+    nodes = checkpoint(lookup(strengths, totals, ["scope"]))
+    # A weightless arc to itself lets a node keep its label.
+    arcs = checkpoint(lookup(arcs.union(nodes.selectExpr(*_NODE, "node", "0")), nodes, _NODE))
+    members = nodes.selectExpr(*_NODE, "strength", "node AS label")
+    for sweep in range(sweeps):
+        may_move = f"pmod(xxhash64(node, {sweep}), 100) < {moving_percent}"
+        members = checkpoint(_move_to_best_label(members, arcs.where(f"node = neighbour OR {may_move}")))
+    return members
+
+
 def communities(edges: DataFrame, sweeps: int = 6, moving_percent: int = 70) -> DataFrame:
     """Divide an undirected graph into connected communities: ``(scope, node, strength, community, modularity)``.
 
@@ -123,27 +162,7 @@ def communities(edges: DataFrame, sweeps: int = 6, moving_percent: int = 70) ->
     first phase of the Louvain method. All move at once, so some sit out each sweep, chosen by hash,
     or neighbours would swap places forever. A community is named by its smallest node.
     """
-    arcs = _both_ways(edges)
-    strengths = arcs.groupBy(*_NODE).agg(F.sum("weight").alias("strength"))
-    totals = arcs.groupBy("scope").agg(F.expr("double(sum(weight)) AS total"))
-    members = checkpoint(lookup(strengths, totals, ["scope"]).withColumn("label", F.col("node")))
-    for sweep in range(sweeps):
-        pulls = lookup(arcs, _at("neighbour", members, "label AS option"), ["scope", "neighbour"])
-        options = (
-            pulls.select(*_NODE, "option", "weight")
-            .union(members.selectExpr(*_NODE, "label", "0"))
-            .groupBy(*_NODE, "option")
-            .agg(F.sum("weight").alias("pull"))
-        )
-        volumes = members.groupBy("scope", F.expr("label AS option")).agg(F.sum("strength").alias("volume"))
-        gain = "pull - strength * ((volume - if(option = label, strength, 0)) / total)"
-        members = checkpoint(
-            lookup(lookup(options, volumes, ["scope", "option"]), members, _NODE)
-            .where(f"option = label OR pmod(xxhash64(node, {sweep}), 100) < {moving_percent}")
-            .groupBy(*_NODE, "strength", "total")
-            .agg(F.expr(f"max(struct({gain}, option = label, option)).option AS label"))
-        )
-
+    members = _local_moves(edges, sweeps, moving_percent)
     labelled = lookup(edges, _at("source", members, "label"), ["scope", "source"])
     inside = lookup(labelled, _at("target", members, "label"), ["scope", "target", "label"], "semi")
     nodes = members.select(*_NODE, "strength")
