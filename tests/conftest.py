@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 from tests.odd_exports import odd_exports
 from tests.support import write_landing
 from trophylake.runtime import build_session
-from trophylake.sources.warehouse import TableEntry, Warehouse
+from trophylake.sources.catalog import TableEntry
+from trophylake.sources.merged_table import PARTITION_SETTING
+from trophylake.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +59,12 @@ def many_partitions(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.shuffle.partitions", 3)
 
 
+@pytest.fixture
+def large_tables(configure: Callable[[str, object], None]) -> None:
+    """Make merged tables behave like large ones: their second merge partitions them by month."""
+    configure(PARTITION_SETTING, 0)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

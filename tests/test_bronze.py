@@ -5,12 +5,16 @@ from pyspark.errors import PySparkException
 from tests.odd_exports import ODD_TEXTS
 from tests.support import assert_rows, rows_of, write_csv
 from trophylake.plans.bronze import append_drop, load_export, load_report
-from trophylake.sources.csv_exports import LINEAGE, MissingExportError, scan_export
+from trophylake.sources.csv_exports import LINEAGE, MissingExportError, RawZone, scan_export
 from trophylake.sources.exports import PLAYERS
 
 HEADER = ("playerid", "nickname")
 
 
+def zone(folder, **settings):
+    return RawZone(str(folder), **settings)
+
+
 @pytest.fixture
 def raw(tmp_path):
     folder = tmp_path / "raw"
@@ -28,7 +32,7 @@ STORED = [
 
 
 def test_consoles_are_stacked_by_column_name_and_a_missing_one_is_reported(warehouse, raw, caplog):
-    scan = load_export(warehouse, str(raw), PLAYERS)
+    scan = load_export(warehouse, zone(raw), PLAYERS)
     assert_rows(warehouse.table(PLAYERS.bronze).drop(*LINEAGE), STORED)
     assert "steam/players.csv" in caplog.text
     assert_rows(
@@ -38,64 +42,64 @@ def test_consoles_are_stacked_by_column_name_and_a_missing_one_is_reported(wareh
 
 
 def test_lineage_names_each_file_and_one_load_time(warehouse, raw):
-    load_export(warehouse, str(raw), PLAYERS)
+    load_export(warehouse, zone(raw), PLAYERS)
     lineage = rows_of(warehouse.table(PLAYERS.bronze).select("source_folder", *LINEAGE))
     assert all(file.endswith(f"raw/{console}/players.csv") for console, file, _ in lineage)
     assert len({time for _, _, time in lineage}) == 1
 
 
 def test_a_load_without_any_file_fails_and_changes_nothing(warehouse, raw, tmp_path):
-    load_export(warehouse, str(raw), PLAYERS)
+    load_export(warehouse, zone(raw), PLAYERS)
     with pytest.raises(MissingExportError):
-        load_export(warehouse, str(tmp_path / "nowhere"), PLAYERS)
+        load_export(warehouse, zone(tmp_path / "nowhere"), PLAYERS)
     assert_rows(warehouse.table(PLAYERS.bronze).drop(*LINEAGE), STORED)
 
 
 def test_part_files_with_different_headers_fail_instead_of_shifting_columns(warehouse, raw):
-    load_export(warehouse, str(raw), PLAYERS)
+    load_export(warehouse, zone(raw), PLAYERS)
     write_csv(raw / "steam/players.csv/part-1.csv", HEADER, ("1", "ann"))
     write_csv(raw / "steam/players.csv/part-2.csv", HEADER[::-1], ("bo", "2"))
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        load_export(warehouse, str(raw), PLAYERS)
+        load_export(warehouse, zone(raw), PLAYERS)
     assert_rows(warehouse.table(PLAYERS.bronze).drop(*LINEAGE), STORED)
 
 
 def test_awkward_text_survives_the_round_trip(spark, tmp_path):
     records = [(text, text) for text in [*ODD_TEXTS, "x" * 100_000]]
     write_csv(tmp_path / "steam/players.csv", HEADER, *records)
-    scan = scan_export(spark, str(tmp_path), "players.csv")
+    scan = scan_export(spark, zone(tmp_path), "players.csv")
     assert_rows(scan.rows.select(*HEADER), [(first or None, second or None) for first, second in records])
 
 
 def test_a_byte_order_mark_and_crlf_are_no_part_of_the_data(spark, tmp_path):
     (tmp_path / "steam").mkdir()
     (tmp_path / "steam/players.csv").write_bytes('﻿playerid,nickname\r\n\r\n7,""\r\n8,bo\r\n'.encode())
-    assert_rows(scan_export(spark, str(tmp_path), "players.csv").rows.select(*HEADER), [("7", None), ("8", "bo")])
+    assert_rows(scan_export(spark, zone(tmp_path), "players.csv").rows.select(*HEADER), [("7", None), ("8", "bo")])
 
 
 def test_a_large_file_of_single_lines_is_read_by_several_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1024)
     write_csv(tmp_path / "steam/players.csv", HEADER, *((number, "ann") for number in range(500)))
-    rows = scan_export(spark, str(tmp_path), "players.csv", csv_options={"multiLine": "false"}).rows
+    rows = scan_export(spark, zone(tmp_path, csv_options={"multiLine": "false"}), "players.csv").rows
     assert rows.rdd.getNumPartitions() > 1
     assert rows.count() == 500
 
 
 def test_a_refresh_replaces_the_schema_and_needs_no_id_column(warehouse, raw, tmp_path):
-    load_export(warehouse, str(raw), PLAYERS)
+    load_export(warehouse, zone(raw), PLAYERS)
     write_csv(tmp_path / "new/steam/players.csv", ["home.town"], ["Dorwen"])
-    load_export(warehouse, str(tmp_path / "new"), PLAYERS)
+    load_export(warehouse, zone(tmp_path / "new"), PLAYERS)
     stored = warehouse.table(PLAYERS.bronze).drop(*LINEAGE)
     assert stored.columns == ["home.town", "source_folder"]
     assert_rows(stored, [("Dorwen", "steam")])
 
 
 def test_drops_are_appended_once_and_earlier_rows_stay_untouched(warehouse, raw, tmp_path):
-    assert append_drop(warehouse, str(raw), PLAYERS, 1)
+    assert append_drop(warehouse, zone(raw), PLAYERS, 1)
     first = rows_of(warehouse.load(PLAYERS.bronze, 1))
     write_csv(tmp_path / "second/steam/players.csv", HEADER, ("9", "cy"), ("9", "cy"))
     write_csv(tmp_path / "third/steam/players.csv", HEADER)
     offers = [("second", 2), ("third", 3), ("second", 2)]
-    assert [append_drop(warehouse, str(tmp_path / name), PLAYERS, no) for name, no in offers] == [True, True, False]
+    assert [append_drop(warehouse, zone(tmp_path / name), PLAYERS, no) for name, no in offers] == [True, True, False]
     assert rows_of(warehouse.load(PLAYERS.bronze, 1)) == first
     assert warehouse.table(PLAYERS.bronze).count() == 5

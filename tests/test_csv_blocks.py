@@ -1,0 +1,56 @@
+"""A file read in blocks gives the records that it gives when one task reads it whole."""
+
+import csv
+import random
+
+import pytest
+from pyspark.errors import PySparkException
+
+from tests.odd_exports import ODD_TEXTS
+from tests.support import assert_rows, physical_plan, rows_of, write_csv
+from trophylake.sources.csv_blocks import read_in_blocks
+from trophylake.sources.csv_exports import CSV_OPTIONS, RawZone, scan_export
+
+HEADER = ("player.id", "two\nlines", "nickname")
+
+
+@pytest.fixture(autouse=True)
+def small_blocks(configure):
+    configure("spark.sql.files.maxPartitionBytes", 1024)
+    configure("spark.sql.files.openCostInBytes", 0)
+
+
+@pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("﻿\r\n", "\r\n")])
+def test_records_that_span_lines_and_blocks_are_put_back_together(spark, tmp_path, start, line_end):
+    rng = random.Random(4)
+    records = [rng.choices(ODD_TEXTS, k=3) for _ in range(300)]
+    records.insert(100, ["1", 'a "line"\n' * 500, "lone\rreturn"])
+    records.insert(3, HEADER)
+    path = tmp_path / "players.csv"
+    with path.open("w", encoding="utf-8", newline="") as file:
+        file.write(start)
+        csv.writer(file, lineterminator=line_end).writerows([HEADER, *records[:50], [], *records[50:]])
+
+    rows = read_in_blocks(spark, str(path), CSV_OPTIONS)
+    assert rows.columns == [*HEADER, "source_file"]
+    assert_rows(rows.drop("source_file"), [[field or None for field in record] for record in records])
+
+
+def test_only_an_export_with_a_huge_file_is_read_in_blocks(spark, tmp_path):
+    for part in (1, 2):
+        write_csv(tmp_path / f"steam/players.csv/{part}.csv", ["playerid"], *[[f"{part}\n"]] * 1000)
+    whole, split = (
+        scan_export(spark, RawZone(str(tmp_path), split_above_bytes=limit), "players.csv").rows
+        for limit in (6000, 4000)
+    )
+    assert "FileScan csv" in physical_plan(whole)
+    assert "FileScan text" in physical_plan(split)
+    assert split.dtypes == whole.dtypes
+    assert_rows(split.drop("ingestion_timestamp"), rows_of(whole.drop("ingestion_timestamp")))
+
+
+def test_files_with_different_headers_fail(spark, tmp_path):
+    write_csv(tmp_path / "1.csv", ("playerid", "nickname"), ("1", "ann"))
+    write_csv(tmp_path / "2.csv", ("nickname", "playerid"), ("bo", "2"))
+    with pytest.raises(PySparkException, match="header differs"):
+        read_in_blocks(spark, str(tmp_path), CSV_OPTIONS).collect()

@@ -86,6 +86,13 @@ def test_reads_text(spark, configure, function, ansi):
     assert_rows(values.select("value", function("value")), CASES[function].items())
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_lists_of_any_type_lose_only_their_unreadable_members(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    values = frame(spark, "value string", [["(1.5, x,, -2)"], ["()"], [None]])
+    assert_rows(values.select(lists.split_members("value", "() ", "double")), [[[1.5, -2.0]], [[]], [None]])
+
+
 def test_keys_leave_out_null_parts(spark):
     ids = frame(spark, "player string, id string, console string", [("9", "7_1", "xbox"), (None, None, "steam")])
     key = text.qualified_id("id", "console")

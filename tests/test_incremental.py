@@ -12,13 +12,13 @@ from trophylake.incremental.price_versions import PriceVersionTable
 from trophylake.incremental.stable_keys import PlayerKeyTable
 from trophylake.jobs import INCREMENTAL_TABLES
 from trophylake.sources.exports import LIBRARIES, PRICES
-from trophylake.sources.landing import Landing, landed_schema
+from trophylake.sources.records import Records, landed_schema
 from trophylake.sources.warehouse import Warehouse
 
 
 def apply_batch(name, warehouse, landing, batch_id):
     feed = INCREMENTAL_TABLES[name]
-    table = feed.open(warehouse, landing)
+    table = feed.open(warehouse, landing.folder)
     table.apply(batch_id, *(delivery_batches(landing.read(export))[batch_id - 1] for export in feed.exports))
     return table
 
@@ -33,11 +33,16 @@ def apply_batch(name, warehouse, landing, batch_id):
         ("price_versions", "silver_games_prices", [3, 1, 2, 1]),
         ("player_keys", "stable_player_keys", [1, 2, 3, 2]),
         ("ready_unlocks", "unlock_readiness", [1, 2, 3, 2]),
+        ("current_prices", "current_price_ranges", [3, 1, 2, 1]),
+        ("daily_game_activity", "daily_game_activity", [3, 1, 2, 1]),
+        ("enriched_unlocks", "enriched_unlocks", [3, 1, 2, 1]),
+        ("play_sessions", "play_sessions", [1, 2, 3, 2]),
+        ("game_completions", "game_completions", [1, 2, 3, 2]),
     ],
 )
 def test_repeated_and_reordered_batches_change_nothing(spark, tmp_path, odd_landing, name, statement, order):
     for batch_id in order:
-        table = apply_batch(name, Warehouse(spark, str(tmp_path)), Landing(spark, odd_landing), batch_id)
+        table = apply_batch(name, Warehouse(spark, str(tmp_path)), Records(spark, odd_landing), batch_id)
     assert_matches_sql(table.rows(), odd_landing, statement)
 
 
@@ -52,7 +57,7 @@ def test_repeated_and_reordered_batches_change_nothing(spark, tmp_path, odd_land
 def test_a_batch_that_failed_between_two_tables_is_simply_repeated(
     spark, warehouse, odd_landing, fail_next_publish, name, statement, last_written
 ):
-    landing = Landing(spark, odd_landing)
+    landing = Records(spark, odd_landing)
     apply_batch(name, warehouse, landing, 1)
     fail_next_publish(last_written)
     with pytest.raises(OSError, match="planned"):
@@ -61,6 +66,26 @@ def test_a_batch_that_failed_between_two_tables_is_simply_repeated(
     assert_matches_sql(apply_batch(name, warehouse, landing, 3).rows(), odd_landing, statement)
 
 
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("current_games", "current_games"),
+        ("first_unlocks", "first_unlocks"),
+        ("ownership", "ownership"),
+        ("price_versions", "silver_games_prices"),
+        ("current_prices", "current_price_ranges"),
+        ("daily_game_activity", "daily_game_activity"),
+        ("play_sessions", "play_sessions"),
+    ],
+)
+def test_tables_partitioned_by_month_end_up_the_same(spark, warehouse, odd_landing, name, statement):
+    for batch_id in (1, 2, 3, 2):
+        table = apply_batch(name, warehouse, Records(spark, odd_landing), batch_id)
+    assert warehouse.entry(table.table.name).partitions
+    assert_matches_sql(table.rows(), odd_landing, statement)
+
+
 def test_an_emptied_library_is_not_refilled_by_an_older_or_private_one(spark, warehouse):
     table = OwnershipTable(warehouse)
     batches = [[("1", "[5, 6]", 1), ("2", "[5]", 1)], [("1", "[]", 3), ("2", None, 3)], [("1", "[7]", 2)]]
@@ -82,7 +107,7 @@ def test_a_late_snapshot_splits_a_stored_version(spark, warehouse):
 
 
 def test_other_cuts_give_the_same_player_keys(spark, warehouse, odd_landing):
-    keyed = backfill(PlayerKeyTable(warehouse), Landing(spark, odd_landing).players(), cuts=[date(2023, 12, 26)])
+    keyed = backfill(PlayerKeyTable(warehouse), Records(spark, odd_landing).players(), cuts=[date(2023, 12, 26)])
     columns = ["player_key", "console", "playerid"]
     expected = plain(odd_landing, "stable_player_keys")[columns]
     assert set(rows_of(keyed.select(columns))) == set(expected.itertuples(index=False, name=None))

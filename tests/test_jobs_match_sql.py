@@ -15,8 +15,8 @@ from trophylake.analytics import (
 )
 from trophylake.entities import games, libraries, players, prices
 from trophylake.incremental import late_dimensions, ownership, price_versions, stable_keys, upserts
-from trophylake.plans import gold, silver
-from trophylake.quality import csv_files, keys, profile, rejects, timeliness
+from trophylake.plans import gold, latest_only, silver
+from trophylake.quality import csv_files, keys, profile, rejects, star, timeliness
 
 NAMED_LIKE_THEIR_SQL = [
     silver.silver_games_titles,
@@ -38,6 +38,7 @@ NAMED_LIKE_THEIR_SQL = [
     gold.fact_all_price_versions,
     gold.fact_optional_lookups,
     gold.fact_loss_reconciliation,
+    latest_only.fact_latest_dimensions,
     games.game_list_members,
     prices.price_versions_all_currencies,
     players.player_country_history,
@@ -51,8 +52,13 @@ NAMED_LIKE_THEIR_SQL = [
     keys.achievement_id_audit,
     timeliness.price_snapshot_gaps,
     timeliness.late_delivery_report,
+    timeliness.unlock_date_audit,
+    timeliness.delivery_volume_audit,
+    star.star_integrity_audit,
     achievements.achievement_unlock_rates,
     achievements.player_game_completion,
+    achievements.game_completion_funnel,
+    achievements.rarity_grade_calibration,
     catalogue.monthly_top_games,
     catalogue.genre_activity_cube,
     catalogue.language_coverage_by_genre,
@@ -67,6 +73,7 @@ NAMED_LIKE_THEIR_SQL = [
     engagement.rolling_active_players,
     engagement.unlock_streaks,
     engagement.unlock_bursts,
+    engagement.monthly_activity_by_country,
     networks.studio_groups,
     networks.title_families,
 ]
@@ -74,6 +81,7 @@ STATEMENTS = {
     **{job: job.__name__ for job in NAMED_LIKE_THEIR_SQL},
     silver.silver_layer_run: "silver_row_counts",
     gold.gold_layer_run: "gold_view_sizes",
+    gold.games_flat_from_bridges: "gold_games_flat",
     csv_files.csv_malformed_quarantine: "csv_file_health",
     upserts.players_upsert: "current_players",
     upserts.games_upsert: "current_games",

@@ -16,7 +16,7 @@ from trophylake.models.genres import genre_from_achievement_text, predict_genres
 from trophylake.models.list_prices import list_price_model, list_prices, predict_prices
 from trophylake.models.recommendations import game_recommendations
 from trophylake.models.segments import MEASURES, player_segments, with_segments
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 PLAYER = ["console", "playerid"]
 DELIVERY = date(2024, 6, 3)
@@ -118,7 +118,7 @@ def test_churn_is_calibrated_and_ranks_as_well_as_idleness(spark, medium_landing
 
 
 def test_churn_ignores_what_test_players_did_later(spark, odd_landing):
-    unlocks = first_unlocks(Landing(spark, odd_landing).history())
+    unlocks = first_unlocks(Records(spark, odd_landing).history())
     censored = unlocks.where("playerid % 5 != 0 OR unlocked_on < '2024-10-01'")
     full, blind = (predict_churn(churn_examples(each, LAST_QUARTER_2024)) for each in (unlocks, censored))
     assert rows_of(full.select("churned")) != rows_of(blind.select("churned"))
@@ -142,7 +142,7 @@ def test_genres_are_read_from_text_better_than_guessed(spark, medium_landing):
 
 
 def test_genres_of_test_games_are_not_learnt(spark, odd_landing):
-    landing = Landing(spark, odd_landing)
+    landing = Records(spark, odd_landing)
     only_test_games = current_games(landing.games()).where("gameid % 5 = 0")
     predicted = predict_genres(only_test_games, achievement_definitions(landing.achievements()))
     assert_rows(predicted.select("predicted_genre").distinct(), [[None]])
@@ -158,7 +158,7 @@ def test_prices_are_estimated_better_than_by_their_mean(spark, medium_landing):
 
 
 def test_prices_of_test_games_are_not_learnt(spark, odd_landing):
-    landing = Landing(spark, odd_landing)
+    landing = Records(spark, odd_landing)
     games, known = current_games(landing.games()), list_prices(landing.prices())
     full, blind = (predict_prices(games, each).drop("list_price") for each in (known, known.where("gameid % 5 != 0")))
     assert_rows(full, rows_of(blind))
@@ -181,7 +181,7 @@ def test_planted_cheats_get_the_highest_anomaly_scores(spark, tmp_path):
     landing_dir = write_landing(
         tmp_path,
         raw_history=[*honest, *private, *(report for reports in cheats.values() for report in reports)],
-        raw_achievements=[(f"{game}_{n}", "1", None, None, None, "xbox", DELIVERY) for game in (1, 2) for n in range(20)],
+        raw_achievements=[(f"{game}_{n}", "1", *[None] * 3, "xbox", DELIVERY) for game in (1, 2) for n in range(20)],
         raw_purchased_games=[(str(player), "[1]", "xbox", DELIVERY) for player in range(110)],
     )
     scores = account_anomaly_scores(spark, landing_dir)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from trophylake.operators.latest import latest_rows
 from trophylake.operators.numbering import percentiles, with_dense_key, with_position, with_rank
-from trophylake.operators.star import bridge, value_dimension
+from trophylake.operators.star import bridge, flatten, value_dimension
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -54,4 +55,11 @@ def test_values_are_numbered_once_and_bridged_by_their_owners_keys(spark):
     owners = frame(spark, "owner long, tags array<string>", [(1, ["q", "p", "p"]), (2, ["p"]), (3, [])])
     dimension = value_dimension(owners, "tags", "tag", "tag_key")
     assert_rows(dimension, [("p", 1), ("q", 2)])
-    assert_rows(bridge(owners, "owner", "tags", dimension), [(1, 1), (1, 2), (2, 1)])
+    links = bridge(owners, "owner", "tags", dimension)
+    assert_rows(links, [(1, 1), (1, 2), (2, 1)])
+    assert_rows(flatten(owners.select("owner"), [(links, dimension)]), [(1, "p"), (1, "q"), (2, "p"), (3, None)])
+
+
+def test_the_latest_row_of_a_key_wins_and_other_columns_break_ties(spark):
+    rows = frame(spark, "name string, key int, day int", [("z", 1, 1), ("a", 1, 2), ("b", 1, 2), (None, None, None)])
+    assert_rows(latest_rows(rows, ["key"], ["day"]), [("b", 1, 2), (None, None, None)])

@@ -1,10 +1,14 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, write_landing
+from trophylake.plans.gold import VIEWS, publish_scratch_star
 from trophylake.quality import csv_files, rejects
-from trophylake.sources.landing import Landing
+from trophylake.quality.star import audit_star, published_star
+from trophylake.quality.timeliness import delivery_volume_audit
+from trophylake.sources.records import Records
 
 ARRIVAL = ("xbox", date(2024, 1, 1))
 
@@ -12,7 +16,7 @@ ARRIVAL = ("xbox", date(2024, 1, 1))
 def test_broken_records_are_quarantined_with_their_text(spark, warehouse, tmp_path):
     # A deliberately corrupted file, made up for this test.
     content = 'a,b\n1,2\n1\n\n1,2,\n1,"cut\noff'
-    landing = Landing(spark, write_landing(tmp_path, raw_files=[(9, "games.csv", content, *ARRIVAL)]))
+    landing = Records(spark, write_landing(tmp_path, raw_files=[(9, "games.csv", content, *ARRIVAL)]))
     report = csv_files.quarantine_broken_records(warehouse, landing.files())
     assert_rows(report, [(9, "games.csv", "xbox", 2, 1, 1, 1, 1, "damaged")])
     assert_rows(
@@ -23,9 +27,41 @@ def test_broken_records_are_quarantined_with_their_text(spark, warehouse, tmp_pa
 
 def test_rejected_rows_are_kept_whole_and_must_add_up(spark, warehouse, tmp_path):
     prices = [("7", "Free", "1.50", None, "2024-01-01", *ARRIVAL), ("7", "2", None, None, "2024-01-01", *ARRIVAL)]
-    landing = Landing(spark, write_landing(tmp_path, raw_prices=prices))
+    landing = Records(spark, write_landing(tmp_path, raw_prices=prices))
     quarantined = rejects.quarantine_rejects(warehouse, landing)
     (row,) = quarantined.collect()
     assert row.record == {"gameid": "7", "usd": "Free", "eur": "1.50", "jpy": None, "date_acquired": "2024-01-01"}
     with pytest.raises(rejects.UnexplainedRowsError, match="raw_prices"):
         rejects.check_balance(landing, quarantined.where("reason != 'bad_price'"))
+
+
+def test_the_audit_finds_what_is_wrong_with_a_damaged_star(spark, small_landing):
+    publish_scratch_star(spark, small_landing, VIEWS)
+    star = published_star(spark)
+    n_links = star["bridge_game_genres"].where("genres_key = 2").count()
+    damaged = {
+        **star,
+        "dim_genres": star["dim_genres"].where("genres_key != 2"),
+        "fact_achievement": star["fact_achievement"].withColumn("date_acquired", F.lit(date(1999, 1, 1))),
+    }
+    assert_rows(
+        audit_star(damaged).where("n_findings > 0 AND check_name != 'repeated_natural_id'").drop("n_rows"),
+        [
+            ("dim_genres", "repeated_or_skipped_key", 1),
+            ("bridge_game_genres", "dangling_genres_key", n_links),
+            ("fact_achievement", "price_not_in_force", star["fact_achievement"].count()),
+        ],
+    )
+
+
+def test_cut_off_and_swollen_deliveries_stand_out_but_small_numbers_do_not(spark, tmp_path):
+    def weekly(console, sizes):
+        days = (date(2024, 1, 1) + timedelta(weeks=week) for week, size in enumerate(sizes) for _ in range(size))
+        return [("7", None, console, day) for day in days]
+
+    deliveries = weekly("xbox", [100, 110, 20, 0, 300]) + weekly("steam", [1, 4])
+    audit = delivery_volume_audit(spark, write_landing(tmp_path, raw_purchased_games=deliveries))
+    assert_rows(
+        audit.where("verdict != 'first'").select("n_rows", "days_since_previous", "verdict"),
+        [(110, 7, "usual"), (20, 7, "low"), (300, 14, "high"), (4, 7, "usual")],
+    )

@@ -11,6 +11,7 @@ from trophylake.cli import main
 from trophylake.plans.gold import VIEWS, monthly_fact_summary, publish_star
 from trophylake.plans.refresh import refresh_report, run_refresh
 from trophylake.plans.silver import clean_games, clean_history, refine
+from trophylake.sources.csv_exports import RawZone
 from trophylake.sources.exports import ACHIEVEMENTS, EXPORTS, GAMES, HISTORY, PRICES
 from trophylake.sources.warehouse import Warehouse
 
@@ -46,7 +47,7 @@ FACTS = [(2, date(2024, 3, 9), "steam", 1, 1, 1, 1), (3, date(2024, 3, 10), "ste
 def raw(tmp_path):
     for name, records in FILES.items():
         write_csv(tmp_path / "raw" / name, *records)
-    return str(tmp_path / "raw")
+    return RawZone(str(tmp_path / "raw"))
 
 
 def failing_history(bronze):
@@ -55,9 +56,9 @@ def failing_history(bronze):
 
 def test_each_layer_runs_on_its_own_from_the_command_line(spark, raw, tmp_path, capsys):
     where = ["--warehouse", str(tmp_path / "warehouse")]
-    for command in (["bronze", "--raw", raw], ["silver"], ["gold"]):
+    for command in (["bronze", "--raw", raw.root], ["silver"], ["gold"], ["audit"]):
         main(command + where)
-    assert "bridge_game_supported_languages" in capsys.readouterr().out
+    assert "dangling_languages_key" in capsys.readouterr().out
 
     assert {row.viewName for row in spark.sql("SHOW VIEWS IN gold").collect()} == set(VIEWS)
     assert_rows(spark.table("gold.fact_achievement"), FACTS)
@@ -92,6 +93,37 @@ def test_a_stopped_refresh_resumes_and_a_failed_star_leaves_the_old_one(spark, w
     assert spark.table("gold.dim_games").count() == 3
 
 
+def test_a_player_who_came_twice_multiplies_no_fact_under_latest_only_rules(spark, raw, tmp_path):
+    deliveries = [("7", "Brelia", "2024-01-01"), ("07", "Avenia", "2024-02-01"), ("8", None, "2024-01-01")]
+    write_csv(tmp_path / "raw/steam/players.csv", ("playerid", "country", "delivered_on"), *deliveries)
+    main(["refresh", "--latest-only", "--raw", raw.root, "--warehouse", str(tmp_path / "warehouse")])
+    assert_rows(spark.table("gold.fact_achievement"), FACTS)
+    assert_rows(spark.table("gold.dim_players").where("player_key = 1"), [(1, "7", "N/A", "Avenia", "steam", 2)])
+
+
+def test_reports_read_bronze_and_prefer_a_merged_table(spark, raw, tmp_path, capsys):
+    where = ["--warehouse", str(tmp_path / "warehouse")]
+
+    def players_with_streaks():
+        main(["report", "unlock_streaks", *where])
+        return rows_of(spark.table("reports.unlock_streaks").select("playerid"))
+
+    main(["append", "achievements_history", "--drop", "1", "--raw", raw.root, *where])
+    assert players_with_streaks() == [(7,), (8,)]
+    main(["merge", "first_unlocks", "--batch", "1", *where])
+
+    write_csv(tmp_path / "later/xbox/history.csv", HISTORY.columns, ("9", "1_1", "2024-04-01"))
+    main(["append", "achievements_history", "--drop", "2", "--raw", str(tmp_path / "later"), *where])
+    assert players_with_streaks() == [(7,), (8,)]
+    main(["merge", "first_unlocks", "--batch", "2", *where])
+    assert players_with_streaks() == [(7,), (8,), (9,)]
+
+    capsys.readouterr()
+    main(["retired", *where])
+    tables = [folder.split("/")[-2] for folder in capsys.readouterr().out.splitlines()]
+    assert tables == ["unlock_streaks", "unlock_streaks", "first_unlocks"]
+
+
 def test_unknown_views_are_refused(warehouse):
     with pytest.raises(ValueError, match="no view dim_moons"):
         publish_star(warehouse, ["dim_moons"])
@@ -103,6 +135,6 @@ def test_merges_reports_and_quarantine_run_from_the_command_line(spark, small_la
     main(["merge", "current_players", "--batch", "2", "--since", "2024-01-01", *where])
     main(["report", "late_delivery_report", *where])
     main(["quarantine", *where])
-    assert_matches_sql(spark.table("silver.current_players").drop("key_bucket"), small_landing, "current_players")
+    assert_matches_sql(spark.table("silver.current_players"), small_landing, "current_players")
     assert_matches_sql(spark.table("reports.late_delivery_report"), small_landing, "late_delivery_report")
     assert_matches_sql(spark.table("quarantine.silver_rejects").drop("record"), small_landing, "silver_rejected_rows")

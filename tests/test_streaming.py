@@ -10,7 +10,6 @@ from tests.support import assert_rows, rows_of, write_csv, write_landing, write_
 from trophylake.cli import main
 from trophylake.jobs import INCREMENTAL_TABLES
 from trophylake.sources.csv_exports import LINEAGE
-from trophylake.sources.landing import Landing
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.history_feed import HistoryFeed
 from trophylake.streaming.runner import catch_up, landed_stream
@@ -38,7 +37,7 @@ def land(spark, tmp_path, fail_next_publish):
         feed = INCREMENTAL_TABLES[name]
         (export,) = feed.exports
         write_records(tmp_path / f"inbox/{len(waves)}.parquet", export.landed_name, waves[-1])
-        table = feed.open(Warehouse(spark, str(tmp_path / "warehouse")), Landing(spark, landing_dir))
+        table = feed.open(Warehouse(spark, str(tmp_path / "warehouse")), landing_dir)
         stream, progress = landed_stream(spark, str(tmp_path / "inbox"), export), str(tmp_path / "progress")
         if failing:
             fail_next_publish(f"gold.{name}")

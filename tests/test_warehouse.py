@@ -3,10 +3,8 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from trophylake.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
 from trophylake.sources.warehouse import Warehouse
 
 NAME = "scratch.items"
@@ -77,32 +75,7 @@ def test_someone_elses_managed_table_is_never_dropped(spark, warehouse):
     assert_rows(spark.table("default.managed_elsewhere"), [[0]])
 
 
-def totals(rows):
-    return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def test_a_numbered_batch_is_added_exactly_once(spark, warehouse):
-    batch = frame(spark, "id long, n long", [(1, 5)])
-    for batch_id in (0, 1, 1, 0):
-        KeyedTable(Warehouse(spark, warehouse.root), NAME, ["id"]).fold(batch, totals, batch_id)
-    assert_rows(KeyedTable(warehouse, NAME, ["id"]).rows(), [(1, 10)])
-
-
-def test_a_grown_table_is_spread_and_then_rewritten_only_where_touched(spark, warehouse, configure):
-    table = KeyedTable(warehouse, NAME, ["id"])
-    everyone = spark.range(20, numPartitions=1).selectExpr("id", "1L AS n")
-    configure(BUCKET_BYTES_SETTING, 1)
-    for _ in range(3):
-        table.fold(everyone, totals)
-    configure(BUCKET_BYTES_SETTING, 2**30)
-    before = warehouse.entry(NAME)
-    assert before.notes["buckets"] == 16
-
-    table.fold(everyone.where("id = 7"), totals)
-    assert len(warehouse.entry(NAME).partitions.items() - before.partitions.items()) == 1
-    assert_rows(table.rows(), [(number, 4 if number == 7 else 3) for number in range(20)])
-
-    table.replace_groups(everyone.where("id != 3").select("id"), everyone.where("id = 7"))
-    assert_rows(table.rows(), [(3, 3), (7, 1)])
-    forget(spark)
-    assert_rows(KeyedTable(Warehouse(spark, warehouse.root), NAME, ["id"]).rows(), [(3, 3), (7, 1)])
+def test_a_replaced_table_takes_no_appends(spark, warehouse):
+    warehouse.replace(NAME, spark.range(1, numPartitions=1))
+    with pytest.raises(ValueError, match="can only be replaced"):
+        warehouse.append(NAME, spark.range(1, numPartitions=1), 1)

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.entities import ACHIEVEMENT, GAME, PLAYER_GAME
-from trophylake.entities.unlocks import first_unlocks, listed_achievements, with_list_size
+from trophylake.entities.reader import Entities
+from trophylake.entities.unlocks import with_list_size
+from trophylake.functions.text import strip_quotes
 from trophylake.operators.joins import lookup
+from trophylake.operators.latest import latest_rows
 from trophylake.operators.numbering import with_rank
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
+
+MILESTONE_PERCENTS = (25, 50, 75, 100)
+
+# Among fewer players a rate says more about them than about the achievement.
+MIN_PLAYERS_FOR_RATE = 10
 
 
 def unlock_rates(unlocks: DataFrame, listed: DataFrame) -> DataFrame:
@@ -33,9 +40,9 @@ def unlock_rates(unlocks: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def game_completion(unlocks: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each player's progress through each game's list, and the place in which they finished it."""
-    progress = (
+def game_progress(unlocks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each player's progress through the list of each game in which they unlocked something."""
+    return (
         lookup(unlocks.drop("gameid"), with_list_size(listed), ACHIEVEMENT)
         .groupBy(*PLAYER_GAME, "n_listed")
         .agg(
@@ -52,16 +59,63 @@ def game_completion(unlocks: DataFrame, listed: DataFrame) -> DataFrame:
             "if(n_unlocked = n_listed, last_on, NULL) AS completed_on",
         )
     )
+
+
+def with_finish_rank(progress: DataFrame) -> DataFrame:
+    """Add the place in which each player finished the game; those who finished on one day share it."""
     return with_rank(checkpoint(progress), "finish_rank", GAME, "completed_on")
 
 
-def achievement_unlock_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+def funnels(progress: DataFrame) -> DataFrame:
+    """Per game, the players who reached each of the milestones, and how long completing it took."""
+    reached = [
+        F.expr(f"count_if(n_unlocked * 100 >= n_listed * {percent}) AS n_reached_{percent}")
+        for percent in MILESTONE_PERCENTS
+    ]
+    days_to_complete = F.datediff("completed_on", "started_on")
+    return progress.groupBy(*GAME, "n_listed").agg(
+        F.count("*").alias("n_players"), *reached, F.avg(days_to_complete).alias("mean_days_to_complete")
+    )
+
+
+def rates_by_grade(rates: DataFrame, achievements: DataFrame) -> DataFrame:
+    """The measured unlock rates under each grade, taking the grade last delivered for an achievement."""
+    graded = achievements.select(
+        F.expr("source_folder AS console"), "achievementid", "delivered_on", strip_quotes("rarity").alias("grade")
+    )
+    grades = latest_rows(graded.where("grade != ''"), ACHIEVEMENT, ["delivered_on"])
+    return (
+        rates.where(f"n_game_players >= {MIN_PLAYERS_FOR_RATE}")
+        .join(grades, list(ACHIEVEMENT))
+        .groupBy("console", "grade")
+        .agg(
+            F.count("*").alias("n_achievements"),
+            F.min("unlock_rate").alias("lowest_rate"),
+            F.avg("unlock_rate").alias("mean_rate"),
+            F.max("unlock_rate").alias("highest_rate"),
+        )
+    )
+
+
+def achievement_unlock_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """How rare each achievement is among the players of its game."""
-    landing = Landing(spark, landing_dir)
-    return unlock_rates(first_unlocks(landing.history()), listed_achievements(landing.achievements()))
+    entities = Entities(spark, source_dir)
+    return unlock_rates(entities.unlocks(), entities.achievements())
 
 
-def player_game_completion(spark: SparkSession, landing_dir: str) -> DataFrame:
+def player_game_completion(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each player got in each game, and when they completed it."""
-    landing = Landing(spark, landing_dir)
-    return game_completion(first_unlocks(landing.history()), listed_achievements(landing.achievements()))
+    entities = Entities(spark, source_dir)
+    return with_finish_rank(game_progress(entities.unlocks(), entities.achievements()))
+
+
+def game_completion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each game loses its players on the way from a first achievement to all of them."""
+    entities = Entities(spark, source_dir)
+    return funnels(game_progress(entities.unlocks(), entities.achievements()))
+
+
+def rarity_grade_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the rarity grades that a console gives agree with how often players really earn achievements."""
+    entities = Entities(spark, source_dir)
+    return rates_by_grade(unlock_rates(entities.unlocks(), entities.achievements()), entities.records.achievements())

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER, PLAYER_GAME
-from trophylake.entities.games import current_games
-from trophylake.entities.libraries import ownership
-from trophylake.entities.prices import current_prices
-from trophylake.entities.unlocks import first_unlocks
+from trophylake.entities.reader import Entities
 from trophylake.functions.text import UNKNOWN
 from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import with_position
-from trophylake.plans.bronze import landed_rows
 from trophylake.plans.silver import clean_games
 from trophylake.sources.exports import GAMES
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 CHART_PLACES = 10
 
@@ -99,24 +95,24 @@ def portfolios(games: DataFrame, owned: DataFrame, prices: DataFrame) -> DataFra
     return catalogue.join(sales, "publisher_name", "left").fillna(0)
 
 
-def monthly_top_games(spark: SparkSession, landing_dir: str) -> DataFrame:
+def monthly_top_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each console's ten most played games per month."""
-    landing = Landing(spark, landing_dir)
-    return monthly_charts(first_unlocks(landing.history()), current_games(landing.games()))
+    entities = Entities(spark, source_dir)
+    return monthly_charts(entities.unlocks(), entities.games())
 
 
-def genre_activity_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
+def genre_activity_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity by console, genre and year, with subtotals that count a game of several genres once."""
-    landing = Landing(spark, landing_dir)
-    return genre_cube(first_unlocks(landing.history()), current_games(landing.games()))
+    entities = Entities(spark, source_dir)
+    return genre_cube(entities.unlocks(), entities.games())
 
 
-def language_coverage_by_genre(spark: SparkSession, landing_dir: str) -> DataFrame:
+def language_coverage_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     """What share of each genre's games supports each language."""
-    return language_coverage(clean_games(landed_rows(Landing(spark, landing_dir), GAMES)))
+    return language_coverage(clean_games(Records(spark, source_dir).bronze(GAMES)))
 
 
-def publisher_portfolio(spark: SparkSession, landing_dir: str) -> DataFrame:
+def publisher_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """The size of each publisher's catalogue, audience and list-price value."""
-    landing = Landing(spark, landing_dir)
-    return portfolios(current_games(landing.games()), ownership(landing.libraries()), current_prices(landing.prices()))
+    entities = Entities(spark, source_dir)
+    return portfolios(entities.games(), entities.ownership(), entities.current_prices())

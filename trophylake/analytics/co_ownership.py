@@ -5,12 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.entities.libraries import ownership
+from trophylake.entities.reader import Entities
 from trophylake.operators.baskets import frequent_pairs, similar_baskets
 from trophylake.operators.graphs import communities
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 MIN_SHARED_OWNERS = 5
 MIN_COMMUNITY_LIFT = 2
@@ -47,9 +46,9 @@ def audience_communities(pairs: DataFrame) -> DataFrame:
     )
 
 
-def games_owned_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+def games_owned_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of games that the same players own, for bundles and lists of related games."""
-    pairs = co_owned_games(ownership(Landing(spark, landing_dir).libraries()))
+    pairs = co_owned_games(Entities(spark, source_dir).ownership())
     return pairs.selectExpr(
         "* EXCEPT (n_players)",
         "n_both / (n_a + n_b - n_both) AS jaccard",
@@ -57,14 +56,14 @@ def games_owned_together(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def approx_similar_libraries(spark: SparkSession, landing_dir: str) -> DataFrame:
+def approx_similar_libraries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of players with nearly the same library, a sign of second or shared accounts. None is missed."""
-    baskets = _as_baskets(ownership(Landing(spark, landing_dir).libraries()))
+    baskets = _as_baskets(Entities(spark, source_dir).ownership())
     return similar_baskets(baskets, MIN_LIBRARY_SIMILARITY, MIN_LIBRARY_GAMES).withColumnsRenamed(
         {"scope": "console", "basket_a": "playerid_a", "basket_b": "playerid_b"}
     )
 
 
-def game_communities(spark: SparkSession, landing_dir: str) -> DataFrame:
+def game_communities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Communities of games that share an audience, found without the catalogue's genres."""
-    return audience_communities(co_owned_games(ownership(Landing(spark, landing_dir).libraries())))
+    return audience_communities(co_owned_games(Entities(spark, source_dir).ownership()))

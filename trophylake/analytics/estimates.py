@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER
-from trophylake.entities.games import current_games
-from trophylake.entities.libraries import ownership
-from trophylake.entities.unlocks import first_unlocks
+from trophylake.entities.reader import Entities
 from trophylake.functions.parsing import read_achievement_id, read_date, read_game_prefix, read_integer
 from trophylake.functions.text import UNKNOWN
 from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import percentiles, with_dense_key
 from trophylake.operators.rows import select_once, select_readable
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 
 DAILY_SKETCHES = "gold.daily_player_sketches"
@@ -26,7 +24,7 @@ DOMINANT_SHARE = 0.002
 
 
 def daily_player_sketches(history: DataFrame) -> DataFrame:
-    """Per console and day, the number of reports and a HyperLogLog sketch of their players (8 kB at most)."""
+    """Per console and day, the number of reports and a HyperLogLog sketch of their players (17 kB at most)."""
     reports = select_readable(
         history, F.expr("source_folder AS console"), playerid=read_integer("playerid"), day=read_date("date_acquired")
     )
@@ -116,25 +114,25 @@ def audience_overlap(owned: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_players(spark: SparkSession, landing_dir: str) -> DataFrame:
+def approx_active_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store one small sketch per console and day, and estimate active players of any period from them."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(DAILY_SKETCHES, daily_player_sketches(Landing(spark, landing_dir).history()))
+    warehouse.replace(DAILY_SKETCHES, daily_player_sketches(Records(spark, source_dir).history()))
     return players_per_period(warehouse.table(DAILY_SKETCHES))
 
 
-def approx_days_to_unlock(spark: SparkSession, landing_dir: str) -> DataFrame:
+def approx_days_to_unlock(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long after a game's release its achievements are earned, per console and genre."""
-    landing = Landing(spark, landing_dir)
-    return days_to_unlock(first_unlocks(landing.history()), current_games(landing.games()))
+    entities = Entities(spark, source_dir)
+    return days_to_unlock(entities.unlocks(), entities.games())
 
 
-def approx_dominant_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
+def approx_dominant_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The players, games and achievements that hold an outsized share of the history."""
-    return dominant_ids(Landing(spark, landing_dir).history())
+    return dominant_ids(Records(spark, source_dir).history())
 
 
-def approx_genre_audience_overlap(spark: SparkSession, landing_dir: str) -> DataFrame:
+def approx_genre_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many players any two genres have in common."""
-    landing = Landing(spark, landing_dir)
-    return audience_overlap(ownership(landing.libraries()), current_games(landing.games()))
+    entities = Entities(spark, source_dir)
+    return audience_overlap(entities.ownership(), entities.games())

@@ -1,17 +1,19 @@
 """Studios linked by games, titles linked by spelling, and games linked by the players who move on."""
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.entities import GAME, PLAYER
-from trophylake.entities.games import current_games, title_keys
-from trophylake.entities.unlocks import game_starts
+from trophylake.entities import PLAYER
+from trophylake.entities.reader import Entities
 from trophylake.functions.text import UNKNOWN
 from trophylake.operators.graphs import page_rank, with_component
 from trophylake.operators.intervals import with_previous
 from trophylake.operators.joins import lookup
+from trophylake.operators.numbering import with_dense_key
+from trophylake.operators.spelling import one_edit_links
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 NOT_STUDIOS = (UNKNOWN, "None")
 
@@ -42,37 +44,23 @@ def group_studios(games: DataFrame) -> DataFrame:
     )
 
 
-def typo_links(keys: DataFrame) -> DataFrame:
-    """Edges that connect all distinct ``title_key`` values one edit apart whose digits agree.
+def group_titles(titles: DataFrame) -> DataFrame:
+    """Each game's family of equal and nearly equal titles, with the family's games and consoles.
 
-    Each key is written with a blank in place of each letter, and with a blank in each gap. Two keys
-    share such a pattern exactly if one replaced, added or dropped letter lies between them. All keys
-    of a pattern are linked to its smallest, so no two titles are ever compared.
+    Equal titles are folded into one node first. Digits are never taken for typos: they tell sequels apart.
     """
-    pattern = "concat(left(title_key, place), ' ', substr(title_key, place + 1 + n_hidden))"
-    patterns = (
-        keys.where(f"length(title_key) >= {MIN_TYPO_LENGTH}")
-        .selectExpr("title_key", "explode(sequence(0, length(title_key))) AS place")
-        .selectExpr("*", "explode(array(0, 1)) AS n_hidden")
-        .where("n_hidden = 0 OR NOT contains('0123456789', substr(title_key, place + 1, 1))")
-        .selectExpr("title_key AS source", f"unhex(md5({pattern})) AS pattern")
-    )
-    shared = patterns.groupBy("pattern").count().where("count > 1")
-    close = checkpoint(lookup(patterns, shared, ["pattern"], "semi"))
-    smallest = close.groupBy("pattern").agg(F.min("source").alias("target"))
-    return lookup(close, smallest, ["pattern"]).selectExpr(_ONE_GRAPH, "source", "target")
-
-
-def group_titles(titles: DataFrame) -> DataFrame:
-    """Each game's family of equal and nearly equal titles, with the family's games and consoles."""
     titles = checkpoint(titles)
-    nodes = titles.selectExpr("*", _ONE_GRAPH, "title_key AS node")
-    grouped = with_component(nodes, typo_links(titles.select("title_key").distinct()))
-    families = grouped.selectExpr(*GAME, "title_key", "component AS family_key")
-    sizes = families.groupBy("family_key").agg(
-        F.count("*").alias("family_games"), F.count_distinct("console").alias("family_consoles")
+    spellings = with_dense_key(titles.select("title_key").distinct(), "node", ["title_key"])
+    long_enough = spellings.where(f"length(title_key) >= {MIN_TYPO_LENGTH}")
+    typos = one_edit_links(long_enough, "node", "title_key", fixed=string.digits)
+    families = with_component(spellings.selectExpr(_ONE_GRAPH, "*"), typos.selectExpr(_ONE_GRAPH, "*"))
+    games = lookup(titles, families.select("title_key", "component"), ["title_key"])
+    sizes = games.groupBy("component").agg(
+        F.min("title_key").alias("family_key"),
+        F.count("*").alias("family_games"),
+        F.count_distinct("console").alias("family_consoles"),
     )
-    return lookup(families, sizes, ["family_key"])
+    return lookup(games, sizes, ["component"]).drop("component")
 
 
 def flow_ranks(starts: DataFrame) -> DataFrame:
@@ -95,16 +83,16 @@ def flow_ranks(starts: DataFrame) -> DataFrame:
     return weights.join(scores, ["scope", "node"]).withColumnsRenamed({"scope": "console", "node": "gameid"})
 
 
-def studio_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
+def studio_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of developers and publishers that are connected through shared games."""
-    return group_studios(current_games(Landing(spark, landing_dir).games()))
+    return group_studios(Entities(spark, source_dir).games())
 
 
-def title_families(spark: SparkSession, landing_dir: str) -> DataFrame:
+def title_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue entries, on any console, that are the same work despite case, punctuation and typos."""
-    return group_titles(title_keys(Landing(spark, landing_dir).games()))
+    return group_titles(Entities(spark, source_dir).titles())
 
 
-def game_flow_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
+def game_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Games ranked by how players flow to them from other games."""
-    return flow_ranks(game_starts(Landing(spark, landing_dir).history()))
+    return flow_ranks(Entities(spark, source_dir).game_starts())

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
-from trophylake.entities.games import title_keys
-from trophylake.entities.prices import STAR_CURRENCY, currency_versions, current_prices, price_versions
-from trophylake.entities.unlocks import game_starts
+from trophylake.entities.prices import STAR_CURRENCY, currency_versions
+from trophylake.entities.reader import Entities
 from trophylake.functions.parsing import MONEY
 from trophylake.sources.exports import CONSOLES
-from trophylake.sources.landing import Landing
 
 # A cut leaves at most this percentage of the price; starters are compared over this many days each way.
 CUT_PERCENT = 80
@@ -85,18 +83,18 @@ def price_gaps(titles: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def daily_price_index(spark: SparkSession, landing_dir: str) -> DataFrame:
+def daily_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each console's average price and number of marked-down games, day by day."""
-    return price_index(price_versions(Landing(spark, landing_dir).prices()))
+    return price_index(Entities(spark, source_dir).price_versions())
 
 
-def discount_player_lift(spark: SparkSession, landing_dir: str) -> DataFrame:
+def discount_player_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many players start a game in the week before and after each price cut."""
-    landing = Landing(spark, landing_dir)
-    return discount_lift(currency_versions(landing.prices(), (STAR_CURRENCY,)), game_starts(landing.history()))
+    entities = Entities(spark, source_dir)
+    return discount_lift(currency_versions(entities.records.prices(), (STAR_CURRENCY,)), entities.game_starts())
 
 
-def cross_console_price_gap(spark: SparkSession, landing_dir: str) -> DataFrame:
+def cross_console_price_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current price of the same title on different consoles."""
-    landing = Landing(spark, landing_dir)
-    return price_gaps(title_keys(landing.games()), current_prices(landing.prices()))
+    entities = Entities(spark, source_dir)
+    return price_gaps(entities.titles(), entities.current_prices())

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER, PLAYER_GAME
-from trophylake.entities.libraries import ownership
-from trophylake.entities.players import current_players
-from trophylake.entities.prices import current_prices
-from trophylake.entities.unlocks import achievement_definitions, first_unlocks, game_starts
+from trophylake.entities.reader import Entities
+from trophylake.entities.unlocks import achievement_definitions
 from trophylake.operators.joins import lookup
-from trophylake.sources.landing import Landing
 
 LEADERBOARD_PLACES = 10
 
@@ -52,19 +49,19 @@ def library_values(
     )
 
 
-def country_leaderboard(spark: SparkSession, landing_dir: str) -> DataFrame:
+def country_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's top ten players per console, by achievements unlocked."""
-    landing = Landing(spark, landing_dir)
-    return leaderboards(current_players(landing.players()), first_unlocks(landing.history()))
+    entities = Entities(spark, source_dir)
+    return leaderboards(entities.players(), entities.unlocks())
 
 
-def library_value_and_backlog(spark: SparkSession, landing_dir: str) -> DataFrame:
+def library_value_and_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's library at current prices, and the part of it that they never started."""
-    landing = Landing(spark, landing_dir)
+    entities = Entities(spark, source_dir)
     return library_values(
-        current_players(landing.players()),
-        ownership(landing.libraries()),
-        current_prices(landing.prices()),
-        achievement_definitions(landing.achievements()),
-        game_starts(landing.history()),
+        entities.players(),
+        entities.ownership(),
+        entities.current_prices(),
+        achievement_definitions(entities.records.achievements()),
+        entities.game_starts(),
     )

@@ -3,7 +3,7 @@
 import argparse
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from trophylake import jobs
 from trophylake.incremental.batches import delivered_between
 from trophylake.plans.bronze import append_drop, run_bronze
-from trophylake.plans.gold import run_gold
+from trophylake.plans.gold import create_views, run_gold
+from trophylake.plans.latest_only import LATEST_ONLY_RULES
 from trophylake.plans.refresh import refresh_report, run_refresh
-from trophylake.plans.silver import run_silver
+from trophylake.plans.silver import Rule, run_silver
+from trophylake.quality.star import audit_star, published_star
 from trophylake.runtime import build_session
-from trophylake.sources.exports import CONSOLES, EXPORTS, HISTORY
-from trophylake.sources.landing import Landing
+from trophylake.sources.csv_exports import RawZone
+from trophylake.sources.exports import CONSOLES, EXPORTS, HISTORY, Export
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.history_feed import HistoryFeed
 from trophylake.streaming.runner import csv_stream, follow, landed_stream
@@ -27,18 +30,26 @@ _EXPORTS = {export.table: export for export in EXPORTS}
 _SHOWN_ROWS = 30
 
 
-def _csv_options(args: argparse.Namespace) -> dict[str, str]:
-    return {"multiLine": "false"} if args.single_line else {}
+def _raw_zone(args: argparse.Namespace) -> RawZone:
+    return RawZone(args.raw, args.consoles, {"multiLine": "false"} if args.single_line else {})
+
+
+def _rules(args: argparse.Namespace) -> Mapping[Export, Rule]:
+    return LATEST_ONLY_RULES if args.latest_only else {}
+
+
+def _source(args: argparse.Namespace) -> str:
+    return args.landing or args.warehouse
 
 
 def _bronze(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Replace the six bronze tables from the consoles' CSV files."""
-    return run_bronze(warehouse, args.raw, args.consoles, _csv_options(args))
+    return run_bronze(warehouse, _raw_zone(args))
 
 
-def _silver(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+def _silver(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Replace the six silver tables from the stored bronze tables."""
-    return run_silver(warehouse)
+    return run_silver(warehouse, _rules(args))
 
 
 def _gold(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
@@ -49,21 +60,27 @@ def _gold(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run bronze, silver and gold in order; the id of a stopped refresh resumes it."""
     log.info("Refresh %s; pass this as --id to resume after a failure", args.id)
-    run_refresh(warehouse, args.raw, args.id, consoles=args.consoles, csv_options=_csv_options(args))
+    run_refresh(warehouse, _raw_zone(args), args.id, _rules(args))
     return refresh_report(warehouse, args.id)
 
 
+def _audit(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Check the keys, links and prices of the published star."""
+    create_views(warehouse)
+    return audit_star(published_star(warehouse.spark)).orderBy("view_name", "check_name")
+
+
 def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Add one numbered drop of CSV files to a bronze table, unless it is there already."""
-    added = append_drop(warehouse, args.raw, _EXPORTS[args.table], args.drop, args.consoles, _csv_options(args))
+    added = append_drop(warehouse, _raw_zone(args), _EXPORTS[args.table], args.drop)
     log.info("Drop %s %s", args.drop, "was appended" if added else "had been loaded before")
 
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Merge a range of landed deliveries into an incremental table."""
-    landing, feed = Landing(warehouse.spark, args.landing), jobs.INCREMENTAL_TABLES[args.table]
-    table = feed.open(warehouse, landing)
-    deliveries = [delivered_between(landing.read(export), args.since, args.before) for export in feed.exports]
+    """Merge a range of deliveries into an incremental table."""
+    records, feed = Records(warehouse.spark, _source(args)), jobs.INCREMENTAL_TABLES[args.table]
+    table = feed.open(warehouse, _source(args))
+    deliveries = [delivered_between(records.read(export), args.since, args.before) for export in feed.exports]
     table.apply(args.batch, *deliveries)
     return table.rows()
 
@@ -72,7 +89,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep an incremental table current from the Parquet files that arrive in a folder."""
     feed = jobs.INCREMENTAL_TABLES[args.table]
     stream = landed_stream(warehouse.spark, args.inbox, feed.exports[0], args.max_files)
-    table = feed.open(warehouse, Landing(warehouse.spark, args.landing))
+    table = feed.open(warehouse, _source(args))
     follow(stream, table, f"{warehouse.root}/_streams/{args.table}", args.every).awaitTermination()
 
 
@@ -83,24 +100,33 @@ def _feed(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Compute an audit, a report or a model from the landing zone and store it as reports.<name>."""
-    warehouse.replace(f"reports.{args.name}", jobs.REPORTS[args.name](warehouse.spark, args.landing))
+    """Compute an audit, a report or a model and store it as reports.<name>."""
+    warehouse.replace(f"reports.{args.name}", jobs.REPORTS[args.name](warehouse.spark, _source(args)))
     return warehouse.table(f"reports.{args.name}")
 
 
 def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Set aside the landed rows that cleaning drops and the broken records of hand-made files."""
-    return jobs.run_quarantine(warehouse, Landing(warehouse.spark, args.landing))
+    """Set aside the rows that cleaning drops and the broken records of hand-made files."""
+    return jobs.run_quarantine(warehouse, Records(warehouse.spark, _source(args)))
+
+
+def _retired(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Print the folders of table versions that are no longer read. Nothing is deleted."""
+    for name in warehouse.table_names():
+        for folder in warehouse.retired_folders(name):
+            print(folder)
 
 
-def _options() -> dict[str, argparse.ArgumentParser]:
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("all", "consoles", "raw", "landing", "inbox")}
+def _option_groups() -> dict[str, argparse.ArgumentParser]:
+    names = ("all", "consoles", "raw", "rules", "landing", "inbox")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     groups["all"].add_argument("--warehouse", required=True, help="folder of the stored tables")
     groups["all"].add_argument("--format", default="parquet", help="file format of new tables")
     groups["consoles"].add_argument("--consoles", nargs="+", default=CONSOLES, help="console folders to read")
     groups["raw"].add_argument("--raw", required=True, help="folder that holds <console>/<export>.csv")
-    groups["raw"].add_argument("--single-line", action="store_true", help="no field spans lines; split large files")
-    groups["landing"].add_argument("--landing", required=True, help="folder of the landed raw_*.parquet tables")
+    groups["raw"].add_argument("--single-line", action="store_true", help="no field spans lines; read faster")
+    groups["rules"].add_argument("--latest-only", action="store_true", help="keep only the latest row of each id")
+    groups["landing"].add_argument("--landing", help="read these raw_*.parquet tables instead of the warehouse")
     groups["inbox"].add_argument("--inbox", required=True, help="folder in which new files arrive")
     groups["inbox"].add_argument("--every", help="keep running, with a batch every such interval, as in '5 minutes'")
     groups["inbox"].add_argument("--max-files", type=int, help="most files to a batch")
@@ -109,31 +135,37 @@ def _options() -> dict[str, argparse.ArgumentParser]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trophylake", description="A warehouse for the exports of game networks.")
-    commands, options = parser.add_subparsers(required=True, metavar="command"), _options()
+    commands, options = parser.add_subparsers(required=True, metavar="command"), _option_groups()
 
-    def add(run: Callable[..., DataFrame | None], *groups: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable[..., DataFrame | None], *groups: str) -> argparse.ArgumentParser:
         parents = [options[group] for group in ("all", *groups)]
-        command = commands.add_parser(run.__name__[1:], parents=parents, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         return command
 
-    add(_bronze, "raw", "consoles")
-    add(_silver)
-    add(_gold)
-    add(_refresh, "raw", "consoles").add_argument("--id", default=uuid.uuid4().hex[:12], help="name of this refresh")
-    append = add(_append, "raw", "consoles")
+    add("bronze", _bronze, "raw", "consoles")
+    add("silver", _silver, "rules")
+    add("gold", _gold)
+    refresh = add("refresh", _refresh, "raw", "consoles", "rules")
+    refresh.add_argument("--id", default=uuid.uuid4().hex[:12], help="name of this refresh")
+    add("audit", _audit)
+
+    append = add("append", _append, "raw", "consoles")
     append.add_argument("table", choices=_EXPORTS)
     append.add_argument("--drop", type=int, required=True, help="number of the drop")
-    merge = add(_merge, "landing")
+    merge = add("merge", _merge, "landing")
     merge.add_argument("table", choices=jobs.INCREMENTAL_TABLES)
     merge.add_argument("--batch", type=int, required=True, help="number of the batch; numbers ascend")
     merge.add_argument("--since", type=date.fromisoformat, help="first day of delivery to merge")
     merge.add_argument("--before", type=date.fromisoformat, help="first day of delivery to leave out")
     streamable = [name for name, feed in jobs.INCREMENTAL_TABLES.items() if len(feed.exports) == 1]
-    add(_stream, "inbox", "landing").add_argument("table", choices=streamable)
-    add(_feed, "inbox", "consoles")
-    add(_report, "landing").add_argument("name", choices=jobs.REPORTS, metavar="name", help=", ".join(jobs.REPORTS))
-    add(_quarantine, "landing")
+    add("stream", _stream, "inbox", "landing").add_argument("table", choices=streamable)
+    add("feed", _feed, "inbox", "consoles")
+
+    report = add("report", _report, "landing")
+    report.add_argument("name", choices=jobs.REPORTS, metavar="name", help=", ".join(jobs.REPORTS))
+    add("quarantine", _quarantine, "landing")
+    add("retired", _retired)
     return parser
 
 

@@ -9,7 +9,7 @@ from trophylake.functions.parsing import read_date, read_integer
 from trophylake.functions.text import device_name, match_key
 from trophylake.operators.rows import select_once, select_readable
 from trophylake.sources.exports import GAME_LISTS
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 # Of a game's entries the greatest in these fields wins: the latest delivery, then the text as delivered.
 _PRECEDENCE = ("delivered_on", "title", "platform", *GAME_LISTS, "release_date")
@@ -48,13 +48,13 @@ def current_games(games: DataFrame) -> DataFrame:
 
 
 def title_keys(games: DataFrame) -> DataFrame:
-    """Each game's ``title_key``, by which a work is recognised across consoles. Empty keys are left out."""
-    return select_once(current_games(games), *GAME, title_key=match_key("title")).where("title_key != ''")
+    """Each current game's ``title_key``, by which a work is recognised across consoles. Empty keys are left out."""
+    return select_once(games, *GAME, title_key=match_key("title")).where("title_key != ''")
 
 
-def game_list_members(spark: SparkSession, landing_dir: str) -> DataFrame:
+def game_list_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every member of every delivered developer, publisher, genre and language list, with its position."""
-    games = Landing(spark, landing_dir).games().withColumnRenamed("source_folder", "console")
+    games = Records(spark, source_dir).games().withColumnRenamed("source_folder", "console")
     return (
         games.unpivot(list(GAME), list(GAME_LISTS), "list_name", "text")
         .select(*GAME, "list_name", F.posexplode(quoted_members("text")))

@@ -13,7 +13,7 @@ from trophylake.functions.lists import integer_members
 from trophylake.functions.parsing import read_integer
 from trophylake.operators.joins import lookup, lookup_as_of
 from trophylake.operators.rows import select_readable
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 
 def snapshot_rows(libraries: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def ownership_changes(libraries: DataFrame) -> DataFrame:
     )
 
 
-def library_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+def library_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases and removals seen between library snapshots, with the price in force when seen."""
-    landing = Landing(spark, landing_dir)
-    return lookup_as_of(ownership_changes(landing.libraries()), price_versions(landing.prices()), GAME, "seen_on")
+    records = Records(spark, source_dir)
+    return lookup_as_of(ownership_changes(records.libraries()), price_versions(records.prices()), GAME, "seen_on")

@@ -8,7 +8,7 @@ from trophylake.functions.parsing import read_integer
 from trophylake.functions.text import tidy
 from trophylake.operators.intervals import daily_versions
 from trophylake.operators.rows import select_readable
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 
 def profiles(players: DataFrame) -> DataFrame:
@@ -51,6 +51,6 @@ def country_periods(players: DataFrame) -> DataFrame:
     return periods.select(*PLAYER, "version_no", "country", "start_date", "end_date")
 
 
-def player_country_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+def player_country_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods of residence per player, so that activity can be credited to the country of its time."""
-    return country_periods(Landing(spark, landing_dir).players())
+    return country_periods(Records(spark, source_dir).players())

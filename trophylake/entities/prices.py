@@ -7,7 +7,7 @@ from trophylake.entities import GAME
 from trophylake.functions.parsing import read_date, read_integer, read_price
 from trophylake.operators.intervals import daily_versions, validity_intervals
 from trophylake.operators.rows import select_readable
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 # The currency of the star, and all that the export has a column for.
 STAR_CURRENCY = "USD"
@@ -72,6 +72,6 @@ def currency_versions(prices: DataFrame, currencies: tuple[str, ...] = CURRENCIE
     )
 
 
-def price_versions_all_currencies(spark: SparkSession, landing_dir: str) -> DataFrame:
+def price_versions_all_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price versions in dollars, euros and yen, each with the price before it and the relative change."""
-    return currency_versions(Landing(spark, landing_dir).prices())
+    return currency_versions(Records(spark, source_dir).prices())

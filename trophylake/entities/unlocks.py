@@ -65,17 +65,22 @@ def first_unlocks(history: DataFrame) -> DataFrame:
     return earliest_reports(unlock_reports(history))
 
 
-def game_starts(history: DataFrame) -> DataFrame:
-    """The day on which each player first unlocked something in each game."""
-    return unlock_reports(history).groupBy(*PLAYER_GAME).agg(F.min("unlocked_on").alias("started_on"))
+def game_starts(reports: DataFrame) -> DataFrame:
+    """The day on which each player first unlocked something in each game, from reports or from unlocks."""
+    return reports.groupBy(*PLAYER_GAME).agg(F.min("unlocked_on").alias("started_on"))
 
 
-def unlock_events(history: DataFrame) -> DataFrame:
-    """The distinct moments (``second``) at which players earned achievements. Bare dates give none."""
+def timed_reports(history: DataFrame) -> DataFrame:
+    """The history rows that name a player, an achievement and a time of day, repeats included."""
     return select_readable(
         history,
         F.expr("source_folder AS console"),
         playerid=read_integer("playerid"),
         achievementid=read_achievement_id("achievementid"),
-        second=to_seconds(read_time("date_acquired")),
-    ).distinct()
+        unlocked_at=read_time("date_acquired"),
+    )
+
+
+def unlock_events(history: DataFrame) -> DataFrame:
+    """The distinct moments (``second``) at which players earned achievements. Bare dates give none."""
+    return timed_reports(history).select(*UNLOCK, to_seconds("unlocked_at").alias("second")).distinct()

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from trophylake.functions.parsing import ColumnOrName
 from trophylake.functions.text import or_unknown
 
+# The characters that are no part of a compact member.
+_LIST_MARKS = "[]'\" "
+
 # Quantifiers are possessive so that the regex engine needs no stack for long names or long lists.
 _QUOTED_NAME = r"""(?s:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _PROPER_LIST = rf"^ *+\[ *+(?:{_QUOTED_NAME} *+(?:, *+{_QUOTED_NAME} *+)*+)?\] *+\z"
@@ -13,12 +16,18 @@ _QUOTES_AND_ESCAPES = r"(?s)\A.|.\z|\\(.)"
 _INTEGER_MEMBER = r"(?<![^,])[+-]?[0-9]++(?![^,])"
 
 
+def split_members(text: ColumnOrName, noise: str, member_type: str = "string") -> Column:
+    """Delete the characters of ``noise``, split at commas and cast; empty and uncastable pieces are dropped."""
+    pieces = F.array_remove(F.split(F.translate(text, noise, ""), ","), "")
+    return pieces if member_type == "string" else F.array_compact(pieces.try_cast(f"array<{member_type}>"))
+
+
 def compact_members(text: ColumnOrName) -> Column:
     """Members with all brackets, quotes and spaces removed: ``['Big Co, Inc']`` gives BigCo and Inc.
 
     This reads any text, however broken. A null list has the placeholder as its one member.
     """
-    return F.array_remove(F.split(F.translate(or_unknown(text), "[]'\" ", ""), ","), "")
+    return split_members(or_unknown(text), _LIST_MARKS)
 
 
 def quoted_members(text: ColumnOrName) -> Column:

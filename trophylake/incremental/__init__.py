@@ -2,5 +2,5 @@
 
 Each table is a class with ``apply(batch_id, *deliveries)`` and ``rows()``. Applying a batch again
 changes nothing, so a failed load is simply repeated. A scheduler or a stream can drive ``apply``;
-the functions that take ``(spark, landing_dir)`` backfill a scratch warehouse from the landing zone.
+the functions that take ``(spark, source_dir)`` backfill a scratch warehouse from the landing zone.
 """

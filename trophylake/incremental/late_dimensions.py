@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.entities import UNLOCK
+from trophylake.entities import GAME, UNLOCK
 from trophylake.entities.games import catalogue_entries
 from trophylake.entities.players import profiles
 from trophylake.entities.unlocks import achievement_definitions, unlock_reports
@@ -11,16 +11,30 @@ from trophylake.incremental.batches import backfill
 from trophylake.operators.joins import lookup
 from trophylake.operators.rows import stack
 from trophylake.runtime import checkpoint
-from trophylake.sources.keyed_table import KeyedTable
-from trophylake.sources.landing import Landing
+from trophylake.sources.merged_table import MergedTable
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 
 # What an unlock needs, in the order in which it waits for them, with the id that names each.
 _NEEDS = {"player": "playerid", "game": "gameid", "achievement": "achievementid"}
+_ARRIVAL = ("console", "need", "id")
+
+
+def _arrivals(players: DataFrame, games: DataFrame, achievements: DataFrame) -> DataFrame:
+    """Each delivered row that meets a need, with its id as text."""
+    delivered = {
+        "player": profiles(players).withColumnRenamed("first_delivered_on", "delivered_on"),
+        "game": catalogue_entries(games).select(*GAME, "entry.delivered_on"),
+        "achievement": achievement_definitions(achievements),
+    }
+    return stack(
+        delivered[need].selectExpr("console", f"'{need}' AS need", f"string({id_column}) AS id", "delivered_on")
+        for need, id_column in _NEEDS.items()
+    )
 
 
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("console", *_NEEDS.values()).agg(F.min("delivered_on").alias("delivered_on"))
+    return arrivals.groupBy(*_ARRIVAL).agg(F.min("delivered_on").alias("delivered_on"))
 
 
 class GatedUnlockTable:
@@ -35,17 +49,12 @@ class GatedUnlockTable:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.arrivals = KeyedTable(warehouse, "gold.dimension_arrivals", ["console", *_NEEDS.values()])
+        self.arrivals = MergedTable(warehouse, "gold.dimension_arrivals", _ARRIVAL, "delivered_on")
 
     def apply(
         self, batch_id: int, history: DataFrame, players: DataFrame, games: DataFrame, achievements: DataFrame
     ) -> None:
-        arrived = [
-            profiles(players).selectExpr("console", "playerid", "first_delivered_on AS delivered_on"),
-            catalogue_entries(games).select("console", "gameid", "entry.delivered_on"),
-            achievement_definitions(achievements).select("console", "achievementid", "delivered_on"),
-        ]
-        self.arrivals.fold(stack(arrived), _first_arrivals)
+        self.arrivals.fold(_arrivals(players, games, achievements), _first_arrivals)
         checked = checkpoint(self._with_readiness(self._unreleased(history)))
         self.warehouse.append(self.FACT, checked.where("waiting_for IS NULL").drop("waiting_for"), batch_id)
         self.warehouse.replace(self.PENDING, checked.where("waiting_for IS NOT NULL").drop("ready_on"))
@@ -64,10 +73,11 @@ class GatedUnlockTable:
         return unlocks
 
     def _with_readiness(self, unlocks: DataFrame) -> DataFrame:
-        rows, arrivals = unlocks, self.arrivals.rows()
+        rows, arrivals, types = unlocks, self.arrivals.rows(), dict(unlocks.dtypes)
         for need, id_column in _NEEDS.items():
-            known = arrivals.where(f"{id_column} IS NOT NULL")
-            met = known.selectExpr("console", id_column, f"delivered_on AS {need}_on")
+            met = arrivals.where(f"need = '{need}'").selectExpr(
+                "console", f"try_cast(id AS {types[id_column]}) AS {id_column}", f"delivered_on AS {need}_on"
+            )
             rows = lookup(rows, met, ["console", id_column], "left")
         first_unmet = F.coalesce(*(F.when(F.isnull(f"{need}_on"), need) for need in _NEEDS))
         last_met = F.greatest("arrived_on", *(f"{need}_on" for need in _NEEDS))
@@ -78,8 +88,8 @@ class GatedUnlockTable:
         )
 
 
-def fact_late_dimensions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_late_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every unlock with the day on which it could enter the fact, or with what it still waits for."""
-    landing = Landing(spark, landing_dir)
-    exports = (landing.history(), landing.players(), landing.games(), landing.achievements())
+    records = Records(spark, source_dir)
+    exports = (records.history(), records.players(), records.games(), records.achievements())
     return backfill(GatedUnlockTable(Warehouse.scratch(spark)), *exports)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trophylake.entities import PLAYER
 from trophylake.entities.libraries import latest_snapshot_days, snapshot_members, snapshot_rows
+from trophylake.entities.reader import OWNERSHIP_TABLE
 from trophylake.incremental.batches import backfill
 from trophylake.operators.joins import lookup
-from trophylake.sources.keyed_table import KeyedTable
-from trophylake.sources.landing import Landing
+from trophylake.sources.merged_table import MergedTable
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 
 
@@ -19,20 +20,20 @@ class OwnershipTable:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.snapshot_days = KeyedTable(warehouse, "silver.library_snapshot_days", PLAYER)
-        self.table = KeyedTable(warehouse, "silver.ownership", PLAYER)
+        self.snapshot_days = MergedTable(warehouse, "silver.library_snapshot_days", PLAYER, "as_of")
+        self.table = MergedTable(warehouse, OWNERSHIP_TABLE, PLAYER, "as_of")
 
     def apply(self, batch_id: int, libraries: DataFrame) -> None:
         rows = snapshot_rows(libraries)
         offered = rows.select(*PLAYER, "as_of")
         self.snapshot_days.fold(offered, latest_snapshot_days)
         accepted = lookup(self.snapshot_days.rows(), offered.distinct(), offered.columns, "semi")
-        self.table.replace_groups(accepted.select(*PLAYER), snapshot_members(rows, accepted))
+        self.table.replace_keys(accepted.select(*PLAYER), snapshot_members(rows, accepted))
 
     def rows(self) -> DataFrame:
         return self.table.rows()
 
 
-def library_ownership_sync(spark: SparkSession, landing_dir: str) -> DataFrame:
+def library_ownership_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     """The games in each player's latest library; those that left it are deleted."""
-    return backfill(OwnershipTable(Warehouse.scratch(spark)), Landing(spark, landing_dir).libraries())
+    return backfill(OwnershipTable(Warehouse.scratch(spark)), Records(spark, source_dir).libraries())

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
 from trophylake.entities.prices import STAR_CURRENCY, dollar_snapshots, versions_of
+from trophylake.entities.reader import PRICE_VERSIONS_TABLE
 from trophylake.incremental.batches import delivery_batches
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
-from trophylake.sources.keyed_table import KeyedTable
-from trophylake.sources.landing import Landing
+from trophylake.sources.merged_table import MergedTable
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
@@ -25,7 +26,7 @@ class PriceVersionTable:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = KeyedTable(warehouse, "silver.price_versions", GAME)
+        self.table = MergedTable(warehouse, PRICE_VERSIONS_TABLE, GAME, "start_date")
 
     def apply(self, batch_id: int, prices: DataFrame) -> None:
         self.warehouse.append(self.SNAPSHOTS, dollar_snapshots(prices), batch_id)
@@ -35,9 +36,10 @@ class PriceVersionTable:
         if self.table.exists():
             stored = self.table.rows().withColumnRenamed("start_date", "seen_on").drop("end_date")
             settled = lookup(stored, touched, GAME, "semi", also=F.expr("seen_on < redo_from"))
-            unsettled = lookup(snapshots, touched, GAME, "semi", also=F.expr("seen_on >= redo_from"))
+            recent = snapshots.where(F.col("seen_on") >= arrived.agg(F.min("seen_on")).scalar())
+            unsettled = lookup(recent, touched, GAME, "semi", also=F.expr("seen_on >= redo_from"))
             snapshots = settled.unionByName(unsettled)
-        self.table.replace_groups(touched.select(*GAME), versions_of(snapshots))
+        self.table.replace_keys(touched.select(*GAME), versions_of(snapshots))
 
     def rows(self) -> DataFrame:
         return self.table.rows().selectExpr(
@@ -55,10 +57,10 @@ def with_status(versions: DataFrame, earlier: DataFrame) -> DataFrame:
     return lookup(versions, ends, start, "left").selectExpr(*versions.columns, f"{status} ELSE 'new' END AS status")
 
 
-def price_versions_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
+def price_versions_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the version table batch by batch, and show what the last batch did to each version."""
     table = PriceVersionTable(Warehouse.scratch(spark))
-    *earlier_batches, last_batch = delivery_batches(Landing(spark, landing_dir).prices())
+    *earlier_batches, last_batch = delivery_batches(Records(spark, source_dir).prices())
     for batch_id, prices in enumerate(earlier_batches, start=1):
         table.apply(batch_id, prices)
     earlier = checkpoint(table.rows())

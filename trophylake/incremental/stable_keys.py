@@ -9,7 +9,7 @@ from trophylake.functions.text import qualified_id
 from trophylake.incremental.batches import backfill
 from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import with_dense_key
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
@@ -38,6 +38,6 @@ class PlayerKeyTable:
         )
 
 
-def dim_players_stable_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_players_stable_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players numbered in the order of their first delivery, so that later deliveries move no key."""
-    return backfill(PlayerKeyTable(Warehouse.scratch(spark)), Landing(spark, landing_dir).players())
+    return backfill(PlayerKeyTable(Warehouse.scratch(spark)), Records(spark, source_dir).players())

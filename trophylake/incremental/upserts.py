@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from trophylake.entities import GAME, PLAYER, UNLOCK
 from trophylake.entities.games import catalogue_entries, latest_entries
 from trophylake.entities.players import latest_profiles, profiles
+from trophylake.entities.reader import GAMES_TABLE, PLAYERS_TABLE, UNLOCKS_TABLE
 from trophylake.entities.unlocks import earliest_reports, unlock_reports
 from trophylake.incremental.batches import backfill
-from trophylake.sources.keyed_table import KeyedTable
-from trophylake.sources.landing import Landing
+from trophylake.sources.merged_table import MergedTable
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,7 @@ from trophylake.sources.warehouse import Warehouse
 class UpsertTable:
     """A table that ``read``s each delivery and ``combine``s it with its stored rows."""
 
-    table: KeyedTable
+    table: MergedTable
     read: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
     hidden: Sequence[str] = ()
@@ -38,30 +39,30 @@ class UpsertTable:
 
 def player_table(warehouse: Warehouse) -> UpsertTable:
     """``silver.current_players``: each player's latest profile, fed with player records."""
-    return UpsertTable(KeyedTable(warehouse, "silver.current_players", PLAYER), profiles, latest_profiles)
+    return UpsertTable(MergedTable(warehouse, PLAYERS_TABLE, PLAYER, "last_delivered_on"), profiles, latest_profiles)
 
 
 def game_table(warehouse: Warehouse) -> UpsertTable:
     """``silver.current_games``: each game's latest entry, fed with catalogue records."""
-    stored = KeyedTable(warehouse, "silver.current_games", GAME)
+    stored = MergedTable(warehouse, GAMES_TABLE, GAME, "delivered_on")
     return UpsertTable(stored, catalogue_entries, latest_entries, hidden=["entry"])
 
 
 def unlock_table(warehouse: Warehouse) -> UpsertTable:
     """``silver.first_unlocks``: the earliest day of each player's achievements, fed with history records."""
-    return UpsertTable(KeyedTable(warehouse, "silver.first_unlocks", UNLOCK), unlock_reports, earliest_reports)
+    return UpsertTable(MergedTable(warehouse, UNLOCKS_TABLE, UNLOCK, "unlocked_on"), unlock_reports, earliest_reports)
 
 
-def players_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+def players_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current record per player; an older delivery never overwrites a newer one."""
-    return backfill(player_table(Warehouse.scratch(spark)), Landing(spark, landing_dir).players())
+    return backfill(player_table(Warehouse.scratch(spark)), Records(spark, source_dir).players())
 
 
-def games_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+def games_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current catalogue row per game, with undamaged names in its lists."""
-    return backfill(game_table(Warehouse.scratch(spark)), Landing(spark, landing_dir).games())
+    return backfill(game_table(Warehouse.scratch(spark)), Records(spark, source_dir).games())
 
 
-def first_unlocks_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
+def first_unlocks_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per player and achievement; its day moves back when an earlier report arrives late."""
-    return backfill(unlock_table(Warehouse.scratch(spark)), Landing(spark, landing_dir).history())
+    return backfill(unlock_table(Warehouse.scratch(spark)), Records(spark, source_dir).history())

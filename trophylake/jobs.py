@@ -16,6 +16,7 @@ from trophylake.analytics import (
     standings,
 )
 from trophylake.entities import games, libraries, players, prices
+from trophylake.entities.reader import Entities
 from trophylake.incremental import upserts
 from trophylake.incremental.batches import IncrementalTable
 from trophylake.incremental.late_dimensions import GatedUnlockTable
@@ -27,9 +28,9 @@ from trophylake.operators.rows import stack
 from trophylake.plans import gold
 from trophylake.quality import csv_files, keys, profile, rejects, timeliness
 from trophylake.sources.exports import ACHIEVEMENTS, GAMES, HISTORY, LIBRARIES, PLAYERS, PRICES, Export
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
-from trophylake.streaming.current_prices import CurrentPriceTable
+from trophylake.streaming.current_prices import current_price_table
 from trophylake.streaming.daily_activity import DailyActivityTable
 from trophylake.streaming.enriched_unlocks import EnrichedUnlockTable
 from trophylake.streaming.game_completions import GameCompletionTable
@@ -37,14 +38,16 @@ from trophylake.streaming.play_sessions import PlaySessionTable
 
 
 class Feed(NamedTuple):
-    """An incremental table, the exports that it takes, and whether it looks up others in the landing zone."""
+    """An incremental table, the exports that it takes, and whether it also looks up entities."""
 
     table: Callable[..., IncrementalTable]
     exports: tuple[Export, ...]
-    reads_landing: bool = False
+    reads_entities: bool = False
 
-    def open(self, warehouse: Warehouse, landing: Landing) -> IncrementalTable:
-        return self.table(warehouse, landing) if self.reads_landing else self.table(warehouse)
+    def open(self, warehouse: Warehouse, source_dir: str) -> IncrementalTable:
+        if self.reads_entities:
+            return self.table(warehouse, Entities(warehouse.spark, source_dir))
+        return self.table(warehouse)
 
 
 INCREMENTAL_TABLES = {
@@ -56,13 +59,13 @@ INCREMENTAL_TABLES = {
     "player_keys": Feed(PlayerKeyTable, (PLAYERS,)),
     "ready_unlocks": Feed(GatedUnlockTable, (HISTORY, PLAYERS, GAMES, ACHIEVEMENTS)),
     "daily_game_activity": Feed(DailyActivityTable, (HISTORY,)),
-    "current_prices": Feed(CurrentPriceTable, (PRICES,)),
+    "current_prices": Feed(current_price_table, (PRICES,)),
     "play_sessions": Feed(PlaySessionTable, (HISTORY,)),
-    "enriched_unlocks": Feed(EnrichedUnlockTable, (HISTORY,), reads_landing=True),
-    "game_completions": Feed(GameCompletionTable, (HISTORY,), reads_landing=True),
+    "enriched_unlocks": Feed(EnrichedUnlockTable, (HISTORY,), reads_entities=True),
+    "game_completions": Feed(GameCompletionTable, (HISTORY,), reads_entities=True),
 }
 
-# These read the landing zone and store nothing themselves.
+# These read a landing zone or a warehouse, and store nothing themselves.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
     for report in (
@@ -80,8 +83,12 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         keys.achievement_id_audit,
         timeliness.price_snapshot_gaps,
         timeliness.late_delivery_report,
+        timeliness.unlock_date_audit,
+        timeliness.delivery_volume_audit,
         achievements.achievement_unlock_rates,
         achievements.player_game_completion,
+        achievements.game_completion_funnel,
+        achievements.rarity_grade_calibration,
         catalogue.monthly_top_games,
         catalogue.genre_activity_cube,
         catalogue.language_coverage_by_genre,
@@ -95,6 +102,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         engagement.rolling_active_players,
         engagement.unlock_streaks,
         engagement.unlock_bursts,
+        engagement.monthly_activity_by_country,
         estimates.approx_days_to_unlock,
         estimates.approx_dominant_ids,
         estimates.approx_genre_audience_overlap,
@@ -115,9 +123,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def run_quarantine(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Replace both quarantine tables and count what they hold, per source and reason."""
-    rejected = rejects.quarantine_rejects(warehouse, landing).selectExpr("table_name AS source", "reason")
-    csv_files.quarantine_broken_records(warehouse, landing.files())
-    broken = warehouse.table(csv_files.QUARANTINE).selectExpr("file_name AS source", "reason")
-    return stack([rejected, broken]).groupBy("source", "reason").count().orderBy("source", "reason")
+def run_quarantine(warehouse: Warehouse, records: Records) -> DataFrame:
+    """Replace the quarantine tables and count what they hold, per source and reason."""
+    held = [rejects.quarantine_rejects(warehouse, records).selectExpr("table_name AS source", "reason")]
+    if records.has_files():
+        csv_files.quarantine_broken_records(warehouse, records.files())
+        held.append(warehouse.table(csv_files.QUARANTINE).selectExpr("file_name AS source", "reason"))
+    return stack(held).groupBy("source", "reason").count().orderBy("source", "reason")

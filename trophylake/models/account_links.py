@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER
-from trophylake.entities.games import title_keys
-from trophylake.entities.libraries import ownership
-from trophylake.entities.players import current_players
-from trophylake.entities.unlocks import unlock_events
+from trophylake.entities.reader import Entities
 from trophylake.functions.text import UNKNOWN, match_key
 from trophylake.operators.joins import lookup
 from trophylake.operators.rows import stack
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 # Nicknames, as match keys, that stand for having none.
 NO_NICKNAME = ("", "na", "null", "none")
@@ -45,14 +41,14 @@ def _portable_titles(owned: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def _accounts(players: DataFrame, portable: DataFrame, events: DataFrame) -> DataFrame:
-    libraries = (
-        portable.groupBy(*PLAYER)
-        .agg(F.expr(f"if(count(*) >= {MIN_TELLING_TITLES}, bit_xor(xxhash64(title_key)), NULL) AS library"))
+    libraries = portable.groupBy(*PLAYER).agg(
+        F.expr(f"if(count(*) >= {MIN_TELLING_TITLES}, bit_xor(xxhash64(title_key)), NULL) AS library")
     )
     # The mean direction of an account's unlocks on a 24-hour clock; it is short if they are few or scattered.
     angle = "2 * pi() * pmod(second, 86400) / 86400"
     clocks = events.groupBy(*PLAYER).agg(
-        F.expr(f"sum(sin({angle})) / (count(*) + 1) AS clock_x"), F.expr(f"sum(cos({angle})) / (count(*) + 1) AS clock_y")
+        F.expr(f"sum(sin({angle})) / (count(*) + 1) AS clock_x"),
+        F.expr(f"sum(cos({angle})) / (count(*) + 1) AS clock_y"),
     )
     nickname = match_key("nickname")
     profiles = players.select(
@@ -115,7 +111,8 @@ def link_accounts(players: DataFrame, owned: DataFrame, titles: DataFrame, event
     """Pairs of accounts that are each other's best match on the two consoles, with the evidence for them."""
     portable = checkpoint(_portable_titles(owned, titles))
     accounts = checkpoint(_accounts(players, portable, events))
-    links = _weighed(checkpoint(_candidates(accounts, portable)), accounts, portable).where(f"score >= {MIN_LINK_SCORE}")
+    candidates = checkpoint(_candidates(accounts, portable))
+    links = _weighed(candidates, accounts, portable).where(f"score >= {MIN_LINK_SCORE}")
     for own, other in ("ab", "ba"):
         offers = Window.partitionBy("console_a", "console_b", f"playerid_{own}")
         best_first = offers.orderBy(F.desc("score"), f"playerid_{other}")
@@ -123,12 +120,12 @@ def link_accounts(players: DataFrame, owned: DataFrame, titles: DataFrame, event
     return links
 
 
-def cross_console_account_linking(spark: SparkSession, landing_dir: str) -> DataFrame:
+def cross_console_account_linking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts on different consoles that are one person's, by nickname, country, library and playing hours."""
-    landing = Landing(spark, landing_dir)
+    entities = Entities(spark, source_dir)
     return link_accounts(
-        current_players(landing.players()),
-        ownership(landing.libraries()),
-        title_keys(landing.games()),
-        unlock_events(landing.history()),
+        entities.players(),
+        entities.ownership(),
+        entities.titles(),
+        entities.events(),
     )

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from trophylake.analytics.engagement import active_days
 from trophylake.entities import PLAYER
-from trophylake.entities.unlocks import first_unlocks
+from trophylake.entities.reader import Entities
 from trophylake.models import is_held_out
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 _RECENT_DAYS = (30, 90, 180)
 
@@ -45,7 +44,8 @@ def churn_examples(unlocks: DataFrame, period: ChurnPeriod) -> DataFrame:
         F.expr(f"NOT bool_or(day BETWEEN DATE '{period.start}' AND DATE '{period.end}') AS churned"),
         F.expr(f"array({inputs[0]}, {', '.join(f'log1p({each})' for each in inputs)}) AS inputs"),
     )
-    return players.where(f"idle_days <= {(period.start - period.recent_from).days}").select("*", is_held_out("playerid"))
+    recently_active = players.where(f"idle_days <= {(period.start - period.recent_from).days}")
+    return recently_active.select("*", is_held_out("playerid"))
 
 
 def predict_churn(examples: DataFrame) -> DataFrame:
@@ -64,6 +64,6 @@ def predict_churn(examples: DataFrame) -> DataFrame:
     return examples.select(*PLAYER, "idle_days", "churned", "is_test", probability.alias("churn_probability"))
 
 
-def player_churn_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+def player_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance that each player active in the half year before unlocks nothing in the last quarter of 2024."""
-    return predict_churn(churn_examples(first_unlocks(Landing(spark, landing_dir).history()), LAST_QUARTER_2024))
+    return predict_churn(churn_examples(Entities(spark, source_dir).unlocks(), LAST_QUARTER_2024))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
-from trophylake.entities.games import current_games
+from trophylake.entities.reader import Entities
 from trophylake.entities.unlocks import achievement_definitions
 from trophylake.functions.text import UNKNOWN
 from trophylake.models import is_held_out
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 # Words of fewer training games are mostly names of places and heroes.
 MIN_GAMES_PER_WORD = 3
@@ -61,7 +60,7 @@ def predict_genres(games: DataFrame, definitions: DataFrame) -> DataFrame:
     )
 
 
-def genre_from_achievement_text(spark: SparkSession, landing_dir: str) -> DataFrame:
+def genre_from_achievement_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """A main genre for every game with achievements, to fill the gaps of the catalogue."""
-    landing = Landing(spark, landing_dir)
-    return predict_genres(current_games(landing.games()), achievement_definitions(landing.achievements()))
+    entities = Entities(spark, source_dir)
+    return predict_genres(entities.games(), achievement_definitions(entities.records.achievements()))

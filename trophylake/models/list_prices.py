@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
-from trophylake.entities.games import current_games
 from trophylake.entities.prices import dollar_snapshots
+from trophylake.entities.reader import Entities
 from trophylake.models import is_held_out
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 N_FEATURES = 1024
 
@@ -65,7 +64,7 @@ def predict_prices(games: DataFrame, known_prices: DataFrame) -> DataFrame:
     )
 
 
-def list_price_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+def list_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """A usual price for every game, so that games without one can be valued."""
-    landing = Landing(spark, landing_dir)
-    return predict_prices(current_games(landing.games()), list_prices(landing.prices()))
+    entities = Entities(spark, source_dir)
+    return predict_prices(entities.games(), list_prices(entities.records.prices()))

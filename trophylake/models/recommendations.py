@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER, PLAYER_GAME
-from trophylake.entities.libraries import ownership
+from trophylake.entities.reader import Entities
 from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import with_position
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 N_SUGGESTIONS = 10
 N_TASTES = 24
@@ -51,7 +50,8 @@ def _game_odds(owned: DataFrame, players: DataFrame, n_tastes: int) -> DataFrame
         F.sum("n").alias("total"), F.expr(f"array({', '.join(f'sum(ns[{t}])' for t in tastes)}) AS totals")
     )
     mixed = f"{1 - POPULARITY_WEIGHT}D * part / greatest(whole, 1) + {POPULARITY_WEIGHT}D * n / total"
-    return lookup(counts, totals, ["console"]).selectExpr(*GAME, f"zip_with(ns, totals, (part, whole) -> {mixed}) AS odds")
+    odds = f"zip_with(ns, totals, (part, whole) -> {mixed}) AS odds"
+    return lookup(counts, totals, ["console"]).selectExpr(*GAME, odds)
 
 
 def _likeliest_tastes(owned: DataFrame, games: DataFrame, n_tastes: int) -> DataFrame:
@@ -85,8 +85,8 @@ def suggest_games(owned: DataFrame, n_suggestions: int = N_SUGGESTIONS, n_tastes
     )
 
 
-def game_recommendations(spark: SparkSession, landing_dir: str) -> DataFrame:
+def game_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten suggestions for every owner. One game per library is hidden first; ``is_hidden`` marks the hits."""
-    split = checkpoint(with_hidden_games(ownership(Landing(spark, landing_dir).libraries())))
+    split = checkpoint(with_hidden_games(Entities(spark, source_dir).ownership()))
     suggestions = suggest_games(split.where("NOT is_hidden").drop("is_hidden"))
     return lookup(suggestions, split.where("is_hidden"), PLAYER_GAME, "left").fillna({"is_hidden": False})

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.entities import PLAYER
-from trophylake.entities.libraries import ownership
-from trophylake.entities.unlocks import first_unlocks
+from trophylake.entities.reader import Entities
 from trophylake.models.scaling import standardised
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 
 N_SEGMENTS = 5
 MEASURES = ("n_unlocks", "n_games", "n_days", "n_owned")
@@ -33,19 +31,20 @@ def with_segments(measures: DataFrame, n_segments: int = N_SEGMENTS, seed: int =
     Many players have equal counts, so the model is fitted on the distinct points, weighted.
     """
     measures = checkpoint(measures)
-    if measures.isEmpty():
-        return measures.withColumn("segment", F.lit(1))
     features = array_to_vector(F.array(*standardised(measures, [F.log1p(name) for name in MEASURES])))
     points = checkpoint(measures.groupBy(*MEASURES).count().select(features.alias("features"), "count"))
+    if len(points.take(2)) < 2:
+        return measures.withColumn("segment", F.lit(1))
     model = KMeans(k=n_segments, weightCol="count", seed=seed, maxIter=200, tol=0.002).fit(points)
 
     levels = [centre.sum() for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(levels)), key=levels.__getitem__)
     segment = F.array_position(F.lit(lightest_first), F.col("prediction")).cast("int")
-    return model.transform(measures.withColumn("features", features)).select(*measures.columns, segment.alias("segment"))
+    assigned = model.transform(measures.withColumn("features", features))
+    return assigned.select(*measures.columns, segment.alias("segment"))
 
 
-def player_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
+def player_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five segments of players, by how much they own and play."""
-    landing = Landing(spark, landing_dir)
-    return with_segments(player_measures(first_unlocks(landing.history()), ownership(landing.libraries())))
+    entities = Entities(spark, source_dir)
+    return with_segments(player_measures(entities.unlocks(), entities.ownership()))

@@ -1,5 +1,7 @@
 """Dimensions and bridges for attributes that have several values per row."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,16 @@ def bridge(owners: DataFrame, owner_key: str, array_column: str, dimension: Data
     value, value_key = dimension.columns
     links = owners.select(owner_key, F.explode(F.array_distinct(array_column)).alias(value))
     return lookup(links, dimension, [value]).select(owner_key, value_key)
+
+
+def flatten(owners: DataFrame, links: Iterable[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Each owner with every combination of its values, through pairs of a :func:`bridge` and its dimension.
+
+    An owner that a bridge doesn't name gets a null value. Values are looked up first, so that the joins
+    that multiply rows all share the owner's key and the multiplied rows are never shuffled.
+    """
+    flat = owners
+    for bridge_rows, dimension in links:
+        owner_key, value_key = bridge_rows.columns
+        flat = flat.join(lookup(bridge_rows, dimension, [value_key]).drop(value_key), owner_key, "left")
+    return flat

@@ -1,82 +1,47 @@
 """The bronze layer: every record as it was delivered, with lineage and a console-qualified key."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.functions.parsing import read_date
-from trophylake.functions.text import qualified_id
 from trophylake.operators.rows import literal_rows, stack
 from trophylake.runtime import run_together
-from trophylake.sources.csv_exports import ExportScan, scan_export, with_lineage
-from trophylake.sources.exports import CONSOLES, EXPORTS, Export
-from trophylake.sources.landing import Landing
+from trophylake.sources.csv_exports import ExportScan, RawZone, scan_export
+from trophylake.sources.exports import EXPORTS, Export
+from trophylake.sources.records import Records, with_key
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
-def with_key(records: DataFrame, export: Export) -> DataFrame:
-    """Add the console-qualified key, unless no console sent the id column."""
-    if export.id_column not in map(str.lower, records.columns):
-        return records
-    return records.withColumn(export.key_column, qualified_id(export.id_column, "source_folder"))
-
-
-def landed_rows(landing: Landing, export: Export) -> DataFrame:
-    """The landing zone's records of an export, in the shape of its bronze table."""
-    return with_key(with_lineage(landing.read(export)), export)
+def load_landed(warehouse: Warehouse, records: Records, export: Export) -> None:
+    """Replace an export's bronze table with the records of a landing zone."""
+    warehouse.replace(export.bronze, records.bronze(export))
 
 
-def load_landed(warehouse: Warehouse, landing: Landing, export: Export) -> None:
-    """Replace an export's bronze table with the records of the landing zone."""
-    warehouse.replace(export.bronze, landed_rows(landing, export))
-
-
-def load_export(
-    warehouse: Warehouse,
-    raw_root: str,
-    export: Export,
-    consoles: Sequence[str] = CONSOLES,
-    csv_options: Mapping[str, str] | None = None,
-) -> ExportScan:
+def load_export(warehouse: Warehouse, raw: RawZone, export: Export) -> ExportScan:
     """Replace an export's bronze table, rows and schema, from the consoles' CSV files.
 
     Returns which consoles were loaded and which were missing. If all are missing, or a file can't be
     read, the load fails and the stored table stays as it was.
     """
-    scan = scan_export(warehouse.spark, raw_root, export.file_name, consoles, csv_options)
+    scan = scan_export(warehouse.spark, raw, export.file_name)
     warehouse.replace(export.bronze, with_key(scan.rows, export))
     return scan
 
 
-def append_drop(
-    warehouse: Warehouse,
-    drop_root: str,
-    export: Export,
-    drop_no: int,
-    consoles: Sequence[str] = CONSOLES,
-    csv_options: Mapping[str, str] | None = None,
-) -> bool:
+def append_drop(warehouse: Warehouse, drop: RawZone, export: Export, drop_no: int) -> bool:
     """Add one drop of CSV files to an export's bronze table; return False if it was loaded before.
 
     Each drop is a partition named by ``drop_no``, so the table itself is the record of what it holds.
     """
     if warehouse.has_load(export.bronze, drop_no):
         return False
-    scan = scan_export(warehouse.spark, drop_root, export.file_name, consoles, csv_options)
+    scan = scan_export(warehouse.spark, drop, export.file_name)
     return warehouse.append(export.bronze, with_key(scan.rows, export), drop_no)
 
 
-def run_bronze(
-    warehouse: Warehouse,
-    raw_root: str,
-    consoles: Sequence[str] = CONSOLES,
-    csv_options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Load all six exports from ``raw_root`` and return :func:`bronze_report`."""
-    run_together(
-        warehouse.spark, lambda export: load_export(warehouse, raw_root, export, consoles, csv_options), EXPORTS
-    )
+def run_bronze(warehouse: Warehouse, raw: RawZone) -> DataFrame:
+    """Load all six exports and return :func:`bronze_report`."""
+    run_together(warehouse.spark, lambda export: load_export(warehouse, raw, export), EXPORTS)
     return bronze_report(warehouse)
 
 

@@ -32,16 +32,16 @@ def game_dimension(games: DataFrame) -> DataFrame:
 
 
 def player_dimension(players: DataFrame, libraries: DataFrame) -> DataFrame:
-    """Keyed players, once for each of their libraries, with the number of games in it."""
-    sizes = libraries.where("playerid IS NOT NULL").select("unique_playerid", "no_purchased_games")
-    rows = lookup(players, sizes, ["unique_playerid"], "left").selectExpr(
-        "unique_playerid",
-        "playerid",
-        "nickname",
-        "country",
-        "source_folder AS console",
-        "coalesce(no_purchased_games, 0) AS total_owned_games",
-    )
+    """Keyed players, once for each of their libraries, with the number of games in it.
+
+    Either table may repeat one id very often. Spark splits a hot key on both sides of an inner join
+    but only on the left of an outer one, so players without a library are found apart.
+    """
+    key = ["unique_playerid"]
+    profiles = players.selectExpr(*key, "playerid", "nickname", "country", "source_folder AS console")
+    sizes = libraries.where("playerid IS NOT NULL").selectExpr(*key, "no_purchased_games AS total_owned_games")
+    without_library = lookup(profiles, sizes.select(key).distinct(), key, "anti")
+    rows = lookup(profiles, sizes, key).unionByName(without_library.withColumn("total_owned_games", F.lit(0)))
     order = ["unique_playerid", "nickname", "country", "total_owned_games"]
     return with_dense_key(rows, "player_key", order).drop("unique_playerid")
 

@@ -5,22 +5,22 @@ table, ``gold.stored_<view>``, that is keyed once per run. Keys shift from run t
 tables are written before the first is published, and a failed run leaves the previous star whole.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.operators.joins import lookup
 from trophylake.operators.rows import literal_rows, stack
-from trophylake.operators.star import bridge, value_dimension
+from trophylake.operators.star import bridge, flatten, value_dimension
 from trophylake.plans import dimensions, facts
-from trophylake.plans.bronze import landed_rows
-from trophylake.plans.silver import RULES
+from trophylake.plans.silver import RULES, Rule
 from trophylake.runtime import run_together
 from trophylake.sources.exports import ACHIEVEMENTS, GAMES, HISTORY, LIBRARIES, PLAYERS, PRICES, Export
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import TableEntry, Warehouse
 
 
@@ -60,24 +60,35 @@ _NUMBERED_HISTORY = "numbered_history"
 _FACT_INPUTS = (_NUMBERED_HISTORY, "dim_players", "dim_games", "dim_achievement", "dim_prices")
 
 
-def _fact(numbered: DataFrame, *keyed: DataFrame) -> DataFrame:
-    return facts.unlock_fact(numbered, facts.Dimensions(*keyed))
+class _Step(NamedTuple):
+    """How a table is built: a function, and the tables that it takes."""
+
+    build: Callable[..., DataFrame]
+    inputs: Sequence[Export | str]
+
+    def run(self, read: Callable[..., DataFrame]) -> DataFrame:
+        return self.build(*map(read, self.inputs))
 
 
-# First step: what gets keys, with its builder and the silver tables that the builder takes.
-_KEYED: dict[str, tuple[Callable[..., DataFrame], tuple[Export, ...]]] = {
-    _NUMBERED_HISTORY: (facts.numbered_history, (HISTORY,)),
-    "dim_players": (dimensions.player_dimension, (PLAYERS, LIBRARIES)),
-    "dim_prices": (dimensions.price_dimension, (PRICES,)),
-    "dim_achievement": (dimensions.achievement_dimension, (ACHIEVEMENTS,)),
-    "dim_games": (dimensions.game_dimension, (GAMES,)),
-    **{each.dimension: (each.build_dimension, (GAMES,)) for each in LISTS},
+def _fact(numbered: DataFrame, *keyed: DataFrame) -> DataFrame:
+    # Keys ascend with the day, so readers that filter on either can skip most of every file.
+    return facts.unlock_fact(numbered, facts.Dimensions(*keyed)).sortWithinPartitions("fact_key")
+
+
+# First what gets keys, from silver tables.
+_KEYED = {
+    _NUMBERED_HISTORY: _Step(facts.numbered_history, [HISTORY]),
+    "dim_players": _Step(dimensions.player_dimension, [PLAYERS, LIBRARIES]),
+    "dim_prices": _Step(dimensions.price_dimension, [PRICES]),
+    "dim_achievement": _Step(dimensions.achievement_dimension, [ACHIEVEMENTS]),
+    "dim_games": _Step(dimensions.game_dimension, [GAMES]),
+    **{each.dimension: _Step(each.build_dimension, [GAMES]) for each in LISTS},
 }
 
-# Second step: what points to those keys, with its builder and the keyed tables that the builder takes.
-_LINKED: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
-    FACT: (_fact, _FACT_INPUTS),
-    **{each.bridge: (each.build_bridge, ("dim_games", each.dimension)) for each in LISTS},
+# Then what points to those keys, from the keyed tables.
+_LINKED = {
+    FACT: _Step(_fact, _FACT_INPUTS),
+    **{each.bridge: _Step(each.build_bridge, ["dim_games", each.dimension]) for each in LISTS},
 }
 
 # Every view with its leading key, each after the views that it goes with.
@@ -115,15 +126,10 @@ def _steps(views: Collection[str]) -> tuple[list[str], list[str]]:
         raise ValueError(f"The star has no view {', '.join(sorted(unknown))}")
     wanted = {*views, *(each.bridge for each in LISTS if FLAT in views)}
     linked = [name for name in _LINKED if name in wanted]
-    wanted.update(*(_LINKED[name][1] for name in linked))
+    wanted.update(*(_LINKED[name].inputs for name in linked))
     return [name for name in _KEYED if name in wanted], linked
 
 
-def _build_keyed(silver: Callable[[Export], DataFrame], name: str) -> DataFrame:
-    build, inputs = _KEYED[name]
-    return build(*map(silver, inputs))
-
-
 def publish_star(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
     """Build ``views`` and those they go with from the stored silver tables, then publish them.
 
@@ -133,15 +139,14 @@ def publish_star(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) ->
     staged: dict[str, TableEntry] = {}
 
     def key(name: str) -> DataFrame:
-        rows = _build_keyed(lambda export: warehouse.table(export.silver), name)
+        rows = _KEYED[name].run(lambda export: warehouse.table(export.silver))
         if name not in VIEWS:
             return rows
         staged[name] = warehouse.stage(_stored(name), rows)
         return warehouse.read_staged(staged[name])
 
     def link(name: str) -> None:
-        build, inputs = _LINKED[name]
-        staged[name] = warehouse.stage(_stored(name), build(*(keyed[each] for each in inputs)))
+        staged[name] = warehouse.stage(_stored(name), _LINKED[name].run(keyed.get))
 
     keyed = dict(zip(keyed_names, run_together(warehouse.spark, key, keyed_names), strict=True))
     run_together(warehouse.spark, link, linked_names)
@@ -191,101 +196,115 @@ def monthly_fact_summary(spark: SparkSession) -> DataFrame:
     )
 
 
-def _cleaned(landing: Landing, export: Export) -> DataFrame:
-    return RULES[export](landed_rows(landing, export))
+def _cleaned(records: Records, export: Export) -> DataFrame:
+    return RULES[export](records.bronze(export))
+
+
+def publish_scratch_star(
+    spark: SparkSession, source_dir: str, views: Collection[str], rules: Mapping[Export, Rule] | None = None
+) -> None:
+    """Store the silver tables that ``views`` need in a scratch warehouse, and publish the views from them."""
+    warehouse, records, chosen = Warehouse.scratch(spark), Records(spark, source_dir), {**RULES, **(rules or {})}
 
+    def store_silver(export: Export) -> None:
+        warehouse.replace(export.silver, chosen[export](records.bronze(export)))
 
-def _publish_from_landing(spark: SparkSession, landing_dir: str, views: Collection[str]) -> None:
-    warehouse, landing = Warehouse.scratch(spark), Landing(spark, landing_dir)
-    exports = dict.fromkeys(export for name in _steps(views)[0] for export in _KEYED[name][1])
-    run_together(spark, lambda export: warehouse.replace(export.silver, _cleaned(landing, export)), exports)
+    keyed_names, _ = _steps(views)
+    run_together(spark, store_silver, dict.fromkeys(export for name in keyed_names for export in _KEYED[name].inputs))
     publish_star(warehouse, views)
 
 
-def _view_from_landing(spark: SparkSession, landing_dir: str, view: str) -> DataFrame:
-    _publish_from_landing(spark, landing_dir, [view])
+def _scratch_view(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
+    publish_scratch_star(spark, source_dir, [view])
     return spark.table(f"gold.{view}")
 
 
-def _bridge_from_landing(spark: SparkSession, landing_dir: str, game_list: GameList) -> DataFrame:
-    links = _view_from_landing(spark, landing_dir, game_list.bridge)
+def _scratch_bridge(spark: SparkSession, source_dir: str, game_list: GameList) -> DataFrame:
+    links = _scratch_view(spark, source_dir, game_list.bridge)
     return lookup(links, spark.table(f"gold.{game_list.dimension}"), [game_list.key])
 
 
-def _fact_inputs_from_landing(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, facts.Dimensions]:
-    silver = partial(_cleaned, Landing(spark, landing_dir))
-    numbered, *keyed = run_together(spark, partial(_build_keyed, silver), _FACT_INPUTS)
+def _fact_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, facts.Dimensions]:
+    silver = partial(_cleaned, Records(spark, source_dir))
+    numbered, *keyed = run_together(spark, lambda name: _KEYED[name].run(silver), _FACT_INPUTS)
     return numbered, facts.Dimensions(*keyed)
 
 
-def gold_dim_players(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_dim_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the player dimension."""
-    return _view_from_landing(spark, landing_dir, "dim_players")
+    return _scratch_view(spark, source_dir, "dim_players")
 
 
-def gold_dim_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_dim_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the price dimension."""
-    return _view_from_landing(spark, landing_dir, "dim_prices")
+    return _scratch_view(spark, source_dir, "dim_prices")
 
 
-def gold_dim_achievement(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_dim_achievement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the achievement dimension."""
-    return _view_from_landing(spark, landing_dir, "dim_achievement")
+    return _scratch_view(spark, source_dir, "dim_achievement")
 
 
-def gold_dim_games(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_dim_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the game dimension."""
-    return _view_from_landing(spark, landing_dir, "dim_games")
+    return _scratch_view(spark, source_dir, "dim_games")
 
 
-def gold_publishers_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_publishers_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the publisher dimension and its bridge; return each link with the publisher's name."""
-    return _bridge_from_landing(spark, landing_dir, PUBLISHERS)
+    return _scratch_bridge(spark, source_dir, PUBLISHERS)
 
 
-def gold_developers_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_developers_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the developer dimension and its bridge; return each link with the developer's name."""
-    return _bridge_from_landing(spark, landing_dir, DEVELOPERS)
+    return _scratch_bridge(spark, source_dir, DEVELOPERS)
 
 
-def gold_genres_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_genres_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the genre dimension and its bridge; return each link with the genre."""
-    return _bridge_from_landing(spark, landing_dir, GENRES)
+    return _scratch_bridge(spark, source_dir, GENRES)
 
 
-def gold_languages_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_languages_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the language dimension and its bridge; return each link with the language."""
-    return _bridge_from_landing(spark, landing_dir, LANGUAGES)
+    return _scratch_bridge(spark, source_dir, LANGUAGES)
 
 
-def gold_games_flat(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_games_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return each game with every combination of publisher, developer, genre and language."""
-    return _view_from_landing(spark, landing_dir, FLAT)
+    return _scratch_view(spark, source_dir, FLAT)
+
+
+def games_flat_from_bridges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat view's rows, joined from the published dimensions and bridges as a reader of the star would."""
+    publish_scratch_star(spark, source_dir, [each.bridge for each in LISTS])
+    links = [(spark.table(f"gold.{each.bridge}"), spark.table(f"gold.{each.dimension}")) for each in LISTS]
+    return flatten(spark.table("gold.dim_games"), links)
 
 
-def gold_fact_achievement(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_fact_achievement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the unlock fact with its four dimensions, and return the fact."""
-    return _view_from_landing(spark, landing_dir, FACT)
+    return _scratch_view(spark, source_dir, FACT)
 
 
-def gold_layer_run(spark: SparkSession, landing_dir: str) -> DataFrame:
+def gold_layer_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish all fourteen views and report their sizes."""
-    _publish_from_landing(spark, landing_dir, VIEWS)
+    publish_scratch_star(spark, source_dir, VIEWS)
     return gold_report(spark)
 
 
-def fact_all_price_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_all_price_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each unlock with every price its game ever had, to compare prices before, at and after it."""
-    return facts.unlock_fact_with_all_prices(*_fact_inputs_from_landing(spark, landing_dir))
+    return facts.unlock_fact_with_all_prices(*_fact_inputs(spark, source_dir))
 
 
-def fact_optional_lookups(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_optional_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     """A fact that neither loses nor multiplies history rows when dimension rows are missing or repeated."""
-    return facts.complete_unlock_fact(*_fact_inputs_from_landing(spark, landing_dir))
+    return facts.complete_unlock_fact(*_fact_inputs(spark, source_dir))
 
 
-def fact_loss_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_loss_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why the fact's size differs from the history's: rows lost by each lookup, and added by repeats."""
-    landing = Landing(spark, landing_dir)
+    records = Records(spark, source_dir)
     inputs = (HISTORY, PLAYERS, LIBRARIES, GAMES, ACHIEVEMENTS, PRICES)
-    return facts.fact_losses(*(_cleaned(landing, export) for export in inputs))
+    return facts.fact_losses(*(_cleaned(records, export) for export in inputs))

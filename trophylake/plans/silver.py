@@ -28,7 +28,7 @@ from trophylake.sources.exports import (
     PRICES,
     Export,
 )
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records, conform
 from trophylake.sources.warehouse import Warehouse
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -122,16 +122,6 @@ RULES: Mapping[Export, Rule] = {
 }
 
 
-def conform(bronze: DataFrame, export: Export) -> DataFrame:
-    """Give a rule what it expects: columns that no console sent are null, and the delivery is a date."""
-    present = {name.lower(): data_type for name, data_type in bronze.dtypes}
-    absent = [name for name in (*export.columns, "delivered_on") if name not in present]
-    complete = bronze.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent))
-    if present.get("delivered_on") == "date":
-        return complete
-    return complete.withColumn("delivered_on", read_date("delivered_on"))
-
-
 def refine(warehouse: Warehouse, export: Export, rule: Rule | None = None) -> None:
     """Replace an export's silver table with its stored bronze table, cleaned by ``rule`` or the usual one."""
     bronze = conform(warehouse.table(export.bronze), export)
@@ -164,45 +154,45 @@ def silver_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _refined_from_landing(spark: SparkSession, landing_dir: str, export: Export) -> DataFrame:
+def _scratch_table(spark: SparkSession, source_dir: str, export: Export) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    load_landed(warehouse, Landing(spark, landing_dir), export)
+    load_landed(warehouse, Records(spark, source_dir), export)
     refine(warehouse, export)
     return warehouse.table(export.silver).drop(*PROVENANCE)
 
 
-def silver_games_titles(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_games_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the cleaned game catalogue."""
-    return _refined_from_landing(spark, landing_dir, GAMES)
+    return _scratch_table(spark, source_dir, GAMES)
 
 
-def silver_achievements(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_achievements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the valid achievement definitions."""
-    return _refined_from_landing(spark, landing_dir, ACHIEVEMENTS)
+    return _scratch_table(spark, source_dir, ACHIEVEMENTS)
 
 
-def silver_games_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_games_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the dollar price versions."""
-    return _refined_from_landing(spark, landing_dir, PRICES)
+    return _scratch_table(spark, source_dir, PRICES)
 
 
-def silver_achievements_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_achievements_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the typed unlock history."""
-    return _refined_from_landing(spark, landing_dir, HISTORY)
+    return _scratch_table(spark, source_dir, HISTORY)
 
 
-def silver_purchased_games(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_purchased_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the libraries as arrays of game ids."""
-    return _refined_from_landing(spark, landing_dir, LIBRARIES)
+    return _scratch_table(spark, source_dir, LIBRARIES)
 
 
-def silver_players(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the cleaned player records."""
-    return _refined_from_landing(spark, landing_dir, PLAYERS)
+    return _scratch_table(spark, source_dir, PLAYERS)
 
 
-def silver_layer_run(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Store the landing zone as bronze, clean all six tables and report rows in and out."""
-    warehouse, landing = Warehouse.scratch(spark), Landing(spark, landing_dir)
-    run_together(spark, lambda export: load_landed(warehouse, landing, export), EXPORTS)
+def silver_layer_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the delivered records as bronze, clean all six tables and report rows in and out."""
+    warehouse, records = Warehouse.scratch(spark), Records(spark, source_dir)
+    run_together(spark, lambda export: load_landed(warehouse, records, export), EXPORTS)
     return run_silver(warehouse)

@@ -9,7 +9,7 @@ from trophylake.functions import csv_text
 from trophylake.operators.joins import lookup
 from trophylake.operators.rows import select_once
 from trophylake.sources.exports import ACHIEVEMENTS, Export
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine.csv_records"
@@ -112,17 +112,17 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def csv_files_by_header(spark: SparkSession, landing_dir: str) -> DataFrame:
+def csv_files_by_header(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the achievement files whatever their column order, quoting and line endings."""
-    stored = load_files(Warehouse.scratch(spark), Landing(spark, landing_dir).files(), ACHIEVEMENTS)
+    stored = load_files(Warehouse.scratch(spark), Records(spark, source_dir).files(), ACHIEVEMENTS)
     return stored.drop("ingestion_timestamp")
 
 
-def csv_malformed_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+def csv_malformed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the structure of every file, set broken records aside and report per file."""
-    return quarantine_broken_records(Warehouse.scratch(spark), Landing(spark, landing_dir).files())
+    return quarantine_broken_records(Warehouse.scratch(spark), Records(spark, source_dir).files())
 
 
-def csv_header_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+def csv_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each export's columns appear, vanish and move across deliveries."""
-    return header_drift(Landing(spark, landing_dir).files())
+    return header_drift(Records(spark, source_dir).files())

@@ -9,7 +9,7 @@ from trophylake.functions.text import split_id
 from trophylake.operators.joins import lookup
 from trophylake.operators.rows import select_readable, stack
 from trophylake.sources.exports import ACHIEVEMENTS, GAMES, HISTORY, LIBRARIES, PLAYERS, PRICES, Export
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 # The fields that should identify a row of each export within its console.
 NATURAL_KEYS = {
@@ -22,11 +22,11 @@ NATURAL_KEYS = {
 }
 
 
-def _keyed_rows(landing: Landing, export: Export) -> DataFrame:
+def _keyed_rows(records: Records, export: Export) -> DataFrame:
     key = NATURAL_KEYS[export]
     first, second = (*key, "''")[:2]
     others = ", ".join(column for column in export.columns if column not in key)
-    return landing.read(export).selectExpr(
+    return records.read(export).selectExpr(
         f"'{export.landed_name}' AS table_name",
         "source_folder AS console",
         f"{first} AS key_1",
@@ -36,21 +36,26 @@ def _keyed_rows(landing: Landing, export: Export) -> DataFrame:
     )
 
 
-def duplicate_key_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural keys that come more than once and would multiply rows in the star.
 
-    ``n_variants`` is 1 for plain copies and more for conflicts. Repeated keys are found from the key
-    columns alone, and only their rows are compared in full.
+    ``n_variants`` is 1 for plain copies and more for conflicts. A first pass shuffles only a hash of
+    each key, and only rows whose hash repeats are compared in full.
     """
-    landing = Landing(spark, landing_dir)
+    records = Records(spark, source_dir)
     key = ["table_name", "console", "key_1", "key_2"]
-    rows = stack(_keyed_rows(landing, export) for export in NATURAL_KEYS)
-    rows = rows.where("key_1 IS NOT NULL AND key_2 IS NOT NULL")
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    rows = stack(_keyed_rows(records, export) for export in NATURAL_KEYS)
+    rows = rows.where("key_1 IS NOT NULL AND key_2 IS NOT NULL").withColumn("digest", F.xxhash64(*key))
+    repeated = rows.groupBy("digest").count().where("count > 1")
     return (
-        lookup(rows, repeated, key)
-        .groupBy(*key, "n_rows")
-        .agg(F.count_distinct("variant").alias("n_variants"), F.count_distinct("delivered_on").alias("n_deliveries"))
+        lookup(rows, repeated, ["digest"], "semi")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("variant").alias("n_variants"),
+            F.count_distinct("delivered_on").alias("n_deliveries"),
+        )
+        .where("n_rows > 1")
     )
 
 
@@ -66,13 +71,13 @@ def _orphans(relation: str, pointers: DataFrame, targets: DataFrame) -> DataFram
     )
 
 
-def orphan_reference_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Player, game and achievement ids that rows point to but that their own export never delivered."""
-    landing = Landing(spark, landing_dir)
-    history, achievements, libraries = landing.history(), landing.achievements(), landing.libraries()
+    records = Records(spark, source_dir)
+    history, achievements, libraries = records.history(), records.achievements(), records.libraries()
     player, game = read_integer("playerid"), read_integer("gameid")
     achievement = read_achievement_id("achievementid")
-    players, games = _ids(landing.players(), player), _ids(landing.games(), game)
+    players, games = _ids(records.players(), player), _ids(records.games(), game)
     owned = libraries.withColumn("member", F.explode(F.array_distinct(integer_members("library"))))
     return stack(
         [
@@ -80,15 +85,15 @@ def orphan_reference_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
             _orphans("library_player", _ids(libraries, player), players),
             _orphans("history_achievement", _ids(history, achievement), _ids(achievements, achievement)),
             _orphans("achievement_game", _ids(achievements, game), games),
-            _orphans("price_game", _ids(landing.prices(), game), games),
+            _orphans("price_game", _ids(records.prices(), game), games),
             _orphans("library_game", _ids(owned, F.col("member")), games),
         ]
     )
 
 
-def achievement_id_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+def achievement_id_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each achievement id split into game and number, with a verdict on its form and its game column."""
-    achievements = Landing(spark, landing_dir).achievements()
+    achievements = Records(spark, source_dir).achievements()
     counted = achievements.groupBy(F.expr("source_folder AS console"), "achievementid", "gameid").count()
     prefix, suffix = split_id("achievementid")
     game = read_integer("gameid")

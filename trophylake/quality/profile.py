@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trophylake.functions.parsing import read_achievement_id, read_date, read_integer, read_price
 from trophylake.operators.rows import stack
 from trophylake.sources.exports import EXPORTS
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 
 # The columns that have a form, by the function that reads it.
 _FORMS = {
@@ -17,15 +17,15 @@ _FORMS = {
 }
 
 
-def raw_column_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, blank, distinct and unreadable values per table, console and column.
 
     Each table is scanned once. Equal values are counted first, so each is measured and parsed only once.
     """
-    landing = Landing(spark, landing_dir)
+    records = Records(spark, source_dir)
     column = ["table_name", "console", "column_name"]
     cells = stack(
-        landing.read(export)
+        records.read(export)
         .selectExpr(f"'{export.landed_name}' AS table_name", "source_folder AS console", *export.columns)
         .unpivot(["table_name", "console"], list(export.columns), "column_name", "value")
         for export in EXPORTS

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from trophylake.entities.prices import dollar_snapshots
 from trophylake.functions.parsing import read_achievement_id, read_date, read_integer, read_price
 from trophylake.operators.rows import select_readable, stack
-from trophylake.plans.bronze import landed_rows
 from trophylake.plans.silver import clean_achievements, clean_games
 from trophylake.sources.exports import ACHIEVEMENTS, GAMES, PRICES, Export
-from trophylake.sources.landing import Landing
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine.silver_rejects"
@@ -64,26 +63,26 @@ def _rejected(records: DataFrame, export: Export, demands: list[_Demand]) -> Dat
     )
 
 
-def check_balance(landing: Landing, rejects: DataFrame) -> None:
+def check_balance(source: Records, rejects: DataFrame) -> None:
     """Raise unless the rows that cleaning accepts and the ``rejects`` add up to each landed table."""
     entries = [rejects.selectExpr("table_name", "-1 AS n")]
     for export, accepted in _ACCEPTED.items():
-        records, name = landed_rows(landing, export), f"'{export.landed_name}' AS table_name"
+        records, name = source.bronze(export), f"'{export.landed_name}' AS table_name"
         entries += [records.selectExpr(name, "1 AS n"), accepted(records).selectExpr(name, "-1 AS n")]
     balances = stack(entries).groupBy("table_name").agg(F.sum("n").alias("n")).where("n != 0")
     if unexplained := dict(balances.collect()):
         raise UnexplainedRowsError(f"Rows neither accepted nor rejected: {unexplained}")
 
 
-def quarantine_rejects(warehouse: Warehouse, landing: Landing) -> DataFrame:
+def quarantine_rejects(warehouse: Warehouse, source: Records) -> DataFrame:
     """Replace the quarantine table with every rejected row, whole, once the counts are found to add up."""
-    rejects = stack(_rejected(landing.read(export), export, demands) for export, demands in _demands().items())
+    rejects = stack(_rejected(source.read(export), export, demands) for export, demands in _demands().items())
     staged = warehouse.stage(QUARANTINE, rejects)
-    check_balance(landing, warehouse.read_staged(staged))
+    check_balance(source, warehouse.read_staged(staged))
     warehouse.publish(staged)
     return warehouse.table(QUARANTINE)
 
 
-def silver_rejected_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each game, achievement and price row that cleaning drops, with the first reason and the value at fault."""
-    return quarantine_rejects(Warehouse.scratch(spark), Landing(spark, landing_dir)).drop("record")
+    return quarantine_rejects(Warehouse.scratch(spark), Records(spark, source_dir)).drop("record")

@@ -1,19 +1,36 @@
-"""Audits of timing: stretches without price snapshots, and how late unlock reports arrive."""
+"""Audits of timing: gaps between snapshots, late reports, impossible dates and deliveries of unusual size."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
 from trophylake.entities.prices import dollar_snapshots
-from trophylake.functions.parsing import read_date
+from trophylake.entities.reader import Entities
+from trophylake.functions.parsing import read_date, read_game_prefix
+from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import percentiles
-from trophylake.operators.rows import select_readable
-from trophylake.sources.landing import Landing
+from trophylake.operators.rows import select_once, select_readable, stack
+from trophylake.sources.exports import EXPORTS
+from trophylake.sources.records import Records
 
 # Every game is priced at least each fourth week and reports come weekly; longer waits are findings.
 LONGEST_USUAL_GAP_DAYS = 35
 LONGEST_USUAL_LAG_DAYS = 7
 
+# A delivery is held against the median of this many before it. To be unusual it must differ by this
+# factor and, as small counts scatter, by this many standard deviations of a Poisson count.
+BASELINE_DELIVERIES = 8
+UNUSUAL_FACTOR = 2
+UNUSUAL_DEVIATIONS = 4
+
+# What makes the date of an unlock report wrong, in the order of checking.
+_DATE_FAULTS = {
+    "unreadable": "day IS NULL",
+    "placeholder": "day = DATE '1970-01-01'",
+    "after_delivery": "day > delivered_on",
+    "before_release": "day < release_date",
+}
+
 
 def snapshot_gaps(prices: DataFrame, longer_than: int = LONGEST_USUAL_GAP_DAYS) -> DataFrame:
     """Observed days followed by a long gap. A game's last gap runs to the latest day seen for any game."""
@@ -50,11 +67,67 @@ def delivery_lags(history: DataFrame, late_after: int = LONGEST_USUAL_LAG_DAYS)
     return report.select(*delivery, "n_rows", "n_late", "median_lag", "p99_lag", "max_lag", "n_months_touched")
 
 
-def price_snapshot_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+def wrong_dates(history: DataFrame, games: DataFrame) -> DataFrame:
+    """Each game that has reports with an impossible date, with all its reports and those of each fault."""
+    reports = select_once(
+        history,
+        F.expr("source_folder AS console"),
+        "delivered_on",
+        gameid=read_game_prefix("achievementid"),
+        day=read_date("date_acquired"),
+    )
+    fault = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in _DATE_FAULTS.items()))
+    counts = [F.count_if(F.col("fault") == name).alias(f"n_{name}") for name in _DATE_FAULTS]
+    return (
+        lookup(reports.where("gameid IS NOT NULL"), games.select(*GAME, "release_date"), GAME, "left")
+        .withColumn("fault", fault)
+        .groupBy(*GAME)
+        .agg(F.count("*").alias("n_reports"), *counts)
+        .where(F.greatest(*(f"n_{name}" for name in _DATE_FAULTS)) > 0)
+    )
+
+
+def delivery_volumes(records: Records) -> DataFrame:
+    """Each export's rows per console and delivery, judged 'first', 'usual', 'low' or 'high'.
+
+    A delivery that never came shows in the ``days_since_previous`` of the next.
+    """
+    feed = ["table_name", "console"]
+    delivered = stack(
+        records.read(export).selectExpr(f"'{export.landed_name}'", "source_folder", "delivered_on").toDF(*feed, "day")
+        for export in EXPORTS
+    )
+    series = Window.partitionBy(*feed).orderBy("delivered_on")
+    verdict = f"""CASE WHEN usual_rows IS NULL THEN 'first'
+                       WHEN abs(n_rows - usual_rows) <= {UNUSUAL_DEVIATIONS} * sqrt(usual_rows) THEN 'usual'
+                       WHEN n_rows > usual_rows * {UNUSUAL_FACTOR} THEN 'high'
+                       WHEN n_rows * {UNUSUAL_FACTOR} < usual_rows THEN 'low'
+                       ELSE 'usual' END"""
+    return (
+        delivered.groupBy(*feed, F.col("day").alias("delivered_on"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("days_since_previous", F.datediff("delivered_on", F.lag("delivered_on").over(series)))
+        .withColumn("usual_rows", F.percentile("n_rows", 0.5).over(series.rowsBetween(-BASELINE_DELIVERIES, -1)))
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
+def price_snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long stretches without a price snapshot, during which a price version rests on no evidence."""
-    return snapshot_gaps(Landing(spark, landing_dir).prices())
+    return snapshot_gaps(Records(spark, source_dir).prices())
 
 
-def late_delivery_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late unlock reports arrive, which tells how far back incremental loads must reach."""
-    return delivery_lags(Landing(spark, landing_dir).history())
+    return delivery_lags(Records(spark, source_dir).history())
+
+
+def unlock_date_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games whose unlock reports carry dates that can't be right and would distort charts and cohorts."""
+    entities = Entities(spark, source_dir)
+    return wrong_dates(entities.records.history(), entities.games())
+
+
+def delivery_volume_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries far smaller or larger than those before, a sign of a cut-off or doubled export."""
+    return delivery_volumes(Records(spark, source_dir))

@@ -1,0 +1,80 @@
+"""Read a very large CSV file with many tasks, although its quoted fields may hold line feeds.
+
+Spark gives such a file to a single task, because a task that starts in the middle can't tell whether
+it is inside quotes. But it is inside exactly if an odd number of quotes comes before it. So one pass
+counts the quotes of each block, and a second puts the lines of each record back together.
+
+Quotes must be as RFC 4180 has them: around a field, or doubled inside it.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from trophylake.operators.rows import select_once
+
+_BLOCK = ["source_file", "block"]
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, with ``flip`` 1 if it opens or closes a field that spans lines."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS source_file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_no",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS flip""",
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The ``text`` of every record, and whether it is its file's header."""
+    earlier_blocks = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.sum("flip").alias("flips"))
+        .select(*_BLOCK, F.coalesce(F.sum("flips").over(earlier_blocks), F.lit(0)).alias("earlier_flips"))
+    )
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    is_filled = ~F.col("text").isin("", "\r")
+    counted = lines.join(blocks, _BLOCK).withColumns(
+        {
+            "flips": F.col("earlier_flips") + F.sum("flip").over(so_far),
+            "is_header": (F.col("block") == 0) & is_filled & (F.count_if(is_filled).over(so_far) == 1),
+        }
+    )
+
+    # The n-th record of several lines runs from flip 2n - 1 through flip 2n.
+    stands_alone = F.expr("flip = 0 AND flips % 2 = 0")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))
+    joined = (
+        counted.where(~stands_alone)
+        .groupBy("source_file", F.expr("(flips + 1) div 2 AS record_no"))
+        .agg(F.array_join(pieces["text"], "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+        .drop("record_no")
+    )
+    records = joined.union(counted.where(stands_alone & is_filled).select(joined.columns))
+    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+
+
+def read_in_blocks(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """What ``spark.read.csv`` gives for files with a header and multi-line ``options``, plus ``source_file``.
+
+    All files under ``path`` must have the same header, or the read fails.
+    """
+    names = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**{**options, "header": "false"}).csv(path).first()
+    positions = list(header.asDict())
+
+    def parsed(text: str) -> Column:
+        return F.from_csv(text, ", ".join(f"{position} string" for position in positions), {"escape": '"'})
+
+    records = select_once(_records(_lines(spark, path)), "source_file", "is_header", fields=parsed("text"))
+    fields = [F.col("fields")[position] for position in positions]
+    is_usual_header = F.array(*fields) == F.lit(list(header)).cast("array<string>")
+    complaint = F.concat(F.lit("The header differs from that of the other files: "), "source_file")
+    is_data = F.when(F.col("is_header"), F.assert_true(is_usual_header, complaint).isNotNull()).otherwise(True)
+    return records.where(is_data).select(
+        *(field.alias(name) for field, name in zip(fields, names, strict=True)), "source_file"
+    )

@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.operators.rows import stack
+from trophylake.operators.rows import quoted_name, stack
+from trophylake.runtime import run_together
+from trophylake.sources.csv_blocks import read_in_blocks
 from trophylake.sources.exports import CONSOLES
 from trophylake.sources.files import Files
 
@@ -24,6 +26,21 @@ class MissingExportError(ValueError):
     """No console delivered the file."""
 
 
+@dataclass(frozen=True)
+class RawZone:
+    """The consoles' CSV folders under ``root``. An export is one file or a folder of files.
+
+    Each file is read by one task, unless one is larger than ``split_above_bytes``; then its export is
+    read in blocks. With ``csv_options`` Spark's own reader is always used: ``{"multiLine": "false"}``
+    lets it split any file, and is the fastest way if no field spans lines.
+    """
+
+    root: str
+    consoles: Sequence[str] = CONSOLES
+    csv_options: Mapping[str, str] = field(default_factory=dict)
+    split_above_bytes: int = 1 << 30
+
+
 @dataclass(frozen=True)
 class ExportScan:
     """The records of an export, and which consoles did and didn't deliver it."""
@@ -40,33 +57,35 @@ def with_lineage(file_rows: DataFrame) -> DataFrame:
     )
 
 
-def scan_export(
-    spark: SparkSession,
-    root: str,
-    file_name: str,
-    consoles: Sequence[str] = CONSOLES,
-    csv_options: Mapping[str, str] | None = None,
-) -> ExportScan:
+def _has_file_above(spark: SparkSession, files: Files, path: str, n_bytes: int) -> bool:
+    if files.size(path) <= n_bytes:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > n_bytes).isEmpty()
+
+
+def scan_export(spark: SparkSession, raw: RawZone, file_name: str) -> ExportScan:
     """Read each console's file by its own header, as text, and stack the records by column name.
 
-    A missing file is reported and skipped; every other fault fails the load. The export may be one
-    file or a folder of files. Spark reads a file whose fields may span lines in one task, so deliver
-    large exports as folders, or pass ``{"multiLine": "false"}`` to split files without such fields.
+    A missing file is reported and skipped; every other fault fails the load.
     """
-    files = Files(spark, root)
-    paths = {console: f"{files.root}/{console}/{file_name}" for console in consoles}
-    loaded = tuple(console for console in consoles if files.exists(paths[console]))
-    missing = tuple(console for console in consoles if console not in loaded)
+    files = Files(spark, raw.root)
+    paths = {console: f"{files.root}/{console}/{file_name}" for console in raw.consoles}
+    loaded = tuple(console for console in raw.consoles if files.exists(paths[console]))
+    missing = tuple(console for console in raw.consoles if console not in loaded)
     if not loaded:
-        raise MissingExportError(f"No {file_name} under {root} for any of {', '.join(consoles)}")
+        raise MissingExportError(f"No {file_name} under {raw.root} for any of {', '.join(raw.consoles)}")
     for console in missing:
         log.warning("Skipping %s: the file is missing", paths[console])
 
     def read(console: str) -> DataFrame:
-        records = spark.read.options(**{**CSV_OPTIONS, **(csv_options or {})}).csv(paths[console])
-        return with_lineage(records).withColumn("source_folder", F.lit(console))
-
-    rows = stack(map(read, loaded))
+        path = paths[console]
+        if not raw.csv_options and _has_file_above(spark, files, path, raw.split_above_bytes):
+            records = read_in_blocks(spark, path, CSV_OPTIONS).withColumn("ingestion_timestamp", F.current_timestamp())
+        else:
+            records = with_lineage(spark.read.options(**{**CSV_OPTIONS, **raw.csv_options}).csv(path))
+        return records.withColumn("source_folder", F.lit(console))
+
+    rows = stack(run_together(spark, read, loaded))
     added = [*LINEAGE, "source_folder"]
-    exported = [rows[position] for position, name in enumerate(rows.columns) if name not in added]
+    exported = [quoted_name(name) for name in rows.columns if name not in added]
     return ExportScan(rows.select(*exported, *added), loaded, missing)

@@ -12,12 +12,14 @@ import dataclasses
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trophylake.runtime import scratch_folder
+from trophylake.sources import catalog
+from trophylake.sources.catalog import TableEntry
 from trophylake.sources.files import Files
 
 LOAD_ID = "load_id"
@@ -25,30 +27,6 @@ LOAD_ID = "load_id"
 _ENTRY_FILE = "_table.json"
 
 
-@dataclass(frozen=True)
-class TableEntry:
-    """What the catalog holds about a table. ``notes`` are a job's own facts, saved with the rows."""
-
-    name: str
-    version: int
-    location: str
-    file_format: str
-    columns: dict[str, str]
-    partition_column: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{_identifier(name)} {data_type}" for name, data_type in self.columns.items())
-
-    @property
-    def definition(self) -> str:
-        """The part of ``CREATE TABLE`` that no ``ALTER ... LOCATION`` can change."""
-        partitioning = f" PARTITIONED BY ({self.partition_column})" if self.partition_column else ""
-        return f"({self.schema}) USING {self.file_format}{partitioning}"
-
-
 class Warehouse:
     """The tables stored under ``root``, named ``schema.table`` in the session's catalog."""
 
@@ -96,44 +74,39 @@ class Warehouse:
 
     def load(self, name: str, load_id: str | int) -> DataFrame:
         """The rows that one :meth:`append` added."""
-        return self.table(name).where(f"{LOAD_ID} = {_literal(str(load_id))}").drop(LOAD_ID)
+        return self.table(name).where(F.col(LOAD_ID) == str(load_id)).drop(LOAD_ID)
 
     def append(self, name: str, rows: DataFrame, load_id: str | int) -> bool:
         """Add ``rows`` as the partition ``load_id``; return False and add nothing if it is there already.
 
         Earlier files are not rewritten. Columns that the table didn't have yet are null in old rows.
         """
-        if self.has_load(name, load_id):
+        stored = self.entry(name)
+        if stored and stored.partition_column != LOAD_ID:
+            raise ValueError(f"{name} was not built by appending; it can only be replaced")
+        loads = stored.partitions if stored else {}
+        if str(load_id) in loads:
             return False
-        stored = self._partitioned_entry(name, LOAD_ID)
-        staged = self.stage(name, rows)
+
         columns = dict(stored.columns if stored else {})
         columns.pop(LOAD_ID, None)
-        for column, data_type in staged.columns.items():
+        for column, data_type in rows.dtypes:
             if columns.setdefault(column, data_type) != data_type:
                 raise TypeError(f"{name}.{column} is {columns[column]}, but the load brings {data_type}")
+        staged = self.stage(name, rows)
         self.publish(
             dataclasses.replace(
                 staged,
                 columns={**columns, LOAD_ID: "string"},
                 partition_column=LOAD_ID,
-                partitions={**(stored.partitions if stored else {}), str(load_id): staged.location},
+                partitions={**loads, str(load_id): staged.location},
             )
         )
         return True
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, replaced: Collection[int], notes: Mapping[str, int]
-    ) -> None:
-        """Swap the partitions ``replaced`` for ``rows``. One that gets no rows ends up empty."""
-        stored = self._partitioned_entry(name, column)
-        partitions = dict(stored.partitions if stored else {})
-        for value in replaced:
-            partitions.pop(str(value), None)
-        staged = self.stage(name, rows, column)
-        self.publish(dataclasses.replace(staged, partitions=partitions | staged.partitions, notes=dict(notes)))
-
-    def stage(self, name: str, rows: DataFrame, partition_column: str | None = None) -> TableEntry:
+    def stage(
+        self, name: str, rows: DataFrame, partition_column: str | None = None, last_batch: int | None = None
+    ) -> TableEntry:
         """Write the table's next version without showing it to anyone."""
         stored = self.entry(name)
         version = stored.version + 1 if stored else 1
@@ -146,7 +119,7 @@ class Warehouse:
             if child.startswith(prefix)
         }
         columns = dict(rows.dtypes)
-        return TableEntry(name, version, location, self.file_format, columns, partition_column, partitions)
+        return TableEntry(name, version, location, self.file_format, columns, partition_column, partitions, last_batch)
 
     def read_staged(self, entry: TableEntry) -> DataFrame:
         return self.spark.read.load(entry.location, format=entry.file_format, schema=entry.schema)
@@ -156,10 +129,22 @@ class Warehouse:
         self.files.write_text(f"{entry.location}/{_ENTRY_FILE}", json.dumps(dataclasses.asdict(entry)))
         self._register(entry)
 
+    def publish_partitions(self, staged: TableEntry, replaced: Collection[int]) -> None:
+        """Swap the partitions ``replaced`` for the staged ones. One that got no rows ends up empty."""
+        gone = set(map(str, replaced))
+        kept = {value: folder for value, folder in self.entry(staged.name).partitions.items() if value not in gone}
+        self.publish(dataclasses.replace(staged, partitions=kept | staged.partitions))
+
     def create_view(self, name: str, query: str) -> None:
         self._create_schema(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
+    def table_names(self) -> list[str]:
+        """Every table that was published under the root."""
+        schemas = [schema for schema in self.files.names(self.root) if not schema.startswith("_")]
+        names = [f"{schema}.{table}" for schema in schemas for table in self.files.names(self._folder(schema))]
+        return [name for name in names if self.exists(name)]
+
     def retired_folders(self, name: str) -> list[str]:
         """Folders of earlier versions that the table no longer reads, for a retention policy to remove."""
         entry = self.entry(name)
@@ -183,70 +168,20 @@ class Warehouse:
         path = f"{folder}/{_ENTRY_FILE}"
         return TableEntry(**json.loads(self.files.read_text(path))) if self.files.exists(path) else None
 
-    def _partitioned_entry(self, name: str, column: str) -> TableEntry | None:
-        stored = self.entry(name)
-        if stored and stored.partition_column != column:
-            raise ValueError(f"{name} is not partitioned by {column}; it can only be replaced as a whole")
-        return stored
-
     def _create_schema(self, name: str) -> None:
         schema = name.split(".")[0]
-        if not self.spark.catalog.databaseExists(schema):
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(self._folder(schema))}")
+        catalog.create_schema(self.spark, schema, self._folder(schema))
 
     def _shown_by_catalog(self, name: str) -> TableEntry | None:
         if name in self._in_catalog:
             return self._in_catalog[name]
-        if not self.spark.catalog.tableExists(name):
-            return None
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if details["Type"] != "EXTERNAL":
-            raise ValueError(f"The catalog's {name} is not a warehouse table; dropping it could lose data")
-        return self._read_entry(details["Location"])
+        location = catalog.table_location(self.spark, name)
+        return self._read_entry(location) if location else None
 
     def _register(self, entry: TableEntry) -> None:
         with self._catalog_lock:
             shown = self._shown_by_catalog(entry.name)
             if shown != entry:
                 self._create_schema(entry.name)
-                for statement in _catalog_changes(shown, entry):
-                    self.spark.sql(statement)
+                catalog.point_table(self.spark, shown, entry)
             self._in_catalog[entry.name] = entry
-
-
-def _catalog_changes(shown: TableEntry | None, entry: TableEntry) -> list[str]:
-    """The DDL that takes the catalog from one entry to the other. Tables are external: files stay."""
-    alter = f"ALTER TABLE {entry.name}"
-    statements = []
-    if shown is None or shown.definition != entry.definition:
-        # A partitioned table gets its final location last, so that an interrupted change is taken up again.
-        location = entry.location.rpartition("/")[0] if entry.partition_column else entry.location
-        statements.append(f"DROP TABLE IF EXISTS {entry.name}")
-        statements.append(f"CREATE TABLE {entry.name} {entry.definition} LOCATION {_literal(location)}")
-        shown = dataclasses.replace(entry, location=location, partitions={})
-
-    def partition(value: str) -> str:
-        return f"PARTITION ({entry.partition_column} = {_literal(value)})"
-
-    dropped = [partition(value) for value in shown.partitions if value not in entry.partitions]
-    added = []
-    for value, path in entry.partitions.items():
-        if value not in shown.partitions:
-            added.append(f"{partition(value)} LOCATION {_literal(path)}")
-        elif shown.partitions[value] != path:
-            statements.append(f"{alter} {partition(value)} SET LOCATION {_literal(path)}")
-    if added:
-        statements.append(f"{alter} ADD IF NOT EXISTS {' '.join(added)}")
-    if dropped:
-        statements.append(f"{alter} DROP IF EXISTS {', '.join(dropped)}")
-    if shown.location != entry.location:
-        statements.append(f"{alter} SET LOCATION {_literal(entry.location)}")
-    return statements
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,55 +5,50 @@ from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
 from trophylake.entities.prices import dollar_snapshots
-from trophylake.operators.joins import lookup
-from trophylake.sources.keyed_table import KeyedTable
+from trophylake.incremental.upserts import UpsertTable
+from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
 
 
-def _per_day(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy(*GAME, "seen_on").agg(
-        F.max("closing").alias("closing"), F.min("low").alias("low"), F.max("high").alias("high")
+def _price_states(prices: DataFrame) -> DataFrame:
+    """Each snapshot as the state of a game that has had no other."""
+    return dollar_snapshots(prices).selectExpr(
+        *GAME,
+        "price AS lowest_price",
+        "price AS highest_price",
+        "array(struct(seen_on, struct(delivered_on, price) AS closing, price AS low, price AS high)) AS open_days",
     )
 
 
-def _current(days: DataFrame) -> DataFrame:
+def _merged_states(states: DataFrame) -> DataFrame:
+    """Fold each game's states into one, with the current price and the day since which it has held."""
+    price_range = [F.min("lowest_price").alias("lowest_price"), F.max("highest_price").alias("highest_price")]
+    days = (
+        states.select(*GAME, "lowest_price", "highest_price", F.inline("open_days"))
+        .groupBy(*GAME, "seen_on")
+        .agg(F.max("closing").alias("closing"), F.min("low").alias("low"), F.max("high").alias("high"), *price_range)
+    )
     newest_first = Window.partitionBy(*GAME).orderBy(F.desc("seen_on"))
     later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    # A day is part of the final run if it closed at the current price and no later day saw another.
     return (
         days.withColumn("price", F.first("closing.price").over(newest_first))
-        .withColumn("n_breaks", F.expr("count_if(low != price OR high != price)").over(later_days))
+        .withColumn("is_open", F.expr("count_if(low != price OR high != price)").over(later_days) == 0)
         .groupBy(*GAME, "price")
         .agg(
-            F.expr("min(seen_on) FILTER (WHERE closing.price = price AND n_breaks = 0) AS price_since"),
+            F.expr("min(seen_on) FILTER (WHERE is_open AND closing.price = price) AS price_since"),
             F.max("seen_on").alias("last_seen"),
-            F.min("low").alias("lowest_price"),
-            F.max("high").alias("highest_price"),
+            *price_range,
+            F.expr("sort_array(collect_list(struct(seen_on, closing, low, high)) FILTER (WHERE is_open)) AS open_days"),
         )
     )
 
 
-class CurrentPriceTable:
+def current_price_table(warehouse: Warehouse) -> UpsertTable:
     """``gold.current_prices``: price, since when, and price range per game, fed with price records.
 
-    A late snapshot can move ``price_since`` either way. Each day's closing, lowest and highest price
-    is enough to tell, so only these are kept, and the calendar bounds the work for any one game.
+    A late snapshot can move ``price_since`` either way, but never before the last day that saw another
+    price. So each game keeps only the closing, lowest and highest price of the days from then on, its
+    ``open_days``. That is at most one entry per calendar day, and no earlier batch is ever read again.
     """
-
-    DAYS = "silver.price_days"
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.table = KeyedTable(warehouse, "gold.current_prices", GAME)
-
-    def apply(self, batch_id: int, prices: DataFrame) -> None:
-        summaries = dollar_snapshots(prices).selectExpr(
-            *GAME, "seen_on", "struct(delivered_on, price) AS closing", "price AS low", "price AS high"
-        )
-        self.warehouse.append(self.DAYS, _per_day(summaries), batch_id)
-        touched = self.warehouse.load(self.DAYS, batch_id).select(*GAME).distinct()
-        days = _per_day(lookup(self.warehouse.table(self.DAYS), touched, GAME, "semi"))
-        self.table.replace_groups(touched, _current(days))
-
-    def rows(self) -> DataFrame:
-        return self.table.rows()
+    stored = MergedTable(warehouse, "gold.current_prices", GAME, "last_seen")
+    return UpsertTable(stored, _price_states, _merged_states, hidden=["open_days"])

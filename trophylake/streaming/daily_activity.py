@@ -5,41 +5,38 @@ from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, UNLOCK
 from trophylake.entities.unlocks import unlock_reports
-from trophylake.operators.rows import stack
-from trophylake.sources.keyed_table import KeyedTable
+from trophylake.operators.joins import lookup
+from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
-from trophylake.streaming.seen import SeenRows
+from trophylake.streaming.event_log import DatedEventLog
 
 _GAME_DAY = (*GAME, "activity_date")
 
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_GAME_DAY).agg(
-        F.sum("n_reports").alias("n_reports"), F.sum("n_players").alias("n_players")
+def daily_counts(reports: DataFrame) -> DataFrame:
+    """Distinct reports and distinct players per game and day."""
+    distinct = reports.select(*_GAME_DAY, "playerid", "achievementid").distinct()
+    return distinct.groupBy(*_GAME_DAY).agg(
+        F.count("*").alias("n_reports"), F.count_distinct("playerid").alias("n_players")
     )
 
 
 class DailyActivityTable:
     """``gold.daily_game_activity``: distinct reports and players per game and day, fed with history records.
 
-    A report that is sent again adds nothing, and a late one adds to its own day, however late it is.
+    Each game and day that a batch mentions is counted anew from the log. So a report that is sent
+    again adds nothing, and a late one adds to its own day, however late it is.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.reports = SeenRows(warehouse, "silver.daily_reports", [*UNLOCK, "activity_date"])
-        self.table = KeyedTable(warehouse, "gold.daily_game_activity", ["activity_date"])
+        self.log = DatedEventLog(warehouse, "silver.daily_reports", "activity_date")
+        self.table = MergedTable(warehouse, "gold.daily_game_activity", _GAME_DAY, "activity_date")
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         reports = unlock_reports(history).selectExpr(*UNLOCK, "gameid", "unlocked_on AS activity_date")
-        fresh = self.reports.admit(batch_id, reports.distinct()).withColumn("is_fresh", F.lit(True))
-        visits = (
-            stack([fresh, self.reports.through(batch_id - 1)])
-            .groupBy(*_GAME_DAY, "playerid")
-            .agg(F.count("is_fresh").alias("n_reports"), F.count("*").alias("n_ever"))
-            .where("n_reports > 0")
-        )
-        gains = visits.selectExpr(*_GAME_DAY, "n_reports", "if(n_reports = n_ever, 1L, 0L) AS n_players")
-        self.table.fold(gains, _totals, batch_id)
+        touched = self.log.add(batch_id, reports).select(*_GAME_DAY).distinct()
+        counts = daily_counts(lookup(self.log.in_months_of(batch_id), touched, _GAME_DAY, "semi"))
+        self.table.replace_keys(touched, counts)
 
     def rows(self) -> DataFrame:
         return self.table.rows()

@@ -3,31 +3,24 @@
 from pyspark.sql import DataFrame
 
 from trophylake.entities import GAME, PLAYER, UNLOCK
-from trophylake.entities.games import current_games
-from trophylake.entities.players import country_periods
-from trophylake.entities.prices import price_versions
+from trophylake.entities.reader import Entities
 from trophylake.entities.unlocks import unlock_reports
 from trophylake.operators.joins import lookup, lookup_as_of
 from trophylake.runtime import checkpoint, run_together
-from trophylake.sources.landing import Landing
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
 class EnrichedUnlockTable:
     """``gold.enriched_unlocks``: one row per usable report, fed with history records.
 
-    Titles, prices and countries are worked out once from the landing zone and reused by every batch.
+    Titles, prices and countries are worked out once when the stream starts, and reused by every batch.
     """
 
     NAME = "gold.enriched_unlocks"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing):
+    def __init__(self, warehouse: Warehouse, entities: Entities):
         self.warehouse = warehouse
-        lookups = [
-            current_games(landing.games()).select(*GAME, "title"),
-            price_versions(landing.prices()),
-            country_periods(landing.players()).drop("version_no"),
-        ]
+        lookups = [entities.games().select(*GAME, "title"), entities.price_versions(), entities.countries()]
         self.titles, self.prices, self.countries = run_together(warehouse.spark, checkpoint, lookups)
 
     def apply(self, batch_id: int, history: DataFrame) -> None:

@@ -1,0 +1,45 @@
+"""What a stream has read so far, kept so that late and repeated rows can be set against it."""
+
+from pyspark.sql import DataFrame
+
+from trophylake.operators.months import MONTH, in_months, months_of, with_month
+from trophylake.sources.warehouse import LOAD_ID, Warehouse
+
+BATCH_ID = "batch_id"
+
+
+class EventLog:
+    """An append-only table with a partition per batch. A replayed batch finds its rows there already."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse = warehouse
+        self.name = name
+
+    def add(self, batch_id: int, events: DataFrame) -> DataFrame:
+        """Store a batch's events and return them as stored."""
+        self.warehouse.append(self.name, events, batch_id)
+        return self.warehouse.load(self.name, batch_id)
+
+    def rows(self) -> DataFrame:
+        """The events of all batches, each with the ``batch_id`` that brought it."""
+        return self.warehouse.table(self.name).selectExpr("*", f"bigint({LOAD_ID}) AS {BATCH_ID}").drop(LOAD_ID)
+
+
+class DatedEventLog(EventLog):
+    """A log whose events matter only to events of the same ``day``.
+
+    Files are sorted by month, and a batch reads just the months that it reports on. Its work therefore
+    depends on how late reports come, not on how long the stream has been running.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, day: str):
+        super().__init__(warehouse, name)
+        self.day = day
+
+    def add(self, batch_id: int, events: DataFrame) -> DataFrame:
+        return super().add(batch_id, with_month(events, self.day).sortWithinPartitions(MONTH)).drop(MONTH)
+
+    def in_months_of(self, batch_id: int) -> DataFrame:
+        """Like :meth:`rows`, but only for the months in which a batch has events."""
+        months = months_of(self.warehouse.load(self.name, batch_id))
+        return in_months(self.rows(), months).drop(MONTH)

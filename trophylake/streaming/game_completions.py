@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trophylake.entities import ACHIEVEMENT, PLAYER_GAME, UNLOCK
-from trophylake.entities.unlocks import listed_achievements, with_list_size
+from trophylake.entities import ACHIEVEMENT, PLAYER_GAME
+from trophylake.entities.reader import Entities
+from trophylake.entities.unlocks import with_list_size
 from trophylake.functions.parsing import read_integer
 from trophylake.operators.joins import lookup
 from trophylake.operators.rows import select_readable
 from trophylake.runtime import checkpoint
-from trophylake.sources.landing import Landing
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
-from trophylake.streaming.seen import SeenRows
+from trophylake.streaming.event_log import BATCH_ID, EventLog
 
 
 class GameCompletionTable:
     """``gold.game_completions``, fed with history records in order of delivery.
 
-    Only games in which a player reported something new are checked. Such a game can't have been
-    complete before, so each completion is appended once, by the batch that completes it.
+    Only the players and games that a batch mentions are checked. A completion is appended by the batch
+    that first brought its last missing achievement, and so exactly once.
     """
 
     NAME = "gold.game_completions"
 
-    def __init__(self, warehouse: Warehouse, landing: Landing):
+    def __init__(self, warehouse: Warehouse, entities: Entities):
         self.warehouse = warehouse
-        self.listed = checkpoint(with_list_size(listed_achievements(landing.achievements())))
-        self.reported = SeenRows(warehouse, "silver.listed_reports", UNLOCK)
+        self.listed = checkpoint(with_list_size(entities.achievements()))
+        self.log = EventLog(warehouse, "silver.listed_reports")
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         reports = select_readable(
@@ -36,16 +36,20 @@ class GameCompletionTable:
             "delivered_on",
             playerid=read_integer("playerid"),
         )
-        firsts = reports.groupBy(*UNLOCK).agg(F.min("delivered_on").alias("delivered_on"))
-        fresh = self.reported.admit(batch_id, lookup(firsts, self.listed, ACHIEVEMENT))
-        advanced = fresh.select(*PLAYER_GAME).distinct()
+        touched = self.log.add(batch_id, lookup(reports, self.listed, ACHIEVEMENT)).select(*PLAYER_GAME).distinct()
         completed = (
-            lookup(self.reported.through(batch_id), advanced, PLAYER_GAME, "semi")
+            lookup(self.log.rows(), touched, PLAYER_GAME, "semi")
+            .groupBy(*PLAYER_GAME, "n_listed", "achievementid")
+            .agg(F.min("delivered_on").alias("arrived_on"), F.min(BATCH_ID).alias("first_batch"))
             .groupBy(*PLAYER_GAME, "n_listed")
-            .agg(F.count("*").alias("n_reported"), F.max("delivered_on").alias("completed_in"))
-            .where("n_reported = n_listed")
+            .agg(
+                F.count("*").alias("n_reported"),
+                F.max("arrived_on").alias("completed_in"),
+                F.max("first_batch").alias("completing_batch"),
+            )
+            .where(f"n_reported = n_listed AND completing_batch = {batch_id}")
         )
-        self.warehouse.append(self.NAME, completed.drop("n_reported"), batch_id)
+        self.warehouse.append(self.NAME, completed.select(*PLAYER_GAME, "n_listed", "completed_in"), batch_id)
 
     def rows(self) -> DataFrame:
         return self.warehouse.table(self.NAME).drop(LOAD_ID)

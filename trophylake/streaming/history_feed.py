@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from trophylake.plans.bronze import with_key
-from trophylake.plans.silver import PROVENANCE, clean_history, conform
+from trophylake.plans.silver import PROVENANCE, clean_history
 from trophylake.sources.exports import HISTORY
+from trophylake.sources.records import conform, with_key
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 

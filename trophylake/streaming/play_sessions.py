@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.entities import PLAYER, UNLOCK
-from trophylake.entities.unlocks import unlock_events
+from trophylake.entities.unlocks import timed_reports
 from trophylake.functions.parsing import from_seconds, to_seconds
 from trophylake.operators.intervals import merge_sessions
-from trophylake.sources.keyed_table import KeyedTable
+from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
-from trophylake.streaming.seen import SeenRows
+from trophylake.streaming.event_log import BATCH_ID, DatedEventLog
 
 SESSION_GAP_SECONDS = 1800
 
@@ -17,19 +17,23 @@ SESSION_GAP_SECONDS = 1800
 class PlaySessionTable:
     """``gold.play_sessions``: a player's runs of events without a long pause, fed with history records.
 
-    New events are merged with the stored sessions, not with the events behind them. A late event may
-    extend a session or join two.
+    Events that no earlier batch brought are merged with the stored sessions, not with the events
+    behind them. A late event may extend a session or join two.
     """
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = SESSION_GAP_SECONDS):
         self.gap_seconds = gap_seconds
-        self.events = SeenRows(warehouse, "silver.unlock_events", [*UNLOCK, "second"])
-        self.table = KeyedTable(warehouse, "gold.play_sessions", PLAYER)
+        self.log = DatedEventLog(warehouse, "silver.timed_reports", "unlocked_at")
+        self.table = MergedTable(warehouse, "gold.play_sessions", PLAYER, "session_start")
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
-        time = from_seconds("second")
-        fresh = self.events.admit(batch_id, unlock_events(history)).select(
-            *PLAYER, time.alias("session_start"), time.alias("session_end"), F.expr("1L AS n_events")
+        self.log.add(batch_id, timed_reports(history))
+        fresh = (
+            self.log.in_months_of(batch_id)
+            .groupBy(*UNLOCK, "unlocked_at")
+            .agg(F.min(BATCH_ID).alias("first_batch"))
+            .where(f"first_batch = {batch_id}")
+            .selectExpr(*PLAYER, "unlocked_at AS session_start", "unlocked_at AS session_end", "1L AS n_events")
         )
         self.table.fold(fresh, self._merged, batch_id)
 

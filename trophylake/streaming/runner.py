@@ -10,7 +10,7 @@ from trophylake.incremental.batches import IncrementalTable
 from trophylake.operators.rows import stack
 from trophylake.sources.csv_exports import CSV_OPTIONS, with_lineage
 from trophylake.sources.exports import CONSOLES, Export
-from trophylake.sources.landing import landed_schema
+from trophylake.sources.records import landed_schema
 
 
 def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
