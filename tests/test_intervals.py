@@ -35,7 +35,9 @@ def test_versions_are_joined_up_across_months(spark):
     for series in by_key(snapshots):
         starts = [next(run) for _, run in groupby(series, key=lambda row: row[3])]
         ends = [row[1] - timedelta(1) for row in starts[1:]] + [None]
-        expected += [(key, value, day, end, tie) for (key, day, tie, value), end in zip(starts, ends, strict=True)]
+        previous = [None] + [row[3] for row in starts[:-1]]
+        for (key, day, tie, value), end, before in zip(starts, ends, previous, strict=True):
+            expected.append((key, value, day, end, before, tie))
     rows = frame(spark, "key int, day date, tie int, value int", snapshots)
     assert_rows(validity_intervals(rows, ["key"], "day", "value", ["tie"]), expected)
 
@@ -46,7 +48,7 @@ def test_a_version_carries_the_columns_of_the_snapshot_that_started_it(spark):
     rows = frame(spark, "key int, day date, value int, file string", snapshots)
     assert_rows(
         validity_intervals(rows, ["key"], "day", "value"),
-        [(1, 5, NEW_YEAR, NEW_YEAR, "b"), (1, 6, next_day, None, "d")],
+        [(1, 5, NEW_YEAR, NEW_YEAR, None, "b"), (1, 6, next_day, None, 5, "d")],
     )
 
 

@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_csv
 from trophylake.cli import main
+from trophylake.plans.bronze import load_export
 from trophylake.plans.gold import VIEWS, monthly_fact_summary, publish_star
 from trophylake.plans.refresh import refresh_report, run_refresh
 from trophylake.plans.silver import clean_games, clean_history, refine
 from trophylake.sources.csv_exports import RawZone
-from trophylake.sources.exports import ACHIEVEMENTS, EXPORTS, GAMES, HISTORY, PRICES
+from trophylake.sources.exports import ACHIEVEMENTS, EXPORTS, GAMES, HISTORY, PLAYERS, PRICES
 from trophylake.sources.warehouse import Warehouse
 
 FILES = {
@@ -124,6 +125,20 @@ def test_reports_read_bronze_and_prefer_a_merged_table(spark, raw, tmp_path, cap
     assert tables == ["unlock_streaks", "unlock_streaks", "first_unlocks"]
 
 
+def test_columns_that_no_rule_knows_reach_silver(spark, warehouse, raw, tmp_path):
+    snapshots = [("1", "10", "2024-03-01", "8"), ("1", "10", "2024-03-02", "9"), ("1", "5", "2024-03-03", "4")]
+    write_csv(tmp_path / "raw/steam/prices.csv", ("gameid", "USD", "date_acquired", "gbp.net"), *snapshots)
+    write_csv(tmp_path / "raw/steam/players.csv", ("playerid", "created"), ("7", "2020"))
+    for export in (PRICES, PLAYERS):
+        load_export(warehouse, raw, export)
+        refine(warehouse, export)
+    assert_rows(
+        spark.table(PRICES.silver).selectExpr("unique_gameid", "int(price)", "int(prev_price)", "`gbp.net`"),
+        [("1-steam", 10, None, "8"), ("1-steam", 5, 10, "4")],
+    )
+    assert_rows(spark.table(PLAYERS.silver).select("playerid", "created"), [("7", "2020")])
+
+
 def test_unknown_views_are_refused(warehouse):
     with pytest.raises(ValueError, match="no view dim_moons"):
         publish_star(warehouse, ["dim_moons"])

@@ -68,6 +68,12 @@ def test_replaced_files_are_listed_but_stay(spark, warehouse):
     assert list(Path(urlparse(first).path).glob("*.parquet"))
 
 
+def test_a_catalog_entry_whose_files_are_gone_is_replaced(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE TABLE default.stale (id long) USING parquet LOCATION '{tmp_path}/never-written'")
+    warehouse.replace("default.stale", spark.range(1, numPartitions=1))
+    assert_rows(spark.table("default.stale"), [[0]])
+
+
 def test_someone_elses_managed_table_is_never_dropped(spark, warehouse):
     spark.range(1, numPartitions=1).write.saveAsTable("default.managed_elsewhere")
     with pytest.raises(ValueError, match="not a warehouse table"):

@@ -21,6 +21,7 @@ DAILY_SKETCHES = "gold.daily_player_sketches"
 SKETCH_BITS = 14
 
 DOMINANT_SHARE = 0.002
+SKETCH_SHARDS = 4096
 
 
 def daily_player_sketches(history: DataFrame) -> DataFrame:
@@ -63,27 +64,33 @@ def days_to_unlock(unlocks: DataFrame, games: DataFrame) -> DataFrame:
 def dominant_ids(history: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
     """Every player, game and achievement with ``share`` of all rows, and none with under half of that.
 
-    One scan fills a frequent-items sketch per kind; no id is shuffled. A sketch of m counters errs by
-    less than 3.5 / m of the rows, and m is chosen to keep that under a quarter of ``share``.
+    One scan fills frequent-items sketches; no id is shuffled. Each shard of the scan's tasks has its own,
+    so that no task merges the sketches of all others, and the shards' leading ids are then added up.
+    A sketch of m counters errs by less than 3.5 / m of its rows, and an id outside its first k has
+    about 1 / k of them at most. Both are kept to a tenth of ``share``.
     """
     kinds = {
         "player": read_integer("playerid"),
         "game": read_game_prefix("achievementid"),
         "achievement": read_achievement_id("achievementid"),
     }
-    cutoff = 0.75 * share
-    n_reported, n_counters = math.ceil(2 / share), math.ceil(14 / share)
+    n_reported, n_counters = math.ceil(10 / share), math.ceil(35 / share)
     sketches = ", ".join(
-        f"'{kind}', approx_top_k(concat(string({kind}), ' ', source_folder), {n_reported + 1}, {n_counters})"
+        f"'{kind}', approx_top_k(concat(string({kind}), ' ', source_folder), {n_reported}, {n_counters})"
         for kind in kinds
     )
+    n_rows = history.agg(F.count("*")).scalar()
     return (
         select_once(history, "source_folder", **kinds)
-        .agg(F.count("*").alias("n_rows"), F.expr(f"map({sketches}) AS frequent"))
-        .selectExpr("n_rows", "explode(frequent) AS (kind, items)")
-        .selectExpr("n_rows", "kind", "inline(items)")
-        .where(f"item IS NOT NULL AND count >= n_rows * {cutoff}D")
-        .selectExpr("kind", "split(item, ' ', 2)[1] AS console", "split(item, ' ', 2)[0] AS id", "count AS approx_rows")
+        .withColumn("shard", F.spark_partition_id() % SKETCH_SHARDS)
+        .groupBy("shard")
+        .agg(F.expr(f"map({sketches}) AS frequent"))
+        .selectExpr("explode(frequent) AS (kind, items)")
+        .select("kind", F.inline("items"))
+        .groupBy("kind", "item")
+        .agg(F.sum("count").alias("approx_rows"))
+        .where(F.isnotnull("item") & (F.col("approx_rows") >= n_rows * 0.75 * share))
+        .selectExpr("kind", "split(item, ' ', 2)[1] AS console", "split(item, ' ', 2)[0] AS id", "approx_rows")
     )
 
 

@@ -34,7 +34,7 @@ def versions_of(snapshots: DataFrame) -> DataFrame:
 
 def price_versions(prices: DataFrame) -> DataFrame:
     """Each game's dollar prices with the days on which they were in force."""
-    return versions_of(dollar_snapshots(prices)).drop("delivered_on")
+    return versions_of(dollar_snapshots(prices)).drop("delivered_on", "previous")
 
 
 def current_prices(prices: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class PriceVersionTable:
             recent = snapshots.where(F.col("seen_on") >= arrived.agg(F.min("seen_on")).scalar())
             unsettled = lookup(recent, touched, GAME, "semi", also=F.expr("seen_on >= redo_from"))
             snapshots = settled.unionByName(unsettled)
-        self.table.replace_keys(touched.select(*GAME), versions_of(snapshots))
+        self.table.replace_keys(touched.select(*GAME), versions_of(snapshots).drop("previous"))
 
     def rows(self) -> DataFrame:
         return self.table.rows().selectExpr(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def validity_intervals(
     snapshots: DataFrame, keys: Sequence[str], day: str, value: str, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:
-    """Keep the snapshots at which ``value`` changed, each with a ``start_date`` and an ``end_date``.
+    """Keep the snapshots at which ``value`` changed, with ``start_date``, ``end_date`` and the ``previous`` value.
 
     A key's snapshots are ordered by ``day``, ``tie_breakers`` and ``value``; day and value aren't null.
     A version ends the day before the next begins, the last one never. One that is replaced on its own
@@ -40,6 +40,7 @@ def validity_intervals(
     )
 
     # Changes with both neighbours inside their month are settled; they stay in that month's partition.
+    # A month's first row may turn out to repeat the month before. Then its successor is its first change.
     seams = Window.partitionBy(*keys, "_settled_in").orderBy(*order)
     across_months = (
         within_months.withColumn("_settled_in", F.expr("if(_before IS NULL OR _next IS NULL, NULL, _month)"))
@@ -50,7 +51,13 @@ def validity_intervals(
         .where(f"_before IS DISTINCT FROM {value}")
     )
     return across_months.selectExpr(
-        *keys, value, f"{day} AS start_date", "date_sub(_next, 1) AS end_date", *tie_breakers, *carried
+        *keys,
+        value,
+        f"{day} AS start_date",
+        "date_sub(_next, 1) AS end_date",
+        "_before AS previous",
+        *tie_breakers,
+        *carried,
     )
 
 

@@ -1,7 +1,7 @@
 """The silver layer: bronze tables cleaned and typed.
 
 A cleaning rule is a plain ``DataFrame -> DataFrame`` function. No rule fails on a bad value or merges
-repeated rows, and all keep the lineage columns. Only the price rule shuffles.
+repeated rows, and all pass on lineage and columns that they don't know. Only the price rule shuffles.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from trophylake.entities.prices import STAR_CURRENCY, dollar_snapshots, versions_of
 from trophylake.functions.lists import compact_members, integer_members
 from trophylake.functions.parsing import is_achievement_id, read_date, read_integer
-from trophylake.functions.text import device_name, or_unknown, owned_id, strip_quotes, tidy
-from trophylake.operators.rows import stack
+from trophylake.functions.text import device_name, or_unknown, owned_id, qualified_id, strip_quotes, tidy
+from trophylake.operators.rows import quoted_name, stack
 from trophylake.plans.bronze import load_landed
 from trophylake.runtime import run_together
 from trophylake.sources.csv_exports import LINEAGE
@@ -36,17 +36,23 @@ Rule = Callable[[DataFrame], DataFrame]
 PROVENANCE = ("delivered_on", *LINEAGE)
 
 
+def _further_columns(bronze: DataFrame, export: Export) -> list[str]:
+    """The provenance columns, and whatever a console sent beyond the export's usual columns."""
+    usual = {*export.columns, export.key_column, "source_folder", *PROVENANCE}
+    return [*PROVENANCE, *(quoted_name(name) for name in bronze.columns if name.lower() not in usual)]
+
+
 def clean_games(bronze: DataFrame) -> DataFrame:
     """Drop untitled games and turn list text into arrays. ``platform`` becomes the console."""
     return bronze.where("title IS NOT NULL").select(
         "unique_gameid",
         or_unknown("gameid").alias("gameid"),
         "title",
-        F.expr("source_folder AS platform"),
+        F.col("source_folder").alias("platform"),
         device_name("platform").alias("subplatform"),
         *(compact_members(name).alias(name) for name in GAME_LISTS),
         read_date("release_date").alias("release_date"),
-        *PROVENANCE,
+        *_further_columns(bronze, GAMES),
     )
 
 
@@ -58,20 +64,25 @@ def clean_achievements(bronze: DataFrame) -> DataFrame:
         "gameid",
         *(or_unknown(strip_quotes(name)).alias(name) for name in ("title", "description")),
         "source_folder",
-        *PROVENANCE,
+        *_further_columns(bronze, ACHIEVEMENTS),
     )
 
 
 def clean_prices(bronze: DataFrame) -> DataFrame:
-    """Compress snapshots into dollar price versions, each with the lineage of its first snapshot."""
-    return versions_of(dollar_snapshots(bronze, *LINEAGE)).selectExpr(
-        "console AS source_folder",
+    """Compress snapshots into dollar price versions, each with the other columns of its first snapshot."""
+    rest = [name for name in _further_columns(bronze, PRICES) if name != "delivered_on"]
+    snapshots = dollar_snapshots(bronze.withColumn("snapshot", F.struct("eur", "jpy", *rest)), "snapshot")
+    return versions_of(snapshots).select(
+        qualified_id("gameid", "console").alias("unique_gameid"),
+        F.col("console").alias("source_folder"),
         "gameid",
         "price",
-        f"'{STAR_CURRENCY}' AS currency",
+        F.lit(STAR_CURRENCY).alias("currency"),
         "start_date",
         "end_date",
-        *PROVENANCE,
+        F.col("previous").alias("prev_price"),
+        "delivered_on",
+        "snapshot.*",
     )
 
 
@@ -83,19 +94,19 @@ def clean_history(bronze: DataFrame) -> DataFrame:
         "achievementid",
         read_date("date_acquired").alias("date_acquired"),
         "source_folder",
-        *PROVENANCE,
+        *_further_columns(bronze, HISTORY),
     )
 
 
 def clean_libraries(bronze: DataFrame) -> DataFrame:
     """Turn each library into an array of game ids and count them; a private library counts 0."""
-    return bronze.withColumn("library", integer_members("library")).selectExpr(
+    return bronze.withColumn("library", integer_members("library")).select(
         "unique_playerid",
         "playerid",
         "library",
-        "coalesce(array_size(library), 0L) AS no_purchased_games",
+        F.coalesce(F.array_size("library"), F.lit(0)).cast("bigint").alias("no_purchased_games"),
         "source_folder",
-        *PROVENANCE,
+        *_further_columns(bronze, LIBRARIES),
     )
 
 
@@ -107,7 +118,7 @@ def clean_players(bronze: DataFrame) -> DataFrame:
         tidy("nickname").alias("nickname"),
         tidy("country").alias("country"),
         "source_folder",
-        *PROVENANCE,
+        *_further_columns(bronze, PLAYERS),
     )
 
 
@@ -173,7 +184,8 @@ def silver_achievements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_games_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the dollar price versions."""
-    return _scratch_table(spark, source_dir, PRICES)
+    versions = _scratch_table(spark, source_dir, PRICES)
+    return versions.select("source_folder", "gameid", "price", "currency", "start_date", "end_date")
 
 
 def silver_achievements_history(spark: SparkSession, source_dir: str) -> DataFrame:

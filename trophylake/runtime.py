@@ -18,6 +18,27 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DEFAULT_WORKERS = 6
 
+# These must be chosen before the application starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations run the same plans again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These apply unless the cluster or ``spark-submit`` has chosen otherwise.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Ids and dates compress so well that a megabyte is already much work; spread small tables wider.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spare the history a sort for each lookup whose other side is found to have small partitions.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 _folder_lock = threading.Lock()
 
 
@@ -28,13 +49,12 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if key not in chosen and not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
