@@ -4,8 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import database, plain, rows_of
+from tests.support import assert_rows, database, plain, rows_of
 from trophylake.analytics import estimates
+from trophylake.incremental.batches import backfill, delivery_batches
+from trophylake.sources.records import Records
 
 
 def close_to(truth, base=None):
@@ -30,6 +32,15 @@ def test_daily_sketches_stay_small_and_merge_without_double_counting(spark):
     assert [row[2:] for row in rows_of(estimates.players_per_period(sketches))] == [(300_000, close_to(200_000))] * 3
 
 
+def test_sketches_merged_batch_by_batch_equal_those_made_at_once(spark, warehouse, odd_landing):
+    history = Records(spark, odd_landing).history()
+    table = estimates.DailySketchTable(warehouse)
+    backfill(table, history)
+    table.apply(3, delivery_batches(history)[2])
+    at_once = estimates.players_per_period(estimates.daily_player_sketches(history))
+    assert_rows(estimates.players_per_period(table.rows()), rows_of(at_once))
+
+
 def test_dominant_ids(spark, landing_dir):
     ((n_rows,),) = database(landing_dir).sql("SELECT count(*) FROM raw_history").fetchall()
     exact = plain(landing_dir, "exact_id_counts").set_index(["kind", "console", "id"]).n_rows.to_dict()

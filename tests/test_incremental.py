@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, assert_rows, frame, plain, rows_of
 from trophylake.incremental.batches import backfill, delivery_batches
 from trophylake.incremental.ownership import OwnershipTable
 from trophylake.incremental.price_versions import PriceVersionTable
-from trophylake.incremental.stable_keys import PlayerKeyTable
+from trophylake.incremental.stable_keys import player_key_table
 from trophylake.jobs import INCREMENTAL_TABLES
 from trophylake.sources.exports import LIBRARIES, PRICES
 from trophylake.sources.records import Records, landed_schema
@@ -33,6 +33,7 @@ def apply_batch(name, warehouse, landing, batch_id):
         ("price_versions", "silver_games_prices", [3, 1, 2, 1]),
         ("player_keys", "stable_player_keys", [1, 2, 3, 2]),
         ("ready_unlocks", "unlock_readiness", [1, 2, 3, 2]),
+        ("keyed_reports", "reports_with_stable_keys", [1, 2, 2, 3, 1]),
         ("current_prices", "current_price_ranges", [3, 1, 2, 1]),
         ("daily_game_activity", "daily_game_activity", [3, 1, 2, 1]),
         ("enriched_unlocks", "enriched_unlocks", [3, 1, 2, 1]),
@@ -52,6 +53,7 @@ def test_repeated_and_reordered_batches_change_nothing(spark, tmp_path, odd_land
         ("ownership", "ownership", "silver.ownership"),
         ("price_versions", "silver_games_prices", "silver.price_versions"),
         ("ready_unlocks", "unlock_readiness", "gold.pending_unlocks"),
+        ("keyed_reports", "reports_with_stable_keys", "gold.unkeyed_reports"),
     ],
 )
 def test_a_batch_that_failed_between_two_tables_is_simply_repeated(
@@ -107,7 +109,7 @@ def test_a_late_snapshot_splits_a_stored_version(spark, warehouse):
 
 
 def test_other_cuts_give_the_same_player_keys(spark, warehouse, odd_landing):
-    keyed = backfill(PlayerKeyTable(warehouse), Records(spark, odd_landing).players(), cuts=[date(2023, 12, 26)])
+    keyed = backfill(player_key_table(warehouse), Records(spark, odd_landing).players(), cuts=[date(2023, 12, 26)])
     columns = ["player_key", "console", "playerid"]
     expected = plain(odd_landing, "stable_player_keys")[columns]
     assert set(rows_of(keyed.select(columns))) == set(expected.itertuples(index=False, name=None))

@@ -14,7 +14,7 @@ from trophylake.analytics import (
     standings,
 )
 from trophylake.entities import games, libraries, players, prices
-from trophylake.incremental import late_dimensions, ownership, price_versions, stable_keys, upserts
+from trophylake.incremental import growing_fact, late_dimensions, ownership, price_versions, stable_keys, upserts
 from trophylake.plans import gold, latest_only, silver
 from trophylake.quality import csv_files, keys, profile, rejects, star, timeliness
 
@@ -90,6 +90,7 @@ STATEMENTS = {
     price_versions.price_versions_merge: "price_version_status",
     stable_keys.dim_players_stable_keys: "stable_player_keys",
     late_dimensions.fact_late_dimensions: "unlock_readiness",
+    growing_fact.fact_stable_keys: "reports_with_stable_keys",
     estimates.approx_days_to_unlock: "days_to_unlock",
     co_ownership.approx_similar_libraries: "similar_libraries",
 }

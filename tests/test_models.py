@@ -15,6 +15,7 @@ from trophylake.models.churn import LAST_QUARTER_2024, churn_examples, player_ch
 from trophylake.models.genres import genre_from_achievement_text, predict_genres
 from trophylake.models.list_prices import list_price_model, list_prices, predict_prices
 from trophylake.models.recommendations import game_recommendations
+from trophylake.models.scorecard import error_rate, model_scorecard, squared_error
 from trophylake.models.segments import MEASURES, player_segments, with_segments
 from trophylake.sources.records import Records
 
@@ -32,6 +33,7 @@ DELIVERY = date(2024, 6, 3)
         list_price_model,
         cross_console_account_linking,
         account_anomaly_scores,
+        model_scorecard,
     ],
 )
 def test_no_records_give_no_rows(spark, empty_landing, job):
@@ -165,6 +167,18 @@ def test_prices_of_test_games_are_not_learnt(spark, odd_landing):
     assert_rows(predict_prices(games, known.where("gameid % 5 = 0")).agg(F.count("predicted_price")), [[0]])
 
 
+def test_errors_are_measured_on_labelled_test_rows_only(spark):
+    training, test = [(False, 1.0, 9.0), (False, 1.0, 9.0), (False, 4.0, 9.0)], [(True, 4.0, 4.0), (True, 0.0, 1.0)]
+    predictions = frame(spark, "is_test boolean, y double, guess double", [*training, *test, (True, None, 7.0)])
+    assert_rows(squared_error(predictions, F.col("y"), F.col("guess")), [(2, 0.5, 4.0)])
+    assert_rows(error_rate(predictions, F.col("y"), F.col("guess")), [(2, 0.5, 1.0)])
+
+
+def test_every_model_on_the_scorecard_beats_its_baseline(spark, medium_landing):
+    scores = model_scorecard(spark, medium_landing).where("error < baseline_error")
+    assert_rows(scores.select("model"), [["churn"], ["genre"], ["list_price"]])
+
+
 def test_planted_cheats_get_the_highest_anomaly_scores(spark, tmp_path):
     def play(player, numbers, game=1, pause=timedelta(hours=5)):
         times = (datetime(2024, 1, 1) + step * pause for step in range(len(numbers)))

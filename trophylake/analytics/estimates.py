@@ -12,6 +12,7 @@ from trophylake.functions.text import UNKNOWN
 from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import percentiles, with_dense_key
 from trophylake.operators.rows import select_once, select_readable
+from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 
@@ -34,6 +35,25 @@ def daily_player_sketches(history: DataFrame) -> DataFrame:
     )
 
 
+def _united(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("console", "day").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("players").alias("players")
+    )
+
+
+class DailySketchTable:
+    """``gold.daily_player_sketches``, fed with history records. A late report joins the sketch of its day."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = MergedTable(warehouse, DAILY_SKETCHES, ["console", "day"], "day")
+
+    def apply(self, batch_id: int, history: DataFrame) -> None:
+        self.table.fold(daily_player_sketches(history), _united, batch_id)
+
+    def rows(self) -> DataFrame:
+        return self.table.rows()
+
+
 def players_per_period(sketches: DataFrame) -> DataFrame:
     """Reports and estimated distinct players per console and month, year and 'all', from daily sketches."""
     periods = "array(left(string(day), 7), left(string(day), 4), 'all')"
@@ -123,9 +143,9 @@ def audience_overlap(owned: DataFrame, games: DataFrame) -> DataFrame:
 
 def approx_active_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store one small sketch per console and day, and estimate active players of any period from them."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(DAILY_SKETCHES, daily_player_sketches(Records(spark, source_dir).history()))
-    return players_per_period(warehouse.table(DAILY_SKETCHES))
+    sketches = DailySketchTable(Warehouse.scratch(spark))
+    sketches.apply(1, Records(spark, source_dir).history())
+    return players_per_period(sketches.rows())
 
 
 def approx_days_to_unlock(spark: SparkSession, source_dir: str) -> DataFrame:

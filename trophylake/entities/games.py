@@ -25,6 +25,11 @@ def catalogue_entries(games: DataFrame) -> DataFrame:
     ).select(*GAME, F.struct(*_PRECEDENCE).alias("entry"))
 
 
+def game_arrivals(games: DataFrame) -> DataFrame:
+    """The game and day of every such entry."""
+    return catalogue_entries(games).select(*GAME, "entry.delivered_on")
+
+
 def latest_entries(entries: DataFrame) -> DataFrame:
     """Each game's winning entry, typed. Its text stays in ``entry``, so the result can compete again."""
     return (

@@ -24,6 +24,11 @@ def profiles(players: DataFrame) -> DataFrame:
     )
 
 
+def player_arrivals(players: DataFrame) -> DataFrame:
+    """The player and day of every delivered profile with a readable id."""
+    return profiles(players).selectExpr(*PLAYER, "first_delivered_on AS delivered_on")
+
+
 def latest_profiles(rows: DataFrame) -> DataFrame:
     """Fold profiles into one per player: the latest delivery, then the greatest nickname and country."""
     folded = rows.groupBy(*PLAYER).agg(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.entities import GAME, UNLOCK
-from trophylake.entities.games import catalogue_entries
-from trophylake.entities.players import profiles
+from trophylake.entities import UNLOCK
+from trophylake.entities.games import game_arrivals
+from trophylake.entities.players import player_arrivals
 from trophylake.entities.unlocks import achievement_definitions, unlock_reports
 from trophylake.incremental.batches import backfill
 from trophylake.operators.joins import lookup
@@ -23,8 +23,8 @@ _ARRIVAL = ("console", "need", "id")
 def _arrivals(players: DataFrame, games: DataFrame, achievements: DataFrame) -> DataFrame:
     """Each delivered row that meets a need, with its id as text."""
     delivered = {
-        "player": profiles(players).withColumnRenamed("first_delivered_on", "delivered_on"),
-        "game": catalogue_entries(games).select(*GAME, "entry.delivered_on"),
+        "player": player_arrivals(players),
+        "game": game_arrivals(games),
         "achievement": achievement_definitions(achievements),
     }
     return stack(

@@ -1,10 +1,14 @@
-"""Dense player keys that never change once they are given."""
+"""Dense keys for players, games and achievements that never change once they are given."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.entities import PLAYER
-from trophylake.entities.players import profiles
+from trophylake.entities.games import game_arrivals
+from trophylake.entities.players import player_arrivals
+from trophylake.entities.unlocks import achievement_definitions
 from trophylake.functions.text import qualified_id
 from trophylake.incremental.batches import backfill
 from trophylake.operators.joins import lookup
@@ -13,31 +17,63 @@ from trophylake.sources.records import Records
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
-class PlayerKeyTable:
-    """``gold.player_keys``, fed with player records. Unseen players are appended; nothing is rewritten."""
+@dataclass(frozen=True)
+class KeyTable:
+    """``gold.<key>s``: ids numbered in the order of their first delivery. Nothing is ever rewritten.
+
+    ``read`` turns delivered records into rows of ``console``, the id and ``delivered_on``.
+    """
+
+    warehouse: Warehouse
+    key: str
+    id_column: str
+    read: Callable[[DataFrame], DataFrame]
 
-    NAME = "gold.player_keys"
+    @property
+    def name(self) -> str:
+        return f"gold.{self.key}s"
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    @property
+    def natural_key(self) -> list[str]:
+        return ["console", self.id_column]
 
-    def apply(self, batch_id: int, players: DataFrame) -> None:
-        if self.warehouse.has_load(self.NAME, batch_id):
+    def apply(self, batch_id: int, delivery: DataFrame) -> None:
+        """Append the batch's unseen ids, continuing from the highest stored key."""
+        if self.warehouse.has_load(self.name, batch_id):
             return
-        unseen = profiles(players).groupBy(*PLAYER).agg(F.min("first_delivered_on").alias("first_delivered_on"))
+        unseen = self.read(delivery).groupBy(self.natural_key).agg(F.min("delivered_on").alias("first_delivered_on"))
         highest = 0
-        if self.warehouse.exists(self.NAME):
-            unseen = lookup(unseen, self.rows().select(*PLAYER), PLAYER, "anti")
-            highest = self.rows().agg(F.max("player_key")).first()[0] or 0
-        order = ["first_delivered_on", qualified_id("playerid", "console")]
-        self.warehouse.append(self.NAME, with_dense_key(unseen, "player_key", order, highest + 1), batch_id)
+        if self.warehouse.exists(self.name):
+            unseen = lookup(unseen, self.rows().select(self.natural_key), self.natural_key, "anti")
+            highest = self.rows().agg(F.max(self.key)).first()[0] or 0
+        order = ["first_delivered_on", qualified_id(self.id_column, "console")]
+        self.warehouse.append(self.name, with_dense_key(unseen, self.key, order, highest + 1), batch_id)
 
     def rows(self) -> DataFrame:
-        return self.warehouse.table(self.NAME).selectExpr(
-            "player_key", *PLAYER, "first_delivered_on", f"int({LOAD_ID}) AS batch_no"
+        return self.warehouse.table(self.name).selectExpr(
+            self.key, *self.natural_key, "first_delivered_on", f"int({LOAD_ID}) AS batch_no"
         )
 
+    def add_key_to(self, rows: DataFrame) -> DataFrame:
+        """Give rows the key of their id; null if it hasn't been delivered yet."""
+        return lookup(rows, self.rows().select(*self.natural_key, self.key), self.natural_key, "left")
+
+
+def player_key_table(warehouse: Warehouse) -> KeyTable:
+    """``gold.player_keys``, fed with player records."""
+    return KeyTable(warehouse, "player_key", "playerid", player_arrivals)
+
+
+def game_key_table(warehouse: Warehouse) -> KeyTable:
+    """``gold.game_keys``, fed with catalogue records."""
+    return KeyTable(warehouse, "game_key", "gameid", game_arrivals)
+
+
+def achievement_key_table(warehouse: Warehouse) -> KeyTable:
+    """``gold.achievement_keys``, fed with achievement records."""
+    return KeyTable(warehouse, "achievement_key", "achievementid", achievement_definitions)
+
 
 def dim_players_stable_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players numbered in the order of their first delivery, so that later deliveries move no key."""
-    return backfill(PlayerKeyTable(Warehouse.scratch(spark)), Records(spark, source_dir).players())
+    return backfill(player_key_table(Warehouse.scratch(spark)), Records(spark, source_dir).players())

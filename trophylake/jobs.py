@@ -19,11 +19,12 @@ from trophylake.entities import games, libraries, players, prices
 from trophylake.entities.reader import Entities
 from trophylake.incremental import upserts
 from trophylake.incremental.batches import IncrementalTable
+from trophylake.incremental.growing_fact import GrowingFactTable
 from trophylake.incremental.late_dimensions import GatedUnlockTable
 from trophylake.incremental.ownership import OwnershipTable
 from trophylake.incremental.price_versions import PriceVersionTable
-from trophylake.incremental.stable_keys import PlayerKeyTable
-from trophylake.models import account_links, anomalies, churn, genres, list_prices, recommendations, segments
+from trophylake.incremental.stable_keys import player_key_table
+from trophylake.models import account_links, anomalies, churn, genres, list_prices, recommendations, scorecard, segments
 from trophylake.operators.rows import stack
 from trophylake.plans import gold
 from trophylake.quality import csv_files, keys, profile, rejects, timeliness
@@ -56,8 +57,10 @@ INCREMENTAL_TABLES = {
     "first_unlocks": Feed(upserts.unlock_table, (HISTORY,)),
     "ownership": Feed(OwnershipTable, (LIBRARIES,)),
     "price_versions": Feed(PriceVersionTable, (PRICES,)),
-    "player_keys": Feed(PlayerKeyTable, (PLAYERS,)),
+    "player_keys": Feed(player_key_table, (PLAYERS,)),
     "ready_unlocks": Feed(GatedUnlockTable, (HISTORY, PLAYERS, GAMES, ACHIEVEMENTS)),
+    "keyed_reports": Feed(GrowingFactTable, (HISTORY, PLAYERS, GAMES, ACHIEVEMENTS)),
+    "daily_player_sketches": Feed(estimates.DailySketchTable, (HISTORY,)),
     "daily_game_activity": Feed(DailyActivityTable, (HISTORY,)),
     "current_prices": Feed(current_price_table, (PRICES,)),
     "play_sessions": Feed(PlaySessionTable, (HISTORY,)),
@@ -119,6 +122,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         list_prices.list_price_model,
         account_links.cross_console_account_linking,
         anomalies.account_anomaly_scores,
+        scorecard.model_scorecard,
     )
 }
 
