@@ -24,7 +24,8 @@ def small_blocks(configure):
 def test_records_that_span_lines_and_blocks_are_put_back_together(spark, tmp_path, start, line_end):
     rng = random.Random(4)
     records = [rng.choices(ODD_TEXTS, k=3) for _ in range(300)]
-    records.insert(100, ["1", 'a "line"\n' * 500, "lone\rreturn"])
+    records.insert(100, ["1", 'a "line"\n' * 500, "lone\rreturn, nul \x00, noncharacter \uffff"])
+    records.insert(200, ["\uffff", "\x00", "3"])
     records.insert(3, HEADER)
     path = tmp_path / "players.csv"
     with path.open("w", encoding="utf-8", newline="") as file:

@@ -9,9 +9,10 @@ Quotes must be as RFC 4180 has them: around a field, or doubled inside it.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trophylake.functions.csv_text import raw_fields, unquote
 from trophylake.operators.rows import select_once
 
 _BLOCK = ["source_file", "block"]
@@ -64,17 +65,13 @@ def read_in_blocks(spark: SparkSession, path: str, options: Mapping[str, str]) -
     All files under ``path`` must have the same header, or the read fails.
     """
     names = spark.read.options(**options).csv(path).columns
-    header = spark.read.options(**{**options, "header": "false"}).csv(path).first()
-    positions = list(header.asDict())
+    header = spark.read.options(**{**options, "header": "false"}).csv(path).first() or ()
+    records = select_once(_records(_lines(spark, path)), "source_file", "is_header", fields=raw_fields("text"))
+    values = [unquote(F.get("fields", position)) for position in range(len(names))]
 
-    def parsed(text: str) -> Column:
-        return F.from_csv(text, ", ".join(f"{position} string" for position in positions), {"escape": '"'})
-
-    records = select_once(_records(_lines(spark, path)), "source_file", "is_header", fields=parsed("text"))
-    fields = [F.col("fields")[position] for position in positions]
-    is_usual_header = F.array(*fields) == F.lit(list(header)).cast("array<string>")
+    is_usual_header = F.array(*values) == F.lit(list(header)).cast("array<string>")
     complaint = F.concat(F.lit("The header differs from that of the other files: "), "source_file")
-    is_data = F.when(F.col("is_header"), F.assert_true(is_usual_header, complaint).isNotNull()).otherwise(True)
+    is_data = F.when(~F.col("is_header"), True).when(is_usual_header, False).otherwise(F.raise_error(complaint))
     return records.where(is_data).select(
-        *(field.alias(name) for field, name in zip(fields, names, strict=True)), "source_file"
+        *(value.alias(name) for value, name in zip(values, names, strict=True)), "source_file"
     )
