@@ -78,7 +78,7 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 @cache
 def database(landing_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for table in LANDED_SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{landing_dir}/{table}.parquet'")
     return connection

@@ -97,6 +97,13 @@ def test_an_emptied_library_is_not_refilled_by_an_older_or_private_one(spark, wa
     assert_rows(table.rows(), [("xbox", 2, 5, date(2024, 1, 1))])
 
 
+def test_a_snapshot_that_is_split_over_two_batches_is_whole(spark, warehouse):
+    table, day = OwnershipTable(warehouse), date(2024, 1, 1)
+    for batch_id, library in enumerate(["[5, 6]", "[6, 7]"]):
+        table.apply(batch_id, frame(spark, landed_schema(LIBRARIES), [("1", library, "xbox", day)]))
+    assert_rows(table.rows(), [("xbox", 1, game, day) for game in (5, 6, 7)])
+
+
 def test_a_late_snapshot_splits_a_stored_version(spark, warehouse):
     table = PriceVersionTable(warehouse)
     for batch_id, batch in enumerate([[("10", 1), ("10", 20)], [("8", 10)]], start=1):

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan, rows_of
+from trophylake.sources.event_log import DatedEventLog
 from trophylake.sources.merged_table import PARTITION_SETTING, MergedTable
 from trophylake.sources.warehouse import Warehouse
-from trophylake.streaming.event_log import DatedEventLog
 
 NAME = "scratch.visits"
 

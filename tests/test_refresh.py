@@ -150,6 +150,9 @@ def test_merges_reports_and_quarantine_run_from_the_command_line(spark, small_la
     main(["merge", "current_players", "--batch", "2", "--since", "2024-01-01", *where])
     main(["report", "late_delivery_report", *where])
     main(["quarantine", *where])
+    main(["files", "achievements", *where])
+    hand_made = spark.table("bronze.achievements_files").drop("ingestion_timestamp")
+    assert_matches_sql(hand_made, small_landing, "csv_files_by_header")
     assert_matches_sql(spark.table("silver.current_players"), small_landing, "current_players")
     assert_matches_sql(spark.table("reports.late_delivery_report"), small_landing, "late_delivery_report")
     assert_matches_sql(spark.table("quarantine.silver_rejects").drop("record"), small_landing, "silver_rejected_rows")

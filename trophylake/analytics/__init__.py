@@ -1 +1 @@
-"""Reports on achievements, players, the catalogue and prices, computed from the landing zone."""
+"""Reports on achievements, players, the catalogue and prices, from a landing zone or a warehouse."""

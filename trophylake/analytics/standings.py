@@ -35,18 +35,16 @@ def library_values(
     playable = achievements.select(*GAME).distinct().withColumn("has_achievements", F.lit(True))
     games = prices.where("price >= 0").join(playable, list(GAME), "full")
     copies = lookup(owned.join(starts, list(PLAYER_GAME), "left"), games, GAME, "left")
-    in_backlog = "has_achievements AND started_on IS NULL"
+    in_backlog = F.col("has_achievements") & F.isnull("started_on")
     measures = {
-        "n_owned": "count(*)",
-        "n_priced": "count(price)",
-        "library_value": "sum(price)",
-        "n_backlog": f"count_if({in_backlog})",
-        "backlog_value": f"sum(price) FILTER (WHERE {in_backlog})",
+        "n_owned": F.count("*"),
+        "n_priced": F.count("price"),
+        "library_value": F.sum("price"),
+        "n_backlog": F.count_if(in_backlog),
+        "backlog_value": F.sum(F.when(in_backlog, F.col("price"))),
     }
-    totals = copies.groupBy(*PLAYER).agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
-    return players.join(totals, list(PLAYER), "left").selectExpr(
-        *PLAYER, *(f"coalesce({name}, 0) AS {name}" for name in measures)
-    )
+    totals = copies.groupBy(*PLAYER).agg(*(measure.alias(name) for name, measure in measures.items()))
+    return players.join(totals, list(PLAYER), "left").select(*PLAYER, *measures).fillna(0, list(measures))
 
 
 def country_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from trophylake.plans.gold import create_views, run_gold
 from trophylake.plans.latest_only import LATEST_ONLY_RULES
 from trophylake.plans.refresh import refresh_report, run_refresh
 from trophylake.plans.silver import Rule, run_silver
+from trophylake.quality.csv_files import load_files
 from trophylake.quality.star import audit_star, published_star
 from trophylake.runtime import build_session
 from trophylake.sources.csv_exports import RawZone
@@ -76,6 +77,11 @@ def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
     log.info("Drop %s %s", args.drop, "was appended" if added else "had been loaded before")
 
 
+def _files(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load a landing zone's hand-made files of one export, each by its own header, as bronze.<table>_files."""
+    return load_files(warehouse, Records(warehouse.spark, args.landing).files(), _EXPORTS[args.table])
+
+
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Merge a range of deliveries into an incremental table."""
     records, feed = Records(warehouse.spark, _source(args)), jobs.INCREMENTAL_TABLES[args.table]
@@ -153,6 +159,9 @@ def build_parser() -> argparse.ArgumentParser:
     append = add("append", _append, "raw", "consoles")
     append.add_argument("table", choices=_EXPORTS)
     append.add_argument("--drop", type=int, required=True, help="number of the drop")
+    files = add("files", _files)
+    files.add_argument("table", choices=_EXPORTS)
+    files.add_argument("--landing", required=True, help="folder that holds raw_files.parquet")
     merge = add("merge", _merge, "landing")
     merge.add_argument("table", choices=jobs.INCREMENTAL_TABLES)
     merge.add_argument("--batch", type=int, required=True, help="number of the batch; numbers ascend")

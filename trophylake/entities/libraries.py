@@ -33,16 +33,16 @@ def latest_snapshot_days(rows: DataFrame) -> DataFrame:
 
 
 def snapshot_members(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per distinct game of the chosen ``snapshots``, which keep their further columns."""
+    """One row per game that the chosen ``snapshots`` list, repeats included. They keep their further columns."""
     chosen = lookup(rows, snapshots, [*PLAYER, "as_of"])
     others = [column for column in snapshots.columns if column not in PLAYER]
-    return chosen.select(*PLAYER, F.explode(integer_members("library")).alias("gameid"), *others).distinct()
+    return chosen.select(*PLAYER, F.explode(integer_members("library")).alias("gameid"), *others)
 
 
 def ownership(libraries: DataFrame) -> DataFrame:
     """One row per player and game in their latest snapshot."""
     rows = snapshot_rows(libraries)
-    return snapshot_members(rows, latest_snapshot_days(rows)).drop("as_of")
+    return snapshot_members(rows, latest_snapshot_days(rows)).drop("as_of").distinct()
 
 
 def ever_owned(libraries: DataFrame) -> DataFrame:
@@ -61,8 +61,9 @@ def ownership_changes(libraries: DataFrame) -> DataFrame:
         .withColumns({"before": F.lag("as_of").over(deliveries), "after": F.lead("as_of").over(deliveries)})
         .where("before IS NOT NULL OR after IS NOT NULL")
     )
+    members = snapshot_members(rows, compared).distinct()
     # A member counts +1 in the comparison with the snapshot before and -1 in that with the one after.
-    votes = snapshot_members(rows, compared).selectExpr(
+    votes = members.selectExpr(
         *PLAYER, "gameid", "stack(2, as_of, before, 1, after, as_of, -1) AS (seen_on, previous_on, vote)"
     )
     return (

@@ -21,7 +21,7 @@ class Entities:
     """The entities under ``folder``, which is a landing zone or a warehouse.
 
     An entity that the warehouse keeps as an incremental table is read from there, as of its last
-    merge, so that many reports share one round of parsing and folding. Any other is derived from
+    merge, so that many reports share the work of parsing and folding. Any other is derived from
     the delivered records.
     """
 

@@ -16,7 +16,7 @@ class OwnershipTable:
     """``silver.ownership``: one row per player and game of their latest snapshot, fed with library records.
 
     The day of each player's latest snapshot has a table of its own, because an empty library leaves
-    no rows that could fend off an older snapshot. A batch holds whole deliveries.
+    no rows that could fend off an older snapshot. Parts of one snapshot may come in different batches.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -28,7 +28,10 @@ class OwnershipTable:
         offered = rows.select(*PLAYER, "as_of")
         self.snapshot_days.fold(offered, latest_snapshot_days)
         accepted = lookup(self.snapshot_days.rows(), offered.distinct(), offered.columns, "semi")
-        self.table.replace_keys(accepted.select(*PLAYER), snapshot_members(rows, accepted))
+        games = snapshot_members(rows, accepted)
+        if self.table.exists():
+            games = games.unionByName(lookup(self.table.rows(), accepted, offered.columns, "semi"))
+        self.table.replace_keys(accepted.select(*PLAYER), games.distinct())
 
     def rows(self) -> DataFrame:
         return self.table.rows()

@@ -9,9 +9,10 @@ from trophylake.entities.reader import PRICE_VERSIONS_TABLE
 from trophylake.incremental.batches import delivery_batches
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
+from trophylake.sources.event_log import BATCH_ID, EventLog
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
-from trophylake.sources.warehouse import LOAD_ID, Warehouse
+from trophylake.sources.warehouse import Warehouse
 
 
 class PriceVersionTable:
@@ -22,16 +23,13 @@ class PriceVersionTable:
     that the batch reports for it; before that day its stored versions stand in for their snapshots.
     """
 
-    SNAPSHOTS = "silver.price_snapshots"
-
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+        self.log = EventLog(warehouse, "silver.price_snapshots")
         self.table = MergedTable(warehouse, PRICE_VERSIONS_TABLE, GAME, "start_date")
 
     def apply(self, batch_id: int, prices: DataFrame) -> None:
-        self.warehouse.append(self.SNAPSHOTS, dollar_snapshots(prices), batch_id)
-        snapshots = self.warehouse.table(self.SNAPSHOTS).drop(LOAD_ID)
-        arrived = self.warehouse.load(self.SNAPSHOTS, batch_id)
+        arrived = self.log.add(batch_id, dollar_snapshots(prices).distinct())
+        snapshots = self.log.rows().drop(BATCH_ID)
         touched = arrived.groupBy(*GAME).agg(F.min("seen_on").alias("redo_from"))
         if self.table.exists():
             stored = self.table.rows().withColumnRenamed("start_date", "seen_on").drop("end_date")
@@ -51,10 +49,14 @@ def with_status(versions: DataFrame, earlier: DataFrame) -> DataFrame:
     """Mark each version as 'kept', 'end_changed' or 'new', compared with an ``earlier`` state of the table."""
     start = ["source_folder", "gameid", "price", "start_date"]
     # Versions that start alike have at most two ends: all but one were replaced on their first day.
-    end = "coalesce(end_date, DATE '9999-12-31')"
-    ends = earlier.groupBy(*start).agg(F.expr(f"array(min({end}), max({end})) AS earlier_ends"))
-    status = f"CASE array_contains(earlier_ends, {end}) WHEN true THEN 'kept' WHEN false THEN 'end_changed'"
-    return lookup(versions, ends, start, "left").selectExpr(*versions.columns, f"{status} ELSE 'new' END AS status")
+    end = F.expr("coalesce(end_date, DATE '9999-12-31')")
+    ends = earlier.groupBy(*start).agg(F.array(F.min(end), F.max(end)).alias("earlier_ends"))
+    status = (
+        F.when(F.isnull("earlier_ends"), "new")
+        .when(F.array_contains("earlier_ends", end), "kept")
+        .otherwise("end_changed")
+    )
+    return lookup(versions, ends, start, "left").select(*versions.columns, status.alias("status"))
 
 
 def price_versions_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ adds the logarithm of how much likelier it is for one person than for two. No co
 learn these weights from, so they are stated here and the score ranks links but is no probability.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER
@@ -30,6 +32,7 @@ SHARED_TITLE_WEIGHT = 1.0
 SAME_HOURS_WEIGHT = 1.0
 MIN_LINK_SCORE = 5.0
 
+_SECONDS_PER_DAY = 86_400
 _PAIR = ("console_a", "playerid_a", "console_b", "playerid_b")
 
 
@@ -40,23 +43,26 @@ def _portable_titles(owned: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup(owned, games, GAME).select(*PLAYER, "title_key").distinct()
 
 
-def _accounts(players: DataFrame, portable: DataFrame, events: DataFrame) -> DataFrame:
-    libraries = portable.groupBy(*PLAYER).agg(
-        F.expr(f"if(count(*) >= {MIN_TELLING_TITLES}, bit_xor(xxhash64(title_key)), NULL) AS library")
-    )
-    # The mean direction of an account's unlocks on a 24-hour clock; it is short if they are few or scattered.
-    angle = "2 * pi() * pmod(second, 86400) / 86400"
-    clocks = events.groupBy(*PLAYER).agg(
-        F.expr(f"sum(sin({angle})) / (count(*) + 1) AS clock_x"),
-        F.expr(f"sum(cos({angle})) / (count(*) + 1) AS clock_y"),
+def _playing_hours(events: DataFrame) -> DataFrame:
+    """The mean direction of an account's unlocks on a 24-hour clock; it is short if they are few or scattered."""
+    angle = F.pmod("second", F.lit(_SECONDS_PER_DAY)) * (2 * math.pi / _SECONDS_PER_DAY)
+    damped_count = F.count("*") + 1
+    return events.groupBy(*PLAYER).agg(
+        (F.sum(F.sin(angle)) / damped_count).alias("clock_x"), (F.sum(F.cos(angle)) / damped_count).alias("clock_y")
     )
+
+
+def _accounts(players: DataFrame, portable: DataFrame, events: DataFrame) -> DataFrame:
+    """Each account's nickname, country, fingerprint of its library and playing hours; null where unknown."""
+    fingerprint = F.when(F.count("*") >= MIN_TELLING_TITLES, F.bit_xor(F.xxhash64("title_key")))
+    libraries = portable.groupBy(*PLAYER).agg(fingerprint.alias("library"))
     nickname = match_key("nickname")
     profiles = players.select(
         *PLAYER,
         F.when(~nickname.isin(*NO_NICKNAME), nickname).alias("nickname"),
         F.when(~F.col("country").isin("", UNKNOWN), F.lower("country")).alias("country"),
     )
-    return profiles.join(libraries, list(PLAYER), "left").join(clocks, list(PLAYER), "left")
+    return profiles.join(libraries, list(PLAYER), "left").join(_playing_hours(events), list(PLAYER), "left")
 
 
 def _candidates(accounts: DataFrame, portable: DataFrame) -> DataFrame:
@@ -66,17 +72,16 @@ def _candidates(accounts: DataFrame, portable: DataFrame) -> DataFrame:
     A trait is left with at most one account per console, so no group of accounts is ever paired.
     """
     with_titles = lookup(portable, accounts.select(*PLAYER, "nickname"), PLAYER)
+    kinds_of_trait = [
+        (accounts, ["nickname"]),
+        (accounts, ["nickname", "country"]),
+        (with_titles, ["nickname", "title_key"]),
+        (accounts, ["library"]),
+        (accounts, ["library", "country"]),
+    ]
     traits = stack(
-        rows.dropna(subset=fields).selectExpr(*PLAYER, f"xxhash64({kind}, {', '.join(fields)}) AS trait")
-        for kind, (rows, fields) in enumerate(
-            [
-                (accounts, ["nickname"]),
-                (accounts, ["nickname", "country"]),
-                (with_titles, ["nickname", "title_key"]),
-                (accounts, ["library"]),
-                (accounts, ["library", "country"]),
-            ]
-        )
+        rows.dropna(subset=fields).select(*PLAYER, F.xxhash64(F.lit(kind), *fields).alias("trait"))
+        for kind, (rows, fields) in enumerate(kinds_of_trait)
     )
     telling = traits.groupBy("trait", "console").agg(F.min("playerid").alias("playerid"), F.count("*").alias("n"))
     first, second = (_side(telling.where("n = 1"), name, "trait") for name in "ab")
@@ -92,19 +97,25 @@ def _weighed(candidates: DataFrame, accounts: DataFrame, portable: DataFrame) ->
     shared = lookup(titles_of_a, _side(portable, "b", "title_key"), [*_PAIR[2:], "title_key"], "semi")
     pairs = candidates.join(shared.groupBy(*_PAIR).count(), list(_PAIR), "left")
     pairs = lookup(lookup(pairs, _side(accounts, "a"), _PAIR[:2]), _side(accounts, "b"), _PAIR[2:])
-    return pairs.selectExpr(
+    evidence = pairs.selectExpr(
         *_PAIR,
         "nickname_a = nickname_b AS same_nickname",
         "country_a = country_b AS same_country",
         "coalesce(count, 0) AS n_shared_titles",
         "clock_x_a * clock_x_b + clock_y_a * clock_y_b AS hours_agreement",
-    ).selectExpr(
-        "*",
-        f"""decode(same_nickname, true, {SAME_NICKNAME_WEIGHT}, false, {OTHER_NICKNAME_WEIGHT}, 0)
-            + decode(same_country, true, {SAME_COUNTRY_WEIGHT}, false, {OTHER_COUNTRY_WEIGHT}, 0)
-            + {SHARED_TITLE_WEIGHT} * n_shared_titles
-            + {SAME_HOURS_WEIGHT} * coalesce(hours_agreement, 0) AS score""",
     )
+    return evidence.withColumn(
+        "score",
+        _weight("same_nickname", SAME_NICKNAME_WEIGHT, OTHER_NICKNAME_WEIGHT)
+        + _weight("same_country", SAME_COUNTRY_WEIGHT, OTHER_COUNTRY_WEIGHT)
+        + SHARED_TITLE_WEIGHT * F.col("n_shared_titles")
+        + SAME_HOURS_WEIGHT * F.coalesce("hours_agreement", F.lit(0.0)),
+    )
+
+
+def _weight(agreement: str, if_same: float, if_other: float) -> Column:
+    """What a field adds to the score; nothing if either account lacks it."""
+    return F.when(F.col(agreement), if_same).when(~F.col(agreement), if_other).otherwise(0.0)
 
 
 def link_accounts(players: DataFrame, owned: DataFrame, titles: DataFrame, events: DataFrame) -> DataFrame:

@@ -31,21 +31,24 @@ LAST_QUARTER_2024 = ChurnPeriod(date(2024, 4, 1), date(2024, 10, 1), date(2024,
 
 def churn_examples(unlocks: DataFrame, period: ChurnPeriod) -> DataFrame:
     """Each recently active player's outcome, and ``inputs`` that use only unlocks from before the period."""
-    days = active_days(unlocks).selectExpr("*", f"datediff(DATE '{period.start}', day) AS age")
-    inputs = [
-        "min(age) FILTER (WHERE age > 0)",
-        "max(age) FILTER (WHERE age > 0)",
-        "sum(if(age > 0, n_unlocks, 0))",
-        "count_if(age > 0)",
-        *(f"count_if(age BETWEEN 1 AND {recent})" for recent in _RECENT_DAYS),
-    ]
-    players = days.groupBy(*PLAYER).agg(
-        F.expr(f"{inputs[0]} AS idle_days"),
-        F.expr(f"NOT bool_or(day BETWEEN DATE '{period.start}' AND DATE '{period.end}') AS churned"),
-        F.expr(f"array({inputs[0]}, {', '.join(f'log1p({each})' for each in inputs)}) AS inputs"),
+    age = F.datediff(F.lit(period.start), "day")
+    is_past = age > 0
+    habits = {
+        "idle_days": F.min(F.when(is_past, age)),
+        "tenure_days": F.max(F.when(is_past, age)),
+        "n_unlocks": F.sum(F.when(is_past, F.col("n_unlocks"))),
+        "n_days": F.count_if(is_past),
+        **{f"n_days_of_last_{days}": F.count_if(age.between(1, days)) for days in _RECENT_DAYS},
+    }
+    came_back = F.bool_or(F.col("day").between(period.start, period.end))
+    inputs = F.array("idle_days", *(F.log1p(name) for name in habits))
+    return (
+        active_days(unlocks)
+        .groupBy(*PLAYER)
+        .agg((~came_back).alias("churned"), *(habit.alias(name) for name, habit in habits.items()))
+        .where(F.col("idle_days") <= (period.start - period.recent_from).days)
+        .select(*PLAYER, "idle_days", "churned", inputs.alias("inputs"), is_held_out("playerid"))
     )
-    recently_active = players.where(f"idle_days <= {(period.start - period.recent_from).days}")
-    return recently_active.select("*", is_held_out("playerid"))
 
 
 def predict_churn(examples: DataFrame) -> DataFrame:

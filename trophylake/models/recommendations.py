@@ -5,7 +5,7 @@ multinomials, fitted by alternating assignment and counting). Training and ranki
 number of owned games: no player is compared with another, nor scored against the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER, PLAYER_GAME
@@ -38,28 +38,38 @@ def _first_tastes(owned: DataFrame, n_tastes: int) -> DataFrame:
     return lookup(owned, founders, GAME, "left").groupBy(*PLAYER).agg(F.expr("coalesce(max(taste), 0) AS taste"))
 
 
+def _per_taste(aggregate: str, n_tastes: int) -> Column:
+    """An array of ``aggregate`` for each ``{taste}``. One row per game or player then carries all tastes."""
+    return F.array(*(F.expr(aggregate.format(taste=taste)) for taste in range(n_tastes)))
+
+
 def _game_odds(owned: DataFrame, players: DataFrame, n_tastes: int) -> DataFrame:
     """Per game, the array ``odds``: its probability under each taste."""
-    tastes = range(n_tastes)
-    counts = checkpoint(
+    games = checkpoint(
         lookup(owned, players.select(*PLAYER, "taste"), PLAYER)
         .groupBy(*GAME)
-        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(f'count_if(taste = {t})' for t in tastes)}) AS ns"))
+        .agg(F.count("*").alias("n_owners"), _per_taste("count_if(taste = {taste})", n_tastes).alias("taste_owners"))
+    )
+    consoles = games.groupBy("console").agg(
+        F.sum("n_owners").alias("n_copies"), _per_taste("sum(taste_owners[{taste}])", n_tastes).alias("taste_copies")
     )
-    totals = counts.groupBy("console").agg(
-        F.sum("n").alias("total"), F.expr(f"array({', '.join(f'sum(ns[{t}])' for t in tastes)}) AS totals")
+
+    def odds(owners: Column, copies: Column) -> Column:
+        popularity = F.col("n_owners") / F.col("n_copies")
+        return (1 - POPULARITY_WEIGHT) * owners / F.greatest(copies, F.lit(1)) + POPULARITY_WEIGHT * popularity
+
+    return lookup(games, consoles, ["console"]).select(
+        *GAME, F.zip_with("taste_owners", "taste_copies", odds).alias("odds")
     )
-    mixed = f"{1 - POPULARITY_WEIGHT}D * part / greatest(whole, 1) + {POPULARITY_WEIGHT}D * n / total"
-    odds = f"zip_with(ns, totals, (part, whole) -> {mixed}) AS odds"
-    return lookup(counts, totals, ["console"]).selectExpr(*GAME, odds)
 
 
 def _likeliest_tastes(owned: DataFrame, games: DataFrame, n_tastes: int) -> DataFrame:
-    fits = ", ".join(f"sum(logs[{taste}])" for taste in range(n_tastes))
+    """Each player's number of games, and the taste under which their library is likeliest."""
+    log_odds = games.select(*GAME, F.transform("odds", F.ln).alias("log_odds"))
     return (
-        lookup(owned, games.select(*GAME, F.transform("odds", lambda odds: F.ln(odds)).alias("logs")), GAME)
+        lookup(owned, log_odds, GAME)
         .groupBy(*PLAYER)
-        .agg(F.count("*").alias("n_owned"), F.expr(f"array({fits}) AS fits"))
+        .agg(F.count("*").alias("n_owned"), _per_taste("sum(log_odds[{taste}])", n_tastes).alias("fits"))
         .selectExpr(*PLAYER, "n_owned", "int(array_position(fits, array_max(fits))) - 1 AS taste")
     )
 

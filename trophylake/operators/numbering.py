@@ -33,6 +33,7 @@ def with_dense_key(rows: DataFrame, key: str, order: Sequence[Column | str], sta
     n_ranges = ranges.rdd.getNumPartitions()
     sizes = dict(ranges.groupBy(F.expr(range_no)).count().collect()) if n_ranges > 1 else {}
     firsts = list(accumulate((sizes.get(number, 0) for number in range(n_ranges - 1)), initial=start))
+    # As JSON the offsets are one constant in the plan, however many ranges there are.
     first_key = f"from_json('{json.dumps(firsts)}', 'array<bigint>')[{range_no}]"
     return ranges.selectExpr(f"{first_key} + (_slot & {2**_ROW_BITS - 1}) AS {key}", "*").drop("_slot")
 

@@ -1,5 +1,5 @@
 """The batch warehouse: CSV exports to bronze, cleaned to silver, published as a gold star.
 
 Functions that take a ``Warehouse`` are the jobs to schedule. Those that take ``(spark, source_dir)``
-run the same jobs from the landing zone into a scratch warehouse and return what was stored.
+run the same jobs from a landing zone into a scratch warehouse and return what was stored.
 """

@@ -1,4 +1,5 @@
 -- History rows with the labels of their player, game and achievement as last delivered, and their day's price.
+-- Outer joins and a last filter keep DuckDB from first joining the dimensions with each other, by console alone.
 WITH games AS (
     SELECT source_folder AS console, read_integer(gameid) AS gameid,
            first(title ORDER BY delivered_on DESC, title DESC) AS game_title
@@ -18,8 +19,9 @@ WITH games AS (
 SELECT fact_key, date_acquired, console, playerid::VARCHAR AS playerid, nickname, country, game_title,
        achievementid, achievement_title, price
 FROM numbered_history
-JOIN current_players USING (console, playerid)
-JOIN games USING (console, gameid)
-JOIN achievements USING (console, achievementid)
-JOIN price_versions USING (console, gameid)
-WHERE date_acquired BETWEEN start_date AND coalesce(end_date, 'infinity')
+LEFT JOIN current_players USING (console, playerid)
+LEFT JOIN games USING (console, gameid)
+LEFT JOIN achievements USING (console, achievementid)
+LEFT JOIN price_versions USING (console, gameid)
+WHERE coalesce(nickname || game_title || achievement_title IS NOT NULL
+               AND date_acquired BETWEEN start_date AND coalesce(end_date, 'infinity'), false)

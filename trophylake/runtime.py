@@ -35,6 +35,9 @@ _SQL_DEFAULTS = {
     # Ids and dates compress so well that a megabyte is already much work; spread small tables wider.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A hot key's rows resemble each other, so their bytes understate the skew; split sooner.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Spare the history a sort for each lookup whose other side is found to have small partitions.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

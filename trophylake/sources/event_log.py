@@ -1,4 +1,4 @@
-"""What a stream has read so far, kept so that late and repeated rows can be set against it."""
+"""What the batches so far have brought, kept so that late and repeated rows can be set against it."""
 
 from pyspark.sql import DataFrame
 

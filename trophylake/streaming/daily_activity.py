@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from trophylake.entities import GAME, UNLOCK
 from trophylake.entities.unlocks import unlock_reports
 from trophylake.operators.joins import lookup
+from trophylake.sources.event_log import DatedEventLog
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
-from trophylake.streaming.event_log import DatedEventLog
 
 _GAME_DAY = (*GAME, "activity_date")
 
@@ -34,7 +34,7 @@ class DailyActivityTable:
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         reports = unlock_reports(history).selectExpr(*UNLOCK, "gameid", "unlocked_on AS activity_date")
-        touched = self.log.add(batch_id, reports).select(*_GAME_DAY).distinct()
+        touched = self.log.add(batch_id, reports.distinct()).select(*_GAME_DAY).distinct()
         counts = daily_counts(lookup(self.log.in_months_of(batch_id), touched, _GAME_DAY, "semi"))
         self.table.replace_keys(touched, counts)
 

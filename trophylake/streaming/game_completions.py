@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trophylake.entities import ACHIEVEMENT, PLAYER_GAME
+from trophylake.entities import ACHIEVEMENT, PLAYER_GAME, UNLOCK
 from trophylake.entities.reader import Entities
 from trophylake.entities.unlocks import with_list_size
 from trophylake.functions.parsing import read_integer
 from trophylake.operators.joins import lookup
 from trophylake.operators.rows import select_readable
 from trophylake.runtime import checkpoint
+from trophylake.sources.event_log import BATCH_ID, EventLog
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
-from trophylake.streaming.event_log import BATCH_ID, EventLog
 
 
 class GameCompletionTable:
@@ -36,7 +36,8 @@ class GameCompletionTable:
             "delivered_on",
             playerid=read_integer("playerid"),
         )
-        touched = self.log.add(batch_id, lookup(reports, self.listed, ACHIEVEMENT)).select(*PLAYER_GAME).distinct()
+        firsts = reports.groupBy(*UNLOCK).agg(F.min("delivered_on").alias("delivered_on"))
+        touched = self.log.add(batch_id, lookup(firsts, self.listed, ACHIEVEMENT)).select(*PLAYER_GAME).distinct()
         completed = (
             lookup(self.log.rows(), touched, PLAYER_GAME, "semi")
             .groupBy(*PLAYER_GAME, "n_listed", "achievementid")

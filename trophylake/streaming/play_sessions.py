@@ -7,9 +7,9 @@ from trophylake.entities import PLAYER, UNLOCK
 from trophylake.entities.unlocks import timed_reports
 from trophylake.functions.parsing import from_seconds, to_seconds
 from trophylake.operators.intervals import merge_sessions
+from trophylake.sources.event_log import BATCH_ID, DatedEventLog
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
-from trophylake.streaming.event_log import BATCH_ID, DatedEventLog
 
 SESSION_GAP_SECONDS = 1800
 
