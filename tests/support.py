@@ -64,9 +64,20 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _in_order(_tuples(result.toArrow()))
 
 
+def _are_identical(rows: list[tuple], others: list[tuple]) -> bool:
+    """A quick check without sorting. It can't vouch for rows that hold lists."""
+    try:
+        return Counter(rows) == Counter(others)
+    except TypeError:
+        return False
+
+
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows as often, in any order; floating-point numbers may differ in their last digits."""
-    actual, wanted = rows_of(result), _in_order(expected)
+    actual, wanted = _tuples(result.toArrow()), list(map(tuple, expected))
+    if _are_identical(actual, wanted):
+        return
+    actual, wanted = _in_order(actual), _in_order(wanted)
     if len(actual) != len(wanted):
         got, want = Counter(map(repr, actual)), Counter(map(repr, wanted))
         pytest.fail(f"Unexpected: {list(got - want)[:5]}; missing: {list(want - got)[:5]}")
