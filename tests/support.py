@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -125,6 +126,12 @@ def smallest_connected(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
     return {node: root(node) for node in parents}
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as it stands: the final one if ``result`` has been collected."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -2,8 +2,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, frame, physical_plan
-from trophylake.operators.joins import lookup, lookup_as_of
+from tests.support import assert_rows, frame, largest_task_share, physical_plan, rows_of
+from trophylake.operators.joins import Salt, lookup, lookup_as_of
 
 
 @pytest.mark.parametrize(
@@ -36,6 +36,23 @@ def test_a_hot_key_is_split_between_two_aggregations_on_that_key(spark, configur
     assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salt_changes_no_result(spark, how):
+    rows = frame(spark, "id long, key long", enumerate([1] * 40 + [None] * 20 + list(range(30))))
+    table = frame(spark, "key long, tag string", [(1, "p"), (None, "q"), *((key, "r") for key in range(1, 30, 2))])
+    for sample in (rows, rows.limit(0)):
+        salt = Salt.from_sample(sample, "id", ["key"])
+        assert_rows(lookup(rows, table, ["key"], how, salt=salt), rows_of(lookup(rows, table, ["key"], how)))
+
+
+def test_a_salt_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(8000).selectExpr("id", "1L AS key")
+    joined = lookup(rows, spark.range(3).toDF("key"), ["key"], salt=Salt.from_sample(rows, "id", ["key"]))
+    assert largest_task_share(joined) <= 0.5
+
+
 def test_a_version_is_in_force_on_its_first_and_last_day(spark):
     def day(number):
         return date(2024, 1, number) if number else None

@@ -3,9 +3,8 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import largest_task_share, physical_plan
 from trophylake.analytics import engagement, standings
 from trophylake.entities.unlocks import first_unlocks
 from trophylake.incremental.batches import delivery_batches
@@ -21,11 +20,6 @@ def whole_scan_details(configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
 
 
-def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_landing):
     plan = physical_plan(timeliness.late_delivery_report(spark, small_landing))
     assert "ReadSchema: struct<date_acquired:string,source_folder:string,delivered_on:date>" in plan

@@ -10,15 +10,66 @@ Nothing is broadcast by hint: Spark does so itself when it finds a side small en
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trophylake.runtime import shuffle_partitions
+
 _HASH = "_key_hash"
 
+# A salt covers this many values of each key and cuts each into at most this many parts.
+_SALTED_VALUES = 8
+_MAX_PARTS = 64
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)})")
+
+
+@dataclass(frozen=True)
+class Salt:
+    """Spreads the rows of the commonest keys over several tasks, by the integer column ``row_id``.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are nearly
+    alike. The largest joins therefore salt as well. A salt moves rows but never changes a result.
+    """
+
+    hot_hashes: Sequence[int]
+    row_id: str
+    n_parts: int
+
+    @classmethod
+    def from_sample(cls, sample: DataFrame, row_id: str, *keys: Sequence[str]) -> "Salt":
+        """A salt for lookups by any of ``keys``, from their commonest values in a sample of the rows."""
+        hashes = sample.select(F.explode(F.array(*map(_key_hash, keys))).alias(_HASH))
+        commonest = hashes.groupBy(_HASH).count().orderBy(F.desc("count")).take(_SALTED_VALUES * len(keys))
+        n_parts = min(shuffle_partitions(sample.sparkSession), _MAX_PARTS)
+        return cls([row[_HASH] for row in commonest], row_id, n_parts)
+
+    def row_hash(self, keys: Sequence[str]) -> Column:
+        """The key's hash, altered by the row's part if the key is hot."""
+        part = F.when(self._is_hot(keys), F.pmod(self.row_id, F.lit(self.n_parts))).otherwise(0)
+        return _key_hash(keys).bitwiseXOR(part)
+
+    def copied(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The table with its hash, and the rows of hot keys once for each part."""
+        last_part = F.when(self._is_hot(keys), self.n_parts - 1).otherwise(0)
+        parts = table.withColumn(_HASH, F.explode(F.sequence(F.lit(0), last_part)))
+        return parts.withColumn(_HASH, _key_hash(keys).bitwiseXOR(F.col(_HASH)))
+
+    def _is_hot(self, keys: Sequence[str]) -> Column:
+        return _key_hash(keys).isin(list(self.hot_hashes))
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
+    salt: Salt | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equal ``keys`` and the further condition ``also``.
 
@@ -31,14 +82,12 @@ def lookup(
         if row_types[key] != table_types[key]:
             raise TypeError(f"Key {key} is {row_types[key]} on one side and {table_types[key]} on the other")
 
-    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    hashed_rows = rows.withColumn(_HASH, salt.row_hash(keys) if salt else _key_hash(keys))
+    hashed_table = salt.copied(table, keys) if salt else table.withColumn(_HASH, _key_hash(keys))
     theirs = {key: f"_their_{key}" for key in (_HASH, *keys)}
     same_key = F.expr(" AND ".join(f"{ours} = {their}" for ours, their in theirs.items()))
-    joined = rows.withColumn(_HASH, key_hash).join(
-        table.withColumn(_HASH, key_hash).withColumnsRenamed(theirs),
-        same_key if also is None else same_key & also,
-        how,
-    )
+    condition = same_key if also is None else same_key & also
+    joined = hashed_rows.join(hashed_table.withColumnsRenamed(theirs), condition, how)
     return joined.drop(_HASH, *theirs.values())
 
 
@@ -48,7 +97,7 @@ def in_force(day: str) -> Column:
 
 
 def lookup_as_of(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, how: str = "left"
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, how: str = "left", salt: Salt | None = None
 ) -> DataFrame:
     """Give each row the version of its key that was in force on its ``day``.
 
@@ -56,4 +105,4 @@ def lookup_as_of(
     compared with at most one version per calendar day, however many snapshots its key had.
     """
     lasting = versions.where("end_date IS NULL OR start_date <= end_date")
-    return lookup(rows, lasting, keys, how, also=in_force(day)).drop("start_date", "end_date")
+    return lookup(rows, lasting, keys, how, in_force(day), salt).drop("start_date", "end_date")

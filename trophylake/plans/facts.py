@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from trophylake.entities import ACHIEVEMENT, GAME, PLAYER
 from trophylake.functions.parsing import is_achievement_id, read_game_prefix, read_integer
-from trophylake.operators.joins import in_force, lookup, lookup_as_of
+from trophylake.operators.joins import Salt, in_force, lookup, lookup_as_of
 from trophylake.operators.numbering import with_dense_key
 from trophylake.operators.rows import select_once, select_readable
 
 FACT_COLUMNS = ("fact_key", "date_acquired", "console", "game_key", "player_key", "price_key", "achievement_key")
 
+_SALT_SAMPLE_SHARE = 0.01
+
 
 class Dimensions(NamedTuple):
     """The four dimensions that a fact points to."""
@@ -47,10 +49,17 @@ def _with_game(rows: DataFrame) -> DataFrame:
     return select_once(rows, "*", gameid=read_game_prefix("achievementid"))
 
 
-def _identified(numbered: DataFrame, keys: Dimensions) -> DataFrame:
+def _salt(numbered: DataFrame) -> Salt:
+    """A salt for the history's busiest players, games and achievements."""
+    sample = _with_game(numbered.sample(_SALT_SAMPLE_SHARE, seed=1))
+    return Salt.from_sample(sample, "fact_key", PLAYER, GAME, ACHIEVEMENT)
+
+
+def _identified(numbered: DataFrame, keys: Dimensions, salt: Salt) -> DataFrame:
     # An achievement's id names its game, so games are joined to the achievements and not to the history.
     achievements = lookup(_with_game(keys.achievements), keys.games, GAME)
-    return lookup(lookup(numbered, achievements, ACHIEVEMENT), keys.players, PLAYER)
+    rows = lookup(numbered, achievements, ACHIEVEMENT, salt=salt)
+    return lookup(rows, keys.players, PLAYER, salt=salt)
 
 
 def unlock_fact(numbered: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -58,29 +67,29 @@ def unlock_fact(numbered: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     An id that a dimension holds twice gives a row for each of its keys.
     """
-    keys = dimensions.keys()
-    priced = lookup_as_of(_identified(numbered, keys), keys.prices, GAME, "date_acquired", "inner")
+    keys, salt = dimensions.keys(), _salt(numbered)
+    priced = lookup_as_of(_identified(numbered, keys, salt), keys.prices, GAME, "date_acquired", "inner", salt)
     return priced.select(*FACT_COLUMNS)
 
 
 def unlock_fact_with_all_prices(numbered: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Like :func:`unlock_fact`, but with every price version of the game, flagged ``in_force`` or not."""
-    keys = dimensions.keys()
-    priced = lookup(_identified(numbered, keys), keys.prices, GAME)
+    keys, salt = dimensions.keys(), _salt(numbered)
+    priced = lookup(_identified(numbered, keys, salt), keys.prices, GAME, salt=salt)
     return priced.select(*FACT_COLUMNS, F.coalesce(in_force("date_acquired"), F.lit(False)).alias("in_force"))
 
 
 def complete_unlock_fact(numbered: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Exactly one row per history row: a missing match gives a null key, several give the lowest."""
-    keys = dimensions.keys()
+    keys, salt = dimensions.keys(), _salt(numbered)
     rows = _with_game(numbered)
     for table, ids, key in (
         (keys.achievements, ACHIEVEMENT, "achievement_key"),
         (keys.players, PLAYER, "player_key"),
         (keys.games, GAME, "game_key"),
     ):
-        rows = lookup(rows, table.groupBy(*ids).agg(F.min(key).alias(key)), ids, "left")
-    return lookup_as_of(rows, keys.prices, GAME, "date_acquired").select(*FACT_COLUMNS)
+        rows = lookup(rows, table.groupBy(*ids).agg(F.min(key).alias(key)), ids, "left", salt=salt)
+    return lookup_as_of(rows, keys.prices, GAME, "date_acquired", salt=salt).select(*FACT_COLUMNS)
 
 
 def fact_losses(
