@@ -61,5 +61,5 @@ def test_values_are_numbered_once_and_bridged_by_their_owners_keys(spark):
 
 
 def test_the_latest_row_of_a_key_wins_and_other_columns_break_ties(spark):
-    rows = frame(spark, "name string, key int, day int", [("z", 1, 1), ("a", 1, 2), ("b", 1, 2), (None, None, None)])
+    rows = frame(spark, "`a.b` string, key int, day int", [("z", 1, 1), ("a", 1, 2), ("b", 1, 2), (None, None, None)])
     assert_rows(latest_rows(rows, ["key"], ["day"]), [("b", 1, 2), (None, None, None)])

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trophylake.operators.rows import quoted_name
+
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``; the remaining columns break ties, so the choice is repeatable.
 
     This is an aggregate and not a window: every task folds its share of a hot key before the shuffle.
     """
-    remaining = [column for column in rows.columns if column not in (*key, *order)]
+    remaining = [quoted_name(column) for column in rows.columns if column not in (*key, *order)]
     winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *remaining)).alias("_row"))
-    return winners.select(*key, "_row.*").select(rows.columns)
+    return winners.select(*key, "_row.*").select(*map(quoted_name, rows.columns))
