@@ -31,14 +31,15 @@ class RawZone:
     """The consoles' CSV folders under ``root``. An export is one file or a folder of files.
 
     Each file is read by one task, unless one is larger than ``split_above_bytes``; then its export is
-    read in blocks. With ``csv_options`` Spark's own reader is always used: ``{"multiLine": "false"}``
-    lets it split any file, and is the fastest way if no field spans lines.
+    read in blocks. That costs two passes and a shuffle, and pays only with dozens of cores to a file.
+    With ``csv_options`` Spark's own reader is always used: ``{"multiLine": "false"}`` lets it split any
+    file, and is the fastest way if no field spans lines.
     """
 
     root: str
     consoles: Sequence[str] = CONSOLES
     csv_options: Mapping[str, str] = field(default_factory=dict)
-    split_above_bytes: int = 1 << 30
+    split_above_bytes: int = 16 << 30
 
 
 @dataclass(frozen=True)
