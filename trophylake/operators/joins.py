@@ -9,7 +9,9 @@ its shuffles, and the hash is a cheaper first sort column than text.
 Nothing is broadcast by hint: Spark does so itself when it finds a side small enough.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +21,11 @@ from trophylake.runtime import shuffle_partitions
 
 _HASH = "_key_hash"
 
-# A salt covers this many values of each key and cuts each into at most this many parts.
-_SALTED_VALUES = 8
-_MAX_PARTS = 64
+SALT_SAMPLE = 0.01
+# A key that a sample holds less often than this may be there by chance.
+_MIN_SIGHTINGS = 4
+# Parts are hashed to tasks, so they must be well below a task's share for the tasks to come out even.
+_PARTS_PER_TASK = 4
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -30,37 +34,45 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Salt:
-    """Spreads the rows of the commonest keys over several tasks, by the integer column ``row_id``.
+    """Spreads the rows of hot keys over several tasks, by the SQL expression ``row_id``.
 
     Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are nearly
     alike. The largest joins therefore salt as well. A salt moves rows but never changes a result.
     """
 
-    hot_hashes: Sequence[int]
+    parts_by_hash: Mapping[int, int]
     row_id: str
-    n_parts: int
 
     @classmethod
     def from_sample(cls, sample: DataFrame, row_id: str, *keys: Sequence[str]) -> "Salt":
-        """A salt for lookups by any of ``keys``, from their commonest values in a sample of the rows."""
+        """A salt for lookups by any of ``keys``, from a sample of the rows.
+
+        A value is hot if it holds more than one task's share of the rows, which fewer values can than
+        there are tasks. Each gets parts in proportion to its share.
+        """
+        n_tasks = shuffle_partitions(sample.sparkSession)
         hashes = sample.select(F.explode(F.array(*map(_key_hash, keys))).alias(_HASH))
-        commonest = hashes.groupBy(_HASH).count().orderBy(F.desc("count")).take(_SALTED_VALUES * len(keys))
-        n_parts = min(shuffle_partitions(sample.sparkSession), _MAX_PARTS)
-        return cls([row[_HASH] for row in commonest], row_id, n_parts)
+        counts = dict(hashes.rollup(_HASH).count().orderBy(F.desc("count")).take(n_tasks * len(keys) + 1))
+        task_share = counts.pop(None, 0) / len(keys) / n_tasks
+        hot = {value: count for value, count in counts.items() if count > task_share and count >= _MIN_SIGHTINGS}
+        return cls({value: math.ceil(_PARTS_PER_TASK * count / task_share) for value, count in hot.items()}, row_id)
 
     def row_hash(self, keys: Sequence[str]) -> Column:
         """The key's hash, altered by the row's part if the key is hot."""
-        part = F.when(self._is_hot(keys), F.pmod(self.row_id, F.lit(self.n_parts))).otherwise(0)
-        return _key_hash(keys).bitwiseXOR(part)
+        return _key_hash(keys).bitwiseXOR(F.pmod(F.xxhash64(F.expr(self.row_id)), self._n_parts(keys)))
 
     def copied(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The table with its hash, and the rows of hot keys once for each part."""
-        last_part = F.when(self._is_hot(keys), self.n_parts - 1).otherwise(0)
-        parts = table.withColumn(_HASH, F.explode(F.sequence(F.lit(0), last_part)))
+        parts = table.withColumn(_HASH, F.explode(F.sequence(F.lit(0), self._n_parts(keys) - 1)))
         return parts.withColumn(_HASH, _key_hash(keys).bitwiseXOR(F.col(_HASH)))
 
-    def _is_hot(self, keys: Sequence[str]) -> Column:
-        return _key_hash(keys).isin(list(self.hot_hashes))
+    def _n_parts(self, keys: Sequence[str]) -> Column:
+        if not self.parts_by_hash:
+            return F.lit(1)
+        key_hash = _key_hash(keys)
+        # As JSON the parts are one constant in the plan, however many keys are hot.
+        parts = F.from_json(F.lit(json.dumps(dict(self.parts_by_hash))), "map<string, int>")
+        return F.when(key_hash.isin(list(self.parts_by_hash)), parts[key_hash.cast("string")]).otherwise(1)
 
 
 def lookup(
@@ -91,6 +103,17 @@ def lookup(
     return joined.drop(_HASH, *theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that first samples the keys of ``rows`` and spreads the hot ones by ``row_id``.
+
+    ``rows`` is read twice; checkpoint it if it is costly.
+    """
+    salt = Salt.from_sample(rows.select(*keys).sample(SALT_SAMPLE, seed=0), row_id, keys)
+    return lookup(rows, table, keys, how, salt=salt)
+
+
 def in_force(day: str) -> Column:
     """Whether ``day`` lies from ``start_date`` through ``end_date``; a null end means no limit."""
     return F.expr(f"start_date <= {day} AND (end_date IS NULL OR {day} <= end_date)")
