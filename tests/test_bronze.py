@@ -77,6 +77,15 @@ def test_a_byte_order_mark_and_crlf_are_no_part_of_the_data(spark, tmp_path):
     assert_rows(scan_export(spark, zone(tmp_path), "players.csv").rows.select(*HEADER), [("7", None), ("8", "bo")])
 
 
+@pytest.mark.parametrize("csv_options", [{}, {"multiLine": "false"}])
+def test_a_stray_quote_costs_no_other_record(spark, tmp_path, csv_options):
+    records = [(str(number), 'the 5" disc' if number == 10 else "ann") for number in range(1_000)]
+    (tmp_path / "steam").mkdir()
+    (tmp_path / "steam/players.csv").write_text("\n".join(map(",".join, [HEADER, *records])))
+    scan = scan_export(spark, zone(tmp_path, csv_options=csv_options), "players.csv")
+    assert_rows(scan.rows.select(*HEADER), records)
+
+
 def test_a_large_file_of_single_lines_is_read_by_several_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1024)
     write_csv(tmp_path / "steam/players.csv", HEADER, *((number, "ann") for number in range(500)))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from trophylake.operators.rows import quoted_name, stack
 from trophylake.runtime import run_together
-from trophylake.sources.csv_blocks import read_in_blocks
 from trophylake.sources.exports import CONSOLES
 from trophylake.sources.files import Files
 
@@ -30,16 +29,13 @@ class MissingExportError(ValueError):
 class RawZone:
     """The consoles' CSV folders under ``root``. An export is one file or a folder of files.
 
-    Each file is read by one task, unless one is larger than ``split_above_bytes``; then its export is
-    read in blocks. That costs two passes and a shuffle, and pays only with dozens of cores to a file.
-    With ``csv_options`` Spark's own reader is always used: ``{"multiLine": "false"}`` lets it split any
-    file, and is the fastest way if no field spans lines.
+    A quoted field may span lines, so each file is read by one task, and a large export should come as many
+    files. If no field spans lines, ``csv_options={"multiLine": "false"}`` lets Spark split any file.
     """
 
     root: str
     consoles: Sequence[str] = CONSOLES
     csv_options: Mapping[str, str] = field(default_factory=dict)
-    split_above_bytes: int = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -58,12 +54,6 @@ def with_lineage(file_rows: DataFrame) -> DataFrame:
     )
 
 
-def _has_file_above(spark: SparkSession, files: Files, path: str, n_bytes: int) -> bool:
-    if files.size(path) <= n_bytes:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > n_bytes).isEmpty()
-
-
 def scan_export(spark: SparkSession, raw: RawZone, file_name: str) -> ExportScan:
     """Read each console's file by its own header, as text, and stack the records by column name.
 
@@ -79,11 +69,7 @@ def scan_export(spark: SparkSession, raw: RawZone, file_name: str) -> ExportScan
         log.warning("Skipping %s: the file is missing", paths[console])
 
     def read(console: str) -> DataFrame:
-        path = paths[console]
-        if not raw.csv_options and _has_file_above(spark, files, path, raw.split_above_bytes):
-            records = read_in_blocks(spark, path, CSV_OPTIONS).withColumn("ingestion_timestamp", F.current_timestamp())
-        else:
-            records = with_lineage(spark.read.options(**{**CSV_OPTIONS, **raw.csv_options}).csv(path))
+        records = with_lineage(spark.read.options(**{**CSV_OPTIONS, **raw.csv_options}).csv(paths[console]))
         return records.withColumn("source_folder", F.lit(console))
 
     rows = stack(run_together(spark, read, loaded))
