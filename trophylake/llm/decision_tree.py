@@ -30,19 +30,26 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(impurity[best]), float(distinct[best : best + 2].mean())
 
 
-def grow(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Tree:
-    """Fit a tree by the CART rule. Of equally good splits, that on the earlier feature wins."""
-    majority = bool(2 * labels.sum() >= len(labels))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return majority
-    cuts = [_best_cut(column, labels) for column in features.T]
-    feature = min(range(len(cuts)), key=lambda number: cuts[number][0])
-    impurity, threshold = cuts[feature]
-    if impurity == np.inf:
-        return majority
-    is_low = features[:, feature] <= threshold
-    low, high = (grow(features[side], labels[side], max_depth - 1) for side in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
+def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, split_price: float = 0) -> Tree:
+    """Fit a tree by the CART rule, pruning branches that don't save over ``split_price`` errors per split.
+
+    Of equally good splits, that on the earlier feature wins.
+    """
+
+    def subtree(rows: np.ndarray, depth: int) -> tuple[Tree, float]:
+        n_true = int(labels[rows].sum())
+        leaf, n_errors = 2 * n_true >= len(rows), min(n_true, len(rows) - n_true)
+        if depth == max_depth or n_errors <= split_price:
+            return leaf, n_errors
+        cuts = [_best_cut(column, labels[rows]) for column in features[rows].T]
+        feature = min(range(len(cuts)), key=lambda number: cuts[number][0])
+        threshold = cuts[feature][1]
+        is_low = features[rows, feature] <= threshold
+        (low, low_cost), (high, high_cost) = (subtree(rows[side], depth + 1) for side in (is_low, ~is_low))
+        cost = low_cost + high_cost + split_price
+        return (Split(feature, threshold, low, high), cost) if cost < n_errors else (leaf, n_errors)
+
+    return subtree(np.arange(len(labels)), 0)[0]
 
 
 def decide(tree: Tree, features: tuple[float, ...]) -> bool:

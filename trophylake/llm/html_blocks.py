@@ -12,6 +12,8 @@ _BLOCK_TAGS = frozenset(
     " tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that gather blocks into parts of the page.
+_CONTAINER_TAGS = frozenset("article center div main section td".split())
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 # Elements whose content is not markup, and elements whose content is no running text.
@@ -50,7 +52,8 @@ class Place(NamedTuple):
     """What the open elements say about the text inside them.
 
     ``content`` is the strongest mark of an article among them, or 0.
-    ``furniture`` numbers the innermost element that is marked as menu, advert, comments or the like.
+    ``furniture`` numbers the innermost element that is marked as menu, advert, comments or the like, and
+    ``containers`` the two innermost that gather blocks.
     """
 
     tag: str = ""
@@ -58,6 +61,7 @@ class Place(NamedTuple):
     is_silent: bool = False
     content: int = 0
     furniture: int = 0
+    containers: tuple[int, int] = (0, 0)
 
 
 class Block(NamedTuple):
@@ -80,7 +84,7 @@ class _Flattener:
         self.blocks: list[Block] = []
         self._open = [("", Place())]
         self._n_open: Counter[str] = Counter()
-        self._n_furniture = 0
+        self._n_elements = 0
         self._pieces: list[tuple[str, Place]] = []
 
     def text(self, raw: str) -> None:
@@ -124,13 +128,14 @@ class _Flattener:
         # An article's own header holds its title; any other is the site's.
         is_site_header = (tag == "header" or "header" in words) and content < NAMED_ARTICLE
         is_furniture = is_site_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        self._n_furniture += is_furniture
+        self._n_elements += 1
         return Place(
             tag if tag in _BLOCK_TAGS else outer.tag,
             outer.in_link or (tag == "a" and has_target),
             outer.is_silent or is_hidden or tag in _SILENT_TAGS,
             content,
-            self._n_furniture if is_furniture else outer.furniture,
+            self._n_elements if is_furniture else outer.furniture,
+            (self._n_elements, outer.containers[0]) if tag in _CONTAINER_TAGS else outer.containers,
         )
 
 

@@ -2,11 +2,11 @@
 
 Follows Kohlschütter et al., "Boilerplate Detection using Shallow Text Features": a decision tree looks at
 the word count and link density of a block and its two neighbours. It also sees what the markup claims
-about the block, which keeps one-word paragraphs and drops wordy comments.
+about the block and how much text its siblings hold, which keeps one-word paragraphs and drops wordy comments.
 """
 
 import csv
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -24,6 +24,7 @@ from trophylake.llm.html_blocks import ARTICLE, MAIN_AREA, NAMED_ARTICLE, Block,
 # Made-up pages in the common layouts. A row is a piece of markup and whether its text belongs to the article.
 LABELLED_BLOCKS = Path(__file__).parent / "data" / "labelled_blocks.csv"
 
+_N_VARIANTS = 10
 _PAGE_EDGE = Block("", 0, 0.0, Place())
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 # A class such as "post-date" may mark a mere detail, while an <article> element is seldom misused.
@@ -42,6 +43,7 @@ class BlockFeatures(NamedTuple):
     previous_n_words: int
     next_link_density: float
     next_n_words: int
+    container_share: float
 
 
 def _plain_words(blocks: Iterable[Block]) -> float:
@@ -51,16 +53,20 @@ def _plain_words(blocks: Iterable[Block]) -> float:
 def _wrapper(blocks: Sequence[Block]) -> int:
     """The element marked as furniture that in fact holds the article, or 0.
 
-    Sites wrap whole pages in a ``<form>`` or a ``class="with-sidebar"``. Such an element holds a title and more
-    plain text than the rest of the page, in which nothing is marked as an article.
+    Sites wrap whole pages in a ``<form>`` or a ``class="with-sidebar"``. Nothing outside such an element is marked
+    as an article, and it holds a title and either that mark or more plain text than the rest of the page.
     """
+
+    def is_marked(part: Sequence[Block]) -> bool:
+        return any(block.place.content and block.place.tag != "h1" for block in part)
+
     parts = defaultdict(list)
     for block in blocks:
         parts[block.place.furniture].append(block)
-    if any(block.place.content for block in parts[0]):
+    if is_marked(parts[0]):
         return 0
     titled = {block.place.furniture for block in blocks if block.place.tag == "h1"}
-    return max([0, *sorted(titled)], key=lambda number: _plain_words(parts[number]))
+    return max([0, *sorted(titled)], key=lambda number: (is_marked(parts[number]), _plain_words(parts[number])))
 
 
 def _trusted_mark(blocks: Sequence[Block]) -> int:
@@ -72,14 +78,28 @@ def _trusted_mark(blocks: Sequence[Block]) -> int:
     return 0
 
 
+def _container_shares(blocks: Sequence[Block], unmarked: Sequence[int]) -> list[float]:
+    """The plain text of each block and its siblings, relative to that of the page's fullest container."""
+    n_inside = Counter(block.place.containers[0] for block in blocks)
+    containers = [own if n_inside[own] > 1 else outer for own, outer in (block.place.containers for block in blocks)]
+    totals = Counter()
+    for container, block in zip(containers, blocks):
+        totals[container] += _plain_words([block]) * (block.place.furniture in unmarked)
+    fullest = max(totals.values(), default=0)
+    return [(totals[container] + 1) / (fullest + 1) for container in containers]
+
+
 def block_features(blocks: Sequence[Block]) -> list[BlockFeatures]:
     unmarked = (0, _wrapper(blocks))
     mark = _trusted_mark([block for block in blocks if block.place.furniture in unmarked])
+    # Only where the markup doesn't say where the article is must the bulk of the text tell.
+    shares = [1.0] * len(blocks) if mark else _container_shares(blocks, unmarked)
     return [
         BlockFeatures(
             block.place.furniture not in unmarked,
             block.place.content > 0,
-            block.place.content < mark,
+            # A title often stands above the element that is marked as the article's body.
+            block.place.content < (min(mark, MAIN_AREA) if block.place.tag == "h1" else mark),
             block.place.tag == "h1",
             block.place.tag in _PROSE_TAGS,
             block.link_density,
@@ -88,8 +108,9 @@ def block_features(blocks: Sequence[Block]) -> list[BlockFeatures]:
             previous.n_words,
             following.link_density,
             following.n_words,
+            share,
         )
-        for previous, block, following in zip([_PAGE_EDGE, *blocks], blocks, [*blocks[1:], _PAGE_EDGE])
+        for previous, block, following, share in zip([_PAGE_EDGE, *blocks], blocks, [*blocks[1:], _PAGE_EDGE], shares)
     ]
 
 
@@ -107,13 +128,19 @@ def labelled_pages(path: Path = LABELLED_BLOCKS) -> list[tuple[str, str]]:
 
 
 def train_block_classifier(pages: Iterable[tuple[str, str]], max_depth: int = 8) -> Tree:
-    """Learn from ``(html, article)`` pairs which blocks to keep. Without any block, the tree keeps all."""
+    """Learn from ``(html, article)`` pairs which blocks to keep. Without any block, the tree keeps all.
+
+    Each page is learnt in several variants that lack some of its blocks, and a rule must help more than one
+    block. So few pages give many neighbourhoods, and the tree doesn't take chance neighbours for rules.
+    """
     features, labels = [], []
     for page, article in pages:
         blocks, wanted = text_blocks(page), set(article.split("\n\n"))
-        features += block_features(blocks)
-        labels += [block.text in wanted for block in blocks]
-    return grow(np.array(features, float), np.array(labels, bool), max_depth)
+        for left_out in range(_N_VARIANTS):
+            variant = [block for number, block in enumerate(blocks) if number % _N_VARIANTS != left_out]
+            features += block_features(variant)
+            labels += [block.text in wanted for block in variant]
+    return grow(np.array(features, float), np.array(labels, bool), max_depth, split_price=_N_VARIANTS)
 
 
 def main_text(page: str | None, tree: Tree) -> str:
