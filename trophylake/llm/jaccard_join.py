@@ -197,18 +197,18 @@ def _link_forests(tiled: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _linked_sets(forests: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``(digest, component_id, n_near)`` for the sets that are linked to another set."""
+    """``(digest, component_id, group, n_near)`` for the sets that are linked to another set."""
     totals = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_near")).join(candidates, "set_id")
     nodes = totals.selectExpr("0 AS scope", "set_id AS node", "digest", "first_doc", "n_near")
     nodes = materialize(with_component(nodes, forests.selectExpr("0 AS scope", "set_id AS source", "root AS target")))
-    names = nodes.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return salted_lookup(nodes, names, ["component"], "node").select("digest", "component_id", "n_near")
+    names = nodes.groupBy("component").agg(F.min("first_doc").alias("component_id"), F.min("digest").alias("group"))
+    return salted_lookup(nodes, names, ["component"], "node").select("digest", "component_id", "group", "n_near")
 
 
 def near_duplicate_components(
     docs: DataFrame, n_words: int = 5, threshold: float = 0.8, tile_sets: int = 1_000, tile_shingles: int = 600_000
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links, doc)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, n_links, doc, group)`` for every row of ``docs(doc_id, text)``.
 
     Words are the runs between ASCII white space, with A-Z lower-cased. A document's set holds its distinct
     shingles of ``n_words``, or all its words as one if it has fewer. Two documents link if the Jaccard
@@ -217,7 +217,8 @@ def near_duplicate_components(
 
     A null or wordless text has no shingles and links to nothing. Every row is a document, so a repeated row
     links to its twin. A row with a null id links like any other but never names a component, which is null
-    if it has no other member. Other columns are ignored.
+    if it has no other member. Where ids don't tell documents and linked components apart, ``doc`` and
+    ``group`` still do. Other columns are ignored.
 
     Counting all links is quadratic in the size of a group of different, mutually similar texts. That work is
     spread over tasks of two tiles each, of about ``tile_sets`` sets or ``tile_shingles`` shingles.
@@ -239,7 +240,8 @@ def near_duplicate_components(
     verdicts = (
         sets.where("n_shingles > 0")
         .join(_linked_sets(forests, candidates), "digest", "left")
-        .selectExpr("digest", "nvl(component_id, first_doc) AS first_doc", "n_copies - 1 + nvl(n_near, 0) AS n_links")
+        .withColumn("n_links", F.expr("n_copies - 1 + nvl(n_near, 0)"))
+        .selectExpr("digest", "nvl(component_id, first_doc) AS first_doc", "nvl(group, digest) AS group", "n_links")
     )
     return salted_lookup(members, verdicts.where("n_links > 0"), ["digest"], "doc_id", "left").selectExpr(
         "doc_id",
@@ -247,6 +249,7 @@ def near_duplicate_components(
         "nvl(first_doc, doc_id) AS component_id",
         "nvl(n_links, 0) AS n_links",
         "struct(doc_id, text_hash) AS doc",
+        "group",
     )
 
 
@@ -255,11 +258,11 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
 
     Null and wordless texts all stay. Null ids come last, and of a repeated row one stays.
     """
-    linked = near_duplicate_components(docs, n_words, threshold).where("n_links > 0")
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    verdicts = materialize(linked.groupBy("doc").agg(F.bool_or(is_first).alias("is_first"), F.count("*").alias("n")))
-    kept = attach(docs, document_key(), verdicts.where("NOT is_first OR n > 1").select("doc"), "doc", "anti")
-    twins = verdicts.where("is_first AND n > 1").select("doc")
+    linked = materialize(near_duplicate_components(docs, n_words, threshold).where("n_links > 0").select("doc", "group"))
+    keepers = linked.groupBy("group").agg(F.expr("min(struct(doc.doc_id IS NULL, doc)).doc AS doc"))
+    verdicts = materialize(linked.groupBy("doc").count().join(keepers, "doc", "left"))
+    kept = attach(docs, document_key(), verdicts.where("group IS NULL OR count > 1").select("doc"), "doc", "anti")
+    twins = verdicts.where("group IS NOT NULL AND count > 1").select("doc")
     if twins.isEmpty():
         return kept
     return kept.union(attach(docs, document_key(), twins, "doc", "semi").dropDuplicates(["doc_id", "text"]))
