@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tests.hand_made import FILES
 from tests.odd_exports import odd_exports
-from tests.support import write_landing
+from tests.support import physical_plan, write_csv, write_landing
 from trophylake.runtime import build_session
 from trophylake.sources.catalog import TableEntry
-from trophylake.sources.merged_table import PARTITION_SETTING
+from trophylake.sources.csv_exports import RawZone
 from trophylake.sources.warehouse import Warehouse
 
 
@@ -59,10 +60,34 @@ def many_partitions(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.shuffle.partitions", 3)
 
 
+@pytest.fixture(autouse=True)
+def free_catalog_names(request: pytest.FixtureRequest) -> Iterator[None]:
+    """Drop the tables of a test's own warehouse afterwards, as trial runs refuse to take over their names."""
+    has_folder = {"spark", "tmp_path"} <= set(request.fixturenames)
+    spark, folder = map(request.getfixturevalue, ("spark", "tmp_path")) if has_folder else (None, None)
+    yield
+    for name in {TableEntry.from_json(path.read_text()).name for path in folder.rglob("_table.json")} if folder else ():
+        if name.partition(".")[0] != "default":
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @pytest.fixture
-def large_tables(configure: Callable[[str, object], None]) -> None:
-    """Make merged tables behave like large ones: their second merge partitions them by month."""
-    configure(PARTITION_SETTING, 0)
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of all frames that get stored or checkpointed, which a job's result no longer shows."""
+    plans, frame_class = [], type(spark.range(0))
+    stage, checkpoint = Warehouse.stage, frame_class.checkpoint
+
+    def record_and_stage(self: Warehouse, name: str, rows: DataFrame, *args: object, **options: object) -> TableEntry:
+        plans.append(physical_plan(rows))
+        return stage(self, name, rows, *args, **options)
+
+    def record_and_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(Warehouse, "stage", record_and_stage)
+    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
+    return plans
 
 
 @pytest.fixture
@@ -70,6 +95,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def raw(tmp_path: Path) -> RawZone:
+    for name, records in FILES.items():
+        write_csv(tmp_path / "raw" / name, *records)
+    return RawZone(str(tmp_path / "raw"))
+
+
 @pytest.fixture
 def fail_next_publish(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
     """Make the next write of a table die after its files are written, as a lost application would."""
@@ -87,13 +119,20 @@ def fail_next_publish(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
 
 
 @pytest.fixture(scope="session")
-def small_landing() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_landing(data_dir: Path) -> str:
+    return str(data_dir / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_landing() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def medium_landing(data_dir: Path) -> str:
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

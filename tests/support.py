@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ _ARRIVAL = [("source_folder", pa.string()), ("delivered_on", pa.date32())]
 LANDED_SCHEMAS = {
     **{each.landed_name: pa.schema([(name, pa.string()) for name in each.columns] + _ARRIVAL) for each in EXPORTS},
     "raw_files": pa.schema([("file_id", pa.int64()), ("file_name", pa.string()), ("content", pa.string()), *_ARRIVAL]),
+    "erasure_requests": pa.schema([("request_id", pa.int64()), ("playerid", pa.string()), *_ARRIVAL]),
 }
 
 
@@ -47,6 +49,14 @@ def write_landing(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def landing_where(landing_dir: str, condition: pc.Expression, folder: Path) -> str:
+    """A copy of a landing zone with only the rows that meet the condition."""
+    folder.mkdir()
+    for name in (f"{table}.parquet" for table in LANDED_SCHEMAS):
+        pq.write_table(pq.read_table(Path(landing_dir, name)).filter(condition), folder / name)
+    return str(folder)
+
+
 def write_csv(path: Path, *records: Sequence) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", encoding="utf-8", newline="") as file:

@@ -1,12 +1,15 @@
+from datetime import date
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.odd_exports import ODD_TEXTS
-from tests.support import assert_rows, rows_of, write_csv
+from tests.support import assert_rows, physical_plan, rows_of, write_csv
 from trophylake.plans.bronze import append_drop, load_export, load_report
 from trophylake.sources.csv_exports import LINEAGE, MissingExportError, RawZone, scan_export
 from trophylake.sources.exports import PLAYERS
+from trophylake.sources.records import Records
 
 HEADER = ("playerid", "nickname")
 
@@ -33,7 +36,7 @@ STORED = [
 
 def test_consoles_are_stacked_by_column_name_and_a_missing_one_is_reported(warehouse, raw, caplog):
     scan = load_export(warehouse, zone(raw), PLAYERS)
-    assert_rows(warehouse.table(PLAYERS.bronze).drop(*LINEAGE), STORED)
+    assert_rows(warehouse.rows(PLAYERS.bronze).drop(*LINEAGE), STORED)
     assert "steam/players.csv" in caplog.text
     assert_rows(
         load_report(warehouse, PLAYERS, scan, n_countries="country"),
@@ -52,7 +55,7 @@ def test_a_load_without_any_file_fails_and_changes_nothing(warehouse, raw, tmp_p
     load_export(warehouse, zone(raw), PLAYERS)
     with pytest.raises(MissingExportError):
         load_export(warehouse, zone(tmp_path / "nowhere"), PLAYERS)
-    assert_rows(warehouse.table(PLAYERS.bronze).drop(*LINEAGE), STORED)
+    assert_rows(warehouse.rows(PLAYERS.bronze).drop(*LINEAGE), STORED)
 
 
 def test_part_files_with_different_headers_fail_instead_of_shifting_columns(warehouse, raw):
@@ -61,7 +64,7 @@ def test_part_files_with_different_headers_fail_instead_of_shifting_columns(ware
     write_csv(raw / "steam/players.csv/part-2.csv", HEADER[::-1], ("bo", "2"))
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
         load_export(warehouse, zone(raw), PLAYERS)
-    assert_rows(warehouse.table(PLAYERS.bronze).drop(*LINEAGE), STORED)
+    assert_rows(warehouse.rows(PLAYERS.bronze).drop(*LINEAGE), STORED)
 
 
 def test_awkward_text_survives_the_round_trip(spark, tmp_path):
@@ -98,7 +101,7 @@ def test_a_refresh_replaces_the_schema_and_needs_no_id_column(warehouse, raw, tm
     load_export(warehouse, zone(raw), PLAYERS)
     write_csv(tmp_path / "new/steam/players.csv", ["home.town"], ["Dorwen"])
     load_export(warehouse, zone(tmp_path / "new"), PLAYERS)
-    stored = warehouse.table(PLAYERS.bronze).drop(*LINEAGE)
+    stored = warehouse.rows(PLAYERS.bronze).drop(*LINEAGE)
     assert stored.columns == ["home.town", "source_folder"]
     assert_rows(stored, [("Dorwen", "steam")])
 
@@ -112,3 +115,16 @@ def test_drops_are_appended_once_and_earlier_rows_stay_untouched(warehouse, raw,
     assert [append_drop(warehouse, zone(tmp_path / name), PLAYERS, no) for name, no in offers] == [True, True, False]
     assert rows_of(warehouse.load(PLAYERS.bronze, 1)) == first
     assert warehouse.table(PLAYERS.bronze).count() == 5
+
+
+def test_a_range_of_deliveries_prunes_partitions_and_row_groups(spark, warehouse, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    days = ["2023-12-25", "2024-2-4", "2024-02-05", "2024-03-31", "2024-04-01", "junk"]
+    write_csv(tmp_path / "raw/steam/players.csv", ("playerid", "delivered_on"), *enumerate(days))
+    load_export(warehouse, zone(tmp_path / "raw"), PLAYERS)
+    batch = Records(spark, warehouse.root).read(PLAYERS, date(2024, 2, 5), date(2024, 4, 1))
+    assert_rows(batch.select("playerid"), [["2"], ["3"]])
+    partition_filters, pushed_filters = physical_plan(batch).split("PartitionFilters")[1].split("PushedFilters")
+    assert ">= 2024-01-01" in partition_filters
+    assert "< 2024-04-01" in partition_filters
+    assert "GreaterThanOrEqual(delivery_day,2024-02-05)" in pushed_filters

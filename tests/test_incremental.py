@@ -12,6 +12,7 @@ from trophylake.incremental.price_versions import PriceVersionTable
 from trophylake.incremental.stable_keys import player_key_table
 from trophylake.jobs import INCREMENTAL_TABLES
 from trophylake.sources.exports import LIBRARIES, PRICES
+from trophylake.sources.ledger import BatchOrderError, Ledger
 from trophylake.sources.records import Records, landed_schema
 from trophylake.sources.warehouse import Warehouse
 
@@ -68,7 +69,6 @@ def test_a_batch_that_failed_between_two_tables_is_simply_repeated(
     assert_matches_sql(apply_batch(name, warehouse, landing, 3).rows(), odd_landing, statement)
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize(
     ("name", "statement"),
     [
@@ -88,6 +88,25 @@ def test_tables_partitioned_by_month_end_up_the_same(spark, warehouse, odd_landi
     assert_matches_sql(table.rows(), odd_landing, statement)
 
 
+def test_the_ledger_numbers_new_batches_and_refuses_doubtful_ones(warehouse):
+    applied = []
+
+    def offer(writer, number, apply=applied.append):
+        Ledger(warehouse, "gold.any").run_once(writer, number, apply)
+
+    for writer, number in (("merge", 5), ("stream_a", 0), ("merge", 5), ("stream_b", 0), ("stream_a", 0)):
+        offer(writer, number)
+    with pytest.raises(BatchOrderError, match="comes after batch 5"):
+        offer("merge", 4)
+    with pytest.raises(ZeroDivisionError):
+        offer("merge", 6, lambda batch_id: batch_id / 0)
+    with pytest.raises(BatchOrderError, match="stopped midway"):
+        offer("stream_a", 1)
+    offer("merge", 6)
+    offer("stream_a", 1)
+    assert applied == [1, 2, 3, 4, 5]
+
+
 def test_an_emptied_library_is_not_refilled_by_an_older_or_private_one(spark, warehouse):
     table = OwnershipTable(warehouse)
     batches = [[("1", "[5, 6]", 1), ("2", "[5]", 1)], [("1", "[]", 3), ("2", None, 3)], [("1", "[7]", 2)]]

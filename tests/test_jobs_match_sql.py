@@ -101,10 +101,10 @@ every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__nam
 
 
 @every_job
-def test_result_equals_its_sql(spark, landing_dir, job):
+def test_result_equals_its_sql(spark, landing_dir, written_plans, job):
     result = job(spark, landing_dir)
     assert_matches_sql(result, landing_dir, STATEMENTS[job])
-    plan = physical_plan(result)
+    plan = "".join([*written_plans, physical_plan(result)])
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 

@@ -1,11 +1,13 @@
+import re
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan, rows_of
 from trophylake.sources.event_log import DatedEventLog
-from trophylake.sources.merged_table import PARTITION_SETTING, MergedTable
+from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
 
 NAME = "scratch.visits"
@@ -27,28 +29,26 @@ def open_table(spark, warehouse):
 
 def rewritten_months(table):
     entry = table.warehouse.entry(NAME)
-    return {month for month, folder in entry.partitions.items() if folder.startswith(entry.location)}
+    return {path[-6:] for path, folder in entry.partitions.items() if folder.startswith(entry.location)}
 
 
-@pytest.mark.parametrize("partition_above", [0, 2**30])
-def test_a_numbered_batch_is_added_exactly_once(spark, warehouse, configure, partition_above):
-    configure(PARTITION_SETTING, partition_above)
-    for batch_id in (0, 1, 2, 2, 0):
+def test_a_numbered_batch_is_added_exactly_once(spark, warehouse):
+    for batch_id in (0, 2, 1, 2, 0):
         open_table(spark, warehouse).fold(visits(spark, (1, 1, 5)), totals, batch_id)
     assert_rows(open_table(spark, warehouse).rows().select("id", "n"), [(1, 15)])
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_a_large_table_is_rewritten_only_in_the_months_that_change(spark, warehouse):
+def test_a_table_is_rewritten_only_in_the_months_that_change(spark, warehouse):
     table = open_table(spark, warehouse)
     table.fold(visits(spark, (1, 1, 1), (2, 2, 1), (3, 2, 1)), totals)
+    assert rewritten_months(table) == {"202401", "202402"}
     table.fold(visits(spark, (4, 3, 1), (5, 4, 1)), totals)
-    assert rewritten_months(table) == {"202401", "202402", "202403", "202404"}
+    assert rewritten_months(table) == {"202403", "202404"}
 
     unchanged, moved_back, new = (1, 6, 0), (5, 2, 1), (6, 5, 1)
     table.fold(visits(spark, unchanged, moved_back, new), totals)
     assert rewritten_months(table) == {"202402", "202405"}
-    assert "202404" not in table.warehouse.entry(NAME).partitions
+    assert "month_no=202404" not in table.warehouse.entry(NAME).partitions
 
     table.replace_keys(frame(spark, "id long", [[1], [2], [4]]), visits(spark, (1, 1, 1), (4, 3, 9)))
     assert rewritten_months(table) == {"202402", "202403"}
@@ -60,6 +60,24 @@ def test_a_large_table_is_rewritten_only_in_the_months_that_change(spark, wareho
     assert_rows(open_table(spark, warehouse).rows(), rows_of(expected))
 
 
+def shuffles_stored_rows(plan):
+    """Whether the scan of the table feeds an exchange before it meets a join."""
+    steps = re.findall(rf"Join|Exchange|FileScan \w+ \S*{NAME}", plan)
+    return any(above == "Exchange" and step.startswith("FileScan") for above, step in pairwise(steps))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_merge_shuffles_no_stored_row(spark, warehouse, configure, written_plans):
+    table = open_table(spark, warehouse)
+    table.fold(visits(spark, (1, 1, 1), (2, 2, 1)), totals)
+    configure("spark.sql.shuffle.partitions", 7)
+    table.fold(visits(spark, (2, 2, 1)), totals)
+    reading = [plan for plan in written_plans if NAME in plan]
+    assert len(reading) == 2
+    assert not any(map(shuffles_stored_rows, reading))
+    assert shuffles_stored_rows(physical_plan(table.rows().join(visits(spark, (2, 2, 1)), "n")))
+
+
 def test_a_batch_reads_only_its_own_months_of_a_dated_log(spark, warehouse):
     log = DatedEventLog(warehouse, "scratch.events", "day")
     log.add(1, visits(spark, (1, 1, 1), (2, 2, 1)))

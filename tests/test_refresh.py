@@ -1,55 +1,25 @@
 """The whole warehouse from a few hand-written CSV files, one console absent and several columns never sent."""
 
+import dataclasses
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.hand_made import FACTS
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_csv
 from trophylake.cli import main
+from trophylake.entities.reader import StaleTableError
 from trophylake.plans.bronze import load_export
-from trophylake.plans.gold import VIEWS, monthly_fact_summary, publish_star
-from trophylake.plans.refresh import refresh_report, run_refresh
+from trophylake.plans.gold import STORED_TABLES, VIEWS, create_views, monthly_fact_summary, publish_star, stage_star
+from trophylake.plans.refresh import refresh_report, run_drop, run_refresh
 from trophylake.plans.silver import clean_games, clean_history, refine
-from trophylake.sources.csv_exports import RawZone
+from trophylake.plans.star_diff import compare_stars
+from trophylake.sources.csv_exports import MissingExportError, RawZone
 from trophylake.sources.exports import ACHIEVEMENTS, EXPORTS, GAMES, HISTORY, PLAYERS, PRICES
 from trophylake.sources.warehouse import Warehouse
 
-FILES = {
-    "steam/games.csv": [
-        ("gameid", "title", "publishers", "genres", "release_date"),
-        ("1", "Silent Harbor", "['Big Co', 'Ann']", "['Action', 'Puzzle']", "2020-01-31"),
-        ("2", "Never Priced", "['Big Co']", "[]", "soon"),
-        ("3", None, "[]", "[]", None),
-    ],
-    "xbox/games.csv": [("title", "gameid"), ("Another Game 1", "1")],
-    "steam/achievements.csv": [("achievementid", "gameid", "title"), ("1_1", "1", '"Win"'), ("2_1", "2", None)],
-    "steam/players.csv": [("playerid", "country"), ("7", " Avenia "), ("8", None)],
-    "steam/purchased_games.csv": [("playerid", "library"), ("7", "[1, 2]")],
-    "steam/prices.csv": [
-        ("gameid", "usd", "date_acquired"),
-        *(("1", usd, f"2024-3-{day}") for day, usd in enumerate(["10", "10.00", "8", "8", "10"], start=8)),
-    ],
-    "steam/history.csv": [
-        ("playerid", "achievementid", "date_acquired"),
-        ("7", "1_1", "2024-03-07 23:59:59"),
-        ("7", "1_1", "2024-03-09 12:00:00"),
-        ("8", "1_1", "2024-03-10 00:00:00"),
-        ("8", "1-1", "2024-03-11"),
-        ("8", "2_1", "2024-03-12"),
-    ],
-}
-
-FACTS = [(2, date(2024, 3, 9), "steam", 1, 1, 1, 1), (3, date(2024, 3, 10), "steam", 1, 2, 2, 1)]
-
-
-@pytest.fixture
-def raw(tmp_path):
-    for name, records in FILES.items():
-        write_csv(tmp_path / "raw" / name, *records)
-    return RawZone(str(tmp_path / "raw"))
-
 
 def failing_history(bronze):
     return clean_history(bronze).where("assert_true(playerid < 8, 'planned') IS NULL")
@@ -94,6 +64,76 @@ def test_a_stopped_refresh_resumes_and_a_failed_star_leaves_the_old_one(spark, w
     assert spark.table("gold.dim_games").count() == 3
 
 
+def shown_star(spark):
+    rows = " UNION ALL ".join(f"SELECT '{view}', to_json(struct(*)) FROM gold.{view}" for view in VIEWS)
+    return rows_of(spark.sql(rows))
+
+
+def test_a_release_that_fails_at_any_table_leaves_all_views_on_the_old_star(
+    spark, warehouse, raw, tmp_path, fail_next_publish
+):
+    run_refresh(warehouse, raw, "monday")
+    old = shown_star(spark)
+    write_csv(tmp_path / "raw/playstation/games.csv", ("gameid", "title", "genres"), ("0", "First", "['Abstract']"))
+    load_export(warehouse, raw, GAMES)
+    refine(warehouse, GAMES)
+    refine(warehouse, HISTORY, lambda bronze: clean_history(bronze).where("playerid = 8"))
+    staged = stage_star(warehouse)
+    for table in STORED_TABLES:
+        so_far = {view: entry for view, entry in staged.tables.items() if entry.name <= table}
+        fail_next_publish(table)
+        with pytest.raises(OSError, match="planned"):
+            dataclasses.replace(staged, tables=so_far).release()
+        assert shown_star(spark) == old
+    create_views(Warehouse(spark, warehouse.root))
+
+    assert_rows(
+        compare_stars(warehouse, staged).where("view_name RLIKE 'genres|dim_games|fact|prices'"),
+        [
+            ("dim_games", 3, 0, 1, 3),
+            ("dim_genres", 3, 0, 1, 3),
+            ("dim_prices", 3, 0, 0, 0),
+            ("bridge_game_genres", 3, 0, 1, None),
+            ("fact_achievement", 1, 1, 0, None),
+        ],
+    )
+    assert_rows(spark.table("changes.bridge_game_genres"), [("playstation", "0", "Abstract", 0, 1)])
+    staged.release()
+    assert_rows(spark.table("gold.fact_achievement"), [(1, date(2024, 3, 10), "steam", 2, 2, 2, 1)])
+    assert_rows(spark.table("gold.dim_games").where("game_key = 2").select("title"), [["Silent Harbor"]])
+
+
+def test_drops_and_streamed_files_reach_silver_the_fact_and_reports(spark, warehouse, raw, tmp_path, fail_next_publish):
+    run_refresh(warehouse, raw, "monday")
+    lineage = rows_of(warehouse.rows(HISTORY.silver))
+    write_csv(tmp_path / "drop/steam/history.csv", HISTORY.columns, ("9", "1_1", "2024-04-01"))
+    write_csv(tmp_path / "drop/steam/players.csv", ["playerid"], ["9"])
+    write_csv(tmp_path / "drop/steam/prices.csv", ("gameid", "usd", "date_acquired"), ("1", "12", "2024-03-01"))
+    drop = RawZone(str(tmp_path / "drop"))
+    for doomed in (HISTORY.silver, "gold.stored_dim_games"):
+        fail_next_publish(doomed)
+        with pytest.raises(OSError, match="planned"):
+            run_drop(warehouse, drop, 1)
+    run_drop(warehouse, drop, 1)
+    entries = list(map(warehouse.entry, warehouse.table_names()))
+    run_drop(warehouse, drop, 1)
+    with pytest.raises(MissingExportError):
+        run_drop(warehouse, RawZone(str(tmp_path / "nowhere")), 2)
+    assert list(map(warehouse.entry, warehouse.table_names())) == entries
+    assert_rows(warehouse.rows(HISTORY.silver).where("playerid < 9"), lineage)
+
+    def facts():
+        return monthly_fact_summary(spark).selectExpr("month(month)", "n_facts", "int(price_total)")
+
+    assert_rows(facts(), [(3, 3, 30), (4, 1, 10)])
+    write_csv(tmp_path / "inbox/steam/1.csv", HISTORY.columns, ("9", "1_1", "2024-05-01"), ("6", "1_1", "2024-05-01"))
+    feed = ["feed", "--inbox", f"{tmp_path}/inbox", "--consoles", "steam"]
+    for command in (feed, ["gold"], ["report", "unlock_streaks"]):
+        main([*command, "--warehouse", warehouse.root])
+    assert_rows(facts(), [(3, 3, 30), (4, 1, 10), (5, 1, 10)])
+    assert_rows(spark.table("reports.unlock_streaks").select("playerid"), [[6], [7], [8], [9]])
+
+
 def test_a_player_who_came_twice_multiplies_no_fact_under_latest_only_rules(spark, raw, tmp_path):
     deliveries = [("7", "Brelia", "2024-01-01"), ("07", "Avenia", "2024-02-01"), ("8", None, "2024-01-01")]
     write_csv(tmp_path / "raw/steam/players.csv", ("playerid", "country", "delivered_on"), *deliveries)
@@ -102,7 +142,7 @@ def test_a_player_who_came_twice_multiplies_no_fact_under_latest_only_rules(spar
     assert_rows(spark.table("gold.dim_players").where("player_key = 1"), [(1, "7", "N/A", "Avenia", "steam", 2)])
 
 
-def test_reports_read_bronze_and_prefer_a_merged_table(spark, raw, tmp_path, capsys):
+def test_reports_read_bronze_or_a_merged_table_but_never_a_stale_one(spark, raw, tmp_path, capsys):
     where = ["--warehouse", str(tmp_path / "warehouse")]
 
     def players_with_streaks():
@@ -115,14 +155,15 @@ def test_reports_read_bronze_and_prefer_a_merged_table(spark, raw, tmp_path, cap
 
     write_csv(tmp_path / "later/xbox/history.csv", HISTORY.columns, ("9", "1_1", "2024-04-01"))
     main(["append", "achievements_history", "--drop", "2", "--raw", str(tmp_path / "later"), *where])
-    assert players_with_streaks() == [(7,), (8,)]
+    with pytest.raises(StaleTableError, match="merge it first"):
+        players_with_streaks()
     main(["merge", "first_unlocks", "--batch", "2", *where])
     assert players_with_streaks() == [(7,), (8,), (9,)]
 
     capsys.readouterr()
     main(["retired", *where])
     tables = [folder.split("/")[-2] for folder in capsys.readouterr().out.splitlines()]
-    assert tables == ["unlock_streaks", "unlock_streaks", "first_unlocks"]
+    assert tables == ["unlock_streaks"]
 
 
 def test_columns_that_no_rule_knows_reach_silver(spark, warehouse, raw, tmp_path):
@@ -153,6 +194,6 @@ def test_merges_reports_and_quarantine_run_from_the_command_line(spark, small_la
     main(["files", "achievements", *where])
     hand_made = spark.table("bronze.achievements_files").drop("ingestion_timestamp")
     assert_matches_sql(hand_made, small_landing, "csv_files_by_header")
-    assert_matches_sql(spark.table("silver.current_players"), small_landing, "current_players")
+    assert_matches_sql(spark.table("silver.current_players").drop("month_no"), small_landing, "current_players")
     assert_matches_sql(spark.table("reports.late_delivery_report"), small_landing, "late_delivery_report")
     assert_matches_sql(spark.table("quarantine.silver_rejects").drop("record"), small_landing, "silver_rejected_rows")

@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, rows_of, write_csv, write_landing, write_records
+from tests.support import assert_matches_sql, assert_rows, plain, rows_of, write_csv, write_landing, write_records
 from trophylake.cli import main
 from trophylake.jobs import INCREMENTAL_TABLES
 from trophylake.sources.csv_exports import LINEAGE
+from trophylake.sources.exports import HISTORY
+from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
 from trophylake.streaming.history_feed import HistoryFeed
 from trophylake.streaming.runner import catch_up, landed_stream
@@ -106,6 +108,41 @@ def test_a_completion_is_announced_once_by_the_batch_that_completes_it(land):
     assert_rows(land("game_completions", ("7", "1_1", None), ("7", "1_2", None)), announced)
 
 
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("current_players", "current_players"),
+        ("current_games", "current_games"),
+        ("first_unlocks", "first_unlocks"),
+        ("ownership", "ownership"),
+        ("price_versions", "silver_games_prices"),
+        ("player_keys", "stable_player_keys"),
+        ("current_prices", "current_price_ranges"),
+        ("daily_game_activity", "daily_game_activity"),
+        ("daily_player_sketches", None),
+        ("enriched_unlocks", "enriched_unlocks"),
+        ("play_sessions", "play_sessions"),
+        ("game_completions", "game_completions"),
+    ],
+)
+def test_a_stream_goes_on_where_a_merge_left_off(spark, tmp_path, odd_landing, name, statement):
+    feed, root, inbox = INCREMENTAL_TABLES[name], str(tmp_path / "warehouse"), str(tmp_path / "inbox")
+    where = [name, "--warehouse", root, "--landing", odd_landing]
+    backfill = ["merge", *where, "--batch", "1", "--before", "2024-01-01"]
+    main(backfill)
+    for since, before in ((date(2024, 1, 1), date(2024, 7, 1)), (date(2024, 7, 1), None)):
+        Records(spark, odd_landing).read(*feed.exports, since, before).write.parquet(inbox, mode="append")
+        main(["stream", *where, "--inbox", inbox])
+    main(backfill)
+
+    rows = feed.open(Warehouse(spark, root), odd_landing).rows()
+    if statement:
+        assert_matches_sql(rows, odd_landing, statement)
+    else:
+        reports = plain(odd_landing, "typed_history").dropna(subset=["playerid", "acquired_on"])
+        assert_rows(rows.selectExpr("sum(n_rows)"), [[len(reports)]])
+
+
 def test_history_files_reach_bronze_and_silver_exactly_once(spark, tmp_path, fail_next_publish):
     header, inbox, root = ("playerid", "achievementid", "date_acquired"), tmp_path / "inbox", tmp_path / "warehouse"
     command = ["feed", "--inbox", str(inbox), "--warehouse", str(root), "--consoles", "steam", "xbox"]
@@ -113,7 +150,7 @@ def test_history_files_reach_bronze_and_silver_exactly_once(spark, tmp_path, fai
     write_csv(inbox / "xbox/1.csv", header)
     main(command)
     write_csv(inbox / "xbox/2.csv", header, ("7x", "two\nlines", "never"), (None, None, None))
-    fail_next_publish(HistoryFeed.SILVER)
+    fail_next_publish(HISTORY.silver)
     with pytest.raises(StreamingQueryException, match="planned"):
         main(command)
     main(command)
@@ -126,5 +163,5 @@ def test_history_files_reach_bronze_and_silver_exactly_once(spark, tmp_path, fai
             ("xbox", None, None, None, "xbox"),
         ],
     )
-    bronze, silver = (spark.table(name).select(*LINEAGE) for name in (HistoryFeed.BRONZE, HistoryFeed.SILVER))
+    bronze, silver = (spark.table(name).select(*LINEAGE) for name in (HISTORY.bronze, HISTORY.silver))
     assert rows_of(bronze) == rows_of(silver)

@@ -81,7 +81,15 @@ def test_someone_elses_managed_table_is_never_dropped(spark, warehouse):
     assert_rows(spark.table("default.managed_elsewhere"), [[0]])
 
 
-def test_a_replaced_table_takes_no_appends(spark, warehouse):
+def test_a_replaced_table_takes_appends_beside_its_old_files(spark, warehouse):
+    warehouse.replace(NAME, frame(spark, "id long", [[0]]))
+    warehouse.append(NAME, frame(spark, "ID long", [[1]]), "week/1")
+    assert_rows(spark.table(NAME), [(0, "initial"), (1, "week/1")])
+    assert warehouse.retired_folders(NAME) == []
+
+
+def test_a_trial_run_may_not_take_over_a_real_table(spark, warehouse):
     warehouse.replace(NAME, spark.range(1, numPartitions=1))
-    with pytest.raises(ValueError, match="can only be replaced"):
-        warehouse.append(NAME, spark.range(1, numPartitions=1), 1)
+    with pytest.raises(PermissionError, match="trial run"):
+        Warehouse.scratch(spark).replace(NAME, spark.range(2, numPartitions=1))
+    assert_rows(spark.table(NAME), [[0]])

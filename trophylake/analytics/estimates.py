@@ -12,6 +12,7 @@ from trophylake.functions.text import UNKNOWN
 from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import percentiles, with_dense_key
 from trophylake.operators.rows import select_once, select_readable
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
@@ -46,6 +47,7 @@ class DailySketchTable:
 
     def __init__(self, warehouse: Warehouse):
         self.table = MergedTable(warehouse, DAILY_SKETCHES, ["console", "day"], "day")
+        self.ledger = Ledger(warehouse, DAILY_SKETCHES)
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         self.table.fold(daily_player_sketches(history), _united, batch_id)

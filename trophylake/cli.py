@@ -9,15 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from trophylake import jobs
-from trophylake.incremental.batches import delivered_between
+from trophylake.incremental.batches import deliver
+from trophylake.maintenance.compaction import compact_history, file_report
+from trophylake.maintenance.erasure import erase_players
+from trophylake.maintenance.retraction import retract_delivery
 from trophylake.plans.bronze import append_drop, run_bronze
-from trophylake.plans.gold import create_views, run_gold
+from trophylake.plans.gold import create_views, published_star, run_gold, stage_star
 from trophylake.plans.latest_only import LATEST_ONLY_RULES
-from trophylake.plans.refresh import refresh_report, run_refresh
+from trophylake.plans.refresh import refresh_report, run_drop, run_refresh
 from trophylake.plans.silver import Rule, run_silver
+from trophylake.plans.star_diff import compare_stars
 from trophylake.quality.csv_files import load_files
-from trophylake.quality.star import audit_star, published_star
-from trophylake.runtime import build_session
+from trophylake.quality.star import audit_star
+from trophylake.runtime import build_session, checkpoint
 from trophylake.sources.csv_exports import RawZone
 from trophylake.sources.exports import CONSOLES, EXPORTS, HISTORY, Export
 from trophylake.sources.records import Records
@@ -65,6 +69,40 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return refresh_report(warehouse, args.id)
 
 
+def _drop(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Carry one numbered drop of CSV files through bronze and silver into the star, unless it is there already."""
+    run_drop(warehouse, _raw_zone(args), args.drop, _rules(args))
+
+
+def _release(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Build a new star, store its differences from the published one as changes.<view>, and release it."""
+    create_views(warehouse)
+    staged = stage_star(warehouse)
+    differences = checkpoint(compare_stars(warehouse, staged))
+    if not args.dry_run:
+        staged.release()
+    return differences
+
+
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Remove the players in a landing zone's erasure requests from every table, for good."""
+    erasure = erase_players(warehouse, Records(warehouse.spark, args.landing).erasure_requests())
+    for folder in erasure.old_folders:
+        log.warning("Remove %s to complete the erasure; an earlier run wrote it", folder)
+    return erasure.proof
+
+
+def _retract(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
+    """Withdraw one day's delivery from bronze and the merged tables."""
+    return retract_delivery(warehouse, args.day)
+
+
+def _compact(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Rewrite the silver history into few files per console and month."""
+    compact_history(warehouse)
+    return file_report(warehouse).orderBy("console", "month")
+
+
 def _audit(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
     """Check the keys, links and prices of the published star."""
     create_views(warehouse)
@@ -86,8 +124,7 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Merge a range of deliveries into an incremental table."""
     records, feed = Records(warehouse.spark, _source(args)), jobs.INCREMENTAL_TABLES[args.table]
     table = feed.open(warehouse, _source(args))
-    deliveries = [delivered_between(records.read(export), args.since, args.before) for export in feed.exports]
-    table.apply(args.batch, *deliveries)
+    deliver(table, "merge", args.batch, *(records.read(export, args.since, args.before) for export in feed.exports))
     return table.rows()
 
 
@@ -154,6 +191,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("gold", _gold)
     refresh = add("refresh", _refresh, "raw", "consoles", "rules")
     refresh.add_argument("--id", default=uuid.uuid4().hex[:12], help="name of this refresh")
+    add("drop", _drop, "raw", "consoles", "rules").add_argument("--drop", type=int, required=True, help="its number")
+    add("release", _release).add_argument("--dry-run", action="store_true", help="compare, but release nothing")
     add("audit", _audit)
 
     append = add("append", _append, "raw", "consoles")
@@ -174,6 +213,9 @@ def build_parser() -> argparse.ArgumentParser:
     report = add("report", _report, "landing")
     report.add_argument("name", choices=jobs.REPORTS, metavar="name", help=", ".join(jobs.REPORTS))
     add("quarantine", _quarantine, "landing")
+    add("erase", _erase).add_argument("--landing", required=True, help="folder that holds erasure_requests.parquet")
+    add("retract", _retract).add_argument("day", type=date.fromisoformat, help="day of the faulty delivery")
+    add("compact", _compact)
     add("retired", _retired)
     return parser
 

@@ -11,7 +11,7 @@ from trophylake.entities import GAME, PLAYER
 from trophylake.entities.prices import price_versions
 from trophylake.functions.lists import integer_members
 from trophylake.functions.parsing import read_integer
-from trophylake.operators.joins import lookup, lookup_as_of
+from trophylake.operators.joins import lookup_as_of, salted_lookup
 from trophylake.operators.rows import select_readable
 from trophylake.sources.records import Records
 
@@ -34,7 +34,7 @@ def latest_snapshot_days(rows: DataFrame) -> DataFrame:
 
 def snapshot_members(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per game that the chosen ``snapshots`` list, repeats included. They keep their further columns."""
-    chosen = lookup(rows, snapshots, [*PLAYER, "as_of"])
+    chosen = salted_lookup(rows, snapshots, [*PLAYER, "as_of"])
     others = [column for column in snapshots.columns if column not in PLAYER]
     return chosen.select(*PLAYER, F.explode(integer_members("library")).alias("gameid"), *others)
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trophylake.entities import GAME, PLAYER_GAME, games, libraries, players, prices, unlocks
-from trophylake.operators.months import MONTH
 from trophylake.sources.exports import GAMES, HISTORY, LIBRARIES, PLAYERS, PRICES, Export
 from trophylake.sources.records import Records
 
@@ -17,12 +16,16 @@ OWNERSHIP_TABLE = "silver.ownership"
 PRICE_VERSIONS_TABLE = "silver.price_versions"
 
 
+class StaleTableError(RuntimeError):
+    """A merged table lacks rows that bronze has received since."""
+
+
 class Entities:
     """The entities under ``folder``, which is a landing zone or a warehouse.
 
-    An entity that the warehouse keeps as an incremental table is read from there, as of its last
-    merge, so that many reports share the work of parsing and folding. Any other is derived from
-    the delivered records.
+    An entity that the warehouse keeps as an incremental table is read from there, so that many reports
+    share the work of parsing and folding. If bronze was loaded after its last merge, reading it fails
+    rather than leave rows out. Any other entity is derived from the delivered records.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -76,4 +79,9 @@ class Entities:
 
     def _stored_or(self, table: str, derive: Callable[[DataFrame], DataFrame], export: Export) -> DataFrame:
         warehouse = self.records.warehouse
-        return warehouse.table(table).drop(MONTH) if warehouse.exists(table) else derive(self.records.read(export))
+        merged, bronze = warehouse.entry(table), warehouse.entry(export.bronze)
+        if merged is None:
+            return derive(self.records.read(export))
+        if bronze and bronze.loaded_at > merged.loaded_at:
+            raise StaleTableError(f"{export.bronze} was loaded after the last merge into {table}; merge it first")
+        return warehouse.rows(table)

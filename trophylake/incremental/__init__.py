@@ -1,6 +1,6 @@
 """Tables that are kept current by merging deliveries into them, instead of being rebuilt.
 
 Each table is a class with ``apply(batch_id, *deliveries)`` and ``rows()``. Applying a batch again
-changes nothing, so a failed load is simply repeated. A scheduler or a stream can drive ``apply``;
+changes nothing, so a failed load is simply repeated. Schedulers and streams go through ``deliver``;
 the functions that take ``(spark, source_dir)`` backfill a scratch warehouse from the landing zone.
 """

@@ -7,12 +7,19 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from trophylake.sources.erased_players import without_erased
+from trophylake.sources.ledger import Ledger
+from trophylake.sources.records import delivered_between
+
 # A backfill loads 2023 at once and 2024 by halves; a new batch begins on each of these days.
 BACKFILL_CUTS = (date(2024, 1, 1), date(2024, 7, 1))
+BACKFILL = "backfill"
 
 
 class IncrementalTable(Protocol):
-    """A stored table that takes deliveries batch by batch."""
+    """A stored table that takes deliveries batch by batch. Feed it through :func:`deliver`."""
+
+    ledger: Ledger
 
     def apply(self, batch_id: int, *deliveries: DataFrame) -> None:
         """Merge landed records. Ids ascend, and one id always stands for the same records."""
@@ -21,10 +28,16 @@ class IncrementalTable(Protocol):
         """The table as it is stored now."""
 
 
-def delivered_between(records: DataFrame, since: date | None, before: date | None) -> DataFrame:
-    """The records delivered from one day until the day before another; None means no limit."""
-    recent = records.where(f"delivered_on >= DATE '{since}'") if since else records
-    return recent.where(f"delivered_on < DATE '{before}'") if before else recent
+def deliver(table: IncrementalTable, writer: str, number: int, *deliveries: DataFrame) -> None:
+    """Apply the batch that ``writer`` knows by ``number``, without erased players, unless it is a replay.
+
+    Writers may take turns. A new number below a writer's last, or any new batch while one is unfinished, fails.
+    """
+
+    def apply(batch_id: int) -> None:
+        table.apply(batch_id, *(without_erased(table.ledger.warehouse, records) for records in deliveries))
+
+    table.ledger.run_once(writer, number, apply)
 
 
 def delivery_batches(records: DataFrame, cuts: Sequence[date] = BACKFILL_CUTS) -> list[DataFrame]:
@@ -35,6 +48,6 @@ def delivery_batches(records: DataFrame, cuts: Sequence[date] = BACKFILL_CUTS) -
 def backfill(table: IncrementalTable, *landed: DataFrame, cuts: Sequence[date] = BACKFILL_CUTS) -> DataFrame:
     """Apply all landed records to ``table`` in batches numbered from 1, and return its rows."""
     batches = zip(*(delivery_batches(records, cuts) for records in landed), strict=True)
-    for batch_id, deliveries in enumerate(batches, start=1):
-        table.apply(batch_id, *deliveries)
+    for number, deliveries in enumerate(batches, start=1):
+        deliver(table, BACKFILL, number, *deliveries)
     return table.rows()

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from trophylake.entities.unlocks import unlock_reports
 from trophylake.incremental.batches import backfill
 from trophylake.incremental.stable_keys import achievement_key_table, game_key_table, player_key_table
+from trophylake.operators.joins import Salt
 from trophylake.runtime import checkpoint, run_together
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
@@ -24,34 +26,38 @@ class GrowingFactTable:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.ledger = Ledger(warehouse, self.FACT)
         self.key_tables = [player_key_table(warehouse), game_key_table(warehouse), achievement_key_table(warehouse)]
 
     def apply(
         self, batch_id: int, history: DataFrame, players: DataFrame, games: DataFrame, achievements: DataFrame
     ) -> None:
+        if self.warehouse.has_load(self.WAITING, batch_id):
+            return
         reports = unlock_reports(history)
-        if waiting := self.warehouse.entry(self.WAITING):
-            if batch_id <= waiting.last_batch:
-                return
+        if self.warehouse.exists(self.WAITING):
             reports = reports.unionByName(self.warehouse.table(self.WAITING))
 
         deliveries = dict(zip(self.key_tables, (players, games, achievements), strict=True))
         run_together(self.warehouse.spark, lambda table: table.apply(batch_id, deliveries[table]), deliveries)
-        keyed = reports
-        for table in self.key_tables:
-            keyed = table.add_key_to(keyed)
-        keyed = checkpoint(keyed)
+        keyed = checkpoint(self._with_keys(reports))
 
         keys = [table.key for table in self.key_tables]
         is_complete = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         facts = keyed.where(is_complete).select(F.col("unlocked_on").alias("date_acquired"), "console", *keys)
         self.warehouse.append(self.FACT, facts, batch_id)
         still_waiting = keyed.where(~is_complete).select(reports.columns)
-        self.warehouse.publish(self.warehouse.stage(self.WAITING, still_waiting, last_batch=batch_id))
+        self.warehouse.replace(self.WAITING, still_waiting, loads=self.warehouse.entry(self.FACT).loads)
 
     def rows(self) -> DataFrame:
         return self.warehouse.table(self.FACT).withColumn("batch_no", F.col(LOAD_ID).cast("int")).drop(LOAD_ID)
 
+    def _with_keys(self, reports: DataFrame) -> DataFrame:
+        salt = Salt.of(reports, *(table.natural_key for table in self.key_tables))
+        for table in self.key_tables:
+            reports = table.add_key_to(reports, salt)
+        return reports
+
 
 def fact_stable_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unlock reports with lasting player, game and achievement keys, and the batch that appended each."""

@@ -8,9 +8,11 @@ from trophylake.entities.games import game_arrivals
 from trophylake.entities.players import player_arrivals
 from trophylake.entities.unlocks import achievement_definitions, unlock_reports
 from trophylake.incremental.batches import backfill
-from trophylake.operators.joins import lookup
+from trophylake.operators.joins import Salt, lookup
 from trophylake.operators.rows import stack
 from trophylake.runtime import checkpoint
+from trophylake.sources.event_log import EventLog
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
@@ -49,14 +51,16 @@ class GatedUnlockTable:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.ledger = Ledger(warehouse, self.FACT)
+        self.fact = EventLog(warehouse, self.FACT, UNLOCK)
         self.arrivals = MergedTable(warehouse, "gold.dimension_arrivals", _ARRIVAL, "delivered_on")
 
     def apply(
         self, batch_id: int, history: DataFrame, players: DataFrame, games: DataFrame, achievements: DataFrame
     ) -> None:
         self.arrivals.fold(_arrivals(players, games, achievements), _first_arrivals)
-        checked = checkpoint(self._with_readiness(self._unreleased(history)))
-        self.warehouse.append(self.FACT, checked.where("waiting_for IS NULL").drop("waiting_for"), batch_id)
+        checked = checkpoint(self._with_readiness(checkpoint(self._unreleased(history))))
+        self.fact.add(batch_id, checked.where("waiting_for IS NULL").drop("waiting_for"))
         self.warehouse.replace(self.PENDING, checked.where("waiting_for IS NOT NULL").drop("ready_on"))
 
     def rows(self) -> DataFrame:
@@ -69,16 +73,17 @@ class GatedUnlockTable:
             reports = reports.unionByName(self.warehouse.table(self.PENDING).drop("waiting_for"))
         unlocks = reports.groupBy(*UNLOCK, "gameid").agg(F.min("arrived_on").alias("arrived_on"))
         if self.warehouse.exists(self.FACT):
-            return lookup(unlocks, self.warehouse.table(self.FACT).select(*UNLOCK), UNLOCK, "anti")
+            return lookup(unlocks, self.fact.rows_of(unlocks).select(*UNLOCK), UNLOCK, "anti")
         return unlocks
 
     def _with_readiness(self, unlocks: DataFrame) -> DataFrame:
         rows, arrivals, types = unlocks, self.arrivals.rows(), dict(unlocks.dtypes)
+        salt = Salt.of(unlocks, *(["console", id_column] for id_column in _NEEDS.values()))
         for need, id_column in _NEEDS.items():
             met = arrivals.where(f"need = '{need}'").selectExpr(
                 "console", f"try_cast(id AS {types[id_column]}) AS {id_column}", f"delivered_on AS {need}_on"
             )
-            rows = lookup(rows, met, ["console", id_column], "left")
+            rows = lookup(rows, met, ["console", id_column], "left", salt=salt)
         first_unmet = F.coalesce(*(F.when(F.isnull(f"{need}_on"), need) for need in _NEEDS))
         last_met = F.greatest("arrived_on", *(f"{need}_on" for need in _NEEDS))
         return rows.select(

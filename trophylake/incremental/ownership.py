@@ -1,12 +1,17 @@
 """Who owns which game, kept in step with library snapshots."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trophylake.entities import PLAYER
 from trophylake.entities.libraries import latest_snapshot_days, snapshot_members, snapshot_rows
 from trophylake.entities.reader import OWNERSHIP_TABLE
 from trophylake.incremental.batches import backfill
 from trophylake.operators.joins import lookup
+from trophylake.runtime import checkpoint
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
@@ -22,17 +27,27 @@ class OwnershipTable:
     def __init__(self, warehouse: Warehouse):
         self.snapshot_days = MergedTable(warehouse, "silver.library_snapshot_days", PLAYER, "as_of")
         self.table = MergedTable(warehouse, OWNERSHIP_TABLE, PLAYER, "as_of")
+        self.ledger = Ledger(warehouse, OWNERSHIP_TABLE)
 
     def apply(self, batch_id: int, libraries: DataFrame) -> None:
         rows = snapshot_rows(libraries)
         offered = rows.select(*PLAYER, "as_of")
         self.snapshot_days.fold(offered, latest_snapshot_days)
-        accepted = lookup(self.snapshot_days.rows(), offered.distinct(), offered.columns, "semi")
+        accepted = checkpoint(lookup(self.snapshot_days.rows_of(offered), offered.distinct(), offered.columns, "semi"))
         games = snapshot_members(rows, accepted)
         if self.table.exists():
-            games = games.unionByName(lookup(self.table.rows(), accepted, offered.columns, "semi"))
+            games = games.unionByName(lookup(self.table.rows_of(accepted), accepted, offered.columns, "semi"))
         self.table.replace_keys(accepted.select(*PLAYER), games.distinct())
 
+    def retract(self, day: date, libraries: DataFrame) -> None:
+        """Give the players in the delivery of ``day`` their latest snapshot among the other ``libraries``."""
+        rows = snapshot_rows(libraries)
+        players = rows.where(F.col("as_of") == day).select(*PLAYER).distinct()
+        others = rows.where(F.col("as_of") != day)
+        latest = checkpoint(lookup(latest_snapshot_days(others), players, PLAYER, "semi"))
+        self.snapshot_days.replace_keys(players, latest)
+        self.table.replace_keys(players, snapshot_members(others, latest).distinct())
+
     def rows(self) -> DataFrame:
         return self.table.rows()
 

@@ -1,15 +1,18 @@
 """Dollar price versions, repaired as new and late snapshots arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
 from trophylake.entities.prices import STAR_CURRENCY, dollar_snapshots, versions_of
 from trophylake.entities.reader import PRICE_VERSIONS_TABLE
-from trophylake.incremental.batches import delivery_batches
+from trophylake.incremental.batches import BACKFILL, deliver, delivery_batches
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
 from trophylake.sources.event_log import BATCH_ID, EventLog
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
@@ -26,19 +29,28 @@ class PriceVersionTable:
     def __init__(self, warehouse: Warehouse):
         self.log = EventLog(warehouse, "silver.price_snapshots")
         self.table = MergedTable(warehouse, PRICE_VERSIONS_TABLE, GAME, "start_date")
+        self.ledger = Ledger(warehouse, PRICE_VERSIONS_TABLE)
 
     def apply(self, batch_id: int, prices: DataFrame) -> None:
         arrived = self.log.add(batch_id, dollar_snapshots(prices).distinct())
         snapshots = self.log.rows().drop(BATCH_ID)
         touched = arrived.groupBy(*GAME).agg(F.min("seen_on").alias("redo_from"))
         if self.table.exists():
-            stored = self.table.rows().withColumnRenamed("start_date", "seen_on").drop("end_date")
+            stored = self.table.rows_of(touched).withColumnRenamed("start_date", "seen_on").drop("end_date")
             settled = lookup(stored, touched, GAME, "semi", also=F.expr("seen_on < redo_from"))
             recent = snapshots.where(F.col("seen_on") >= arrived.agg(F.min("seen_on")).scalar())
             unsettled = lookup(recent, touched, GAME, "semi", also=F.expr("seen_on >= redo_from"))
             snapshots = settled.unionByName(unsettled)
         self.table.replace_keys(touched.select(*GAME), versions_of(snapshots).drop("previous"))
 
+    def retract(self, day: date, prices: DataFrame) -> None:
+        """Forget the snapshots delivered on ``day``, and redo the games that they name in ``prices``."""
+        is_withdrawn = F.col("delivered_on") == day
+        self.log.warehouse.remove_rows(self.log.name, lambda rows: rows.withColumn("is_removed", is_withdrawn))
+        games = dollar_snapshots(prices.where(is_withdrawn)).select(*GAME).distinct()
+        snapshots = lookup(self.log.rows().drop(BATCH_ID), games, GAME, "semi")
+        self.table.replace_keys(games, versions_of(snapshots).drop("previous"))
+
     def rows(self) -> DataFrame:
         return self.table.rows().selectExpr(
             "console AS source_folder", "gameid", "price", f"'{STAR_CURRENCY}' AS currency", "start_date", "end_date"
@@ -63,8 +75,8 @@ def price_versions_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the version table batch by batch, and show what the last batch did to each version."""
     table = PriceVersionTable(Warehouse.scratch(spark))
     *earlier_batches, last_batch = delivery_batches(Records(spark, source_dir).prices())
-    for batch_id, prices in enumerate(earlier_batches, start=1):
-        table.apply(batch_id, prices)
+    for number, prices in enumerate(earlier_batches, start=1):
+        deliver(table, BACKFILL, number, prices)
     earlier = checkpoint(table.rows())
-    table.apply(len(earlier_batches) + 1, last_batch)
+    deliver(table, BACKFILL, len(earlier_batches) + 1, last_batch)
     return with_status(table.rows(), earlier)

@@ -11,8 +11,9 @@ from trophylake.entities.players import player_arrivals
 from trophylake.entities.unlocks import achievement_definitions
 from trophylake.functions.text import qualified_id
 from trophylake.incremental.batches import backfill
-from trophylake.operators.joins import lookup
+from trophylake.operators.joins import Salt, lookup
 from trophylake.operators.numbering import with_dense_key
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
@@ -37,6 +38,10 @@ class KeyTable:
     def natural_key(self) -> list[str]:
         return ["console", self.id_column]
 
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.warehouse, self.name)
+
     def apply(self, batch_id: int, delivery: DataFrame) -> None:
         """Append the batch's unseen ids, continuing from the highest stored key."""
         if self.warehouse.has_load(self.name, batch_id):
@@ -54,9 +59,9 @@ class KeyTable:
             self.key, *self.natural_key, "first_delivered_on", f"int({LOAD_ID}) AS batch_no"
         )
 
-    def add_key_to(self, rows: DataFrame) -> DataFrame:
+    def add_key_to(self, rows: DataFrame, salt: Salt) -> DataFrame:
         """Give rows the key of their id; null if it hasn't been delivered yet."""
-        return lookup(rows, self.rows().select(*self.natural_key, self.key), self.natural_key, "left")
+        return lookup(rows, self.rows().select(*self.natural_key, self.key), self.natural_key, "left", salt=salt)
 
 
 def player_key_table(warehouse: Warehouse) -> KeyTable:

@@ -7,8 +7,10 @@ before it shuffles them.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trophylake.entities import GAME, PLAYER, UNLOCK
 from trophylake.entities.games import catalogue_entries, latest_entries
@@ -16,6 +18,8 @@ from trophylake.entities.players import latest_profiles, profiles
 from trophylake.entities.reader import GAMES_TABLE, PLAYERS_TABLE, UNLOCKS_TABLE
 from trophylake.entities.unlocks import earliest_reports, unlock_reports
 from trophylake.incremental.batches import backfill
+from trophylake.operators.joins import lookup
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import Warehouse
@@ -30,9 +34,19 @@ class UpsertTable:
     combine: Callable[[DataFrame], DataFrame]
     hidden: Sequence[str] = ()
 
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.table.warehouse, self.table.name)
+
     def apply(self, batch_id: int, delivery: DataFrame) -> None:
         self.table.fold(self.read(delivery), self.combine)
 
+    def retract(self, day: date, records: DataFrame) -> None:
+        """Work out the keys that the delivery of ``day`` mentions anew, from all the other ``records``."""
+        keys = self.read(records.where(F.col("delivered_on") == day)).select(self.table.key).distinct()
+        others = self.combine(self.read(records.where(F.col("delivered_on") != day)))
+        self.table.replace_keys(keys, lookup(others, keys, self.table.key, "semi"))
+
     def rows(self) -> DataFrame:
         return self.table.rows().drop(*self.hidden)
 

@@ -12,7 +12,7 @@ Nothing is broadcast by hint: Spark does so itself when it finds a side small en
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from trophylake.runtime import shuffle_partitions
 _HASH = "_key_hash"
 
 SALT_SAMPLE = 0.01
+# Tells rows apart that have no id, copies in different partitions too, and stays the same when a task runs again.
+WHOLE_ROW = "struct(spark_partition_id(), *)"
 # A key that a sample holds less often than this may be there by chance.
 _MIN_SIGHTINGS = 4
 # Parts are hashed to tasks, so they must be well below a task's share for the tasks to come out even.
@@ -57,8 +59,16 @@ class Salt:
         hot = {value: count for value, count in counts.items() if count > task_share and count >= _MIN_SIGHTINGS}
         return cls({value: math.ceil(_PARTS_PER_TASK * count / task_share) for value, count in hot.items()}, row_id)
 
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: Sequence[str]) -> "Salt":
+        """A salt for lookups of ``rows`` by any of ``keys``. It costs one more pass over their key columns."""
+        columns = dict.fromkeys(column for key in keys for column in key)
+        return cls.from_sample(rows.select(*columns).sample(SALT_SAMPLE, seed=0), WHOLE_ROW, *keys)
+
     def row_hash(self, keys: Sequence[str]) -> Column:
         """The key's hash, altered by the row's part if the key is hot."""
+        if not self.parts_by_hash:
+            return _key_hash(keys)
         return _key_hash(keys).bitwiseXOR(F.pmod(F.xxhash64(F.expr(self.row_id)), self._n_parts(keys)))
 
     def copied(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,14 +114,13 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str = WHOLE_ROW, how: str = "inner"
 ) -> DataFrame:
     """A :func:`lookup` that first samples the keys of ``rows`` and spreads the hot ones by ``row_id``.
 
     ``rows`` is read twice; checkpoint it if it is costly.
     """
-    salt = Salt.from_sample(rows.select(*keys).sample(SALT_SAMPLE, seed=0), row_id, keys)
-    return lookup(rows, table, keys, how, salt=salt)
+    return lookup(rows, table, keys, how, salt=replace(Salt.of(rows, keys), row_id=row_id))
 
 
 def in_force(day: str) -> Column:

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 MONTH = "month_no"
 
 
+def month_sql(day: str) -> str:
+    return f"year({day}) * 100 + month({day})"
+
+
 def with_month(rows: DataFrame, day: str) -> DataFrame:
     """Add the month of ``day``, a date or time that is never null."""
-    return rows.selectExpr("*", f"year({day}) * 100 + month({day}) AS {MONTH}")
+    return rows.selectExpr("*", f"{month_sql(day)} AS {MONTH}")
 
 
 def months_of(rows: DataFrame) -> list[int]:

@@ -1,20 +1,28 @@
 """The bronze layer: every record as it was delivered, with lineage and a console-qualified key."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trophylake.functions.parsing import read_date
 from trophylake.operators.rows import literal_rows, stack
 from trophylake.runtime import run_together
 from trophylake.sources.csv_exports import ExportScan, RawZone, scan_export
+from trophylake.sources.erased_players import without_erased
 from trophylake.sources.exports import EXPORTS, Export
-from trophylake.sources.records import Records, with_key
+from trophylake.sources.records import BRONZE_LAYOUT, DELIVERY_DAY, Records, with_delivery_day, with_key
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
+def _replace(warehouse: Warehouse, rows: DataFrame, export: Export) -> None:
+    full_load = f"full-{uuid.uuid4().hex[:8]}"
+    warehouse.replace(export.bronze, without_erased(warehouse, rows), BRONZE_LAYOUT, [full_load])
+
+
 def load_landed(warehouse: Warehouse, records: Records, export: Export) -> None:
     """Replace an export's bronze table with the records of a landing zone."""
-    warehouse.replace(export.bronze, records.bronze(export))
+    days = {"delivered_on": F.col("delivered_on").cast("string"), DELIVERY_DAY: F.col("delivered_on")}
+    _replace(warehouse, records.bronze(export).withColumns(days), export)
 
 
 def load_export(warehouse: Warehouse, raw: RawZone, export: Export) -> ExportScan:
@@ -24,19 +32,24 @@ def load_export(warehouse: Warehouse, raw: RawZone, export: Export) -> ExportSca
     read, the load fails and the stored table stays as it was.
     """
     scan = scan_export(warehouse.spark, raw, export.file_name)
-    warehouse.replace(export.bronze, with_key(scan.rows, export))
+    _replace(warehouse, with_delivery_day(with_key(scan.rows, export)), export)
     return scan
 
 
+def append_records(warehouse: Warehouse, records: DataFrame, export: Export, load_id: str | int) -> bool:
+    """Add records with lineage to an export's bronze table; return False if it has had this load."""
+    return warehouse.append(export.bronze, with_delivery_day(with_key(records, export)), load_id, BRONZE_LAYOUT)
+
+
 def append_drop(warehouse: Warehouse, drop: RawZone, export: Export, drop_no: int) -> bool:
     """Add one drop of CSV files to an export's bronze table; return False if it was loaded before.
 
-    Each drop is a partition named by ``drop_no``, so the table itself is the record of what it holds.
+    Each drop is a partition named by ``drop_no``, beside the rows of any full load before it.
     """
     if warehouse.has_load(export.bronze, drop_no):
         return False
     scan = scan_export(warehouse.spark, drop, export.file_name)
-    return warehouse.append(export.bronze, with_key(scan.rows, export), drop_no)
+    return append_records(warehouse, without_erased(warehouse, scan.rows), export, drop_no)
 
 
 def run_bronze(warehouse: Warehouse, raw: RawZone) -> DataFrame:
@@ -83,6 +96,7 @@ def drop_report(warehouse: Warehouse, export: Export) -> DataFrame:
     """Rows and distinct keys per console and delivery of an appended table, with the drop that brought them."""
     return (
         warehouse.table(export.bronze)
-        .groupBy("source_folder", read_date("delivered_on").alias("delivered_on"), F.expr(f"int({LOAD_ID}) AS drop_no"))
+        .withColumns({"delivered_on": F.col(DELIVERY_DAY), "drop_no": F.col(LOAD_ID).try_cast("int")})
+        .groupBy("source_folder", "delivered_on", "drop_no")
         .agg(F.count("*").alias("n_rows"), F.count_distinct(export.key_column).alias("n_keys"))
     )

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from trophylake.entities import ACHIEVEMENT, GAME, PLAYER
 from trophylake.functions.parsing import is_achievement_id, read_game_prefix, read_integer
-from trophylake.operators.joins import Salt, in_force, lookup, lookup_as_of
+from trophylake.operators.joins import SALT_SAMPLE, Salt, in_force, lookup, lookup_as_of
 from trophylake.operators.numbering import with_dense_key
 from trophylake.operators.rows import select_once, select_readable
+from trophylake.runtime import checkpoint
 
 FACT_COLUMNS = ("fact_key", "date_acquired", "console", "game_key", "player_key", "price_key", "achievement_key")
 
-_SALT_SAMPLE_SHARE = 0.01
-
 
 class Dimensions(NamedTuple):
     """The four dimensions that a fact points to."""
@@ -51,7 +50,7 @@ def _with_game(rows: DataFrame) -> DataFrame:
 
 def _salt(numbered: DataFrame) -> Salt:
     """A salt for the history's busiest players, games and achievements."""
-    sample = _with_game(numbered.sample(_SALT_SAMPLE_SHARE, seed=1))
+    sample = _with_game(numbered.sample(SALT_SAMPLE, seed=1))
     return Salt.from_sample(sample, "fact_key", PLAYER, GAME, ACHIEVEMENT)
 
 
@@ -102,7 +101,7 @@ def fact_losses(
 ) -> DataFrame:
     """Count silver history rows by why :func:`unlock_fact` drops them, and the facts that the rest give.
 
-    Matches are counted per id and multiplied, so neither keys nor the fact are built.
+    Repeated rows are folded first. Matches are counted per id and multiplied, so neither keys nor the fact are built.
     """
     n_libraries = libraries.where("playerid IS NOT NULL").groupBy("unique_playerid").count()
     n_players = (
@@ -121,10 +120,13 @@ def fact_losses(
         F.min("start_date").alias("priced_from")
     )
 
-    rows = _with_game(history_rows(history)).withColumn("well_formed", is_achievement_id("achievementid"))
-    rows = lookup(rows, n_achievements, ACHIEVEMENT, "left")
-    rows = lookup(rows, n_players, PLAYER, "left")
-    rows = lookup(rows, n_games.join(first_prices, list(GAME), "left"), GAME, "left")
+    reports = history_rows(history)
+    rows = _with_game(checkpoint(reports.groupBy(*reports.columns).count()))
+    salt = Salt.of(rows, ACHIEVEMENT, PLAYER, GAME)
+    rows = lookup(rows, n_achievements, ACHIEVEMENT, "left", salt=salt)
+    rows = lookup(rows, n_players, PLAYER, "left", salt=salt)
+    rows = lookup(rows, n_games.join(first_prices, list(GAME), "left"), GAME, "left", salt=salt)
+    rows = rows.withColumn("well_formed", is_achievement_id("achievementid"))
     outcome = F.expr(
         """CASE WHEN NOT well_formed THEN 'bad_achievement_id'
                 WHEN playerid IS NULL THEN 'bad_player_id'
@@ -140,7 +142,7 @@ def fact_losses(
         rows.withColumn("outcome", outcome)
         .groupBy("console", "outcome")
         .agg(
-            F.count("*").alias("n_history_rows"),
-            F.expr("sum(if(outcome = 'kept', n_players * n_games * n_achievements, 0)) AS n_fact_rows"),
+            F.sum("count").alias("n_history_rows"),
+            F.expr("sum(if(outcome = 'kept', count * n_players * n_games * n_achievements, 0)) AS n_fact_rows"),
         )
     )

@@ -1,10 +1,13 @@
 """The gold layer: a star of fourteen lasting views.
 
 Numbering rows inside a view would sort a whole table for every reader. So each view reads a stored
-table, ``gold.stored_<view>``, that is keyed once per run. Keys shift from run to run; therefore all
-tables are written before the first is published, and a failed run leaves the previous star whole.
+table, ``gold.stored_<view>``, that is keyed once per run. Keys shift from run to run, so a reader must never
+see two runs at once. Each run, a release, is therefore a partition of every stored table, and all views show
+the one that the view ``releases.current`` names. Changing that one view switches the whole star.
 """
 
+import dataclasses
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,9 +22,10 @@ from trophylake.operators.star import bridge, flatten, value_dimension
 from trophylake.plans import dimensions, facts
 from trophylake.plans.silver import RULES, Rule
 from trophylake.runtime import run_together
-from trophylake.sources.exports import ACHIEVEMENTS, GAMES, HISTORY, LIBRARIES, PLAYERS, PRICES, Export
+from trophylake.sources.catalog import TableEntry, partition_values
+from trophylake.sources.exports import ACHIEVEMENTS, EXPORTS, GAMES, HISTORY, LIBRARIES, PLAYERS, PRICES, Export
 from trophylake.sources.records import Records
-from trophylake.sources.warehouse import TableEntry, Warehouse
+from trophylake.sources.warehouse import LOAD_ID, Warehouse, as_load
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,13 @@ def _stored(view: str) -> str:
     return f"gold.stored_{'dim_games' if view == FLAT else view}"
 
 
-def _view_query(view: str) -> str:
+STORED_TABLES = sorted(set(map(_stored, VIEWS)))
+_CURRENT_RELEASE = "releases.current"
+
+Star = Mapping[str, DataFrame]
+
+
+def _view_query(view: str, source: str) -> str:
     game_columns = ", ".join(dimensions.GAME_COLUMNS)
     if view == FLAT:
         # Unnesting a game's own arrays gives the rows of the eight-way star join without a shuffle.
@@ -116,8 +126,8 @@ def _view_query(view: str) -> str:
         unnested = " ".join(
             f"LATERAL VIEW OUTER explode(array_distinct({each.column})) AS {each.value}" for each in LISTS
         )
-        return f"SELECT {game_columns}, {values} FROM {_stored(view)} {unnested}"
-    return f"SELECT {game_columns if view == 'dim_games' else '*'} FROM {_stored(view)}"
+        return f"SELECT {game_columns}, {values} FROM {source} {unnested}"
+    return f"SELECT {game_columns if view == 'dim_games' else '*'} FROM {source}"
 
 
 def _steps(views: Collection[str]) -> tuple[list[str], list[str]]:
@@ -130,36 +140,116 @@ def _steps(views: Collection[str]) -> tuple[list[str], list[str]]:
     return [name for name in _KEYED if name in wanted], linked
 
 
-def publish_star(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
-    """Build ``views`` and those they go with from the stored silver tables, then publish them.
+@dataclass(frozen=True)
+class StagedStar:
+    """A star that is written but that no reader sees yet."""
+
+    warehouse: Warehouse
+    tables: Mapping[str, TableEntry]
+    view_names: Collection[str]
+    release_id: str
+
+    def views(self) -> Star:
+        """What each view will show."""
+        rows = {entry.name: self.warehouse.read_staged(entry) for entry in self.tables.values()}
+        sql = self.warehouse.spark.sql
+        return {view: sql(_view_query(view, "{rows}"), rows=rows[_stored(view)]) for view in self.view_names}
+
+    def release(self) -> None:
+        """Show this star in place of the published one: whole or, after a failure, not at all. It can be retried."""
+        warehouse, shown = self.warehouse, current_release(self.warehouse)
+
+        def add_partition(staged: TableEntry) -> None:
+            stored, entry = warehouse.entry(staged.name), as_load(staged, self.release_id)
+            if not stored or stored.location != staged.location:
+                partitions = stored.partitions.items() if stored else ()
+                kept = {path: folder for path, folder in partitions if partition_values(path) == [shown]}
+                warehouse.publish(dataclasses.replace(entry, partitions=kept | entry.partitions))
+
+        run_together(warehouse.spark, add_partition, self.tables.values())
+        warehouse.files.write_text(f"{warehouse.root}/_releases/{len(_releases(warehouse)) + 1:06d}", self.release_id)
+        create_views(warehouse, self.view_names)
+
+
+def _releases(warehouse: Warehouse) -> list[str]:
+    folder = f"{warehouse.root}/_releases"
+    return [f"{folder}/{name}" for name in warehouse.files.names(folder) if name.isdigit()]
+
+
+def current_release(warehouse: Warehouse) -> str | None:
+    """The id of the star that was last released whole."""
+    releases = _releases(warehouse)
+    return warehouse.files.read_text(releases[-1]) if releases else None
+
+
+def _silver_versions(warehouse: Warehouse) -> list[str]:
+    entries = (warehouse.entry(export.silver) for export in EXPORTS)
+    return [f"{entry.name}@{entry.version}" for entry in entries if entry]
 
-    Publish all views whenever silver has changed; a part of the star wouldn't share keys with the rest.
-    """
+
+def is_star_current(warehouse: Warehouse) -> bool:
+    """Whether the released star was built from the silver tables as they are now."""
+    fact = warehouse.entry(_stored(FACT))
+    is_released = fact is not None and fact.partitions.get(f"{LOAD_ID}={current_release(warehouse)}") == fact.location
+    return is_released and fact.loads == _silver_versions(warehouse)
+
+
+def stage_star(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> StagedStar:
+    """Build ``views`` and those they go with from the stored silver tables, beside the published star."""
     keyed_names, linked_names = _steps(views)
     staged: dict[str, TableEntry] = {}
+    sources = _silver_versions(warehouse)
 
     def key(name: str) -> DataFrame:
         rows = _KEYED[name].run(lambda export: warehouse.table(export.silver))
         if name not in VIEWS:
             return rows
-        staged[name] = warehouse.stage(_stored(name), rows)
+        staged[name] = warehouse.stage(_stored(name), rows, loads=sources)
         return warehouse.read_staged(staged[name])
 
     def link(name: str) -> None:
-        staged[name] = warehouse.stage(_stored(name), _LINKED[name].run(keyed.get))
+        staged[name] = warehouse.stage(_stored(name), _LINKED[name].run(keyed.get), loads=sources)
 
     keyed = dict(zip(keyed_names, run_together(warehouse.spark, key, keyed_names), strict=True))
     run_together(warehouse.spark, link, linked_names)
-    run_together(warehouse.spark, warehouse.publish, staged.values())
-    create_views(warehouse, {*staged, *views})
+    return StagedStar(warehouse, staged, {*staged, *views}, uuid.uuid4().hex[:12])
+
+
+def publish_star(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
+    """Build and release a star. Views that it doesn't include are empty afterwards, as their keys wouldn't fit."""
+    stage_star(warehouse, views).release()
 
 
 def create_views(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
-    """Put the views of a published star into the session's catalog."""
-    for view in VIEWS:
-        if view in views:
-            warehouse.attach(_stored(view))
-            warehouse.create_view(f"gold.{view}", _view_query(view))
+    """Put the views of the released star into the session's catalog."""
+    for view in views:
+        warehouse.attach(_stored(view))
+    warehouse.create_view(_CURRENT_RELEASE, f"SELECT '{current_release(warehouse)}' AS release")
+
+    def create(view: str) -> None:
+        is_released = f"{LOAD_ID} = (SELECT release FROM {_CURRENT_RELEASE})"
+        source = f"(SELECT * EXCEPT ({LOAD_ID}) FROM {_stored(view)} WHERE {is_released})"
+        warehouse.create_view(f"gold.{view}", _view_query(view, source))
+
+    run_together(warehouse.spark, create, views)
+
+
+def published_star(spark: SparkSession) -> Star:
+    """The fourteen views in the session's catalog, by name."""
+    return {view: spark.table(f"gold.{view}") for view in VIEWS}
+
+
+def retire_other_releases(warehouse: Warehouse) -> None:
+    """Take all but the released star out of the stored tables, which otherwise keep one more for running readers."""
+    release = current_release(warehouse)
+
+    def retire(name: str) -> None:
+        entry = warehouse.entry(name)
+        if others := [path for path in entry.partitions if partition_values(path) != [release]]:
+            no_rows = warehouse.stage(name, warehouse.table(name).limit(0), entry.layout, entry.loads)
+            warehouse.publish_partitions(no_rows, others)
+
+    run_together(warehouse.spark, retire, filter(warehouse.exists, STORED_TABLES))
 
 
 def run_gold(warehouse: Warehouse) -> DataFrame:
@@ -185,15 +275,17 @@ def gold_report(spark: SparkSession) -> DataFrame:
 
 def monthly_fact_summary(spark: SparkSession) -> DataFrame:
     """Facts, history rows, players, games and the total price per console and month of the published star."""
+    month = ["console", "month"]
+    rows = spark.table(f"gold.{FACT}").withColumn("month", F.trunc("date_acquired", "month"))
     prices = spark.table("gold.dim_prices").select("price_key", "price")
-    priced = lookup(spark.table(f"gold.{FACT}"), prices, ["price_key"])
-    return priced.groupBy("console", F.trunc("date_acquired", "month").alias("month")).agg(
-        F.count("*").alias("n_facts"),
-        F.count_distinct("fact_key").alias("n_history_rows"),
-        F.count_distinct("player_key").alias("n_player_keys"),
-        F.count_distinct("game_key").alias("n_game_keys"),
-        F.sum("price").alias("price_total"),
-    )
+    totals = ["sum(count) n_facts", "count(DISTINCT game_key) n_game_keys", "sum(price * count) price_total"]
+    priced = lookup(rows.groupBy(*month, "game_key", "price_key").count(), prices, ["price_key"])
+    summary = priced.groupBy(*month).agg(*map(F.expr, totals))
+    # Several distinct counts in one aggregate would copy every fact once for each.
+    for key, name in (("fact_key", "n_history_rows"), ("player_key", "n_player_keys")):
+        summary = summary.join(rows.groupBy(*month).agg(F.count_distinct(key).alias(name)), month, "left")
+    counts = ["n_facts", "n_history_rows", "n_player_keys", "n_game_keys"]
+    return summary.select(*month, *counts, F.col("price_total").cast("decimal(22, 2)"))
 
 
 def _cleaned(records: Records, export: Export) -> DataFrame:

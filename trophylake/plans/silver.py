@@ -136,7 +136,26 @@ RULES: Mapping[Export, Rule] = {
 def refine(warehouse: Warehouse, export: Export, rule: Rule | None = None) -> None:
     """Replace an export's silver table with its stored bronze table, cleaned by ``rule`` or the usual one."""
     bronze = conform(warehouse.table(export.bronze), export)
-    warehouse.replace(export.silver, bronze.transform(rule or RULES[export]))
+    cleaned = bronze.transform(rule or RULES[export])
+    warehouse.replace(export.silver, cleaned, loads=warehouse.entry(export.bronze).loads)
+
+
+def refine_new_loads(warehouse: Warehouse, export: Export, rule: Rule | None = None, by_row: bool = False) -> None:
+    """Bring an export's silver table up to date with what was appended to its bronze table.
+
+    Only the new loads are cleaned and appended if the rule looks at one row at a time, as all usual rules but
+    that for prices do; say ``by_row`` if yours does. Otherwise, and after a full load, the table is made anew.
+    """
+    rule = rule or RULES[export]
+    by_row = by_row or (rule is RULES[export] and export != PRICES)
+    loads, silver = warehouse.entry(export.bronze).loads, warehouse.entry(export.silver)
+    if silver and silver.loads == loads:
+        return
+    if by_row and silver and silver.loads and silver.loads == loads[: len(silver.loads)]:
+        for load in loads[len(silver.loads) :]:
+            warehouse.append(export.silver, rule(conform(warehouse.load(export.bronze, load), export)), load)
+    else:
+        refine(warehouse, export, rule)
 
 
 def run_silver(warehouse: Warehouse, rules: Mapping[Export, Rule] | None = None) -> DataFrame:

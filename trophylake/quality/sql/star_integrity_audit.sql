@@ -1,7 +1,7 @@
 -- What the audit reports of a sound star: no findings but ids that were delivered more than once.
 WITH ids (view_name, console, id) AS (
-    SELECT 'dim_players', console, playerid FROM gold_dim_players
-    UNION ALL SELECT 'dim_games', console, gameid FROM gold_dim_games
+    SELECT 'dim_players', console, (read_integer(playerid))::TEXT FROM gold_dim_players
+    UNION ALL SELECT 'dim_games', console, (read_integer(gameid))::TEXT FROM gold_dim_games
     UNION ALL SELECT 'dim_achievement', console, achievementid FROM gold_dim_achievement
 ), checks AS (
     SELECT view_name, n_rows, unnest(CASE split_part(view_name, '_', 1)
@@ -14,4 +14,5 @@ WITH ids (view_name, console, id) AS (
 )
 SELECT view_name, check_name, n_rows, 0::BIGINT AS n_findings FROM checks
 UNION ALL
-SELECT view_name, 'repeated_natural_id', count(*), count(*) - count(DISTINCT (console, id)) FROM ids GROUP BY view_name
+SELECT view_name, 'repeated_natural_id', count(*), count(id) - count(DISTINCT console || '/' || id)
+FROM ids GROUP BY view_name

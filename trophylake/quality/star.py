@@ -1,29 +1,26 @@
 """Check the published star for what its readers take for granted, since no constraint enforces it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trophylake.functions.parsing import read_integer
 from trophylake.operators.joins import in_force, lookup
 from trophylake.operators.rows import stack
-from trophylake.plans.gold import FACT, LISTS, VIEWS, publish_scratch_star
-
-Star = Mapping[str, DataFrame]
+from trophylake.plans.gold import FACT, LISTS, VIEWS, Star, publish_scratch_star, published_star
 
 _DIMENSION_KEYS = {view: key for view, key in VIEWS.items() if view.startswith("dim_")}
-_NATURAL_IDS = {"dim_players": "playerid", "dim_games": "gameid", "dim_achievement": "achievementid"}
+# Each dimension's id, and how the fact reads it when it looks for a match.
+_NATURAL_IDS = {
+    "dim_players": ("playerid", read_integer),
+    "dim_games": ("gameid", read_integer),
+    "dim_achievement": ("achievementid", F.col),
+}
 _FOREIGN_KEYS = {
     FACT: ["game_key", "player_key", "price_key", "achievement_key"],
     **{each.bridge: ["game_key", each.key] for each in LISTS},
 }
 
 
-def published_star(spark: SparkSession) -> Star:
-    """The fourteen views in the session's catalog, by name."""
-    return {view: spark.table(f"gold.{view}") for view in VIEWS}
-
-
 def _summary(rows: DataFrame, check: str, n_findings: Column) -> DataFrame:
     checked = rows.groupBy("view_name", F.lit(check).alias("check_name"))
     return checked.agg(F.count("*").alias("n_rows"), n_findings.alias("n_findings"))
@@ -39,10 +36,10 @@ def _broken_numbering(star: Star) -> DataFrame:
 
 def _repeated_ids(star: Star) -> DataFrame:
     ids = stack(
-        star[view].selectExpr(f"'{view}' AS view_name", "console", f"{column} AS id")
-        for view, column in _NATURAL_IDS.items()
+        star[view].select(F.lit(view).alias("view_name"), "console", read(column).cast("string").alias("id"))
+        for view, (column, read) in _NATURAL_IDS.items()
     )
-    return _summary(ids, "repeated_natural_id", F.count("*") - F.count_distinct("console", "id"))
+    return _summary(ids, "repeated_natural_id", F.count("id") - F.count_distinct("console", "id"))
 
 
 def _dangling_keys(star: Star) -> DataFrame:
@@ -73,7 +70,8 @@ def audit_star(star: Star) -> DataFrame:
     """The rows checked and the findings, per view that has rows and check.
 
     A sound star has no findings but ``repeated_natural_id``: the extra dimension rows of ids that were
-    delivered more than once, each of which multiplies that id's facts.
+    delivered more than once, each of which multiplies that id's facts. As in the fact, ``07`` is ``7``
+    and an unreadable id is no id.
     """
     return stack(check(star) for check in (_broken_numbering, _repeated_ids, _dangling_keys, _prices_out_of_force))
 

@@ -1,19 +1,45 @@
 """Declare folders of files as external tables and views in the session's catalog."""
 
 import dataclasses
+import json
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trophylake.operators.rows import quoted_name
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table's partition and bucket columns. ``derived`` holds the SQL of columns that exist only for them."""
+
+    partition_by: list[str] = field(default_factory=list)
+    derived: dict[str, str] = field(default_factory=dict)
+    bucket_by: list[str] = field(default_factory=list)
+    n_buckets: int = 0
+
+    def partition_key(self) -> Column:
+        """A row's :func:`partition_values`."""
+        return F.array(*(F.col(column).cast("string") for column in self.partition_by))
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Bring each bucket's rows to one task, so that no task writes a file for every bucket."""
+        return rows.repartition(self.n_buckets, *self.bucket_by) if self.bucket_by else rows
+
+    def probe(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """The semi or anti join of a bucketed table with ``keys`` on its bucket columns. Only the keys move."""
+        wanted = self.in_buckets(keys.select(self.bucket_by).distinct())
+        return stored.join(wanted.hint("shuffle_hash"), self.bucket_by, how).select(stored.columns)
+
+
 @dataclass(frozen=True)
 class TableEntry:
     """An external table: its columns and where its files lie.
 
-    ``partitions`` maps each value of ``partition_column`` to its folder. ``last_batch`` is the newest
-    batch of deliveries that the rows include, for tables that must not take a batch twice.
+    ``partitions`` maps paths such as ``load_id=3/month=2024-01`` to their folders. ``loads`` names the batches that
+    the rows include, for tables that must not take one twice, and ``loaded_at`` is when the last one came.
     """
 
     name: str
@@ -21,19 +47,40 @@ class TableEntry:
     location: str
     file_format: str
     columns: dict[str, str]
-    partition_column: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
-    last_batch: int | None = None
+    layout: Layout
+    partitions: dict[str, str]
+    loads: list[str]
+    loaded_at: float
+    is_trial: bool
+
+    @classmethod
+    def from_json(cls, text: str) -> "TableEntry":
+        fields = json.loads(text)
+        return cls(**{**fields, "layout": Layout(**fields["layout"])})
+
+    def to_json(self) -> str:
+        return json.dumps(dataclasses.asdict(self))
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{quoted_name(name)} {data_type}" for name, data_type in self.columns.items())
+        partition_by = self.layout.partition_by
+        names = [*(name for name in self.columns if name not in partition_by), *partition_by]
+        return ", ".join(f"{quoted_name(name)} {self.columns[name]}" for name in names)
 
     @property
     def definition(self) -> str:
         """The part of ``CREATE TABLE`` that no ``ALTER ... LOCATION`` can change."""
-        partitioning = f" PARTITIONED BY ({self.partition_column})" if self.partition_column else ""
-        return f"({self.schema}) USING {self.file_format}{partitioning}"
+        clauses, layout = [f"({self.schema}) USING {self.file_format}"], self.layout
+        if layout.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(layout.partition_by)})")
+        if layout.bucket_by:
+            clauses.append(f"CLUSTERED BY ({', '.join(layout.bucket_by)}) INTO {layout.n_buckets} BUCKETS")
+        return " ".join(clauses)
+
+
+def partition_values(path: str) -> list[str]:
+    """The values, as text, that a partition's path names."""
+    return [unquote(level.partition("=")[2]) for level in path.split("/")]
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -55,7 +102,7 @@ def point_table(spark: SparkSession, shown: TableEntry | None, entry: TableEntry
     """Take the catalog from the table that it has ``shown`` to ``entry``. No file is touched."""
     if shown is None or shown.definition != entry.definition:
         # A partitioned table gets its final location last, so that an interrupted change is taken up again.
-        location = entry.location.rpartition("/")[0] if entry.partition_column else entry.location
+        location = entry.location.rpartition("/")[0] if entry.layout.partition_by else entry.location
         spark.sql(f"DROP TABLE IF EXISTS {entry.name}")
         spark.sql(f"CREATE TABLE {entry.name} {entry.definition} LOCATION {_literal(location)}")
         shown = dataclasses.replace(entry, location=location, partitions={})
@@ -66,18 +113,19 @@ def point_table(spark: SparkSession, shown: TableEntry | None, entry: TableEntry
 
 
 def _partition_changes(shown: TableEntry, entry: TableEntry) -> list[str]:
-    def partition(value: str) -> str:
-        return f"PARTITION ({entry.partition_column} = {_literal(value)})"
+    def partition(path: str) -> str:
+        pairs = zip(entry.layout.partition_by, partition_values(path), strict=True)
+        return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in pairs)})"
 
     changes, added = [], []
-    for value, folder in entry.partitions.items():
-        if value not in shown.partitions:
-            added.append(f"{partition(value)} LOCATION {_literal(folder)}")
-        elif shown.partitions[value] != folder:
-            changes.append(f"{partition(value)} SET LOCATION {_literal(folder)}")
+    for path, folder in entry.partitions.items():
+        if path not in shown.partitions:
+            added.append(f"{partition(path)} LOCATION {_literal(folder)}")
+        elif shown.partitions[path] != folder:
+            changes.append(f"{partition(path)} SET LOCATION {_literal(folder)}")
     if added:
         changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
-    if dropped := [partition(value) for value in shown.partitions if value not in entry.partitions]:
+    if dropped := [partition(path) for path in shown.partitions if path not in entry.partitions]:
         changes.append(f"DROP IF EXISTS {', '.join(dropped)}")
     return changes
 

@@ -1,29 +1,42 @@
 """What the batches so far have brought, kept so that late and repeated rows can be set against it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from trophylake.operators.months import MONTH, in_months, months_of, with_month
+from trophylake.runtime import shuffle_partitions
+from trophylake.sources.catalog import Layout
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 BATCH_ID = "batch_id"
 
 
 class EventLog:
-    """An append-only table with a partition per batch. A replayed batch finds its rows there already."""
+    """An append-only table with a partition per batch. A replayed batch finds its rows there already.
+
+    With a ``key`` the log is bucketed, so that a batch meets the earlier events of its keys where they lie.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str] = ()):
         self.warehouse = warehouse
         self.name = name
+        self.key = list(key)
 
     def add(self, batch_id: int, events: DataFrame) -> DataFrame:
         """Store a batch's events and return them as stored."""
-        self.warehouse.append(self.name, events, batch_id)
+        layout = Layout(bucket_by=self.key, n_buckets=shuffle_partitions(self.warehouse.spark))
+        self.warehouse.append(self.name, events, batch_id, layout)
         return self.warehouse.load(self.name, batch_id)
 
     def rows(self) -> DataFrame:
         """The events of all batches, each with the ``batch_id`` that brought it."""
         return self.warehouse.table(self.name).selectExpr("*", f"bigint({LOAD_ID}) AS {BATCH_ID}").drop(LOAD_ID)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The :meth:`rows` whose key is among ``keys``. No stored row is shuffled."""
+        return self.warehouse.entry(self.name).layout.probe(self.rows(), keys, "semi")
+
 
 class DatedEventLog(EventLog):
     """A log whose events matter only to events of the same ``day``.

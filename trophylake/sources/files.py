@@ -6,13 +6,25 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``root``. It offers no way to delete or overwrite."""
+    """The Hadoop file system that holds ``root``. It overwrites nothing, and deletes only what it made."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root_path = self._path(root)
         self._system = root_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._system.makeQualified(root_path).toString().rstrip("/")
+        self._own_paths: set[str] = set()
+
+    def new_path(self, prefix: str) -> str:
+        """``prefix`` with a random ending: a path that nothing else uses."""
+        path = f"{prefix}-{uuid.uuid4().hex[:8]}"
+        self._own_paths.add(path)
+        return path
+
+    def delete_if_own(self, folder: str) -> bool:
+        """Delete a folder if it lies in a :meth:`new_path` of this very object; return whether it did."""
+        is_own = any(f"{folder}/".startswith(f"{path}/") for path in self._own_paths) and ".." not in folder.split("/")
+        return is_own and self._system.delete(self._path(folder), True)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -23,9 +35,12 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def size(self, folder: str) -> int:
-        """The bytes stored under a folder."""
-        return self._system.getContentSummary(self._path(folder)).getLength()
+    def partition_paths(self, folder: str, depth: int) -> list[str]:
+        """The paths such as ``a=1/b=2`` that lie ``depth`` levels inside a folder."""
+        children = [name for name in self.names(folder) if "=" in name] if depth else []
+        if depth <= 1:
+            return children
+        return [f"{name}/{rest}" for name in children for rest in self.partition_paths(f"{folder}/{name}", depth - 1)]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

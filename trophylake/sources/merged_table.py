@@ -3,99 +3,75 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trophylake.operators.joins import lookup
-from trophylake.operators.months import MONTH, in_months, months_of, with_month
-from trophylake.runtime import checkpoint
+from trophylake.operators.differences import changed_rows
+from trophylake.operators.months import MONTH, in_months, month_sql, months_of, with_month
+from trophylake.runtime import checkpoint, shuffle_partitions
+from trophylake.sources.catalog import Layout
 from trophylake.sources.warehouse import Warehouse
 
-PARTITION_SETTING = "spark.trophylake.merge.partitionAboveBytes"
-
-_DEFAULT_PARTITION_BYTES = 1 << 30
-
 
 class MergedTable:
-    """A table whose rows are replaced by ``key``, and which is partitioned by the month of ``day`` once it is large.
+    """A table whose rows are replaced by ``key``. It is bucketed by that key and partitioned by the month of ``day``.
 
-    A small table is rewritten whole, in one job. After it has outgrown the bytes that
-    ``spark.trophylake.merge.partitionAboveBytes`` names, a merge first works out which rows change,
-    and rewrites only their months. Deliveries concern recent days, so old months stay as they are.
+    A merge shuffles the batch to the buckets and finds the stored rows of its keys where they lie. It then works
+    out which rows change and rewrites only their months. Deliveries concern recent days, so old months stay as
+    they are. The first write fixes the number of buckets: the session's number of shuffle partitions.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], day: str):
         self.warehouse = warehouse
         self.name = name
-        self.key = key
+        self.key = list(key)
         self.day = day
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
     def rows(self) -> DataFrame:
-        return self.warehouse.table(self.name).drop(MONTH)
+        return self.warehouse.rows(self.name)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``keys``. No stored row is shuffled."""
+        stored = self.warehouse.table(self.name)
+        if self.day in self.key:
+            stored = in_months(stored, months_of(with_month(keys, self.day)))
+        return self._layout().probe(stored.drop(MONTH), keys, "semi")
 
     def fold(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Give each key of the batch the rows that ``combine`` makes of its stored rows and the batch's.
 
         The result of ``combine`` must hold the batch's columns. If folding a batch twice would count it
-        twice, pass its ``batch_id``: it is saved with the rows, and no batch up to it is folded again.
+        twice, pass its ``batch_id``: it is saved with the rows, and that batch is never folded again.
         """
-        entry = self.warehouse.entry(self.name)
-        if entry is None:
-            self._rewrite_whole(combine(batch), batch_id)
-        elif batch_id is not None and entry.last_batch is not None and batch_id <= entry.last_batch:
-            return
-        elif entry.partition_column is None:
-            self._rewrite_whole(combine(self.rows().select(batch.columns).union(batch)), batch_id)
-        else:
+        loads = [] if batch_id is None else [str(batch_id)]
+        if not self.exists():
+            self._create(combine(batch), loads)
+        elif not any(self.warehouse.has_load(self.name, load) for load in loads):
             batch = checkpoint(combine(batch).select(batch.columns))
-            old = self._stored_rows_of(batch.select(*self.key).distinct())
-            self._rewrite_changed_months(old, combine(old.select(batch.columns).union(batch)), batch_id)
+            old = checkpoint(self.rows_of(batch))
+            self._rewrite_changed_months(old, combine(old.select(batch.columns).union(batch)), loads)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows of the distinct ``keys`` and insert ``rows``, which have no other keys."""
-        entry = self.warehouse.entry(self.name)
-        if entry is None:
-            self._rewrite_whole(rows)
-        elif entry.partition_column is None:
-            self._rewrite_whole(lookup(self.rows(), keys, self.key, "anti").unionByName(rows))
+        """Delete the stored rows of ``keys`` and insert ``rows``, which have no other keys."""
+        if self.exists():
+            self._rewrite_changed_months(checkpoint(self.rows_of(keys)), rows)
         else:
-            self._rewrite_changed_months(self._stored_rows_of(keys), rows)
-
-    def _rewrite_whole(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if self._has_outgrown_rewriting():
-            staged = self.warehouse.stage(self.name, _by_month(with_month(rows, self.day)), MONTH, batch_id)
-        else:
-            staged = self.warehouse.stage(self.name, rows, last_batch=batch_id)
-        self.warehouse.publish(staged)
-
-    def _has_outgrown_rewriting(self) -> bool:
-        entry = self.warehouse.entry(self.name)
-        limit = int(self.warehouse.spark.conf.get(PARTITION_SETTING, str(_DEFAULT_PARTITION_BYTES)))
-        return entry is not None and self.warehouse.files.size(entry.location) > limit
-
-    def _stored_rows_of(self, keys: DataFrame) -> DataFrame:
-        stored = self.warehouse.table(self.name)
-        if self.day in self.key:
-            stored = in_months(stored, months_of(with_month(keys, self.day)))
-        return checkpoint(lookup(stored.drop(MONTH), keys, self.key, "semi"))
-
-    def _rewrite_changed_months(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
-        new = checkpoint(new.select(old.columns))
-        months = months_of(with_month(_difference(old, new), self.day))
-        stored = in_months(self.warehouse.table(self.name), months)
-        others = lookup(stored, old.select(*self.key).distinct(), self.key, "anti")
-        rows = others.unionByName(in_months(with_month(new, self.day), months))
-        self.warehouse.publish_partitions(self.warehouse.stage(self.name, _by_month(rows), MONTH, batch_id), months)
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Bring each month's rows together so that its files are large; Spark splits a month that is too big."""
-    return rows.hint("rebalance", MONTH)
-
-
-def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that one side holds more often than the other."""
-    signed = old.withColumn("_sign", F.lit(-1)).union(new.withColumn("_sign", F.lit(1)))
-    return signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_balance")).where("_balance != 0").drop("_balance")
+            self._create(rows)
+
+    def _layout(self) -> Layout:
+        if entry := self.warehouse.entry(self.name):
+            return entry.layout
+        return Layout([MONTH], {MONTH: month_sql(self.day)}, self.key, shuffle_partitions(self.warehouse.spark))
+
+    def _create(self, rows: DataFrame, loads: Sequence[str] = ()) -> None:
+        layout = self._layout()
+        self.warehouse.replace(self.name, layout.in_buckets(rows), layout, loads)
+
+    def _rewrite_changed_months(self, old: DataFrame, new: DataFrame, loads: Sequence[str] = ()) -> None:
+        entry, new = self.warehouse.entry(self.name), checkpoint(new.select(old.columns))
+        months = months_of(with_month(changed_rows(old, new), self.day))
+        others = entry.layout.probe(in_months(self.warehouse.table(self.name), months), old, "anti")
+        rows = others.unionByName(entry.layout.in_buckets(in_months(with_month(new, self.day), months)))
+        staged = self.warehouse.stage(self.name, rows, entry.layout, [*entry.loads, *loads])
+        self.warehouse.publish_partitions(staged, [f"{MONTH}={month}" for month in months])

@@ -5,18 +5,29 @@ exported field is text, and each record also carries the console it came from (`
 and the day it arrived (``delivered_on``).
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.functions.parsing import read_date
 from trophylake.functions.text import qualified_id
 from trophylake.sources import exports
+from trophylake.sources.catalog import Layout
 from trophylake.sources.csv_exports import with_lineage
 from trophylake.sources.exports import Export
-from trophylake.sources.warehouse import Warehouse
+from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 _ARRIVAL = "source_folder string, delivered_on date"
 
+# Bronze keeps ``delivered_on`` as the text that came. Beside it stand the typed day, whose statistics let readers
+# skip files and row groups, and its quarter, which partitions the table.
+DELIVERY_DAY = "delivery_day"
+_QUARTER = "delivery_quarter"
+BRONZE_LAYOUT = Layout(
+    [_QUARTER], {DELIVERY_DAY: "date(ingestion_timestamp)", _QUARTER: f"trunc({DELIVERY_DAY}, 'quarter')"}
+)
+
 
 def landed_schema(export: Export) -> str:
     return ", ".join([*(f"{column} string" for column in export.columns), _ARRIVAL])
@@ -29,19 +40,25 @@ def with_key(records: DataFrame, export: Export) -> DataFrame:
     return records.withColumn(export.key_column, qualified_id(export.id_column, "source_folder"))
 
 
-def conform(bronze: DataFrame, export: Export) -> DataFrame:
-    """Give bronze rows all of the export's columns, null where no console sent them, and a day of delivery.
+def with_delivery_day(records: DataFrame) -> DataFrame:
+    """Add the typed day of delivery. A record that states no readable day counts as delivered when it was loaded."""
+    stated = [read_date("delivered_on")] if "delivered_on" in map(str.lower, records.columns) else []
+    return records.withColumn(DELIVERY_DAY, F.coalesce(*stated, F.to_date("ingestion_timestamp")))
 
-    A record that doesn't state a readable day counts as delivered when it was loaded.
-    """
-    present = {name.lower(): data_type for name, data_type in bronze.dtypes}
-    absent = [name for name in (*export.columns, "delivered_on") if name not in present]
-    complete = bronze.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent))
+
+def conform(bronze: DataFrame, export: Export) -> DataFrame:
+    """Give stored bronze rows all of the export's columns, null where no console sent them, and a typed day."""
+    present = set(map(str.lower, bronze.columns))
+    complete = bronze.selectExpr("*", *(f"string(NULL) AS {name}" for name in export.columns if name not in present))
     if export.key_column not in present:
         complete = with_key(complete, export)
-    if present.get("delivered_on") == "date":
-        return complete
-    return complete.withColumn("delivered_on", F.coalesce(read_date("delivered_on"), F.to_date("ingestion_timestamp")))
+    return complete.withColumn("delivered_on", F.col(DELIVERY_DAY)).drop(LOAD_ID, *BRONZE_LAYOUT.derived)
+
+
+def delivered_between(records: DataFrame, since: date | None, before: date | None) -> DataFrame:
+    """The records delivered from one day until the day before another; None means no limit."""
+    recent = records.where(f"delivered_on >= DATE '{since}'") if since else records
+    return recent.where(f"delivered_on < DATE '{before}'") if before else recent
 
 
 class Records:
@@ -52,11 +69,15 @@ class Records:
         self.folder = folder
         self.warehouse = Warehouse(spark, folder)
 
-    def read(self, export: Export) -> DataFrame:
-        """An export's fields as text, with ``source_folder`` and ``delivered_on``."""
-        if self.warehouse.exists(export.bronze):
-            return self.bronze(export).select(*export.columns, "source_folder", "delivered_on")
-        return self._landed(export.landed_name, landed_schema(export))
+    def read(self, export: Export, since: date | None = None, before: date | None = None) -> DataFrame:
+        """An export's fields as text, with ``source_folder`` and ``delivered_on``, for a range of deliveries."""
+        if not self.warehouse.exists(export.bronze):
+            return delivered_between(self._landed(export.landed_name, landed_schema(export)), since, before)
+        stored = self.warehouse.table(export.bronze)
+        stored = stored.where(F.col(_QUARTER) >= F.trunc(F.lit(since), "quarter")) if since else stored
+        stored = stored.where(F.col(_QUARTER) < before) if before else stored
+        records = conform(stored, export).select(*export.columns, "source_folder", "delivered_on")
+        return delivered_between(records, since, before)
 
     def bronze(self, export: Export) -> DataFrame:
         """Like :meth:`read`, with the lineage columns and the key that cleaning rules expect."""
@@ -86,6 +107,10 @@ class Records:
         """Small hand-made exports that nobody has parsed yet, one row per file. Only a landing zone has them."""
         return self._landed("raw_files", f"file_id bigint, file_name string, content string, {_ARRIVAL}")
 
+    def erasure_requests(self) -> DataFrame:
+        """Players' requests to have their data removed. Only a landing zone has them."""
+        return self._landed("erasure_requests", f"request_id bigint, playerid string, {_ARRIVAL}")
+
     def has_files(self) -> bool:
         return self.warehouse.files.exists(f"{self.folder}/raw_files.parquet")
 

@@ -2,46 +2,49 @@
 
 Spark's plain overwrite deletes a table before it writes, so a failed job leaves nothing behind.
 Here every write goes to a new folder, ``<root>/<schema>/<table>/v000007-<random>``, and only a
-finished write reaches the catalog. Readers keep the old rows until then, and nothing is deleted.
+finished write reaches the catalog. Readers keep the old rows until then, and old files stay.
 
 A copy of the catalog entry is saved beside the files. With it a later application finds the tables
 again even if the session has no lasting metastore. Each table expects one writer at a time.
 """
 
 import dataclasses
-import json
 import threading
+import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.runtime import scratch_folder
 from trophylake.sources import catalog
-from trophylake.sources.catalog import TableEntry
+from trophylake.sources.catalog import Layout, TableEntry, partition_values
 from trophylake.sources.files import Files
 
 LOAD_ID = "load_id"
 
 _ENTRY_FILE = "_table.json"
+_PLAIN = Layout()
 
 
 class Warehouse:
     """The tables stored under ``root``, named ``schema.table`` in the session's catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", is_trial: bool = False):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
         self.file_format = file_format
+        self.is_trial = is_trial
         self._in_catalog: dict[str, TableEntry] = {}
         self._catalog_lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared folder. Its tables take over their catalog names."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """An empty trial warehouse in the cluster's shared folder. It takes catalog names only from other trials."""
+        return cls(spark, scratch_folder(spark, "warehouse"), is_trial=True)
 
     def entry(self, name: str) -> TableEntry | None:
         """The table as last published, or None if it never was."""
@@ -64,80 +67,115 @@ class Warehouse:
         self.attach(name)
         return self.spark.table(name)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows and schema. ``rows`` may be derived from the table itself."""
-        self.publish(self.stage(name, rows))
+    def rows(self, name: str) -> DataFrame:
+        """The table without the columns that only serve its layout."""
+        return self.table(name).drop(LOAD_ID, *self.entry(name).layout.derived)
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout = _PLAIN, loads: Sequence[str] = ()) -> None:
+        """Replace a table's rows and schema. ``rows`` may come from the table itself, and count as these ``loads``."""
+        self.publish(self.stage(name, rows, layout, loads))
 
     def has_load(self, name: str, load_id: str | int) -> bool:
         entry = self.entry(name)
-        return entry is not None and str(load_id) in entry.partitions
+        return entry is not None and str(load_id) in entry.loads
 
     def load(self, name: str, load_id: str | int) -> DataFrame:
         """The rows that one :meth:`append` added."""
         return self.table(name).where(F.col(LOAD_ID) == str(load_id)).drop(LOAD_ID)
 
-    def append(self, name: str, rows: DataFrame, load_id: str | int) -> bool:
-        """Add ``rows`` as the partition ``load_id``; return False and add nothing if it is there already.
+    def append(self, name: str, rows: DataFrame, load_id: str | int, layout: Layout = _PLAIN) -> bool:
+        """Add ``rows`` as the partition ``load_id``; return False and add nothing if the table has had that load.
 
-        Earlier files are not rewritten. Columns that the table didn't have yet are null in old rows.
+        Earlier files are not rewritten; those of a :meth:`replace` become the load 'initial'. Columns that the
+        table didn't have yet are null in old rows. ``layout`` applies only if the table is new.
         """
-        stored = self.entry(name)
-        if stored and stored.partition_column != LOAD_ID:
-            raise ValueError(f"{name} was not built by appending; it can only be replaced")
-        loads = stored.partitions if stored else {}
-        if str(load_id) in loads:
+        if self.has_load(name, load_id):
             return False
-
-        columns = dict(stored.columns if stored else {})
-        columns.pop(LOAD_ID, None)
+        stored = self.entry(name)
+        if stored is None:
+            self.publish(as_load(self.stage(name, layout.in_buckets(rows), layout, [str(load_id)]), load_id))
+            return True
+
+        stored = stored if LOAD_ID in stored.layout.partition_by else as_load(stored, "initial")
+        columns = dict(stored.columns)
+        spellings = {column.lower(): column for column in columns}
+        rows = rows.toDF(*(spellings.get(column.lower(), column) for column in rows.columns))
         for column, data_type in rows.dtypes:
             if columns.setdefault(column, data_type) != data_type:
                 raise TypeError(f"{name}.{column} is {columns[column]}, but the load brings {data_type}")
-        staged = self.stage(name, rows)
-        self.publish(
-            dataclasses.replace(
-                staged,
-                columns={**columns, LOAD_ID: "string"},
-                partition_column=LOAD_ID,
-                partitions={**loads, str(load_id): staged.location},
-            )
-        )
+        inside_load = dataclasses.replace(stored.layout, partition_by=stored.layout.partition_by[1:])
+        loads = [*stored.loads, str(load_id)]
+        staged = as_load(self.stage(name, inside_load.in_buckets(rows), inside_load, loads), load_id)
+        self.publish(dataclasses.replace(staged, columns=columns, partitions=stored.partitions | staged.partitions))
         return True
 
+    def remove_rows(self, name: str, mark: Callable[[DataFrame], DataFrame]) -> None:
+        """Take out the rows to which ``mark`` adds a true ``is_removed``, rewriting only their partitions.
+
+        The table keeps its layout, its record of loads and the time of the last one.
+        """
+        stored, entry = self.table(name), self.entry(name)
+        found = mark(stored).where("is_removed").select(entry.layout.partition_key()).distinct()
+        affected = [values for (values,) in found.collect()]
+        if affected:
+            replaced = [path for path in entry.partitions if partition_values(path) in affected]
+            kept = mark(self.partitions(name, replaced)).where("is_removed IS NOT TRUE").drop("is_removed")
+            staged = self.stage(name, entry.layout.in_buckets(kept), entry.layout, entry.loads)
+            self.publish_partitions(dataclasses.replace(staged, loaded_at=entry.loaded_at), replaced)
+
+    def partitions(self, name: str, paths: Collection[str]) -> DataFrame:
+        """The rows of some partitions; the others are never opened. A table without partitions comes whole."""
+        stored, layout = self.table(name), self.entry(name).layout
+        wanted = [F.lit(partition_values(path)) for path in paths]
+        return stored.where(layout.partition_key().isin(wanted)) if layout.partition_by else stored
+
     def stage(
-        self, name: str, rows: DataFrame, partition_column: str | None = None, last_batch: int | None = None
+        self, name: str, rows: DataFrame, layout: Layout = _PLAIN, loads: Sequence[str] = (), **options: object
     ) -> TableEntry:
-        """Write the table's next version without showing it to anyone."""
+        """Write the table's next version without showing it to anyone. ``options`` go to Spark's writer."""
         stored = self.entry(name)
         version = stored.version + 1 if stored else 1
-        location = f"{self._folder(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(location, format=self.file_format, partitionBy=partition_column)
-        prefix = f"{partition_column}="
-        partitions = {
-            child.removeprefix(prefix): f"{location}/{child}"
-            for child in (self.files.names(location) if partition_column else [])
-            if child.startswith(prefix)
-        }
-        columns = dict(rows.dtypes)
-        return TableEntry(name, version, location, self.file_format, columns, partition_column, partitions, last_batch)
+        location = self.files.new_path(f"{self._folder(name)}/v{version:06d}")
+        if lacking := [f"{sql} AS {column}" for column, sql in layout.derived.items() if column not in rows.columns]:
+            rows = rows.selectExpr("*", *lacking)
+        writer = rows.write.format(self.file_format).options(path=location, **options).partitionBy(*layout.partition_by)
+        if layout.bucket_by:
+            # Spark writes buckets only for a catalog table. Dropping this external one leaves its files.
+            draft = f"{name}_draft_{uuid.uuid4().hex[:8]}"
+            self._create_schema(name)
+            writer.bucketBy(layout.n_buckets, *layout.bucket_by).saveAsTable(draft)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
+            writer.save()
+        paths = self.files.partition_paths(location, len(layout.partition_by))
+        partitions = {path: f"{location}/{path}" for path in paths}
+        described = (self.file_format, dict(rows.dtypes), layout, partitions, list(loads), time.time(), self.is_trial)
+        return TableEntry(name, version, location, *described)
 
     def read_staged(self, entry: TableEntry) -> DataFrame:
+        """The rows that one call of :meth:`stage` wrote."""
         return self.spark.read.load(entry.location, format=entry.file_format, schema=entry.schema)
 
+    def read_version(self, entry: TableEntry) -> DataFrame:
+        """A table as it stood under an earlier entry, without its partition columns."""
+        folders = list(entry.partitions.values()) or [entry.location]
+        rows = self.spark.read.load(folders, entry.file_format, entry.schema, recursiveFileLookup=True)
+        return rows.drop(*entry.layout.partition_by)
+
     def publish(self, entry: TableEntry) -> None:
         """Make a staged version the current one."""
-        self.files.write_text(f"{entry.location}/{_ENTRY_FILE}", json.dumps(dataclasses.asdict(entry)))
+        self.files.write_text(f"{entry.location}/{_ENTRY_FILE}", entry.to_json())
         self._register(entry)
 
-    def publish_partitions(self, staged: TableEntry, replaced: Collection[int]) -> None:
-        """Swap the partitions ``replaced`` for the staged ones. One that got no rows ends up empty."""
-        gone = set(map(str, replaced))
-        kept = {value: folder for value, folder in self.entry(staged.name).partitions.items() if value not in gone}
+    def publish_partitions(self, staged: TableEntry, replaced: Collection[str]) -> None:
+        """Swap the partitions with the paths ``replaced`` for the staged ones. One that got no rows is gone."""
+        kept = {path: folder for path, folder in self.entry(staged.name).partitions.items() if path not in replaced}
         self.publish(dataclasses.replace(staged, partitions=kept | staged.partitions))
 
     def create_view(self, name: str, query: str) -> None:
+        """Create a view, or give it a new query in one step."""
         self._create_schema(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
     def table_names(self) -> list[str]:
         """Every table that was published under the root."""
@@ -146,16 +184,18 @@ class Warehouse:
         return [name for name in names if self.exists(name)]
 
     def retired_folders(self, name: str) -> list[str]:
-        """Folders of earlier versions that the table no longer reads, for a retention policy to remove."""
+        """Folders of versions, partitions and failed writes that the table doesn't read, for a retention policy."""
         entry = self.entry(name)
         if entry is None:
             return []
-        folders = self._version_folders(name)
-        return [
-            folder
-            for folder in folders[: folders.index(entry.location)]
-            if not any(path.startswith(folder) for path in entry.partitions.values())
-        ]
+        retired, in_use = [], {entry.location, *entry.partitions.values()}
+        for folder in self._version_folders(name):
+            if any(path.startswith(folder) for path in in_use):
+                written = self._read_entry(folder).partitions.values()
+                retired += [path for path in written if path.startswith(folder) and path not in in_use]
+            else:
+                retired.append(folder)
+        return [folder for folder in retired if self.files.exists(folder)]
 
     def _folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -166,7 +206,7 @@ class Warehouse:
 
     def _read_entry(self, folder: str) -> TableEntry | None:
         path = f"{folder}/{_ENTRY_FILE}"
-        return TableEntry(**json.loads(self.files.read_text(path))) if self.files.exists(path) else None
+        return TableEntry.from_json(self.files.read_text(path)) if self.files.exists(path) else None
 
     def _create_schema(self, name: str) -> None:
         schema = name.split(".")[0]
@@ -181,7 +221,21 @@ class Warehouse:
     def _register(self, entry: TableEntry) -> None:
         with self._catalog_lock:
             shown = self._shown_by_catalog(entry.name)
+            if entry.is_trial and shown and not shown.is_trial:
+                raise PermissionError(f"A trial run may not take over {entry.name}, which lies in {shown.location}")
             if shown != entry:
                 self._create_schema(entry.name)
                 catalog.point_table(self.spark, shown, entry)
             self._in_catalog[entry.name] = entry
+
+
+def as_load(entry: TableEntry, load_id: str | int) -> TableEntry:
+    """The same files as the partition ``load_id`` of a table that is partitioned by load first."""
+    load = f"{LOAD_ID}={quote(str(load_id), safe='')}"
+    nested = {f"{load}/{path}": folder for path, folder in entry.partitions.items()}
+    return dataclasses.replace(
+        entry,
+        columns={**entry.columns, LOAD_ID: "string"},
+        layout=dataclasses.replace(entry.layout, partition_by=[LOAD_ID, *entry.layout.partition_by]),
+        partitions=nested if entry.layout.partition_by else {load: entry.location},
+    )

@@ -7,6 +7,7 @@ from trophylake.entities import GAME, UNLOCK
 from trophylake.entities.unlocks import unlock_reports
 from trophylake.operators.joins import lookup
 from trophylake.sources.event_log import DatedEventLog
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
 
@@ -31,6 +32,7 @@ class DailyActivityTable:
     def __init__(self, warehouse: Warehouse):
         self.log = DatedEventLog(warehouse, "silver.daily_reports", "activity_date")
         self.table = MergedTable(warehouse, "gold.daily_game_activity", _GAME_DAY, "activity_date")
+        self.ledger = Ledger(warehouse, self.table.name)
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         reports = unlock_reports(history).selectExpr(*UNLOCK, "gameid", "unlocked_on AS activity_date")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from trophylake.entities import GAME, PLAYER, UNLOCK
 from trophylake.entities.reader import Entities
 from trophylake.entities.unlocks import unlock_reports
-from trophylake.operators.joins import lookup, lookup_as_of
+from trophylake.operators.joins import Salt, lookup, lookup_as_of
 from trophylake.runtime import checkpoint, run_together
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
@@ -20,14 +21,16 @@ class EnrichedUnlockTable:
 
     def __init__(self, warehouse: Warehouse, entities: Entities):
         self.warehouse = warehouse
+        self.ledger = Ledger(warehouse, self.NAME)
         lookups = [entities.games().select(*GAME, "title"), entities.price_versions(), entities.countries()]
         self.titles, self.prices, self.countries = run_together(warehouse.spark, checkpoint, lookups)
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         rows = unlock_reports(history).selectExpr(*UNLOCK, "gameid", "unlocked_on AS date_acquired")
-        rows = lookup(rows, self.titles, GAME, "left")
-        rows = lookup_as_of(rows, self.prices, GAME, "date_acquired")
-        rows = lookup_as_of(rows, self.countries, PLAYER, "date_acquired")
+        salt = Salt.of(rows, GAME, PLAYER)
+        rows = lookup(rows, self.titles, GAME, "left", salt=salt)
+        rows = lookup_as_of(rows, self.prices, GAME, "date_acquired", salt=salt)
+        rows = lookup_as_of(rows, self.countries, PLAYER, "date_acquired", salt=salt)
         self.warehouse.append(self.NAME, rows, batch_id)
 
     def rows(self) -> DataFrame:

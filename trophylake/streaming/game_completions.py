@@ -11,6 +11,7 @@ from trophylake.operators.joins import lookup
 from trophylake.operators.rows import select_readable
 from trophylake.runtime import checkpoint
 from trophylake.sources.event_log import BATCH_ID, EventLog
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
 
@@ -25,8 +26,9 @@ class GameCompletionTable:
 
     def __init__(self, warehouse: Warehouse, entities: Entities):
         self.warehouse = warehouse
+        self.ledger = Ledger(warehouse, self.NAME)
         self.listed = checkpoint(with_list_size(entities.achievements()))
-        self.log = EventLog(warehouse, "silver.listed_reports")
+        self.log = EventLog(warehouse, "silver.listed_reports", PLAYER_GAME)
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         reports = select_readable(
@@ -37,9 +39,9 @@ class GameCompletionTable:
             playerid=read_integer("playerid"),
         )
         firsts = reports.groupBy(*UNLOCK).agg(F.min("delivered_on").alias("delivered_on"))
-        touched = self.log.add(batch_id, lookup(firsts, self.listed, ACHIEVEMENT)).select(*PLAYER_GAME).distinct()
+        touched = self.log.add(batch_id, lookup(firsts, self.listed, ACHIEVEMENT))
         completed = (
-            lookup(self.log.rows(), touched, PLAYER_GAME, "semi")
+            self.log.rows_of(touched)
             .groupBy(*PLAYER_GAME, "n_listed", "achievementid")
             .agg(F.min("delivered_on").alias("arrived_on"), F.min(BATCH_ID).alias("first_batch"))
             .groupBy(*PLAYER_GAME, "n_listed")

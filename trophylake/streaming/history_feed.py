@@ -2,28 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from trophylake.plans.silver import PROVENANCE, clean_history
+from trophylake.plans.bronze import append_records
+from trophylake.plans.silver import PROVENANCE, refine_new_loads
 from trophylake.sources.exports import HISTORY
-from trophylake.sources.records import conform, with_key
-from trophylake.sources.warehouse import LOAD_ID, Warehouse
+from trophylake.sources.ledger import Ledger
+from trophylake.sources.warehouse import Warehouse
 
 
 class HistoryFeed:
-    """``bronze.history_feed`` and ``silver.history_feed``, fed with a CSV stream of the history export.
+    """The bronze and silver history tables, fed with a CSV stream of the history export.
 
-    Silver is made from the stored bronze rows by the batch layer's own rule, so both agree in lineage.
+    These are the tables that a refresh builds, so reports and the next star include the streamed rows. Silver
+    is made from the stored bronze rows by the batch layer's own rule, so both agree in lineage.
     """
 
-    BRONZE = "bronze.history_feed"
-    SILVER = "silver.history_feed"
-
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.ledger = Ledger(warehouse, HISTORY.bronze)
 
     def apply(self, batch_id: int, records: DataFrame) -> None:
-        self.warehouse.append(self.BRONZE, with_key(records, HISTORY), batch_id)
-        stored = self.warehouse.load(self.BRONZE, batch_id)
-        self.warehouse.append(self.SILVER, clean_history(conform(stored, HISTORY)), batch_id)
+        append_records(self.warehouse, records, HISTORY, f"feed-{batch_id}")
+        refine_new_loads(self.warehouse, HISTORY)
 
     def rows(self) -> DataFrame:
-        return self.warehouse.table(self.SILVER).drop(*PROVENANCE, LOAD_ID)
+        return self.warehouse.rows(HISTORY.silver).drop(*PROVENANCE)

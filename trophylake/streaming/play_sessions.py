@@ -8,6 +8,7 @@ from trophylake.entities.unlocks import timed_reports
 from trophylake.functions.parsing import from_seconds, to_seconds
 from trophylake.operators.intervals import merge_sessions
 from trophylake.sources.event_log import BATCH_ID, DatedEventLog
+from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.warehouse import Warehouse
 
@@ -25,6 +26,7 @@ class PlaySessionTable:
         self.gap_seconds = gap_seconds
         self.log = DatedEventLog(warehouse, "silver.timed_reports", "unlocked_at")
         self.table = MergedTable(warehouse, "gold.play_sessions", PLAYER, "session_start")
+        self.ledger = Ledger(warehouse, self.table.name)
 
     def apply(self, batch_id: int, history: DataFrame) -> None:
         self.log.add(batch_id, timed_reports(history))

@@ -1,15 +1,17 @@
 """Open folders as streams and feed them to incremental tables."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from trophylake.incremental.batches import IncrementalTable
+from trophylake.incremental.batches import IncrementalTable, deliver
 from trophylake.operators.rows import stack
 from trophylake.sources.csv_exports import CSV_OPTIONS, with_lineage
 from trophylake.sources.exports import CONSOLES, Export
+from trophylake.sources.files import Files
 from trophylake.sources.records import landed_schema
 
 
@@ -49,15 +51,17 @@ def follow(
     """Start applying a stream to ``table``, resuming from the progress saved in ``progress_folder``.
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it stops by
-    itself after the files that are there now. Table and progress belong together: keep or drop both.
+    itself after the files that are there now. Merges and other streams may feed the table before and after.
+    A stream whose progress was dropped is a new stream, and delivers all its files again.
     """
+    files = Files(stream.sparkSession, progress_folder)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(files.read_text(f"{files.root}/metadata"))["id"]
+        deliver(table, f"stream-{stream_id}", number, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch_id, batch))
-        .option("checkpointLocation", progress_folder)
-        .trigger(**trigger)
-        .start()
-    )
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", files.root).trigger(**trigger).start()
 
 
 def catch_up(stream: DataFrame, table: IncrementalTable, progress_folder: str) -> None:
