@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, write_landing
-from trophylake.plans.gold import VIEWS, publish_scratch_star
+from trophylake.plans.gold import VIEWS, publish_scratch_star, published_star
 from trophylake.quality import csv_files, rejects
-from trophylake.quality.star import audit_star, published_star
-from trophylake.quality.timeliness import delivery_volume_audit
+from trophylake.quality.star import audit_star, star_integrity_audit
+from trophylake.quality.timeliness import delivery_volume_audit, delivery_volumes
 from trophylake.sources.records import Records
 
 ARRIVAL = ("xbox", date(2024, 1, 1))
@@ -54,14 +54,34 @@ def test_the_audit_finds_what_is_wrong_with_a_damaged_star(spark, small_landing)
     )
 
 
-def test_cut_off_and_swollen_deliveries_stand_out_but_small_numbers_do_not(spark, tmp_path):
-    def weekly(console, sizes):
-        days = (date(2024, 1, 1) + timedelta(weeks=week) for week, size in enumerate(sizes) for _ in range(size))
-        return [("7", None, console, day) for day in days]
+def weekly(console, sizes):
+    days = (date(2024, 1, 1) + timedelta(weeks=week) for week, size in enumerate(sizes) for _ in range(size))
+    return [("7", None, console, day) for day in days]
+
 
+def test_cut_off_and_swollen_deliveries_stand_out_but_small_numbers_do_not(spark, tmp_path):
     deliveries = weekly("xbox", [100, 110, 20, 0, 300]) + weekly("steam", [1, 4])
     audit = delivery_volume_audit(spark, write_landing(tmp_path, raw_purchased_games=deliveries))
     assert_rows(
         audit.where("verdict != 'first'").select("n_rows", "days_since_previous", "verdict"),
-        [(110, 7, "usual"), (20, 7, "low"), (300, 14, "high"), (4, 7, "usual")],
+        [(110, 7, "usual"), (20, 7, "low"), (300, 14, "high"), (4, 7, "usual"), *[(0, None, "missing")] * 4],
     )
+
+
+def test_a_doubled_a_halved_a_skipped_and_a_stopped_feed_are_flagged(spark, tmp_path):
+    sizes = [1000, 1000, 1000, 2000, 500, 0, 1050]
+    landing_dir = write_landing(tmp_path, raw_purchased_games=weekly("xbox", sizes) + weekly("steam", [1000] * 4))
+    audit = delivery_volumes(Records(spark, landing_dir), until=date(2024, 2, 20))
+    assert_rows(
+        audit.where("verdict NOT IN ('first', 'usual')").selectExpr("console", "weekofyear(delivered_on)", "verdict"),
+        [
+            *[("xbox", 4, "high"), ("xbox", 5, "low"), ("xbox", 6, "missing"), ("xbox", 8, "missing")],
+            *(("steam", week, "missing") for week in (5, 6, 7, 8)),
+        ],
+    )
+
+
+def test_ids_repeat_as_the_fact_reads_them(spark, tmp_path):
+    players = [(playerid, None, None, *ARRIVAL) for playerid in ("7", "07", "8", None, None, "x", "x")]
+    audit = star_integrity_audit(spark, write_landing(tmp_path, raw_players=players))
+    assert_rows(audit.where("n_findings > 0"), [("dim_players", "repeated_natural_id", 7, 1)])

@@ -14,9 +14,6 @@ from trophylake.runtime import checkpoint
 
 MILESTONE_PERCENTS = (25, 50, 75, 100)
 
-# Among fewer players a rate says more about them than about the achievement.
-MIN_PLAYERS_FOR_RATE = 10
-
 
 def unlock_rates(unlocks: DataFrame, listed: DataFrame) -> DataFrame:
     """Each listed achievement's unlockers, as a share of its game's players and as a rank, rarest first."""
@@ -79,13 +76,16 @@ def funnels(progress: DataFrame) -> DataFrame:
 
 
 def rates_by_grade(rates: DataFrame, achievements: DataFrame) -> DataFrame:
-    """The measured unlock rates under each grade, taking the grade last delivered for an achievement."""
+    """The measured unlock rates under each grade, taking the grade last delivered for an achievement.
+
+    Rates among few players are noisy, so ``pooled_rate`` weighs each achievement by its game's players.
+    """
     graded = achievements.select(
         F.expr("source_folder AS console"), "achievementid", "delivered_on", strip_quotes("rarity").alias("grade")
     )
     grades = latest_rows(graded.where("grade != ''"), ACHIEVEMENT, ["delivered_on"])
     return (
-        rates.where(f"n_game_players >= {MIN_PLAYERS_FOR_RATE}")
+        rates.where("unlock_rate IS NOT NULL")
         .join(grades, list(ACHIEVEMENT))
         .groupBy("console", "grade")
         .agg(
@@ -93,6 +93,7 @@ def rates_by_grade(rates: DataFrame, achievements: DataFrame) -> DataFrame:
             F.min("unlock_rate").alias("lowest_rate"),
             F.avg("unlock_rate").alias("mean_rate"),
             F.max("unlock_rate").alias("highest_rate"),
+            F.expr("sum(unlock_rate * n_game_players) / sum(n_game_players) AS pooled_rate"),
         )
     )
 

@@ -6,7 +6,8 @@ WITH grades AS (
     GROUP BY 1, 2
 )
 SELECT console, grade, count(*) AS n_achievements, min(unlock_rate) AS lowest_rate,
-       avg(unlock_rate) AS mean_rate, max(unlock_rate) AS highest_rate
+       avg(unlock_rate) AS mean_rate, max(unlock_rate) AS highest_rate,
+       sum(unlock_rate * n_game_players) / sum(n_game_players) AS pooled_rate
 FROM achievement_unlock_rates JOIN grades USING (console, achievementid)
-WHERE n_game_players >= 10
+WHERE unlock_rate IS NOT NULL
 GROUP BY console, grade

@@ -1,6 +1,8 @@
 """Audits of timing: gaps between snapshots, late reports, impossible dates and deliveries of unusual size."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trophylake.entities import GAME
@@ -10,6 +12,7 @@ from trophylake.functions.parsing import read_date, read_game_prefix
 from trophylake.operators.joins import lookup
 from trophylake.operators.numbering import percentiles
 from trophylake.operators.rows import select_once, select_readable, stack
+from trophylake.runtime import checkpoint
 from trophylake.sources.exports import EXPORTS
 from trophylake.sources.records import Records
 
@@ -20,8 +23,9 @@ LONGEST_USUAL_LAG_DAYS = 7
 # A delivery is held against the median of this many before it. To be unusual it must differ by this
 # factor and, as small counts scatter, by this many standard deviations of a Poisson count.
 BASELINE_DELIVERIES = 8
-UNUSUAL_FACTOR = 2
+UNUSUAL_FACTOR = 1.5
 UNUSUAL_DEVIATIONS = 4
+DAYS_BETWEEN_DELIVERIES = 7
 
 # What makes the date of an unlock report wrong, in the order of checking.
 _DATE_FAULTS = {
@@ -77,20 +81,35 @@ def wrong_dates(history: DataFrame, games: DataFrame) -> DataFrame:
         day=read_date("date_acquired"),
     )
     fault = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in _DATE_FAULTS.items()))
-    counts = [F.count_if(F.col("fault") == name).alias(f"n_{name}") for name in _DATE_FAULTS]
+    counts = [F.expr(f"sum(if(fault = '{name}', count, 0)) AS n_{name}") for name in _DATE_FAULTS]
+    # Counted per pair of days first, even the busiest game brings few rows to the join.
+    daily = reports.where("gameid IS NOT NULL").groupBy(*reports.columns).count()
     return (
-        lookup(reports.where("gameid IS NOT NULL"), games.select(*GAME, "release_date"), GAME, "left")
+        lookup(daily, games.select(*GAME, "release_date"), GAME, "left")
         .withColumn("fault", fault)
         .groupBy(*GAME)
-        .agg(F.count("*").alias("n_reports"), *counts)
+        .agg(F.sum("count").alias("n_reports"), *counts)
         .where(F.greatest(*(f"n_{name}" for name in _DATE_FAULTS)) > 0)
     )
 
 
-def delivery_volumes(records: Records) -> DataFrame:
-    """Each export's rows per console and delivery, judged 'first', 'usual', 'low' or 'high'.
+def _delivery_calendar(volumes: DataFrame, until: date | None) -> Column:
+    """The array of days on which any feed delivered, and of each further week in which none did."""
+    week = DAYS_BETWEEN_DELIVERIES
+    days = F.sort_array(F.collect_set("delivered_on"))
+
+    def due_from(day: Column, number: Column) -> Column:
+        last = F.coalesce(F.date_sub(F.get("days", number + 1), week // 2 + 1), F.lit(until).cast("date"))
+        return F.sequence(day, F.greatest(day, last), F.expr(f"INTERVAL {week} DAYS"))
+
+    return volumes.agg(days.alias("days")).select(F.flatten(F.transform("days", due_from))).scalar()
+
 
-    A delivery that never came shows in the ``days_since_previous`` of the next.
+def delivery_volumes(records: Records, until: date | None = None) -> DataFrame:
+    """Each export's rows per console and delivery, judged 'first', 'usual', 'low', 'high' or 'missing'.
+
+    From its first delivery on, a feed is due whenever any feed delivers and at least weekly. That holds up to
+    the last delivery of any feed, or ``until`` a later day, which also exposes a stop of all feeds at once.
     """
     feed = ["table_name", "console"]
     delivered = stack(
@@ -103,13 +122,21 @@ def delivery_volumes(records: Records) -> DataFrame:
                        WHEN n_rows > usual_rows * {UNUSUAL_FACTOR} THEN 'high'
                        WHEN n_rows * {UNUSUAL_FACTOR} < usual_rows THEN 'low'
                        ELSE 'usual' END"""
-    return (
-        delivered.groupBy(*feed, F.col("day").alias("delivered_on"))
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("days_since_previous", F.datediff("delivered_on", F.lag("delivered_on").over(series)))
+    volumes = checkpoint(delivered.groupBy(*feed, F.col("day").alias("delivered_on")).agg(F.count("*").alias("n_rows")))
+    judged = (
+        volumes.withColumn("days_since_previous", F.datediff("delivered_on", F.lag("delivered_on").over(series)))
         .withColumn("usual_rows", F.percentile("n_rows", 0.5).over(series.rowsBetween(-BASELINE_DELIVERIES, -1)))
         .withColumn("verdict", F.expr(verdict))
     )
+    missing = (
+        volumes.groupBy(*feed)
+        .agg(F.collect_list("delivered_on").alias("days"))
+        .withColumn("due", _delivery_calendar(volumes, until))
+        .selectExpr(*feed, "days", "explode(array_except(due, days)) AS delivered_on")
+        .where("delivered_on > array_min(days)")
+        .selectExpr(*feed, "delivered_on", "0L AS n_rows", "'missing' AS verdict")
+    )
+    return stack([judged, missing])
 
 
 def price_snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,5 +156,5 @@ def unlock_date_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_volume_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deliveries far smaller or larger than those before, a sign of a cut-off or doubled export."""
+    """Deliveries that never came, or are far smaller or larger than those before: cut off or doubled."""
     return delivery_volumes(Records(spark, source_dir))
