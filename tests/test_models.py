@@ -1,5 +1,6 @@
 """Models beat their plain baselines on held-out data, and learn nothing from it."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, frame, plain, rows_of, write_landing
 from trophylake.entities.games import current_games
 from trophylake.entities.unlocks import achievement_definitions, first_unlocks
-from trophylake.models.account_links import cross_console_account_linking
+from trophylake.models.account_links import cross_console_account_linking, link_accounts
 from trophylake.models.anomalies import account_anomaly_scores
 from trophylake.models.churn import LAST_QUARTER_2024, churn_examples, player_churn_model, predict_churn
 from trophylake.models.genres import genre_from_achievement_text, predict_genres
@@ -246,6 +247,43 @@ def test_planted_second_accounts_are_linked_and_namesakes_are_not(spark, tmp_pat
     )
 
 
+def linked_ids(spark, libraries):
+    """The links between accounts of one country that have no nicknames, only these libraries."""
+    players = [(*account, None, "Avenia") for account in libraries]
+    titles = [(console, game, f"work {game}") for console in ("playstation", "steam") for game in range(400)]
+    links = link_accounts(
+        frame(spark, "console string, playerid long, nickname string, country string", players),
+        frame(spark, "console string, playerid long, gameid long", [(*a, g) for a in libraries for g in libraries[a]]),
+        frame(spark, "console string, gameid long, title_key string", titles),
+        frame(spark, "console string, playerid long, second long", []),
+    )
+    return rows_of(links.select("playerid_a", "playerid_b"))
+
+
+def test_nearly_equal_libraries_link_and_only_mutual_best_matches_do(spark):
+    assert linked_ids(spark, {("playstation", 1): range(20), ("steam", 2): range(1, 21)}) == [(1, 2)]
+    # Each account of this chain prefers its neighbour to the right, so only the last two agree.
+    starts = {("steam", 1): 0, ("playstation", 2): 6, ("steam", 3): 10, ("playstation", 4): 12}
+    assert linked_ids(spark, {account: range(start, start + 60) for account, start in starts.items()}) == [(4, 3)]
+
+
+def test_noisy_second_accounts_are_found_among_strangers(spark):
+    chance = random.Random(4)
+
+    def library(size):
+        return set(chance.choices(range(400), [1 / (rank + 3) for rank in range(400)], k=size))
+
+    accounts = [(console, n) for console in ("playstation", "steam") for n in range(900)]
+    libraries = {account: library(chance.randint(1, 30)) for account in accounts}
+    for n in range(100):
+        libraries["playstation", n] = library(20)
+        libraries["steam", n] = {game for game in libraries["playstation", n] if chance.random() < 0.85} | library(3)
+    links = linked_ids(spark, libraries)
+    n_right = sum(first == second < 100 for first, second in links)
+    assert n_right >= 90
+    assert n_right >= 0.95 * len(links)
+
+
 def test_an_account_has_at_most_one_link_per_other_console(spark, landing_dir):
     links = cross_console_account_linking(spark, landing_dir).toPandas()
     assert len(links) > 0

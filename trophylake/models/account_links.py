@@ -1,9 +1,10 @@
 """Link accounts on different consoles that belong to one person.
 
-Two accounts become candidates if they share a trait that singles each of them out on its console.
-Candidates are then weighed on all the evidence, in the manner of Fellegi and Sunter: each agreement
-adds the logarithm of how much likelier it is for one person than for two. No confirmed links exist to
-learn these weights from, so they are stated here and the score ranks links but is no probability.
+Accounts are put into blocks by nickname and by MinHash values of their libraries, and a crowded block is
+divided by further traits until it is small. The pairs of a block are then weighed on all the evidence, in the
+manner of Fellegi and Sunter: starting from the odds against any two accounts being one person, each agreement
+adds the more, the rarer it is. No confirmed links exist to learn the weights from, so they are stated here
+and the score ranks links but is no probability.
 """
 
 import math
@@ -14,33 +15,47 @@ from pyspark.sql import functions as F
 from trophylake.entities import GAME, PLAYER
 from trophylake.entities.reader import Entities
 from trophylake.functions.text import UNKNOWN, match_key
-from trophylake.operators.joins import lookup
-from trophylake.operators.rows import stack
+from trophylake.operators.joins import lookup, salted_lookup
 from trophylake.runtime import checkpoint
 
 # Nicknames, as match keys, that stand for having none.
 NO_NICKNAME = ("", "na", "null", "none")
 
-# A set of fewer titles is shared by chance.
-MIN_TELLING_TITLES = 3
-
-SAME_NICKNAME_WEIGHT = 6.0
+SAME_NICKNAME_WEIGHT = 2.0
 OTHER_NICKNAME_WEIGHT = -1.0
 SAME_COUNTRY_WEIGHT = 1.5
 OTHER_COUNTRY_WEIGHT = -3.0
-SHARED_TITLE_WEIGHT = 1.0
+# Titles of one genre go together, so each is worth only this part of its rarity.
+SHARED_TITLE_WEIGHT = 0.5
 SAME_HOURS_WEIGHT = 1.0
-MIN_LINK_SCORE = 5.0
+MIN_LINK_SCORE = 1.0
+
+# A block of more accounts is divided by the next trait of its path. Paths differ in their order, because a
+# trait that one console doesn't report parts all its accounts from the others'.
+_SMALL_BLOCK = 12
+_N_MIN_HASHES = 8
+_PATHS = (
+    ("nickname", "title_0", "title_1", "library", "hours", "country"),
+    ("nickname", "hours", "title_2", "library"),
+    *(
+        (*(f"title_{(first + step) % _N_MIN_HASHES}" for step in range(4)), "library", "country", "hours")
+        for first in range(_N_MIN_HASHES)
+    ),
+    ("title_0", "country", "hours", "title_4", "library"),
+    ("title_1", "hours", "title_5", "library"),
+)
 
 _SECONDS_PER_DAY = 86_400
 _PAIR = ("console_a", "playerid_a", "console_b", "playerid_b")
 
 
-def _portable_titles(owned: DataFrame, titles: DataFrame) -> DataFrame:
-    """Each account's titles that exist on more than one console; the others can't be shared."""
+def _portable_titles(owned: DataFrame, titles: DataFrame, n_accounts: int) -> DataFrame:
+    """Each account's titles that exist on more than one console, with their ``rarity``; others can't be shared."""
     portable = titles.groupBy("title_key").agg(F.count_distinct("console").alias("n")).where("n > 1")
     games = lookup(titles, portable, ["title_key"], "semi")
-    return lookup(owned, games, GAME).select(*PLAYER, "title_key").distinct()
+    held = checkpoint(lookup(owned, games, GAME).select(*PLAYER, "title_key").distinct())
+    rarities = held.groupBy("title_key").agg(F.log1p(n_accounts / F.count("*")).alias("rarity"))
+    return salted_lookup(held, rarities, ["title_key"])
 
 
 def _playing_hours(events: DataFrame) -> DataFrame:
@@ -53,82 +68,90 @@ def _playing_hours(events: DataFrame) -> DataFrame:
 
 
 def _accounts(players: DataFrame, portable: DataFrame, events: DataFrame) -> DataFrame:
-    """Each account's nickname, country, fingerprint of its library and playing hours; null where unknown."""
-    fingerprint = F.when(F.count("*") >= MIN_TELLING_TITLES, F.bit_xor(F.xxhash64("title_key")))
-    libraries = portable.groupBy(*PLAYER).agg(fingerprint.alias("library"))
+    """Each account's traits; null where unknown."""
+    libraries = portable.groupBy(*PLAYER).agg(
+        F.sum("rarity").alias("rarity"),
+        F.bit_xor(F.xxhash64("title_key")).alias("library"),
+        *(F.min(F.xxhash64(F.lit(seed), "title_key")).alias(f"title_{seed}") for seed in range(_N_MIN_HASHES)),
+    )
+    clocks = _playing_hours(events).withColumn("hours", F.expr("floor(atan2(clock_x, clock_y) * 2 / pi())"))
     nickname = match_key("nickname")
     profiles = players.select(
         *PLAYER,
         F.when(~nickname.isin(*NO_NICKNAME), nickname).alias("nickname"),
         F.when(~F.col("country").isin("", UNKNOWN), F.lower("country")).alias("country"),
     )
-    return profiles.join(libraries, list(PLAYER), "left").join(_playing_hours(events), list(PLAYER), "left")
+    namesakes = profiles.groupBy("nickname").agg((F.count("*") - 1).alias("n_namesakes"))
+    profiles = salted_lookup(profiles, namesakes, ["nickname"], how="left")
+    return profiles.join(libraries, list(PLAYER), "left").join(clocks, list(PLAYER), "left")
 
 
-def _candidates(accounts: DataFrame, portable: DataFrame) -> DataFrame:
-    """Pairs of accounts with a trait that nobody else on either console has.
+def _candidates(accounts: DataFrame) -> DataFrame:
+    """Pairs of accounts that share the first small block along one of the paths.
 
-    A common nickname or library singles nobody out, but may do so together with a title or a country.
-    A trait is left with at most one account per console, so no group of accounts is ever paired.
+    Accounts whose block is still crowded at a path's end agree in every trait of it, so that none of them
+    could be told from the others as the better match.
     """
-    with_titles = lookup(portable, accounts.select(*PLAYER, "nickname"), PLAYER)
-    kinds_of_trait = [
-        (accounts, ["nickname"]),
-        (accounts, ["nickname", "country"]),
-        (with_titles, ["nickname", "title_key"]),
-        (accounts, ["library"]),
-        (accounts, ["library", "country"]),
-    ]
-    traits = stack(
-        rows.dropna(subset=fields).select(*PLAYER, F.xxhash64(F.lit(kind), *fields).alias("trait"))
-        for kind, (rows, fields) in enumerate(kinds_of_trait)
-    )
-    telling = traits.groupBy("trait", "console").agg(F.min("playerid").alias("playerid"), F.count("*").alias("n"))
-    first, second = (_side(telling.where("n = 1"), name, "trait") for name in "ab")
-    return first.join(second, "trait").where("console_a < console_b").select(*_PAIR).distinct()
+
+    def blocks_along(number: int, path: tuple[str, ...]) -> Column:
+        blocks = [F.xxhash64(F.lit(number), F.lit(depth), *path[: depth + 1]) for depth in range(len(path))]
+        return F.when(F.isnotnull(path[0]), F.array(*blocks))
+
+    paths = F.posexplode(F.array(*(blocks_along(*each) for each in enumerate(_PATHS)))).alias("path", "blocks")
+    entries = accounts.select(*PLAYER, paths).select(*PLAYER, "path", F.posexplode("blocks").alias("depth", "block"))
+    sizes = entries.groupBy("block").count().where(F.col("count").between(2, _SMALL_BLOCK))
+    members = salted_lookup(entries, sizes.select("block"), ["block"], how="semi").groupBy(*PLAYER, "path")
+    chosen = checkpoint(members.agg(F.min_by("block", "depth").alias("block")))
+    first, second = (_side(chosen, name, "block") for name in "ab")
+    return first.join(second, "block").where("console_a < console_b").select(*_PAIR).distinct()
 
 
 def _side(rows: DataFrame, name: str, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed({column: f"{column}_{name}" for column in rows.columns if column not in shared})
 
 
-def _weighed(candidates: DataFrame, accounts: DataFrame, portable: DataFrame) -> DataFrame:
-    titles_of_a = lookup(candidates, _side(portable, "a", "title_key"), _PAIR[:2])
+def _weighed(candidates: DataFrame, accounts: DataFrame, portable: DataFrame, n_accounts: int) -> DataFrame:
+    titles_of_a = lookup(candidates, _side(portable, "a", "title_key", "rarity"), _PAIR[:2])
     shared = lookup(titles_of_a, _side(portable, "b", "title_key"), [*_PAIR[2:], "title_key"], "semi")
-    pairs = candidates.join(shared.groupBy(*_PAIR).count(), list(_PAIR), "left")
+    overlaps = shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"), F.sum("rarity").alias("shared"))
+    pairs = candidates.join(overlaps, list(_PAIR), "left")
     pairs = lookup(lookup(pairs, _side(accounts, "a"), _PAIR[:2]), _side(accounts, "b"), _PAIR[2:])
     evidence = pairs.selectExpr(
         *_PAIR,
         "nickname_a = nickname_b AS same_nickname",
         "country_a = country_b AS same_country",
-        "coalesce(count, 0) AS n_shared_titles",
+        "coalesce(n_shared, 0) AS n_shared_titles",
+        # Large libraries share titles by chance, so the shared rarity is scaled by its share of both together.
+        "coalesce(shared * shared / (rarity_a + rarity_b - shared), 0) AS library_agreement",
         "clock_x_a * clock_x_b + clock_y_a * clock_y_b AS hours_agreement",
+        "n_namesakes_a",
     )
-    return evidence.withColumn(
-        "score",
-        _weight("same_nickname", SAME_NICKNAME_WEIGHT, OTHER_NICKNAME_WEIGHT)
+    name_rarity = F.ln(F.try_divide(F.lit(n_accounts), "n_namesakes_a"))
+    score = (
+        _weight("same_nickname", SAME_NICKNAME_WEIGHT + name_rarity, OTHER_NICKNAME_WEIGHT)
         + _weight("same_country", SAME_COUNTRY_WEIGHT, OTHER_COUNTRY_WEIGHT)
-        + SHARED_TITLE_WEIGHT * F.col("n_shared_titles")
-        + SAME_HOURS_WEIGHT * F.coalesce("hours_agreement", F.lit(0.0)),
+        + SHARED_TITLE_WEIGHT * F.col("library_agreement")
+        + SAME_HOURS_WEIGHT * F.coalesce("hours_agreement", F.lit(0.0))
+        - math.log(n_accounts)
     )
+    return evidence.withColumn("score", F.round(score, 6)).drop("n_namesakes_a")
 
 
-def _weight(agreement: str, if_same: float, if_other: float) -> Column:
+def _weight(agreement: str, if_same: Column | float, if_other: float) -> Column:
     """What a field adds to the score; nothing if either account lacks it."""
     return F.when(F.col(agreement), if_same).when(~F.col(agreement), if_other).otherwise(0.0)
 
 
 def link_accounts(players: DataFrame, owned: DataFrame, titles: DataFrame, events: DataFrame) -> DataFrame:
-    """Pairs of accounts that are each other's best match on the two consoles, with the evidence for them."""
-    portable = checkpoint(_portable_titles(owned, titles))
+    """Pairs of accounts that are each other's single best match on the two consoles, with the evidence for them."""
+    players = checkpoint(players)
+    n_accounts = max(players.count(), 1)
+    portable = checkpoint(_portable_titles(owned, titles, n_accounts))
     accounts = checkpoint(_accounts(players, portable, events))
-    candidates = checkpoint(_candidates(accounts, portable))
-    links = _weighed(candidates, accounts, portable).where(f"score >= {MIN_LINK_SCORE}")
-    for own, other in ("ab", "ba"):
-        offers = Window.partitionBy("console_a", "console_b", f"playerid_{own}")
-        best_first = offers.orderBy(F.desc("score"), f"playerid_{other}")
-        links = links.withColumn("choice", F.row_number().over(best_first)).where("choice = 1").drop("choice")
-    return links
+    offers = _weighed(checkpoint(_candidates(accounts)), accounts, portable, n_accounts)
+    rivals = (Window.partitionBy("console_a", "console_b", f"playerid_{own}").orderBy(F.desc("score")) for own in "ab")
+    n_as_good = F.greatest(*(F.count("*").over(window) for window in rivals))
+    return offers.where(f"score >= {MIN_LINK_SCORE}").withColumn("n", n_as_good).where("n = 1").drop("n")
 
 
 def cross_console_account_linking(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from trophylake.models import is_held_out
 from trophylake.operators.joins import lookup
 from trophylake.runtime import checkpoint
 
-# Words of fewer training games are mostly names of places and heroes.
-MIN_GAMES_PER_WORD = 3
+# Rare words are mostly names of places and heroes. A word of this many training games counts half.
+HALF_TRUST_GAMES = 3
 
 # How far a genre's own word frequencies are trusted over those of all genres.
 GENRE_TRUST = 50
@@ -38,10 +38,9 @@ def word_weights(training: DataFrame) -> DataFrame:
     genres_of_word = Window.partitionBy("word")
     frequency = F.expr("n / total")
     evidence = F.log1p(GENRE_TRUST * frequency / F.sum(frequency).over(genres_of_word))
-    weight = F.when(F.col("word") == _ANY_GAME, F.ln("n")).when(
-        F.sum("n").over(genres_of_word) >= MIN_GAMES_PER_WORD, evidence
-    )
-    return lookup(counts, totals, ["genre"]).select("word", "genre", weight.alias("weight")).dropna()
+    n_games = F.sum("n").over(genres_of_word)
+    weight = F.when(F.col("word") == _ANY_GAME, F.ln("n")).otherwise(evidence * n_games / (n_games + HALF_TRUST_GAMES))
+    return lookup(counts, totals, ["genre"]).select("word", "genre", weight.alias("weight"))
 
 
 def predict_genres(games: DataFrame, definitions: DataFrame) -> DataFrame:

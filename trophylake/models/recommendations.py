@@ -5,6 +5,8 @@ multinomials, fitted by alternating assignment and counting). Training and ranki
 number of owned games: no player is compared with another, nor scored against the whole catalogue.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +18,15 @@ from trophylake.runtime import checkpoint
 
 N_SUGGESTIONS = 10
 N_TASTES = 24
-N_REFINEMENTS = 2
 MIN_GAMES_TO_HIDE_ONE = 5
 
 # How much of a taste's distribution is plain popularity, which keeps small tastes from overfitting.
 POPULARITY_WEIGHT = 0.3
 
+# Tastes are refined until no console's log-likelihood per owned game gains this much in a pass.
+NEGLIGIBLE_GAIN = 0.01
+_MAX_PASSES = 200
+
 
 def with_hidden_games(owned: DataFrame) -> DataFrame:
     """Flag one game of each larger library as ``is_hidden``, picked by the player's id."""
@@ -64,26 +69,35 @@ def _game_odds(owned: DataFrame, players: DataFrame, n_tastes: int) -> DataFrame
 
 
 def _likeliest_tastes(owned: DataFrame, games: DataFrame, n_tastes: int) -> DataFrame:
-    """Each player's number of games, and the taste under which their library is likeliest."""
+    """Each player's number of games, the taste under which their library is likeliest, and its ``fit`` there."""
     log_odds = games.select(*GAME, F.transform("odds", F.ln).alias("log_odds"))
     return (
         lookup(owned, log_odds, GAME)
         .groupBy(*PLAYER)
         .agg(F.count("*").alias("n_owned"), _per_taste("sum(log_odds[{taste}])", n_tastes).alias("fits"))
-        .selectExpr(*PLAYER, "n_owned", "int(array_position(fits, array_max(fits))) - 1 AS taste")
+        .withColumn("fit", F.array_max("fits"))
+        .selectExpr(*PLAYER, "n_owned", "fit", "int(array_position(fits, fit)) - 1 AS taste")
     )
 
 
+def _settled_tastes(owned: DataFrame, n_tastes: int) -> DataFrame:
+    players, before = _first_tastes(owned, n_tastes), {}
+    for _ in range(_MAX_PASSES):
+        players = checkpoint(_likeliest_tastes(owned, _game_odds(owned, players, n_tastes), n_tastes))
+        fits = dict(players.groupBy("console").agg(F.expr("sum(fit) / sum(n_owned)")).collect())
+        if all(fit - before.get(console, -math.inf) < NEGLIGIBLE_GAIN for console, fit in fits.items()):
+            return players
+        before = fits
+    raise RuntimeError(f"The tastes did not settle in {_MAX_PASSES} passes")
+
+
 def suggest_games(owned: DataFrame, n_suggestions: int = N_SUGGESTIONS, n_tastes: int = N_TASTES) -> DataFrame:
     """Each owner's best unowned games, with their ``place`` and ``score``.
 
     A player who owns n games finds their best k among the first n + k of their taste's ranking, so
     looking at just those is exact.
     """
-    players = _first_tastes(owned, n_tastes)
-    for _ in range(N_REFINEMENTS):
-        players = checkpoint(_likeliest_tastes(owned, _game_odds(owned, players, n_tastes), n_tastes))
-
+    players = _settled_tastes(owned, n_tastes)
     scores = _game_odds(owned, players, n_tastes).selectExpr(*GAME, "posexplode(odds) AS (taste, score)")
     rankings = with_position(scores, "rank", ["console", "taste"], [F.desc("score"), "gameid"])
     wanted = players.selectExpr(*PLAYER, "taste", f"explode(sequence(1, n_owned + {n_suggestions})) AS rank")
