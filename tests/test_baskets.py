@@ -47,11 +47,12 @@ def test_a_giant_basket_counts_without_being_paired_with_itself(spark):
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(4, 5), 5), (Fraction(1, 2), 1), (Fraction(1), 1)])
-def test_no_similar_pair_is_missed(rows, baskets, threshold, min_size):
+@pytest.mark.parametrize("tile_baskets", [3, 2_000])
+def test_no_similar_pair_is_missed(rows, baskets, threshold, min_size, tile_baskets):
     expected = [
         (scope, first, second, len(a & b), len(a & b) / len(a | b))
         for ((scope, first), a), ((other_scope, second), b) in combinations(sorted(baskets.items()), 2)
         if scope == other_scope and min(len(a), len(b)) >= min_size and len(a & b) >= threshold * len(a | b)
     ]
     assert expected
-    assert_rows(similar_baskets(rows, threshold, min_size), expected)
+    assert_rows(similar_baskets(rows, threshold, min_size, tile_baskets), expected)

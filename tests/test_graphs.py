@@ -63,7 +63,7 @@ def test_two_cliques_with_a_bridge_are_two_communities(spark):
 
 def test_a_division_worse_than_none_gives_way_to_whole_components(spark):
     triangle = frame(spark, EDGES, [("a", 1, 2, 1), ("a", 2, 3, 1), ("a", 1, 3, 1)])
-    found = communities(triangle, sweeps=0)
+    found = communities(triangle, tolerance=10)
     assert_rows(found.select("node", "community", "modularity"), [(node, 1, 0.0) for node in (1, 2, 3)])
 
 

@@ -88,7 +88,7 @@ def _count_partners(partner_lists: DataFrame) -> DataFrame:
     )
 
 
-def similar_baskets(rows: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+def similar_baskets(rows: DataFrame, threshold: Fraction, min_size: int = 1, tile_baskets: int = 2_000) -> DataFrame:
     """Every pair ``basket_a < basket_b`` whose ``jaccard`` similarity reaches ``threshold``, with ``n_shared``.
 
     Equal baskets are recognised by a 128-bit fingerprint and searched for once. With items ordered
@@ -98,7 +98,8 @@ def similar_baskets(rows: DataFrame, threshold: Fraction, min_size: int = 1) ->
     """
     copies = checkpoint(_with_original(rows, min_size))
     originals = copies.where("basket = original")
-    candidates = _prefix_candidates(lookup(rows, originals.select(*_BASKET, "size"), _BASKET), threshold)
+    members = lookup(rows, originals.select(*_BASKET, "size"), _BASKET)
+    candidates = _prefix_candidates(members, threshold, tile_baskets).distinct()
     close = _with_shared_items(candidates, rows).where(_is_enough("n_shared", threshold))
     equal = originals.where("n_copies > 1").selectExpr(
         "scope", "basket AS a", "basket AS b", "size AS size_a", "size AS size_b", "size AS n_shared"
@@ -132,8 +133,8 @@ def _is_enough(overlap: str, threshold: Fraction, sizes: str = "size_a + size_b"
     return F.expr(f"({overlap}) * {top + bottom} >= ({sizes}) * {top}")
 
 
-def _prefix_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs, ``a`` no larger than ``b``, that have room for enough overlap from a shared item on."""
+def _prefix_candidates(members: DataFrame, threshold: Fraction, tile_baskets: int) -> DataFrame:
+    """Pairs, ``a`` no larger than ``b``, that have room for enough overlap from a shared item on; once per item."""
     rarity = members.groupBy(*_ITEM).agg(F.count("*").alias("n_baskets"))
     ordered = with_position(lookup(members, rarity, _ITEM), "place", _BASKET, ["n_baskets", "item"])
 
@@ -144,7 +145,19 @@ def _prefix_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = side("a").where(_is_enough("room_a", threshold, sizes="2 * size_a"))
     larger = side("b").where(f"room_b * {threshold.denominator} >= size_b * {threshold.numerator}")
     may_reach = F.expr("(size_a, a) < (size_b, b)") & _is_enough("least(room_a, room_b)", threshold)
-    return lookup(larger, smaller, _ITEM, also=may_reach).select(*_BASKET_PAIR).distinct()
+    # Small baskets of popular items all meet on those items: much work in few bytes, which adaptive execution
+    # would neither split nor keep apart. So an item's baskets are cut into tiles, and tiles meet in pairs.
+    tiles = larger.groupBy(*_ITEM).agg(F.expr(f"int(ceil(count(*) / {tile_baskets})) AS n_tiles"))
+    meeting = [*_ITEM, "tile_a", "tile_b"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tile = f"int(pmod(xxhash64({own}), n_tiles)) AS tile_{own}"
+        each_tile = f"explode(sequence(0, n_tiles - 1)) AS tile_{other}"
+        dealt = lookup(rows, tiles, _ITEM).selectExpr("*", own_tile, each_tile).drop("n_tiles")
+        return dealt.repartition(shuffle_partitions(rows.sparkSession), *meeting)
+
+    pairs = tiled(larger, "b", "a").join(tiled(smaller, "a", "b"), meeting)
+    return pairs.where(may_reach).select(*_BASKET_PAIR)
 
 
 def _with_shared_items(pairs: DataFrame, rows: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.operators.joins import lookup
-from trophylake.runtime import checkpoint
+from trophylake.runtime import checkpoint, shuffle_partitions
 
 _NODE = ("scope", "node")
+_MAX_SWEEPS = 200
 
 
 def _at(end: str, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -60,22 +61,11 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _surfer_moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each node passes to each ``target``, the scope's relay included.
-
-    The relay borrows a real node's id and is told apart by ``is_relay`` or ``to_relay``.
-    """
+    """The ``share`` of its score that each node passes to each ``target``. A share of 0 to itself keeps it listed."""
     out_weights = edges.groupBy("scope", "source").agg(F.sum("weight").alias("out_weight"))
-    relays = nodes.groupBy("scope").agg(F.min("node").alias("relay"), F.count("*").alias("n_nodes"))
-    served = lookup(nodes, relays, ["scope"])
-    dead_ends = served.join(out_weights.withColumnRenamed("source", "node"), list(_NODE), "anti")
     along_edges = lookup(edges, out_weights, ["scope", "source"])
-    return (
-        along_edges.selectExpr("scope", "source", "false", "target", "false", "weight / out_weight")
-        .union(dead_ends.selectExpr("scope", "node", "false", "relay", "true", "1D"))
-        .union(served.selectExpr("scope", "relay", "true", "node", "false", "1 / n_nodes"))
-        .union(relays.selectExpr("scope", "relay", "true", "relay", "true", "0D"))
-        .toDF("scope", "node", "is_relay", "target", "to_relay", "share")
-    )
+    moves = along_edges.selectExpr("scope", "source AS node", "target", "weight / out_weight AS share")
+    return moves.union(nodes.selectExpr(*_NODE, "node", "0D"))
 
 
 def page_rank(
@@ -83,35 +73,34 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank as ``(scope, node, score)``; each scope's scores add up to 1.
 
-    Nodes without outgoing edges pass their score to one extra node per scope, the relay, which hands it
-    on to all nodes evenly. That gives the usual scores without a global sum in each step. Iteration
+    What nodes without outgoing edges would spread evenly is dropped. Jumps are even too, so that only scales
+    the scores, and they are normalised at the end. Edges are partitioned once; steps move only scores. Iteration
     ends when no score changes by more than ``tolerance`` of itself; errors shrink by ``damping`` or
     better with every step.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"PageRank converges for a damping from 0 to below 1, not {damping}")
-    moves = checkpoint(_surfer_moves(nodes, edges))
-    state = [*_NODE, "is_relay"]
+    n_partitions = shuffle_partitions(edges.sparkSession)
+    moves = checkpoint(_surfer_moves(nodes, edges)).repartition(n_partitions, *_NODE).persist()
 
     def step(scores: DataFrame) -> DataFrame:
         return (
-            lookup(moves, scores, state)
-            .groupBy("scope", "target", "to_relay")
-            .agg(F.expr(f"{damping}D * sum(share * score) + if(to_relay, 0, 1 - {damping}D)"))
-            .toDF(*state, "score")
+            moves.join(scores.hint("shuffle_hash"), list(_NODE))
+            .groupBy("scope", "target")
+            .agg(F.expr(f"{damping}D * sum(share * score) + 1 - {damping}D"))
+            .toDF(*_NODE, "score")
         )
 
-    starts = moves.where("is_relay").selectExpr("scope", "target", "to_relay", "if(to_relay, 0D, 1D)")
-    scores, is_moving = starts.toDF(*state, "score"), True
+    scores, is_moving = moves.where("share = 0").selectExpr(*_NODE, "1D AS score").distinct(), True
     while is_moving:
         for _ in range(steps_per_check - 1):
             scores = step(scores)
-        compared = checkpoint(step(scores).join(scores.withColumnRenamed("score", "before"), state))
+        compared = checkpoint(step(scores).join(scores.withColumnRenamed("score", "before"), list(_NODE)))
         scores = compared.drop("before")
         is_moving = not compared.where(f"abs(score - before) > score * {tolerance}").isEmpty()
-    real = scores.where("NOT is_relay")
-    totals = real.groupBy("scope").agg(F.sum("score").alias("total"))
-    return lookup(real, totals, ["scope"]).selectExpr(*_NODE, "score / total AS score")
+    moves.unpersist()
+    totals = scores.groupBy("scope").agg(F.sum("score").alias("total"))
+    return lookup(scores, totals, ["scope"]).selectExpr(*_NODE, "score / total AS score")
 
 
 def modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,22 +115,27 @@ def modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _move_to_best_label(members: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Give each node the label, of those that its ``arcs`` reach, under which modularity is highest."""
+def _best_moves(members: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each node's ``label``, the ``best`` of those that its arcs reach, and the ``gain`` in modularity from it."""
     volumes = members.groupBy("scope", "label").agg(F.sum("strength").alias("volume"))
     offers = _at("neighbour", lookup(members, volumes, ["scope", "label"]), "label", "volume")
-    gain = "pull - strength * ((volume - if(is_own, strength, 0)) / total)"
+    worth = "2 * (pull - strength * ((volume - if(is_own, strength, 0)) / total)) / total"
     return (
         lookup(arcs, offers, ["scope", "neighbour"])
         .groupBy(*_NODE, "strength", "total", "label", "volume")
         .agg(F.sum("weight").alias("pull"), F.expr("bool_or(node = neighbour) AS is_own"))
+        .withColumn("worth", F.expr(worth))
         .groupBy(*_NODE, "strength")
-        .agg(F.expr(f"max(struct({gain}, is_own, label)).label AS label"))
+        .agg(
+            F.expr("max(label) FILTER (WHERE is_own) AS label"),
+            F.expr("max(struct(worth, is_own, label)).label AS best"),
+            F.expr("max(worth) - max(worth) FILTER (WHERE is_own) AS gain"),
+        )
     )
 
 
-def _local_moves(edges: DataFrame, sweeps: int, moving_percent: int) -> DataFrame:
-    """``(scope, node, strength, label)`` after the sweeps; every node starts with a label of its own."""
+def _local_moves(edges: DataFrame, tolerance: float, moving_percent: int) -> DataFrame:
+    """``(scope, node, strength, label)`` once moving gains little; every node starts with a label of its own."""
     arcs = _both_ways(edges)
     strengths = arcs.groupBy(*_NODE).agg(F.sum("weight").alias("strength"))
     totals = strengths.groupBy("scope").agg(F.expr("double(sum(strength)) AS total"))
@@ -149,20 +143,24 @@ def _local_moves(edges: DataFrame, sweeps: int, moving_percent: int) -> DataFram
     # A weightless arc to itself lets a node keep its label.
     arcs = checkpoint(lookup(arcs.union(nodes.selectExpr(*_NODE, "node", "0")), nodes, _NODE))
     members = nodes.selectExpr(*_NODE, "strength", "node AS label")
-    for sweep in range(sweeps):
+    for sweep in range(_MAX_SWEEPS):
+        moves = checkpoint(_best_moves(members, arcs))
+        if moves.groupBy("scope").agg(F.sum("gain").alias("gain")).where(F.col("gain") > tolerance).isEmpty():
+            return members
         may_move = f"pmod(xxhash64(node, {sweep}), 100) < {moving_percent}"
-        members = checkpoint(_move_to_best_label(members, arcs.where(f"node = neighbour OR {may_move}")))
-    return members
+        members = moves.selectExpr(*_NODE, "strength", f"if({may_move}, best, label) AS label")
+    raise RuntimeError(f"The communities did not settle in {_MAX_SWEEPS} sweeps")
 
 
-def communities(edges: DataFrame, sweeps: int = 6, moving_percent: int = 70) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.005, moving_percent: int = 70) -> DataFrame:
     """Divide an undirected graph into connected communities: ``(scope, node, strength, community, modularity)``.
 
     In each sweep nodes move to the neighbouring community that raises modularity most, as in the
     first phase of the Louvain method. All move at once, so some sit out each sweep, chosen by hash,
-    or neighbours would swap places forever. A community is named by its smallest node.
+    or neighbours would swap places forever. Sweeps end when all moves together would add no more than
+    ``tolerance`` to any scope's modularity. A community is named by its smallest node.
     """
-    members = _local_moves(edges, sweeps, moving_percent)
+    members = _local_moves(edges, tolerance, moving_percent)
     labelled = lookup(edges, _at("source", members, "label"), ["scope", "source"])
     inside = lookup(labelled, _at("target", members, "label"), ["scope", "target", "label"], "semi")
     nodes = members.select(*_NODE, "strength")

@@ -25,15 +25,12 @@ def validity_intervals(
     """
     order = [day, *tie_breakers, value]
     carried = [column for column in snapshots.columns if column not in (*keys, *order)]
-    if carried:
-        smallest = snapshots.groupBy(*keys, *order).agg(F.min(F.struct(*carried)).alias("_carried"))
-        distinct = smallest.select(*keys, *order, "_carried.*")
-    else:
-        distinct = snapshots.distinct()
+    order += carried
 
     month = Window.partitionBy(*keys, "_month").orderBy(*order)
     within_months = (
-        distinct.withColumn("_month", F.trunc(day, "month"))
+        snapshots.distinct()
+        .withColumn("_month", F.trunc(day, "month"))
         .withColumn("_before", F.lag(value).over(month))
         .where(f"_before IS DISTINCT FROM {value}")
         .withColumn("_next", F.lead(day).over(month))
