@@ -126,7 +126,7 @@ class _Flattener:
         words, is_hidden, has_target = _read_attributes(attributes) if is_described else ((), False, False)
         content = max(outer.content, _CONTENT_TAGS.get(tag, 0), *[_CONTENT_WORDS.get(word, 0) for word in words])
         # An article's own header holds its title; any other is the site's.
-        is_site_header = (tag == "header" or "header" in words) and content < NAMED_ARTICLE
+        is_site_header = (tag == "header" or "header" in words) and content < NAMED_ARTICLE and not self._n_open["main"]
         is_furniture = is_site_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         self._n_elements += 1
         return Place(

@@ -258,7 +258,8 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
 
     Null and wordless texts all stay. Null ids come last, and of a repeated row one stays.
     """
-    linked = materialize(near_duplicate_components(docs, n_words, threshold).where("n_links > 0").select("doc", "group"))
+    grouped = near_duplicate_components(docs, n_words, threshold)
+    linked = materialize(grouped.where("n_links > 0").select("doc", "group"))
     keepers = linked.groupBy("group").agg(F.expr("min(struct(doc.doc_id IS NULL, doc)).doc AS doc"))
     verdicts = materialize(linked.groupBy("doc").count().join(keepers, "doc", "left"))
     kept = attach(docs, document_key(), verdicts.where("group IS NULL OR count > 1").select("doc"), "doc", "anti")

@@ -56,6 +56,10 @@ def line_chunks(docs: DataFrame, passage_words: int | None = 50) -> DataFrame:
     return texts.select("doc", F.inline(F.concat(runs, passages)))
 
 
+def _digest() -> Column:
+    return F.xxhash64("content")
+
+
 def repeated_chunks(docs: DataFrame, min_bytes: int = 40, passage_words: int | None = 50) -> DataFrame:
     """``(doc, first_line, n_lines)`` for every chunk that has the same bytes as an earlier one.
 
@@ -66,12 +70,11 @@ def repeated_chunks(docs: DataFrame, min_bytes: int = 40, passage_words: int | N
     through a Bloom filter and joined on their content, salted where one is very common.
     """
     chunks = line_chunks(docs, passage_words).where(F.octet_length("content") >= min_bytes)
-    digest = F.xxhash64("content")
-    repeated = materialize(chunks.groupBy(digest.alias("digest")).count().where("count > 1"))
+    repeated = materialize(chunks.groupBy(_digest().alias("digest")).count().where("count > 1"))
 
     is_run = F.col("content").rlike(r"\S[^\S\n]*+\n\s*+\S")
     is_passage = F.regexp_count("content", F.lit(r"\S+")) > F.lit(passage_words)
-    suspects = materialize(BloomFilter.of(repeated, "digest").possible_hits(chunks, digest))
+    suspects = materialize(BloomFilter.of(repeated, "digest").possible_hits(chunks, _digest()))
     place = F.struct("doc", "first_line")
     originals = suspects.where(is_run | is_passage).groupBy("content").agg(F.min(place).alias("original"))
     compared = salted_lookup(suspects, originals, ["content"], "struct(doc, first_line)")

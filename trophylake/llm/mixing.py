@@ -127,7 +127,7 @@ def split_quotas(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
     range, as much as a hypergeometric draw says, and its right child the rest, so ranges never overlap.
     """
     nodes = sources.agg(F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"].alias("counts"))
-    nodes = nodes.selectExpr("0L AS shard", f"{n_shards}L AS n_shards", "counts", "transform(counts, n -> 0L) AS firsts")
+    nodes = nodes.selectExpr("0L AS shard", f"{n_shards}L AS n_shards", "*", "transform(counts, n -> 0L) AS firsts")
     left = multivariate_hypergeometric(
         F.col("counts"), F.col("n_all"), F.col("n_drawn"), F.xxhash64(F.lit(seed), "shard", "n_shards")
     )

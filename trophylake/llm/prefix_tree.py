@@ -81,7 +81,7 @@ class _Probes:
 
 
 def similar_pairs(stored: OrderedSets, probing: OrderedSets, n_tokens: int, threshold: Fraction) -> np.ndarray:
-    """A matrix that tells for each stored and each probing set whether their Jaccard similarity reaches ``threshold``."""
+    """For each stored and each probing set, whether their Jaccard similarity reaches ``threshold``."""
     probes = _Probes(probing.tokens, n_tokens)
     is_similar = np.zeros((len(stored.sizes), len(probing.sizes)), bool)
 
