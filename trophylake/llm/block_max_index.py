@@ -35,19 +35,18 @@ class BlockMaxIndex:
         """Index each document's distinct terms. Of equal scores, the lower ``tie_order`` ranks first."""
         self._tie_order = tie_order
         self._n_slots = -(-len(doc_terms) // _BLOCK_DOCS) * _BLOCK_DOCS
-        by_term = np.argsort(doc_terms.values)
-        self._terms, n_postings = np.unique(doc_terms.values[by_term], return_counts=True)
-        docs, impacts = doc_terms.owners[by_term], impacts[by_term]
-
+        self._terms, n_postings = np.unique(doc_terms.values, return_counts=True)
         is_long = n_postings > _LONG_SHARE * len(doc_terms)
-        in_long = np.repeat(is_long, n_postings)
+        by_term, in_long = np.argsort(doc_terms.values).astype(np.int32), np.repeat(is_long, n_postings)
+        short, long, docs = by_term[~in_long], by_term[in_long], doc_terms.owners
+
         self._short_sizes = np.where(is_long, 0, n_postings)
         self._short_starts = np.cumsum(self._short_sizes) - self._short_sizes
-        self._short_docs, self._short_impacts = docs[~in_long].astype(np.intp), impacts[~in_long]
+        self._short_docs, self._short_impacts = docs[short], impacts[short]
 
         self._long_row = np.where(is_long, np.cumsum(is_long) - 1, -1)
         self._long_impacts = np.zeros((self._n_slots, is_long.sum()))
-        self._long_impacts[docs[in_long], np.repeat(self._long_row[is_long], n_postings[is_long])] = impacts[in_long]
+        self._long_impacts[docs[long], np.repeat(self._long_row[is_long], n_postings[is_long])] = impacts[long]
         blocks = self._long_impacts.reshape(self._n_slots // _BLOCK_DOCS, _BLOCK_DOCS, is_long.sum())
         self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
 

@@ -21,7 +21,8 @@ from trophylake.llm.frames import materialize
 from trophylake.llm.words import Lists, bounded_slices, terms
 from trophylake.operators.joins import salted_lookup
 
-_SLICES_PER_COUNT = 32
+_SLICES_PER_COUNT = 16
+_PIECES_PER_SHARD = 16
 _MERGE_FAN_IN = 64
 
 
@@ -59,14 +60,25 @@ def _weighted_queries(queries: DataFrame, statistics: DataFrame, n_docs: int) ->
     )
 
 
+def _index_shard(docs: pa.Table, k1: float, b: float, mean_length: float) -> tuple[BlockMaxIndex, np.ndarray]:
+    """The shard's index, and the id of each of its documents. Working arrays cover a few documents at a time."""
+    # Documents of like length have like impacts, which keeps the block maxima tight.
+    by_length = pc.sort_indices(pc.binary_length(docs["text"])).to_numpy()
+    pieces = []
+    for rows in np.array_split(by_length, min(len(docs), _PIECES_PER_SHARD)):
+        own, counts = _bags(bounded_slices(docs.take(rows).to_batches()))
+        damping = k1 * (1 - b + b * np.bincount(own.owners, counts, len(own)) / mean_length)
+        pieces.append((own.values, own.sizes, counts * (k1 + 1) / (counts + damping[own.owners])))
+    values, sizes, impacts = map(np.concatenate, zip(*pieces))
+    pieces.clear()
+    ids = docs["doc_id"].to_numpy()[by_length]
+    return BlockMaxIndex(Lists.of_sizes(values, sizes), impacts, ids), ids
+
+
 def _search_shard(docs: pa.Table, queries: pa.Table, k: int, k1: float, b: float, mean_length: float) -> pa.Table:
     doc_ids, scores = [], []
     if len(docs) and len(queries):
-        # Documents of like length have like impacts, which keeps the block maxima tight.
-        docs = docs.take(pc.sort_indices(pc.binary_length(docs["text"])))
-        ids, (doc_terms, counts) = docs["doc_id"].to_numpy(), _bags(bounded_slices(docs.to_batches()))
-        damping = k1 * (1 - b + b * np.bincount(doc_terms.owners, counts, len(docs)) / mean_length)
-        index = BlockMaxIndex(doc_terms, counts * (k1 + 1) / (counts + damping[doc_terms.owners]), ids)
+        index, ids = _index_shard(docs, k1, b, mean_length)
         for query_terms, weights in zip(Lists.from_arrow(queries["terms"]), Lists.from_arrow(queries["weights"])):
             ranking = index.top_k(query_terms, weights, k)
             doc_ids.append(ids[ranking.docs])
