@@ -52,9 +52,10 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark, radius, n_blocks
 def test_items_of_every_length_are_found_at_every_offset(spark, max_broadcast_rows):
     lengths = [*range(2, 45), 300]
     benchmark = {length: [f"{word}{length}" for word in words(length, length - 1)] + ["of"] for length in lengths}
+    shouted = {length: ",\n".join(own).upper() for length, own in benchmark.items()}
     places = [(length, offset) for length in lengths for offset in range(11)]
     docs = [
-        (number, f"{prose(number, offset)} {',\n'.join(benchmark[length]).upper()}! {prose(-number, offset % 3)}")
+        (number, f"{prose(number, offset)} {shouted[length]}! {prose(-number, offset % 3)}")
         for number, (length, offset) in enumerate(places)
     ]
     asked = items(spark, [(length, " ".join(own)) for length, own in benchmark.items()])

@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 from itertools import permutations
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import corpus, prose, with_clashes, words
 from tests.support import assert_rows, smallest_connected
+from trophylake.llm import jaccard_join
 from trophylake.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
 from trophylake.llm.prefix_tree import OrderedSets, build_tree, similar_pairs
 from trophylake.llm.queries import near_duplicate_groups
@@ -76,7 +78,23 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, n_words, thresho
     docs = tangled_corpus()
     rows = with_clashes(corpus(spark, docs), "digest", "shingles", "text_hash")
     result = near_duplicate_components(rows, n_words, float(threshold), tile_sets)
-    assert_rows(result.drop("doc"), compare_all_pairs(docs, n_words, Fraction(threshold)))
+    assert_rows(result.drop("doc", "group"), compare_all_pairs(docs, n_words, Fraction(threshold)))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_crowd_of_near_copies_is_grouped_without_comparing_all_its_tiles(spark, monkeypatch):
+    body = prose("crowd", 120)
+    docs = [*tangled_corpus(), *((10_000 + number, f"{body} copy{number}") for number in range(600))]
+    n_meetings, link_forests = [], jaccard_join._link_forests
+
+    def count_and_link(tiled, meetings, threshold):
+        n_meetings.append(meetings.count())
+        return link_forests(tiled, meetings, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_link_forests", count_and_link)
+    result = near_duplicate_components(corpus(spark, docs), tile_sets=10, count_links=False)
+    assert_rows(result.drop("doc", "group"), [row[:3] for row in compare_all_pairs(docs, 5, Fraction("0.8"))])
+    assert sum(n_meetings) < math.comb(60, 2) / 4
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

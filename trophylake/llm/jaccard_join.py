@@ -27,10 +27,13 @@ from trophylake.llm.prefix_tree import OrderedSets, similar_pairs
 from trophylake.llm.words import Lists, bounded_slices, ranges, scramble, spaced_words
 from trophylake.operators.graphs import with_component
 from trophylake.operators.joins import lookup, salted_lookup
+from trophylake.operators.rows import stack
 from trophylake.runtime import shuffle_partitions
 
 # The screen looks at this much more of a set than the share that must be its own to rule out a partner.
 _SCREEN_MARGIN = 0.1
+# So few tiles are compared in all pairs sooner than they are first searched for a core.
+_FEW_TILES = 4
 
 
 def _shingle_sets(texts: pa.Array, n_words: int) -> Lists:
@@ -133,29 +136,39 @@ def _in_global_order(shingled: DataFrame, candidates: DataFrame, threshold: Frac
     )
 
 
+def _tile(number: Column) -> Column:
+    return F.xxhash64("home", number)
+
+
 def _tiled(ordered: DataFrame, tile_sets: int, tile_shingles: int) -> DataFrame:
     """Cut each home into as many tiles as its sets and their shingles need."""
     load = F.greatest(F.count("*") / tile_sets, F.sum(F.size("shingles")) / tile_shingles)
     homes = ordered.groupBy("home").agg(F.ceil(load).alias("n_tiles"))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_tiles"))
-    return salted_lookup(ordered, homes, ["home"], "set_id").withColumn("tile", tile).drop("home", "n_tiles")
+    tile = _tile(F.pmod(F.xxhash64("set_id"), "n_tiles"))
+    return salted_lookup(ordered.drop("tile", "n_tiles"), homes, ["home"], "set_id").withColumn("tile", tile)
 
 
 def _meetings(tiled: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(tile, stored, probing)`` for each tile of each pair of tiles that may hold a similar pair of sets."""
+    """The pairs of tiles, ``stored`` and ``probing``, that may hold a similar pair of sets.
+
+    The tiles of a ``core`` are connected already. They take part as one, and so never meet each other.
+    """
     prefix = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(threshold) + 1).cast("int"))
+    parties = tiled.withColumn("party", F.nvl("core", "tile"))
     holders = materialize(
-        tiled.select("tile", "n_shingles", F.explode(prefix).alias("shingle"))
-        .groupBy("shingle", "tile")
-        .agg(F.count("*").alias("n_sets"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+        parties.select("party", "core", "n_shingles", F.explode(prefix).alias("shingle"))
+        .groupBy("shingle", "party")
+        .agg(*map(F.expr, ["count_if(core IS NULL) AS n_open", "min(n_shingles) AS low", "max(n_shingles) AS high"]))
     )
-    others = holders.selectExpr("shingle", "tile AS probing", "low AS other_low", "high AS other_high")
+    others = holders.selectExpr("shingle", "party AS other", "low AS other_low", "high AS other_high")
     may_match = F.expr(
-        "(tile < probing OR tile = probing AND n_sets > 1)"
+        "(party < other OR party = other AND n_open > 1)"
         f" AND least(high, other_high) * {threshold.denominator} >= greatest(low, other_low) * {threshold.numerator}"
     )
-    pairs = lookup(holders, others, ["shingle"], also=may_match).selectExpr("tile AS stored", "probing").distinct()
-    return pairs.withColumn("tile", F.explode(F.array_distinct(F.array("stored", "probing"))))
+    pairs = lookup(holders, others, ["shingle"], also=may_match).select("party", "other").distinct()
+    tiles = parties.select("party", "tile").distinct()
+    pairs = lookup(lookup(pairs, tiles.toDF("party", "stored"), ["party"]), tiles.toDF("other", "probing"), ["other"])
+    return pairs.select("stored", "probing")
 
 
 def _spanning_roots(is_linked: np.ndarray) -> np.ndarray:
@@ -177,9 +190,10 @@ def _join_tiles(sets: pa.Table, threshold: Fraction) -> pa.Table:
     tokens, sizes = list(Lists(ranks[numbers], shingles.offsets)), sets["n_shingles"].to_numpy()
 
     sides = [np.flatnonzero(sets["tile"].to_numpy() == sets[side].to_numpy()) for side in ("stored", "probing")]
-    stored, probing = (OrderedSets(Lists.of_arrays([tokens[row] for row in rows]), sizes[rows]) for rows in sides)
     is_linked = np.zeros((len(sets), len(sets)), bool)
-    is_linked[np.ix_(*sides)] = similar_pairs(stored, probing, len(ranks), threshold)
+    if all(map(len, sides)):
+        stored, probing = (OrderedSets(Lists.of_arrays([tokens[row] for row in rows]), sizes[rows]) for rows in sides)
+        is_linked[np.ix_(*sides)] = similar_pairs(stored, probing, len(ranks), threshold)
     is_linked |= is_linked.T
     np.fill_diagonal(is_linked, False)
 
@@ -187,26 +201,63 @@ def _join_tiles(sets: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": ids, "root": ids[_spanning_roots(is_linked)], "n_links": n_links}).filter(n_links > 0)
 
 
-def _link_forests(tiled: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_forests(tiled: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    guests = meetings.withColumn("tile", F.explode(F.array_distinct(F.array("stored", "probing"))))
     return (
-        lookup(tiled, _meetings(tiled, threshold), ["tile"])
+        lookup(tiled.drop("home", "core", "n_tiles"), guests, ["tile"])
         .repartition(shuffle_partitions(tiled.sparkSession), "stored", "probing")
         .groupBy("stored", "probing")
         .applyInArrow(lambda sets: _join_tiles(sets, threshold), "set_id long, root long, n_links long")
     )
 
 
+def _with_component(sets: DataFrame, forests: DataFrame) -> DataFrame:
+    edges = forests.selectExpr("0 AS scope", "set_id AS source", "root AS target")
+    return materialize(with_component(sets.selectExpr("*", "0 AS scope", "set_id AS node"), edges))
+
+
+def _cores(tiled: DataFrame, threshold: Fraction, min_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Connect the bulk of each crowded home in linear time: each of its tiles meets only itself and one other.
+
+    Returns the forests found, and the ``core`` of each set that they put into a group of at least ``min_sets``.
+    """
+    numbers = tiled.select("home", "n_tiles").distinct().selectExpr("home", "explode(sequence(0, n_tiles - 1)) AS own")
+    partners = numbers.selectExpr("*", "explode(array_distinct(array(own, own div 2))) AS other")
+    meetings = partners.select(_tile(F.col("own")).alias("stored"), _tile(F.col("other")).alias("probing"))
+    forests = materialize(_link_forests(tiled, meetings, threshold))
+    nodes = _with_component(forests.select("set_id").distinct(), forests)
+    large = nodes.groupBy("component").count().where(F.col("count") >= min_sets)
+    members = salted_lookup(nodes, large, ["component"], "set_id")
+    return forests, members.select("set_id", F.xxhash64("component").alias("core"))
+
+
+def _all_forests(
+    ordered: DataFrame, threshold: Fraction, tile_sets: int, tile_shingles: int, count_links: bool
+) -> DataFrame:
+    tiled = materialize(_tiled(ordered, tile_sets, tile_shingles).withColumn("core", F.lit(None).cast("long")))
+    crowded, found = tiled.where(F.col("n_tiles") > _FEW_TILES), []
+    if not (count_links or crowded.isEmpty()):
+        forests, cores = _cores(crowded, threshold, tile_sets)
+        moved = tiled.drop("core").join(cores, "set_id", "left").withColumn("home", F.nvl("core", "home"))
+        tiled, found = materialize(_tiled(materialize(moved), tile_sets, tile_shingles)), [forests]
+    return materialize(stack([*found, _link_forests(tiled, _meetings(tiled, threshold), threshold)]))
+
+
 def _linked_sets(forests: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(digest, component_id, group, n_near)`` for the sets that are linked to another set."""
     totals = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_near")).join(candidates, "set_id")
-    nodes = totals.selectExpr("0 AS scope", "set_id AS node", "digest", "first_doc", "n_near")
-    nodes = materialize(with_component(nodes, forests.selectExpr("0 AS scope", "set_id AS source", "root AS target")))
+    nodes = _with_component(totals.select("set_id", "digest", "first_doc", "n_near"), forests)
     names = nodes.groupBy("component").agg(F.min("first_doc").alias("component_id"), F.min("digest").alias("group"))
     return salted_lookup(nodes, names, ["component"], "node").select("digest", "component_id", "group", "n_near")
 
 
 def near_duplicate_components(
-    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, tile_sets: int = 1_000, tile_shingles: int = 600_000
+    docs: DataFrame,
+    n_words: int = 5,
+    threshold: float = 0.8,
+    tile_sets: int = 1_000,
+    tile_shingles: int = 600_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links, doc, group)`` for every row of ``docs(doc_id, text)``.
 
@@ -221,7 +272,9 @@ def near_duplicate_components(
     ``group`` still do. Other columns are ignored.
 
     Counting all links is quadratic in the size of a group of different, mutually similar texts. That work is
-    spread over tasks of two tiles each, of about ``tile_sets`` sets or ``tile_shingles`` shingles.
+    spread over tasks of two tiles each, of about ``tile_sets`` sets or ``tile_shingles`` shingles. Without
+    ``count_links`` there is no ``n_links``, and sets already known to be connected are not compared again: the
+    components are the same, but such a group takes linear time.
     """
     if n_words < 1 or not 0 < threshold <= 1:
         raise ValueError(f"Shingles of {n_words} words and a threshold of {threshold} define no join")
@@ -235,7 +288,7 @@ def near_duplicate_components(
     candidates = _possible_partners(docs, sets, n_words, exact)
     candidates = materialize(candidates.withColumn("set_id", F.monotonically_increasing_id()))
     ordered = materialize(_in_global_order(materialize(_with_shingles(candidates, docs, n_words)), candidates, exact))
-    forests = materialize(_link_forests(materialize(_tiled(ordered, tile_sets, tile_shingles)), exact))
+    forests = _all_forests(ordered, exact, tile_sets, tile_shingles, count_links)
 
     verdicts = (
         sets.where("n_shingles > 0")
@@ -247,7 +300,7 @@ def near_duplicate_components(
         "doc_id",
         "n_shingles",
         "nvl(first_doc, doc_id) AS component_id",
-        "nvl(n_links, 0) AS n_links",
+        *["nvl(n_links, 0) AS n_links"] * count_links,
         "struct(doc_id, text_hash) AS doc",
         "group",
     )
@@ -258,8 +311,8 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
 
     Null and wordless texts all stay. Null ids come last, and of a repeated row one stays.
     """
-    grouped = near_duplicate_components(docs, n_words, threshold)
-    linked = materialize(grouped.where("n_links > 0").select("doc", "group"))
+    grouped = near_duplicate_components(docs, n_words, threshold, count_links=False)
+    linked = materialize(grouped.where("group IS NOT NULL").select("doc", "group"))
     keepers = linked.groupBy("group").agg(F.expr("min(struct(doc.doc_id IS NULL, doc)).doc AS doc"))
     verdicts = materialize(linked.groupBy("doc").count().join(keepers, "doc", "left"))
     kept = attach(docs, document_key(), verdicts.where("group IS NULL OR count > 1").select("doc"), "doc", "anti")

@@ -6,7 +6,7 @@ Randomness comes from hashing a seed, never from ``rand()``, so a task that runs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHUFFLE_ROUNDS = 24
+_SHUFFLE_STEPS = 24
 
 
 def _uniform(*seed: Column) -> Column:
@@ -55,11 +55,11 @@ def multivariate_hypergeometric(counts: Column, n_all: Column, n_drawn: Column,
 def permuted(index: Column, size: Column, seed: Column) -> Column:
     """Where a random permutation of ``0 .. size - 1`` sends ``index``, without listing the permutation.
 
-    The swap-or-not shuffle of Hoang, Morris and Rogaway: each round pairs up all numbers and swaps half the pairs.
+    The swap-or-not shuffle of Hoang, Morris and Rogaway: each step pairs up all numbers and swaps half the pairs.
     """
 
-    def swap_or_not(value: Column, round_no: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(seed, round_no), size) - value, size)
-        return F.when(F.xxhash64(seed, round_no, F.greatest(value, partner)) < 0, partner).otherwise(value)
+    def swap_or_not(value: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(seed, step), size) - value, size)
+        return F.when(F.xxhash64(seed, step, F.greatest(value, partner)) < 0, partner).otherwise(value)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
