@@ -13,16 +13,18 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.llm.block_max_index import BlockMaxIndex
 from trophylake.llm.frames import materialize
-from trophylake.llm.words import Lists, bounded_slices, terms
+from trophylake.llm.words import Lists, bounded_slices, slices_by_size, terms
 from trophylake.operators.joins import salted_lookup
 
 _SLICES_PER_COUNT = 16
 _PIECES_PER_SHARD = 16
+_PARCEL_TERMS = 500_000
 _MERGE_FAN_IN = 64
 
 
@@ -60,6 +62,15 @@ def _weighted_queries(queries: DataFrame, statistics: DataFrame, n_docs: int) ->
     )
 
 
+def _pack_queries(batches: Iterable[pa.RecordBatch], parcel_terms: int) -> Iterator[pa.RecordBatch]:
+    """Every shard gets every query, so queries travel in parcels that spell out each of their terms only once."""
+    for batch in batches:
+        for queries in slices_by_size(batch, Lists.from_arrow(batch["terms"]).sizes, parcel_terms):
+            parcel = pa.BufferOutputStream()
+            pq.write_table(pa.table(queries), parcel, compression="zstd")
+            yield pa.record_batch({"parcel": [parcel.getvalue().to_pybytes()]})
+
+
 def _index_shard(docs: pa.Table, k1: float, b: float, mean_length: float) -> tuple[BlockMaxIndex, np.ndarray]:
     """The shard's index, and the id of each of its documents. Working arrays cover a few documents at a time."""
     # Documents of like length have like impacts, which keeps the block maxima tight.
@@ -75,17 +86,20 @@ def _index_shard(docs: pa.Table, k1: float, b: float, mean_length: float) -> tup
     return BlockMaxIndex(Lists.of_sizes(values, sizes), impacts, ids), ids
 
 
-def _search_shard(docs: pa.Table, queries: pa.Table, k: int, k1: float, b: float, mean_length: float) -> pa.Table:
-    doc_ids, scores = [], []
-    if len(docs) and len(queries):
+def _search_shard(docs: pa.Table, parcels: pa.Table, k: int, k1: float, b: float, mean_length: float) -> pa.Table:
+    query_ids, doc_ids, scores = [], [], []
+    if len(docs) and len(parcels):
         index, ids = _index_shard(docs, k1, b, mean_length)
-        for query_terms, weights in zip(Lists.from_arrow(queries["terms"]), Lists.from_arrow(queries["weights"])):
-            ranking = index.top_k(query_terms, weights, k)
-            doc_ids.append(ids[ranking.docs])
-            scores.append(ranking.scores)
+        for parcel in parcels["parcel"]:
+            queries = pq.ParquetFile(parcel.as_buffer()).read(use_threads=False)
+            query_ids += queries["query_id"].to_pylist()
+            for query_terms, weights in zip(Lists.from_arrow(queries["terms"]), Lists.from_arrow(queries["weights"])):
+                ranking = index.top_k(query_terms, weights, k)
+                doc_ids.append(ids[ranking.docs])
+                scores.append(ranking.scores)
     return pa.table(
         {
-            "query_id": queries["query_id"][: len(scores)],
+            "query_id": pa.array(query_ids, pa.int64()),
             "doc_ids": pa.array(doc_ids, pa.list_(pa.int64())),
             "scores": pa.array(scores, pa.list_(pa.float64())),
         }
@@ -140,7 +154,8 @@ def bm25_top_k(
     n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(length / task_terms))
     n_blocks = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 1) / task_terms)
     shards = docs.withColumn("shard", _one_of(n_shards, "doc_id")).withColumn("block", _each_of(n_blocks))
-    blocks = weighted.withColumn("shard", _each_of(n_shards)).withColumn("block", _one_of(n_blocks, "query_id"))
+    parcels = weighted.mapInArrow(partial(_pack_queries, parcel_terms=min(task_terms, _PARCEL_TERMS)), "parcel binary")
+    blocks = parcels.withColumn("shard", _each_of(n_shards)).withColumn("block", _one_of(n_blocks, "parcel"))
     search = partial(_search_shard, k=k, k1=k1, b=b, mean_length=length / max(n_docs, 1))
     found = (
         shards.groupBy("shard", "block")

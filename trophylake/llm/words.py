@@ -59,13 +59,16 @@ class Lists:
         return Lists(self.values[kept], np.concatenate([[0], np.cumsum(kept)])[self.offsets])
 
 
+def slices_by_size(batch: pa.RecordBatch, sizes: np.ndarray, total: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches whose ``sizes`` add up to about ``total``."""
+    _, starts = np.unique(np.cumsum(sizes, dtype=np.int64) // total, return_index=True)
+    return (batch.slice(start, end - start) for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+
 def bounded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about a megabyte of ``text``. No text is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts = np.unique(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES, return_index=True)
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from slices_by_size(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _SLICE_BYTES)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
