@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.llm.training import labelled_sample, logistic
+from trophylake.llm.words import bounded_slices
 
 # A long text would soon serve as its own dictionary, so texts are compressed in segments of at most this size.
 _SEGMENT_BYTES = 1024
@@ -74,9 +75,12 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good; 0 for a null, empty or blank one."""
-        encoded = _encoded(texts)
-        scores = logistic((self.dictionaries.evidence(encoded) * self.slopes).sum(axis=1) + self.intercept)
-        return scores * [bool(text.strip()) for text in encoded]
+        scores = [np.zeros(0)]
+        for batch in bounded_slices([pa.record_batch({"text": texts})]):
+            encoded = _encoded(batch["text"])
+            logits = (self.dictionaries.evidence(encoded) * self.slopes).sum(axis=1) + self.intercept
+            scores.append(logistic(logits) * [bool(text.strip()) for text in encoded])
+        return np.concatenate(scores)
 
 
 def _calibrate(evidence: np.ndarray, is_good: np.ndarray) -> tuple[np.ndarray, float]:
