@@ -3,8 +3,8 @@
 Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", score a document only if the
 maxima of the posting blocks around it add up to the k-th best score found so far. Here that test is put to
 all documents of the shard at once, as array arithmetic, in place of moving one cursor per term. Short
-lists are cheaper to read than to bound, so they are read. Long lists, which hold most postings, are
-known by their block maxima and opened only at the documents that pass.
+lists are cheaper to read than to bound, so they are read. Long lists, which hold most of a query's postings,
+are known by their block maxima and opened only at the documents that pass.
 """
 
 from typing import NamedTuple
@@ -17,9 +17,10 @@ from trophylake.llm.words import Lists, ranges
 # documents tie in whichever shards they lie.
 SCORE_UNIT = 2.0**-30
 
-_BLOCK_DOCS = 8
 # A list is long if it names more than this share of the shard's documents.
 _LONG_SHARE = 1 / 6
+_BLOCK_DOCS = 8
+_BLOCK_POSTINGS = 8
 
 
 class Ranking(NamedTuple):
@@ -28,9 +29,45 @@ class Ranking(NamedTuple):
     n_scored: int
 
 
-class BlockMaxIndex:
-    """Posting lists of ``(document, impact)``. Long lists are laid out by document, with a maximum per block."""
+class _ShortLists:
+    """Lists of ``(document, impact)``, padded to whole blocks because those are copied faster than postings."""
+
+    def __init__(self, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> None:
+        self._n_blocks = -(-sizes // _BLOCK_POSTINGS)
+        self._first_block = np.cumsum(self._n_blocks) - self._n_blocks
+        shape, slots = (self._n_blocks.sum(), _BLOCK_POSTINGS), ranges(self._first_block * _BLOCK_POSTINGS, sizes)
+        self._docs, self._impacts = np.zeros(shape, docs.dtype), np.zeros(shape)
+        self._docs.put(slots, docs)
+        self._impacts.put(slots, impacts)
+
+    def scores(self, lists: np.ndarray, weights: np.ndarray, n_docs: int) -> np.ndarray:
+        """What ``lists`` add to the score of every document."""
+        blocks = ranges(self._first_block[lists], self._n_blocks[lists])
+        shares = self._impacts.take(blocks, axis=0).ravel()
+        shares *= np.repeat(weights, self._n_blocks[lists] * _BLOCK_POSTINGS)
+        return np.bincount(self._docs.take(blocks, axis=0).ravel(), np.ceil(shares, out=shares), n_docs)
+
+
+class _LongLists:
+    """Lists that can be opened at any document, with their maximum for each block of documents."""
+
+    def __init__(self, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray, n_docs: int) -> None:
+        self._impacts = np.zeros((n_docs, len(sizes)))
+        self._impacts[docs, np.repeat(np.arange(len(sizes)), sizes)] = impacts
+        blocks = self._impacts.reshape(n_docs // _BLOCK_DOCS, _BLOCK_DOCS, len(sizes))
+        self._maxima = np.ascontiguousarray(blocks.max(axis=1).T, np.float32)
+
+    def bounds(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that ``lists`` can add to the score of each document, with room for all rounding."""
+        sums = (weights.astype(np.float32) @ self._maxima.take(lists, axis=0)).astype(float)
+        return np.repeat(sums * (1 + (len(lists) + 4) * 2.0**-23) + len(lists), _BLOCK_DOCS)
 
+    def scores(self, lists: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What ``lists`` add to the scores of ``docs``."""
+        return np.ceil(self._impacts.take(docs, axis=0).take(lists, axis=1) * weights).sum(axis=1)
+
+
+class BlockMaxIndex:
     def __init__(self, doc_terms: Lists, impacts: np.ndarray, tie_order: np.ndarray) -> None:
         """Index each document's distinct terms. Of equal scores, the lower ``tie_order`` ranks first."""
         self._tie_order = tie_order
@@ -39,16 +76,9 @@ class BlockMaxIndex:
         is_long = n_postings > _LONG_SHARE * len(doc_terms)
         by_term, in_long = np.argsort(doc_terms.values).astype(np.int32), np.repeat(is_long, n_postings)
         short, long, docs = by_term[~in_long], by_term[in_long], doc_terms.owners
-
-        self._short_sizes = np.where(is_long, 0, n_postings)
-        self._short_starts = np.cumsum(self._short_sizes) - self._short_sizes
-        self._short_docs, self._short_impacts = docs[short], impacts[short]
-
-        self._long_row = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        self._long_impacts = np.zeros((self._n_slots, is_long.sum()))
-        self._long_impacts[docs[long], np.repeat(self._long_row[is_long], n_postings[is_long])] = impacts[long]
-        blocks = self._long_impacts.reshape(self._n_slots // _BLOCK_DOCS, _BLOCK_DOCS, is_long.sum())
-        self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
+        self._short = _ShortLists(np.where(is_long, 0, n_postings), docs[short], impacts[short])
+        self._long = _LongLists(n_postings[is_long], docs[long], impacts[long], self._n_slots)
+        self._long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
 
     def top_k(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Ranking:
         """The ``k`` documents with the highest sum of weight times impact, among those that hold a term."""
@@ -56,35 +86,27 @@ class BlockMaxIndex:
         is_known = found < len(self._terms)
         is_known[is_known] = self._terms[found[is_known]] == terms[is_known]
         lists, weights = found[is_known], weights[is_known] / SCORE_UNIT
-        known_part = self._read_short_lists(lists, weights)
-
-        rows = self._long_row[lists]
-        rows, weights = rows[rows >= 0], weights[rows >= 0]
-        # Each share is rounded up by less than one unit; the second unit covers floating-point error.
-        bounds = known_part + np.repeat(weights @ self._block_maxima[rows] + 2 * len(rows), _BLOCK_DOCS)
-
-        pivots, best, scores = np.flatnonzero(bounds), np.zeros(0, np.intp), np.zeros(0)
-        n_scored, n_next = 0, 4 * k
-        while len(pivots):
-            # The most promising go first, so that the threshold rises early.
-            order = np.argpartition(-bounds[pivots], min(n_next, len(pivots) - 1))
-            docs, pivots = pivots[order[:n_next]], pivots[order[n_next:]]
-            full = known_part[docs] + self._read_long_lists(docs, rows, weights)
+        known_part = self._short.scores(lists, weights, self._n_slots)
+
+        numbers = self._long_number[lists]
+        lists, weights = numbers[numbers >= 0], weights[numbers >= 0]
+        bounds = known_part + self._long.bounds(lists, weights)
+
+        # The most promising documents go first, so that the threshold rises early.
+        docs, best, scores, n_scored = _promising(bounds, 4 * k), np.zeros(0, np.intp), np.zeros(0), 0
+        while len(docs):
+            full = known_part[docs] + self._long.scores(lists, weights, docs)
             best, scores = np.append(best, docs[full > 0]), np.append(scores, full[full > 0])
             top = np.lexsort((self._tie_order[best], -scores))[:k]
-            best, scores, n_scored, n_next = best[top], scores[top], n_scored + len(docs), 4 * n_next
-            if len(best) == k:
-                pivots = pivots[bounds[pivots] >= scores[-1]]
+            best, scores, n_scored, bounds[docs] = best[top], scores[top], n_scored + len(docs), 0
+            pivots = np.flatnonzero(bounds >= (scores[-1] if len(best) == k else 1))
+            docs = pivots[_promising(bounds[pivots], 4 * n_scored)]
         return Ranking(best, scores * SCORE_UNIT, n_scored)
 
-    def _read_short_lists(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the short ones among ``lists`` add to the score of every document."""
-        postings = ranges(self._short_starts[lists], self._short_sizes[lists])
-        shares = self._short_impacts.take(postings)
-        shares *= np.repeat(weights, self._short_sizes[lists])
-        return np.bincount(self._short_docs.take(postings), np.ceil(shares, out=shares), self._n_slots)
-
-    def _read_long_lists(self, docs: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the long lists ``rows`` add to the scores of ``docs``."""
-        impacts = self._long_impacts.take(docs[:, None] * self._long_impacts.shape[1] + rows)
-        return np.ceil(impacts * weights).sum(axis=1)
+
+def _promising(bounds: np.ndarray, n_wanted: int) -> np.ndarray:
+    """The places of the highest bound in each of ``n_wanted`` stretches, or all places if there are few."""
+    stretch = len(bounds) // n_wanted
+    if stretch < 2:
+        return np.arange(len(bounds))
+    return bounds[: stretch * n_wanted].reshape(n_wanted, stretch).argmax(axis=1) + stretch * np.arange(n_wanted)

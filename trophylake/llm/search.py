@@ -107,7 +107,7 @@ def _search_shard(docs: pa.Table, parcels: pa.Table, k: int, k1: float, b: float
 
 
 def _merge(found: DataFrame, n_shards: int, k: int) -> DataFrame:
-    """Merge the shards' rankings in rounds, so that no group holds more than a few dozen of them."""
+    """Merge the shards' rankings level by level, so that no group holds more than a few dozen of them."""
     rankings = found.selectExpr("query_id", "zip_with(scores, doc_ids, (s, d) -> (-s AS cost, d AS doc_id)) AS hits")
     n_groups = n_shards
     while n_groups > 1:
