@@ -39,7 +39,7 @@ def _in_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
     return dealt.select(*map(quoted_name, rows.columns))
 
 
-def _checksum(rows: DataFrame, columns: list[str]) -> Row:
+def _fingerprint(rows: DataFrame, columns: list[str]) -> Row:
     """The number of rows and a sum of their hashes that no order changes. Hashes skip nulls, so those are marked."""
     fields = [field for name in map(quoted_name, columns) for field in (F.isnull(name), F.col(name))]
     return rows.agg(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(38, 0)"))).first()
@@ -61,7 +61,7 @@ def compact_history(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) ->
     rows = old.withColumns({"month": F.expr(_LAYOUT.derived["month"]), LOAD_ID: F.lit(_COMPACTED)})
     dealt = _in_files(rows, rows_per_file)
     staged = warehouse.stage(entry.name, dealt, _LAYOUT, entry.loads, maxRecordsPerFile=2 * rows_per_file)
-    if _checksum(warehouse.read_staged(staged), old.columns) != _checksum(old, old.columns):
+    if _fingerprint(warehouse.read_staged(staged), old.columns) != _fingerprint(old, old.columns):
         raise RowsChangedError(f"{staged.location} differs from {entry.name}, which stays as it was")
     warehouse.publish_partitions(dataclasses.replace(staged, loaded_at=entry.loaded_at), scattered)
     return True
