@@ -71,3 +71,16 @@ def test_odd_rows_have_defined_results(spark):
 def test_long_single_lines_can_be_spared(spark):
     docs = [(doc_id, f"Number {doc_id}\n{prose(1, 80)}") for doc_id in (1, 2)]
     assert_rows(remove_repeated_chunks(corpus(spark, docs), passage_words=None).drop("removed_lines"), docs)
+
+
+def test_a_passage_of_a_few_lines_goes_whole_wherever_it_stands(spark):
+    shapes = [[26, 25], [1, 50], [30, 30, 2], [3, 70, 3], [20, 0, 20, 0, 0, 20], [8, 9, 8, 9, 8, 9], [12] * 15]
+    docs, expected = [], []
+    for number, shape in enumerate(shapes):
+        passage = [prose((number, line), size).replace(" ", " \t"[line % 2]) for line, size in enumerate(shape)]
+        for shift in range(8):
+            doc_id = len(docs)
+            before, after = lines(("before", doc_id), shift), lines(("after", doc_id), 7 - shift)
+            docs.append((doc_id, "\n".join([*before, *passage, *after])))
+            expected.append((doc_id, "\n".join([*before, *after])) if shift else docs[-1])
+    assert_rows(remove_repeated_chunks(corpus(spark, docs)).drop("removed_lines"), expected)

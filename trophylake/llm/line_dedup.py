@@ -6,6 +6,7 @@ and its chunks can be counted across the corpus.
 """
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from trophylake.operators.joins import salted_lookup
 from trophylake.operators.rows import select_once
 
 _ROLLING_LINES = 2
+# Enough for fifty words of wrapped prose. A passage of shorter lines has cuts of its own.
+_PASSAGE_LINES = 6
 
 
 def _rolling_hash(hashes: Column, line: Column) -> Column:
@@ -25,35 +28,59 @@ def _rolling_hash(hashes: Column, line: Column) -> Column:
     return reduce(lambda newer, older: newer.bitwiseXOR(older), rotated)
 
 
+def _span(first: Column, last: Column) -> Column:
+    """A run of lines as one number, because Spark finds repeats in an array of structs in quadratic time."""
+    return F.shiftleft(first.cast("long"), 32) + last
+
+
+def _passage_spans(sizes: Column, worded: Column, passage_words: int | None) -> Column:
+    """The shortest run of more than ``passage_words`` that starts at each ``worded`` line, and that ends there.
+
+    Together they cover every word of a longer passage without reaching out of it. ``sizes`` counts each line's words.
+    """
+
+    def from_each_line(step: int) -> Column:
+        def shortest(line: Column, number: Column) -> Column:
+            reached = [F.get(worded, number + step * n) for n in range(_PASSAGE_LINES)]
+            totals = accumulate(F.get(sizes, other) for other in reached)
+            spans = (_span(*(line, other)[::step]) for other in reached)
+            return F.coalesce(*(F.when(total > F.lit(passage_words), span) for total, span in zip(totals, spans)))
+
+        return F.transform(worded, shortest)
+
+    return F.array_compact(F.concat(from_each_line(1), from_each_line(-1)))
+
+
 def line_chunks(docs: DataFrame, passage_words: int | None = 50) -> DataFrame:
     """``(doc, first_line, n_lines, content)`` for every chunk of every text; lines count from 0.
 
     A chunk starts where the rolling hash is lower than on the lines before and after. Chunks thus have at
-    least two lines, unless the text has only one, and three on average. A line of more than ``passage_words``
-    words is a passage in itself and is listed as a chunk of its own as well.
+    least two lines, unless the text has only one, and three on average.
+
+    Where lines are long, a whole passage may lie across a single cut. So the shortest runs that hold more than
+    ``passage_words`` words in up to six lines, blank ones aside, are listed as chunks as well.
     """
-    lines, rolling, starts = F.col("lines"), F.col("rolling"), F.col("starts")
+    lines, rolling, starts, sizes = map(F.col, ("lines", "rolling", "starts", "sizes"))
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
     def starts_chunk(line: Column) -> Column:
         is_lowest = F.get(rolling, line) < F.least(F.get(rolling, line - 1), F.get(rolling, line + 1))
         return (line == 0) | (line.between(2, F.size(lines) - 2) & is_lowest)
 
-    def is_passage(line: Column) -> Column:
-        n_spaces = F.octet_length(lines[line]) - F.octet_length(F.replace(lines[line], F.lit(" ")))
-        return (F.size(lines) > 1) & (n_spaces >= F.lit(passage_words))
-
-    def chunk(first: Column, end: Column) -> Column:
-        content = F.array_join(F.transform(F.sequence(first, end - 1), lambda line: lines[line]), "\n")
-        return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), content.alias("content"))
+    def chunk(span: Column) -> Column:
+        first, last = F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int")
+        content = F.array_join(F.transform(F.sequence(first, last), lambda line: lines[line]), "\n")
+        return F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"), content.alias("content"))
 
     texts = select_once(docs.where("text IS NOT NULL"), doc=document_key(), lines=F.split("text", "\n"))
-    texts = select_once(texts, "*", hashes=F.transform(lines, lambda line: F.xxhash64(line)))
+    word_counts = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
+    texts = select_once(texts, "*", hashes=F.transform(lines, lambda line: F.xxhash64(line)), sizes=word_counts)
     texts = select_once(texts, "*", rolling=F.transform(numbers, lambda line: _rolling_hash(F.col("hashes"), line)))
-    texts = select_once(texts, "*", starts=F.filter(numbers, starts_chunk))
-    runs = F.transform(starts, lambda first, number: chunk(first, F.nvl(F.get(starts, number + 1), F.size(lines))))
-    passages = F.transform(F.filter(numbers, is_passage), lambda line: chunk(line, line + 1))
-    return texts.select("doc", F.inline(F.concat(runs, passages)))
+    worded = F.filter(numbers, lambda line: sizes[line] > 0)
+    texts = select_once(texts, "*", starts=F.filter(numbers, starts_chunk), worded=worded)
+    runs = F.transform(starts, lambda first, number: _span(first, F.nvl(F.get(starts, number + 1), F.size(lines)) - 1))
+    spans = F.array_union(runs, _passage_spans(sizes, F.col("worded"), passage_words))
+    return texts.select("doc", F.inline(F.transform(spans, chunk)))
 
 
 def _digest() -> Column:
