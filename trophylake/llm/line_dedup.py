@@ -8,17 +8,18 @@ and its chunks can be counted across the corpus.
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trophylake.llm.bloom import BloomFilter
 from trophylake.llm.frames import attach, document_key, materialize, unused_name
-from trophylake.operators.joins import salted_lookup
 from trophylake.operators.rows import select_once
+from trophylake.runtime import shuffle_partitions
 
 _ROLLING_LINES = 2
 # Enough for fifty words of wrapped prose. A passage of shorter lines has cuts of its own.
 _PASSAGE_LINES = 6
+_PARTS_PER_TASK = 4
 
 
 def _rolling_hash(hashes: Column, line: Column) -> Column:
@@ -87,6 +88,22 @@ def _digest() -> Column:
     return F.xxhash64("content")
 
 
+def _in_parts(chunks: DataFrame, counts: DataFrame) -> DataFrame:
+    """Deal the chunks of each ``digest`` into ``n_parts``, so that no ``part`` is more than a fraction of a task.
+
+    Only digests that need several parts are broadcast, and fewer than four per task can be that common.
+    """
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    n_parts = F.ceil(share * _PARTS_PER_TASK * shuffle_partitions(chunks.sparkSession))
+    common = counts.select("digest", n_parts.alias("n_parts")).where("n_parts > 1")
+    sized = chunks.join(F.broadcast(common), "digest", "left").fillna({"n_parts": 1})
+    return sized.withColumn("part", F.pmod(F.xxhash64("doc", "first_line", F.spark_partition_id()), "n_parts"))
+
+
+def _has_earlier_copy(*among: str) -> Column:
+    return F.rank().over(Window.partitionBy(*among, "content").orderBy("doc", "first_line")) > 1
+
+
 def repeated_chunks(docs: DataFrame, min_bytes: int = 40, passage_words: int | None = 50) -> DataFrame:
     """``(doc, first_line, n_lines)`` for every chunk that has the same bytes as an earlier one.
 
@@ -94,18 +111,26 @@ def repeated_chunks(docs: DataFrame, min_bytes: int = 40, passage_words: int | N
     count, nor does a single line that is no passage, with or without blank lines around it.
 
     Only hashes of all chunks are shuffled. Chunks whose hash repeats are then picked from a second scan
-    through a Bloom filter and joined on their content, salted where one is very common.
+    through a Bloom filter and shuffled once, by their content. The copies of a very common chunk are compared
+    in parts, and the earliest of each part with each other.
     """
     chunks = line_chunks(docs, passage_words).where(F.octet_length("content") >= min_bytes)
     repeated = materialize(chunks.groupBy(_digest().alias("digest")).count().where("count > 1"))
 
     is_run = F.col("content").rlike(r"\S[^\S\n]*+\n\s*+\S")
     is_passage = F.regexp_count("content", F.lit(r"\S+")) > F.lit(passage_words)
-    suspects = materialize(BloomFilter.of(repeated, "digest").possible_hits(chunks, _digest()))
-    place = F.struct("doc", "first_line")
-    originals = suspects.where(is_run | is_passage).groupBy("content").agg(F.min(place).alias("original"))
-    compared = salted_lookup(suspects, originals, ["content"], "struct(doc, first_line)")
-    return compared.where(place != F.col("original")).select("doc", "first_line", "n_lines")
+    suspects = BloomFilter.of(repeated, "digest").possible_hits(chunks, _digest())
+    suspects = select_once(suspects, "*", digest=_digest(), is_large=is_run | is_passage).where("is_large")
+
+    place = ["doc", "first_line", "n_lines"]
+    compared = materialize(
+        _in_parts(suspects, repeated)
+        .withColumn("is_copy", _has_earlier_copy("digest", "part"))
+        .where("is_copy OR n_parts > 1")
+        .selectExpr(*place, "is_copy", "if(is_copy, NULL, content) AS content")
+    )
+    earliest = compared.where("NOT is_copy").distinct().withColumn("is_copy", _has_earlier_copy())
+    return compared.union(earliest).where("is_copy").select(place)
 
 
 def remove_repeated_chunks(
