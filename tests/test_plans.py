@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import largest_task_share, physical_plan
+from tests.support import assert_matches_sql, largest_task_share, physical_plan, rows_of
 from trophylake.analytics import engagement, standings
 from trophylake.entities.unlocks import first_unlocks
 from trophylake.incremental.batches import delivery_batches
 from trophylake.operators.intervals import trailing_counts, validity_intervals
+from trophylake.plans.gold import gold_fact_achievement
 from trophylake.plans.silver import RULES
 from trophylake.quality import timeliness
 from trophylake.sources.exports import ACHIEVEMENTS, GAMES, HISTORY, LIBRARIES, PLAYERS
@@ -62,3 +64,15 @@ def test_the_versions_of_a_single_key_are_found_by_several_tasks(spark):
 def test_the_events_of_a_single_key_are_counted_by_several_tasks(spark):
     events = spark.range(50_000).selectExpr("1 AS key", "id * 7 AS second")
     assert largest_task_share(trailing_counts(events, ["key"], "second", 60).where("load > 0")) < 0.6
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_each_file_of_the_fact_holds_one_month_even_after_shuffled_joins(spark, small_landing):
+    fact = gold_fact_achievement(spark, small_landing)
+    assert_matches_sql(fact, small_landing, "gold_fact_achievement")
+    assert "EqualTo(date_acquired,2024-03-01)" in physical_plan(fact.where("date_acquired = DATE '2024-03-01'"))
+
+    stored = spark.table("gold.stored_fact_achievement")
+    files, months = zip(*rows_of(stored.select("_metadata.file_path", F.trunc("date_acquired", "month")).distinct()))
+    assert len(set(months)) > 12
+    assert len(set(files)) == len(files)

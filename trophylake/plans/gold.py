@@ -4,6 +4,7 @@ Numbering rows inside a view would sort a whole table for every reader. So each
 table, ``gold.stored_<view>``, that is keyed once per run. Keys shift from run to run, so a reader must never
 see two runs at once. Each run, a release, is therefore a partition of every stored table, and all views show
 the one that the view ``releases.current`` names. Changing that one view switches the whole star.
+Within a release the fact is stored by month, so a reader of some days skips the files of all other months.
 """
 
 import dataclasses
@@ -17,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.operators.joins import lookup
+from trophylake.operators.months import MONTH, month_sql, with_month
 from trophylake.operators.rows import literal_rows, stack
 from trophylake.operators.star import bridge, flatten, value_dimension
 from trophylake.plans import dimensions, facts
 from trophylake.plans.silver import RULES, Rule
 from trophylake.runtime import run_together
-from trophylake.sources.catalog import TableEntry, partition_values
+from trophylake.sources.catalog import Layout, TableEntry, partition_values
 from trophylake.sources.exports import ACHIEVEMENTS, EXPORTS, GAMES, HISTORY, LIBRARIES, PLAYERS, PRICES, Export
 from trophylake.sources.records import Records
 from trophylake.sources.warehouse import LOAD_ID, Warehouse, as_load
@@ -65,18 +67,20 @@ _FACT_INPUTS = (_NUMBERED_HISTORY, "dim_players", "dim_games", "dim_achievement"
 
 
 class _Step(NamedTuple):
-    """How a table is built: a function, and the tables that it takes."""
+    """How a table is built: a function, the tables that it takes, and how its rows are stored."""
 
     build: Callable[..., DataFrame]
     inputs: Sequence[Export | str]
+    layout: Layout = Layout()
 
     def run(self, read: Callable[..., DataFrame]) -> DataFrame:
         return self.build(*map(read, self.inputs))
 
 
 def _fact(numbered: DataFrame, *keyed: DataFrame) -> DataFrame:
-    # Keys ascend with the day, so readers that filter on either can skip most of every file.
-    return facts.unlock_fact(numbered, facts.Dimensions(*keyed)).sortWithinPartitions("fact_key")
+    # The writer needs this sort by month anyway. Keys ascend with the day, so filters on either skip row groups.
+    rows = facts.unlock_fact(numbered, facts.Dimensions(*keyed))
+    return with_month(rows, "date_acquired").sortWithinPartitions(MONTH, "fact_key")
 
 
 # First what gets keys, from silver tables.
@@ -91,7 +95,7 @@ _KEYED = {
 
 # Then what points to those keys, from the keyed tables.
 _LINKED = {
-    FACT: _Step(_fact, _FACT_INPUTS),
+    FACT: _Step(_fact, _FACT_INPUTS, Layout([MONTH], {MONTH: month_sql("date_acquired")})),
     **{each.bridge: _Step(each.build_bridge, ["dim_games", each.dimension]) for each in LISTS},
 }
 
@@ -127,7 +131,12 @@ def _view_query(view: str, source: str) -> str:
             f"LATERAL VIEW OUTER explode(array_distinct({each.column})) AS {each.value}" for each in LISTS
         )
         return f"SELECT {game_columns}, {values} FROM {source} {unnested}"
-    return f"SELECT {game_columns if view == 'dim_games' else '*'} FROM {source}"
+    columns = {"dim_games": game_columns, FACT: ", ".join(facts.FACT_COLUMNS)}
+    return f"SELECT {columns.get(view, '*')} FROM {source}"
+
+
+def _partitions_of(entry: TableEntry, release: str | None) -> dict[str, str]:
+    return {path: folder for path, folder in entry.partitions.items() if partition_values(path)[0] == release}
 
 
 def _steps(views: Collection[str]) -> tuple[list[str], list[str]]:
@@ -162,8 +171,7 @@ class StagedStar:
         def add_partition(staged: TableEntry) -> None:
             stored, entry = warehouse.entry(staged.name), as_load(staged, self.release_id)
             if not stored or stored.location != staged.location:
-                partitions = stored.partitions.items() if stored else ()
-                kept = {path: folder for path, folder in partitions if partition_values(path) == [shown]}
+                kept = _partitions_of(stored, shown) if stored else {}
                 warehouse.publish(dataclasses.replace(entry, partitions=kept | entry.partitions))
 
         run_together(warehouse.spark, add_partition, self.tables.values())
@@ -190,29 +198,29 @@ def _silver_versions(warehouse: Warehouse) -> list[str]:
 def is_star_current(warehouse: Warehouse) -> bool:
     """Whether the released star was built from the silver tables as they are now."""
     fact = warehouse.entry(_stored(FACT))
-    is_released = fact is not None and fact.partitions.get(f"{LOAD_ID}={current_release(warehouse)}") == fact.location
-    return is_released and fact.loads == _silver_versions(warehouse)
+    return fact is not None and fact.loads == [current_release(warehouse), *_silver_versions(warehouse)]
 
 
 def stage_star(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> StagedStar:
     """Build ``views`` and those they go with from the stored silver tables, beside the published star."""
     keyed_names, linked_names = _steps(views)
     staged: dict[str, TableEntry] = {}
-    sources = _silver_versions(warehouse)
+    release_id = uuid.uuid4().hex[:12]
+    loads = [release_id, *_silver_versions(warehouse)]
 
     def key(name: str) -> DataFrame:
         rows = _KEYED[name].run(lambda export: warehouse.table(export.silver))
         if name not in VIEWS:
             return rows
-        staged[name] = warehouse.stage(_stored(name), rows, loads=sources)
+        staged[name] = warehouse.stage(_stored(name), rows, loads=loads)
         return warehouse.read_staged(staged[name])
 
     def link(name: str) -> None:
-        staged[name] = warehouse.stage(_stored(name), _LINKED[name].run(keyed.get), loads=sources)
+        staged[name] = warehouse.stage(_stored(name), _LINKED[name].run(keyed.get), _LINKED[name].layout, loads)
 
     keyed = dict(zip(keyed_names, run_together(warehouse.spark, key, keyed_names), strict=True))
     run_together(warehouse.spark, link, linked_names)
-    return StagedStar(warehouse, staged, {*staged, *views}, uuid.uuid4().hex[:12])
+    return StagedStar(warehouse, staged, {*staged, *views}, release_id)
 
 
 def publish_star(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
@@ -245,7 +253,7 @@ def retire_other_releases(warehouse: Warehouse) -> None:
 
     def retire(name: str) -> None:
         entry = warehouse.entry(name)
-        if others := [path for path in entry.partitions if partition_values(path) != [release]]:
+        if others := entry.partitions.keys() - _partitions_of(entry, release):
             no_rows = warehouse.stage(name, warehouse.table(name).limit(0), entry.layout, entry.loads)
             warehouse.publish_partitions(no_rows, others)
 
