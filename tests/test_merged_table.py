@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan, rows_of
+from trophylake.incremental.price_versions import PriceVersionTable
 from trophylake.sources.event_log import DatedEventLog
+from trophylake.sources.exports import PRICES
 from trophylake.sources.merged_table import MergedTable
+from trophylake.sources.records import landed_schema
 from trophylake.sources.warehouse import Warehouse
 
 NAME = "scratch.visits"
@@ -60,9 +63,9 @@ def test_a_table_is_rewritten_only_in_the_months_that_change(spark, warehouse):
     assert_rows(open_table(spark, warehouse).rows(), rows_of(expected))
 
 
-def shuffles_stored_rows(plan):
+def shuffles_stored_rows(plan, name=NAME):
     """Whether the scan of the table feeds an exchange before it meets a join."""
-    steps = re.findall(rf"Join|Exchange|FileScan \w+ \S*{NAME}", plan)
+    steps = re.findall(rf"Join|Exchange|FileScan \w+ \S*{name}", plan)
     return any(above == "Exchange" and step.startswith("FileScan") for above, step in pairwise(steps))
 
 
@@ -78,6 +81,24 @@ def test_a_merge_shuffles_no_stored_row(spark, warehouse, configure, written_pla
     assert shuffles_stored_rows(physical_plan(table.rows().join(visits(spark, (2, 2, 1)), "n")))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_late_price_is_merged_without_shuffling_the_log(spark, warehouse, written_plans):
+    table = PriceVersionTable(warehouse)
+    steady = [(game, "10", month) for game in "12" for month in (1, 3, 5)]
+    for batch_id, batch in enumerate([steady, [("1", "8", 2), ("2", "9", 6)]], start=1):
+        records = [(game, usd, None, None, f"2024-{n}", "xbox", date(2024, 7, batch_id)) for game, usd, n in batch]
+        written_plans.clear()
+        table.apply(batch_id, frame(spark, landed_schema(PRICES), records))
+    reading = [plan for plan in written_plans if table.log.name in plan]
+    assert any("GreaterThanOrEqual(month_no,202402)" in plan and "Bucketed: true" in plan for plan in reading)
+    without_batch = [re.sub(r"FileScan .*\(load_id#\d+ = 2\).*", "Join", plan) for plan in reading]
+    assert not any(shuffles_stored_rows(plan, table.log.name) for plan in without_batch)
+    assert_rows(
+        table.rows().selectExpr("gameid", "int(price)", "month(start_date)"),
+        [(1, 10, 1), (1, 8, 2), (1, 10, 3), (2, 10, 1), (2, 9, 6)],
+    )
+
+
 def test_a_batch_reads_only_its_own_months_of_a_dated_log(spark, warehouse):
     log = DatedEventLog(warehouse, "scratch.events", "day")
     log.add(1, visits(spark, (1, 1, 1), (2, 2, 1)))

@@ -10,6 +10,7 @@ from trophylake.entities.prices import STAR_CURRENCY, dollar_snapshots, versions
 from trophylake.entities.reader import PRICE_VERSIONS_TABLE
 from trophylake.incremental.batches import BACKFILL, deliver, delivery_batches
 from trophylake.operators.joins import lookup
+from trophylake.operators.months import MONTH, month_sql, months_of, with_month
 from trophylake.runtime import checkpoint
 from trophylake.sources.event_log import BATCH_ID, EventLog
 from trophylake.sources.ledger import Ledger
@@ -24,31 +25,39 @@ class PriceVersionTable:
     A late snapshot can split a version, and only the snapshots that repeated the old price tell when
     it returned. So snapshots are kept in an append-only table. A game is redone from the earliest day
     that the batch reports for it; before that day its stored versions stand in for their snapshots.
+    The log is bucketed by game and month, so a hot game is split and only the months to be redone are shuffled.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.log = EventLog(warehouse, "silver.price_snapshots")
+        self.log = EventLog(warehouse, "silver.price_snapshots", [*GAME, MONTH])
         self.table = MergedTable(warehouse, PRICE_VERSIONS_TABLE, GAME, "start_date")
         self.ledger = Ledger(warehouse, PRICE_VERSIONS_TABLE)
 
     def apply(self, batch_id: int, prices: DataFrame) -> None:
-        arrived = self.log.add(batch_id, dollar_snapshots(prices).distinct())
-        snapshots = self.log.rows().drop(BATCH_ID)
+        arrived = self.log.add(batch_id, with_month(dollar_snapshots(prices).distinct(), "seen_on"))
+        snapshots = self.log.rows().drop(BATCH_ID, MONTH)
         touched = arrived.groupBy(*GAME).agg(F.min("seen_on").alias("redo_from"))
         if self.table.exists():
             stored = self.table.rows_of(touched).withColumnRenamed("start_date", "seen_on").drop("end_date")
             settled = lookup(stored, touched, GAME, "semi", also=F.expr("seen_on < redo_from"))
-            recent = snapshots.where(F.col("seen_on") >= arrived.agg(F.min("seen_on")).scalar())
+            recent = self._reopened_months(touched, min(months_of(arrived), default=None))
             unsettled = lookup(recent, touched, GAME, "semi", also=F.expr("seen_on >= redo_from"))
             snapshots = settled.unionByName(unsettled)
         self.table.replace_keys(touched.select(*GAME), versions_of(snapshots).drop("previous"))
 
+    def _reopened_months(self, touched: DataFrame, first_month: int | None) -> DataFrame:
+        """Each game's snapshots from the month of its own ``redo_from`` on, which is never before ``first_month``."""
+        is_recent = F.col(MONTH) >= F.lit(first_month)
+        months = F.lit(months_of(self.log.rows().where(is_recent))).cast("array<int>")
+        reopened = touched.withColumn(MONTH, F.explode(months)).where(f"{MONTH} >= {month_sql('redo_from')}")
+        return self.log.rows_of(reopened).where(is_recent).drop(BATCH_ID, MONTH)
+
     def retract(self, day: date, prices: DataFrame) -> None:
         """Forget the snapshots delivered on ``day``, and redo the games that they name in ``prices``."""
         is_withdrawn = F.col("delivered_on") == day
         self.log.warehouse.remove_rows(self.log.name, lambda rows: rows.withColumn("is_removed", is_withdrawn))
         games = dollar_snapshots(prices.where(is_withdrawn)).select(*GAME).distinct()
-        snapshots = lookup(self.log.rows().drop(BATCH_ID), games, GAME, "semi")
+        snapshots = lookup(self.log.rows().drop(BATCH_ID, MONTH), games, GAME, "semi")
         self.table.replace_keys(games, versions_of(snapshots).drop("previous"))
 
     def rows(self) -> DataFrame:
