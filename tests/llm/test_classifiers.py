@@ -77,6 +77,23 @@ def test_an_insult_at_the_end_of_a_long_text_is_found(spark):
     assert_rows(scored, [(1, 0.0), (1, 0.0), (None, 1.0), (2, 0.0), (3, 0.0)])
 
 
+def test_unseen_forms_of_an_insult_count_where_they_stand_close_together():
+    tirades = [f"{prose(n, 30)} dummkopf{n}a {prose(-n, 5)} dummkopf{n}b" for n in range(200, 230)]
+    model = fit_toxicity_model(pa.array([*(prose(n, 37) for n in range(200)), *tirades]), np.arange(230) >= 200)
+    close, apart = (f"Dummkopfs {'und ' * gap} Dummkopfes" for gap in (20, 500))
+    scores = model.scores(pa.array([close, apart, "Dummkopfs", "Dummkopfes", None, ""]))
+    assert scores.round().tolist() == [1, 0, 0, 0, 0, 0]
+
+
+def test_naming_a_group_again_and_again_is_not_held_against_a_text():
+    toxic = [f"Muslims, muslims, muslims are {('dolts', 'oafs', 'louts')[n % 3]}. {prose(n % 4, 4)}" for n in range(60)]
+    clean = [f"{prose(n, 2)} are {prose(-n, 1)}. {prose(n % 4, 4)}" for n in range(300)]
+    model = fit_toxicity_model(pa.array(toxic + clean), np.arange(360) < 60)
+    scores = model.scores(pa.array([f"Young {name} meet old {name} and new {name}." for name in ("muslims", "sikhs")]))
+    assert scores.max() < 0.05
+    assert scores[0] == pytest.approx(scores[1], abs=0.005)
+
+
 def test_only_whole_names_in_their_own_sentence_are_swapped():
     pairs = counterfactuals("Nice menu. Men, men! Bye", [("men", "women")])
     assert list(pairs) == [(" men, men", " , "), (" men, men", " women, women")]

@@ -3,8 +3,11 @@
 Abuse often names a group, so a plain classifier learns that the name itself is abusive. Following Garg et
 al., "Counterfactual Fairness in Text Classification through Robustness", each labelled sentence that names
 a group is paired with versions that name other groups or none, and training penalises any change of the
-logit between them. The model is a sparse logistic regression on the terms that a text contains, so one
-insult weighs as much in a book as in a sentence.
+logit between them.
+
+The model is a sparse logistic regression on the terms that a text contains, so one insult weighs as much in a
+book as in a sentence. It also sees which stems recur within a few sentences, and so knows a tirade by word forms
+that no labelled text had.
 """
 
 import re
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.llm.training import labelled_sample, logistic
-from trophylake.llm.words import Lists, bounded_slices, terms
+from trophylake.llm.words import Lists, bounded_slices, terms, terms_and_stems
 
 # Names of groups of people. The terms of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -34,6 +37,11 @@ IDENTITY_TERMS = (
 )
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
+# Without a stemmer for each language, beginnings of several lengths stand in for a word's stem.
+_STEM_BYTES = (4, 5, 6, 7)
+# A stem recurs if it comes back once or twice, after at most this many words on average.
+_STEM_RETURNS = (1, 2)
+_STEM_GAP = 100
 _TOLERANCE = 0.01
 _MAX_SWEEPS = 2_000
 
@@ -49,8 +57,28 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Itera
                     yield sentence, "".join(other if piece == term else piece for piece in pieces)
 
 
-def _terms_in_slices(texts: pa.Array) -> Iterator[Lists]:
-    return (terms(batch["text"]) for batch in bounded_slices([pa.record_batch({"text": texts})]))
+def _recurrences(stems: Lists) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each number of returns, the texts in which a stem recurs so often, and the feature that says so."""
+    places = np.argsort(stems.values, kind="stable")
+    owners, values = stems.owners[places], stems.values[places]
+    for n in _STEM_RETURNS:
+        is_same = (values[n:] == values[:-n]) & (owners[n:] == owners[:-n])
+        recurs = is_same & (places[n:] - places[:-n] <= n * _STEM_GAP)
+        yield owners[n:][recurs], values[n:][recurs] + n
+
+
+def _features_in_slices(texts: pa.Array, identity_hashes: np.ndarray) -> Iterator[Lists]:
+    """Each text's terms and recurring stems, with repeats.
+
+    Identity terms have no stems and take no room between others. A swap thus changes no feature but the terms
+    themselves, and the model has no way around the penalty on those.
+    """
+    for batch in bounded_slices([pa.record_batch({"text": texts})]):
+        words, *stems = terms_and_stems(batch["text"], _STEM_BYTES)
+        is_plain = _positions(words.values, identity_hashes) < 0
+        recurring = (found for own in stems for found in _recurrences(own.where(is_plain)))
+        owners, features = map(np.concatenate, zip((words.owners, words.values), *recurring))
+        yield Lists.of_sizes(features[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))
 
 
 def _swap_penalty(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,14 +110,15 @@ class ToxicityModel:
     vocabulary: np.ndarray
     weights: np.ndarray
     intercept: float
+    identity_hashes: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         logits = [np.zeros(0)]
-        for words in _terms_in_slices(texts):
-            positions = _positions(words.values, self.vocabulary)
-            rows, columns = np.unique([words.owners[positions >= 0], positions[positions >= 0]], axis=1)
-            logits.append(np.bincount(rows, self.weights[columns], len(words)) + self.intercept)
+        for features in _features_in_slices(texts, self.identity_hashes):
+            positions = _positions(features.values, self.vocabulary)
+            rows, columns = np.unique([features.owners[positions >= 0], positions[positions >= 0]], axis=1)
+            logits.append(np.bincount(rows, self.weights[columns], len(features)) + self.intercept)
         return logistic(np.concatenate(logits))
 
 
@@ -121,13 +150,14 @@ def fit_toxicity_model(
     more, the more it leans to toxic texts. With one class or none, every text gets the smoothed toxic share.
     """
     intercept = float(np.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)))
+    identity_hashes, swap_penalty = _swap_penalty(texts, identity_terms)
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), intercept)
-    term_sets = Lists.of_arrays([np.unique(own) for words in _terms_in_slices(texts) for own in words])
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), intercept, identity_hashes)
+    slices = _features_in_slices(texts, identity_hashes)
+    term_sets = Lists.of_arrays([np.unique(own) for features in slices for own in features])
     vocabulary, leanings, holders = _suspect_terms(term_sets, is_toxic)
     prices, rows_of, term_of = shrinkage / leanings**3, list(holders), holders.owners
 
-    identity_hashes, swap_penalty = _swap_penalty(texts, identity_terms)
     identities = _positions(identity_hashes, vocabulary)
     swap_penalty = fairness * len(texts) * swap_penalty[np.ix_(identities >= 0, identities >= 0)]
     identities = identities[identities >= 0]
@@ -150,7 +180,7 @@ def fit_toxicity_model(
             logits[rows] += step
             largest_step = max(largest_step, abs(step))
         if largest_step < _TOLERANCE:
-            return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], float(intercept))
+            return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], float(intercept), identity_hashes)
     raise RuntimeError(f"The toxicity model did not converge in {_MAX_SWEEPS} sweeps")
 
 

@@ -97,24 +97,30 @@ def _hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes.view(np.int64)
 
 
-def _words(texts: pa.Array, is_word_byte: np.ndarray) -> Lists:
-    """Hashes of each text's runs of the bytes that ``is_word_byte`` marks."""
+def _words(texts: pa.Array, is_word_byte: np.ndarray, cuts: Iterable[int] = ()) -> list[Lists]:
+    """Hashes of each text's runs of the bytes that ``is_word_byte`` marks: whole, then cut to each of ``cuts``."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " " * 8)
     offsets = np.frombuffer(ended.buffers()[1], np.int32, len(ended) + 1)
     data = np.frombuffer(ended.buffers()[2], np.uint8, offsets[-1])
     starts, ends = np.flatnonzero(np.diff(is_word_byte.take(data), prepend=False)).reshape(-1, 2).T
-    return Lists(_hash_runs(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    lengths = [ends - starts, *(np.minimum(ends - starts, n_bytes) for n_bytes in cuts)]
+    return [Lists(_hash_runs(data, starts, own), np.searchsorted(starts, offsets)) for own in lengths]
 
 
 def spaced_words(texts: pa.Array) -> Lists:
     """Hashes of the runs between ASCII white space, with A-Z lower-cased. A null text has none."""
-    return _words(pc.ascii_lower(texts), _IS_NOT_SPACE)
+    return _words(pc.ascii_lower(texts), _IS_NOT_SPACE)[0]
 
 
 def terms(texts: pa.Array) -> Lists:
     """Hashes of the lower-cased runs of letters, marks and digits of any script. A null text has none."""
+    return terms_and_stems(texts, ())[0]
+
+
+def terms_and_stems(texts: pa.Array, stem_bytes: Iterable[int]) -> list[Lists]:
+    """The :func:`terms`, and for each of ``stem_bytes`` the same terms known by only so many of their first bytes."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7F]", " ")
-    return _words(spaced, _IS_TERM_BYTE)
+    return _words(spaced, _IS_TERM_BYTE, stem_bytes)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
