@@ -84,6 +84,31 @@ def test_edited_items_are_found_and_a_shared_template_is_not_enough(spark):
     assert min(similarities.values()) == pytest.approx(51 / 56)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 2_000_000])
+def test_every_edited_copy_that_reaches_the_threshold_is_found_at_every_offset(spark, max_broadcast_rows):
+    def shingles(own):
+        return {tuple(own[at : at + 5]) for at in range(len(own) - 4)}
+
+    # The items and their corrupted copies are made up for the test. No two items share a word, so weights are equal.
+    benchmark = {length: [f"{word}{length}" for word in words(length, length)] for length in range(29, 51)}
+    benchmark[60] = words("refrain", 20) * 3
+    docs, expected = [], []
+    for (length, item), offset in product(benchmark.items(), range(11)):
+        half, wanted = length // 2, shingles(item)
+        copies = [[*item[:at], "swapped", *item[at + 1 :]] for at in range(length)]
+        copies += [[*item[:half], "added", *item[half:]], item[:half] + item[half + 1 :], item[half:] + item[:half]]
+        for copy in [*copies, item[3:], item[:half] * 2]:
+            text = [*words(offset, offset), *copy, *words(length, offset % 3)]
+            best = max(len(wanted & shingles(text[at : at + length])) for at in range(offset + 4)) / len(wanted)
+            expected += [(len(docs), length, best)] if best >= 0.8 else []
+            docs.append((len(docs), " ".join(text)))
+    asked = items(spark, [(length, " ".join(own)) for length, own in benchmark.items()])
+    leaks = find_leaks(corpus(spark, docs), asked, max_broadcast_rows=max_broadcast_rows)
+    found = rows_of(leaks.groupBy("doc.doc_id", "item_id").max("similarity"))
+    assert len(found) == len(expected) < len(docs)
+    assert sorted(found) == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     item, long = prose("item", 20), prose("long", 100_000)
     asked = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, "an")]

@@ -1,25 +1,17 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
-Documents are read through sliding windows nearly as long as the items. A window whose SimHash lies within a
-few bits of that of an item's window says where the item would begin, and the item's whole length is then
-compared there, shingle by shingle.
-
-Items of like length share a window size. Documents are read with a stride, but items at every offset and
-``width + stride`` never exceeds their length, so a verbatim copy always meets an equal fingerprint.
+A passage resembles an item by the shingles that they share. So the shingle at every word of every document is
+looked up in the benchmark, and a running sum over the hits scores the passages at all offsets at once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trophylake.llm.bloom import BloomFilter
 from trophylake.llm.frames import attach, document_key, materialize
-from trophylake.llm.simhash import MAX_WIDTH, HammingBlocks, with_simhash
-from trophylake.operators.joins import lookup
+from trophylake.operators.joins import lookup, salted_lookup
 from trophylake.operators.rows import select_once
 
-# Window widths in words, widest first, with the strides at which documents are read.
-_STRIDES = {MAX_WIDTH: 10, 23: 8, 15: 5, 11: 3, 7: 3, 5: 2, 3: 1, 1: 1}
-
 # The benchmark's tables are broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -28,80 +20,95 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(words: Column, n_words: int) -> Column:
-    """The distinct runs of ``n_words``, or all words as one if there are fewer."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - n_words, F.lit(0)))
-    return F.array_distinct(
-        F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + n) for n in range(n_words))))
+def _shingles(texts: DataFrame) -> DataFrame:
+    """Replace ``words`` by a row for each run of ``width`` of them: the word it begins ``at``, and the ``shingle``."""
+    return (
+        texts.where("size(words) >= width")
+        .withColumn("at", F.expr("explode(sequence(0, size(words) - width))"))
+        .withColumn("shingle", F.expr("concat_ws(' ', slice(words, at + 1, width))"))
+        .drop("words")
     )
 
 
-def _window_fingerprints(texts: DataFrame, key: str, sizes: Column, max_width: int) -> DataFrame:
-    """``(key, width, start, fingerprint)`` for the windows of each ``(width, stride)`` in ``sizes`` over ``words``.
+def _items(benchmark: DataFrame, min_words: int, shingle_words: int) -> DataFrame:
+    """Each distinct item with a number of its own, its ``words`` and the ``width`` of its shingles."""
+    items = select_once(benchmark, "item_id", words=_words()).where(F.size("words") >= max(min_words, 2)).distinct()
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    return items.withColumns({"item": F.monotonically_increasing_id(), "item_words": F.size("words"), "width": width})
 
-    A short word is hashed together with the next, or all windows with a few "the" in them would look alike.
-    No window therefore includes a text's last word.
-    """
-    hashes = F.expr("transform(words, (word, n) -> xxhash64(word, if(length(word) <= 3, get(words, n + 1), NULL)))")
-    windows = (
-        select_once(texts, key, sizes=sizes, hashes=hashes)
-        .select(key, "hashes", F.inline("sizes"))
-        .where("size(hashes) > width")
-        .selectExpr(key, "hashes", "width", "explode(sequence(0, size(hashes) - width - 1, stride)) AS start")
-    )
-    return with_simhash(windows, max_width)
 
+def _shingle_weights(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles, with their last ``offset`` and a ``weight`` that falls as more items have them.
 
-def _size(width: Column | int, stride: int) -> Column:
-    return F.struct(F.lit(width).alias("width"), F.lit(stride).alias("stride"))
+    ``ceiling`` is the similarity of a passage that holds this shingle and all lighter ones. Weights are whole
+    numbers, so that their sums don't depend on the order of rows.
+    """
+    shingles = _shingles(items).groupBy("item", "item_id", "item_words", "width", "shingle")
+    shingles = shingles.agg(F.max("at").alias("offset"))
+    weight = F.ceil(1_000_000 * F.log1p(items.count() / F.count("*")))
+    weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
+    item = Window.partitionBy("item")
+    ceiling = F.sum("weight").over(item.orderBy("weight", "offset")) / F.col("item_weight")
+    return weighted.withColumn("item_weight", F.sum("weight").over(item)).withColumn("ceiling", ceiling)
 
 
-def _items(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """Each distinct item with a number of its own, its ``words`` and the ``width`` of its windows."""
-    items = select_once(benchmark, "item_id", words=_words()).where(F.size("words") >= max(min_words, 2)).distinct()
-    width = F.coalesce(*(F.when(F.size("words") >= width + stride, width) for width, stride in _STRIDES.items()))
-    return items.withColumns({"item": F.monotonically_increasing_id(), "width": width})
+def _hits(docs: DataFrame, weights: DataFrame, is_small: bool) -> DataFrame:
+    """``(doc, doc_words, at, shingle)`` wherever a document holds a shingle of the benchmark."""
+    widths = sorted(width for (width,) in weights.select("width").distinct().collect())
+    texts = select_once(docs, doc=document_key(), words=_words()).withColumn("doc_words", F.size("words"))
+    shingles = _shingles(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))).drop("width")
+    wanted = weights.select("shingle").distinct()
+    if is_small:
+        return shingles.join(F.broadcast(wanted), "shingle", "semi").distinct()
+    suspects = materialize(BloomFilter.of(wanted, "shingle").possible_hits(shingles, F.col("shingle")))
+    return salted_lookup(suspects, wanted, ["shingle"], how="semi").distinct()
 
 
-def _candidates(docs: DataFrame, items: DataFrame, blocks: HammingBlocks, max_broadcast_rows: int) -> DataFrame:
-    """Per ``doc``, the distinct ``places`` at which fingerprints suggest that an item begins."""
-    widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [MAX_WIDTH]
-    keyed = items.withColumn("of", F.struct("item", F.size("words").alias("n_words")))
-    wanted = materialize(_window_fingerprints(keyed, "of", F.array(_size(F.col("width"), 1)), widths[-1]))
-    wanted = wanted.selectExpr("of.*", "width AS item_width", "start AS offset", "fingerprint")
+def _matches(hits: DataFrame, weights: DataFrame, threshold: float, is_small: bool) -> DataFrame:
+    """The ``hits`` with their weights in each item that their document may hold.
 
-    texts = select_once(docs, doc=document_key(), words=_words())
-    windows = _window_fingerprints(texts, "doc", F.array(*(_size(n, _STRIDES[n]) for n in widths)), widths[-1])
-    return (
-        blocks.join(windows, wanted, wanted.count() * blocks.keys_per_fingerprint <= max_broadcast_rows)
-        .where("width = item_width")
-        .selectExpr("doc", "item", "start - offset AS start", "n_words")
-        .distinct()
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("item", "start", "n_words")).alias("places"))
-    )
+    A passage can't score above the ``ceiling`` of its heaviest shingle. So a template that can't reach
+    ``threshold`` alone doesn't pair a document with all the items that share it.
+    """
 
+    def joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        return rows.join(F.broadcast(table), key) if is_small else salted_lookup(rows, table, [key])
 
-def _shingle_weights(items: DataFrame, n_words: int) -> DataFrame:
-    """``(item, shingle, weight, item_weight)``. A shingle weighs less, the more items have it.
+    telling = weights.where(F.col("ceiling") >= threshold).select("shingle", "item")
+    candidates = joined(hits, telling, "shingle").select("doc", "item").distinct()
+    return lookup(joined(candidates, weights, "item"), hits, ["doc", "shingle"])
 
-    Weights are whole numbers, so that their sums don't depend on the order of rows.
-    """
-    shingles = items.select("item", F.explode(_shingles(F.col("words"), n_words)).alias("shingle"))
-    weight = F.ceil(1_000_000 * F.log1p(items.count() / F.count("*")))
-    weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
-    return lookup(weighted, weighted.groupBy("item").agg(F.sum("weight").alias("item_weight")), ["item"])
 
+def _best_places(matches: DataFrame) -> DataFrame:
+    """The passages of an item's length that score higher than those just before and after them.
 
-def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``words`` at each candidate place. Only documents that pass a Bloom filter are shuffled for this."""
-    suspects = BloomFilter.of(candidates, "doc").possible_hits(docs.select("doc_id", "text"), document_key())
-    texts = select_once(attach(suspects, document_key(), candidates, "doc", "inner"), "*", words=_words())
-    passages = F.expr(
-        "transform(places, at -> struct(at.item, greatest(at.start, 0) AS first_word, transform("
-        "sequence(greatest(at.start, 0), least(at.start + at.n_words, size(words)) - 1), n -> words[n]) AS words))"
+    A hit counts for the passages that hold it but not the same shingle's hit before. Their starts form a range,
+    so its weight is added at one ``start`` and taken off at another. Of equally good neighbours, the one that
+    lines up best with the item is chosen.
+    """
+    pair = ["doc", "item", "item_id", "doc_words", "item_words", "item_weight"]
+    before = F.lag("at", 1, -1).over(Window.partitionBy("doc", "item", "offset").orderBy("at"))
+    ends = (
+        "stack(2, greatest(before + 1, at + width - item_words), weight, int(NULL), at + 1, -weight, at - offset)"
+        " AS (start, change, lined_up)"
+    )
+    along = Window.partitionBy("doc", "item").orderBy("start")
+    scores = {
+        "similarity": F.sum("change").over(along) / F.col("item_weight"),
+        "is_peak": (F.col("change") > 0) & (F.lead("change").over(along) < 0),
+        "first_word": F.greatest("start", F.lead("lined_up").over(along)),
+    }
+    return (
+        matches.withColumn("before", before)
+        .selectExpr(*pair, ends)
+        .groupBy(*pair, "start")
+        .agg(F.sum("change").alias("change"), F.max("lined_up").alias("lined_up"))
+        .where("change != 0")
+        .withColumns(scores)
+        .where("is_peak")
+        .withColumn("n_words", F.expr("least(item_words, doc_words - first_word)"))
+        .select("doc", "item_id", "first_word", "n_words", "similarity")
     )
-    return select_once(texts, doc=document_key(), passages=passages).select("doc", F.inline("passages"))
 
 
 def find_leaks(
@@ -109,8 +116,7 @@ def find_leaks(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 7,
-    n_blocks: int = 4,
+    *,
     min_words: int = 5,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -119,30 +125,17 @@ def find_leaks(
     Words are the lower-cased runs of letters and digits, counted from 0, so case, punctuation and line breaks
     don't hide an item. ``similarity`` is the share of the item's shingles that the passage of its length holds,
     each weighted by its rarity in the benchmark, so that a template which many items share counts for little.
-    It must reach ``threshold``. Every verbatim copy is found. An edited one is if one of its windows stays
-    within ``radius`` bits, and may be reported at neighbouring places.
+    Every copy that reaches a positive ``threshold`` is found, however it was edited and wherever it stands.
+    An edited one may be reported at several nearby places.
 
     Null and wordless texts match nothing. Nor do items of fewer than ``min_words``, or of one, which clean
     texts hold by chance. Repeated rows count once, equal items under different ids are each reported, null
     ids are carried along and other columns are ignored.
     """
-    items = materialize(_items(benchmark, min_words))
-    candidates = materialize(_candidates(docs, items, HammingBlocks(radius, n_blocks), max_broadcast_rows))
-    weights = materialize(lookup(_shingle_weights(items, shingle_words), items.select("item", "item_id"), ["item"]))
-
-    found = _passages(docs, candidates).withColumn("n_words", F.size("words"))
-    found = found.withColumn("shingle", F.explode(_shingles(F.col("words"), shingle_words))).drop("words")
-    keys = ["item", "shingle"]
+    weights = materialize(_shingle_weights(materialize(_items(benchmark, min_words, shingle_words))))
     is_small = weights.count() <= max_broadcast_rows
-    return (
-        (found.join(F.broadcast(weights), keys) if is_small else lookup(found, weights, keys))
-        .select("doc", "item", "item_id", "first_word", "n_words", "item_weight", "shingle", "weight")
-        .distinct()
-        .groupBy("doc", "item", "item_id", "first_word", "n_words")
-        .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .drop("item")
-    )
+    hits = materialize(_hits(docs, weights, is_small))
+    return _best_places(_matches(hits, weights, threshold, is_small)).where(F.col("similarity") >= threshold)
 
 
 def with_leaked_items(docs: DataFrame, leaks: DataFrame) -> DataFrame:
