@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,24 @@ def lines(seed, n_lines):
     return [prose((seed, number), 8) for number in range(n_lines)]
 
 
-def chunks_of(docs, passage_words=50):
-    return sorted(rows_of(line_chunks(docs, passage_words).select("doc.doc_id", "first_line", "n_lines", "content")))
+def chunks_of(docs):
+    return sorted(rows_of(line_chunks(docs).select("doc.doc_id", "first_line", "n_lines", "content")))
+
+
+def repeats_by_brute_force(docs, chunks, min_bytes=40):
+    """The lines of all passages, and of all large enough runs of chunks, that came before."""
+    cuts = {(doc_id, line) for doc_id, first, n_lines, _ in chunks for line in (first, first + n_lines)}
+    seen, removed = set(), {doc_id: set() for doc_id, _ in docs}
+    for doc_id, own in docs:
+        for first, end in combinations(range(len(own) + 1), 2):
+            content, filled = "\n".join(own[first:end]), [bool(line.strip()) for line in own[first:end]]
+            is_long = len(content.split()) > 50
+            is_run = {(doc_id, first), (doc_id, end)} <= cuts and (sum(filled) > 1 or is_long)
+            if len(content) >= min_bytes and (is_run or (is_long and filled[0] and filled[-1])):
+                if content in seen:
+                    removed[doc_id].update(range(first, end))
+                seen.add(content)
+    return removed
 
 
 def test_chunks_cover_the_text_and_stay_put_when_lines_are_inserted(spark):
@@ -40,12 +57,7 @@ def test_removal_equals_a_scan_that_remembers_every_chunk(spark, monkeypatch, ha
     ]
     rows = corpus(spark, [(doc_id, "\n".join(own)) for doc_id, own in docs])
 
-    seen, removed = set(), {doc_id: set() for doc_id, _ in docs}
-    for doc_id, first, n_lines, content in chunks_of(rows):
-        is_large = sum(map(bool, content.split("\n"))) > 1 or len(content.split()) > 50
-        if content in seen and is_large and len(content) >= 40:
-            removed[doc_id].update(range(first, first + n_lines))
-        seen.add(content)
+    removed = repeats_by_brute_force(docs, chunks_of(rows))
     kept = {key: [line for number, line in enumerate(own) if number not in removed[key]] for key, own in docs}
     assert sum(map(len, removed.values())) > 500
     assert {line for own in kept.values() for line in own} == {line for _, own in docs for line in own}
@@ -84,3 +96,32 @@ def test_a_passage_of_a_few_lines_goes_whole_wherever_it_stands(spark):
             docs.append((doc_id, "\n".join([*before, *passage, *after])))
             expected.append((doc_id, "\n".join([*before, *after])) if shift else docs[-1])
     assert_rows(remove_repeated_chunks(corpus(spark, docs)).drop("removed_lines"), expected)
+
+
+def test_passages_and_copies_of_short_lines_go_whole(spark):
+    docs, expected = [], []
+    for number, shape in enumerate([[1] * 51, [1] * 60, [2] * 200, [8] * 7, [3, 0] * 20 + [3]]):
+        passage = [prose((number, line), size) for line, size in enumerate(shape)]
+        for shift in range(8):
+            doc_id = len(docs)
+            before, after = lines(("before", doc_id), shift), lines(("after", doc_id), 7 - shift)
+            docs.append((doc_id, "\n".join([*before, *passage, *after])))
+            expected.append((doc_id, "\n".join([*before, *after])) if shift else docs[-1])
+    for number, gap in enumerate(["\n", "\n\n", "\n \n" * 9]):
+        menu = gap.join(["", *(prose(("menu", number, line), 1) for line in range(15)), ""])
+        docs += [(100 + number, menu), (200 + number, menu)]
+        expected += [(100 + number, menu), (200 + number, "")]
+    assert_rows(remove_repeated_chunks(corpus(spark, docs)).drop("removed_lines"), expected)
+
+
+@pytest.mark.parametrize("min_bytes", [40, 400])
+def test_small_chunks_go_where_a_large_enough_run_of_them_repeats(spark, min_bytes):
+    chance = random.Random(5)
+    shared = [prose(("list", line), 1) for line in range(90)]
+    docs = [(doc_id, shared[chance.randrange(40) : chance.randrange(45, 90)]) for doc_id in range(20)]
+    docs += [(doc_id, chance.choices(["yes", "no", "n/a"], k=60)) for doc_id in range(20, 40)]
+    rows = corpus(spark, [(doc_id, "\n".join(own)) for doc_id, own in docs])
+    removed = repeats_by_brute_force(docs, chunks_of(rows), min_bytes)
+    assert any(removed.values())
+    cleaned = remove_repeated_chunks(rows, min_bytes).drop("text")
+    assert_rows(cleaned, [(doc_id, sorted(own)) for doc_id, own in removed.items()])

@@ -2,11 +2,13 @@
 
 Texts are cut into chunks of lines where a rolling hash of the line hashes is a local minimum. A cut depends
 only on the few lines around it, so a passage is cut at the same places wherever it stands in a document,
-and its chunks can be counted across the corpus.
+and its chunks can be counted across the corpus. One that is too small to count alone is counted together with
+its neighbours. Long passages are counted from every line as well, so they go whole wherever the cuts fall.
 """
 
+from collections.abc import Callable
 from functools import reduce
-from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +19,6 @@ from trophylake.operators.rows import select_once
 from trophylake.runtime import shuffle_partitions
 
 _ROLLING_LINES = 2
-# Enough for fifty words of wrapped prose. A passage of shorter lines has cuts of its own.
-_PASSAGE_LINES = 6
 _PARTS_PER_TASK = 4
 
 
@@ -34,54 +34,118 @@ def _span(first: Column, last: Column) -> Column:
     return F.shiftleft(first.cast("long"), 32) + last
 
 
-def _passage_spans(sizes: Column, worded: Column, passage_words: int | None) -> Column:
-    """The shortest run of more than ``passage_words`` that starts at each ``worded`` line, and that ends there.
-
-    Together they cover every word of a longer passage without reaching out of it. ``sizes`` counts each line's words.
-    """
+def _cut_texts(docs: DataFrame) -> DataFrame:
+    """Per ``doc``, its ``lines`` and the ``first`` and ``last`` line of each of its ``chunks``."""
+    lines, rolling, starts = map(F.col, ("lines", "rolling", "starts"))
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
-    def from_each_line(step: int) -> Column:
-        def shortest(line: Column, number: Column) -> Column:
-            reached = [F.get(worded, number + step * n) for n in range(_PASSAGE_LINES)]
-            totals = accumulate(F.get(sizes, other) for other in reached)
-            spans = (_span(*(line, other)[::step]) for other in reached)
-            return F.coalesce(*(F.when(total > F.lit(passage_words), span) for total, span in zip(totals, spans)))
+    def starts_chunk(line: Column) -> Column:
+        is_lowest = F.get(rolling, line) < F.least(F.get(rolling, line - 1), F.get(rolling, line + 1))
+        return (line == 0) | (line.between(2, F.size(lines) - 2) & is_lowest)
 
-        return F.transform(worded, shortest)
+    def chunk(first: Column, number: Column) -> Column:
+        return F.struct(first.alias("first"), (F.nvl(F.get(starts, number + 1), F.size(lines)) - 1).alias("last"))
 
-    return F.array_compact(F.concat(from_each_line(1), from_each_line(-1)))
+    texts = select_once(docs.where("text IS NOT NULL"), doc=document_key(), lines=F.split("text", "\n"))
+    texts = select_once(texts, "*", hashes=F.transform(lines, lambda line: F.xxhash64(line)))
+    texts = select_once(texts, "*", rolling=F.transform(numbers, lambda line: _rolling_hash(F.col("hashes"), line)))
+    texts = select_once(texts, "doc", "lines", starts=F.filter(numbers, starts_chunk))
+    return select_once(texts, "doc", "lines", chunks=F.transform(starts, chunk))
+
+
+def _contents(texts: DataFrame, spans: Column) -> DataFrame:
+    """``(doc, first_line, n_lines, content)`` for each of the ``spans`` of a text's ``lines``."""
+    return (
+        select_once(texts, "doc", "lines", spans=spans)
+        .selectExpr("doc", "lines", "explode(spans) AS span")
+        .withColumn("first_line", F.shiftright("span", 32).cast("int"))
+        .withColumn("n_lines", F.col("span").bitwiseAND(2**32 - 1).cast("int") - F.col("first_line") + 1)
+        .withColumn("content", F.concat_ws("\n", F.expr("slice(lines, first_line + 1, n_lines)")))
+        .drop("lines", "span")
+    )
 
 
-def line_chunks(docs: DataFrame, passage_words: int | None = 50) -> DataFrame:
+def line_chunks(docs: DataFrame) -> DataFrame:
     """``(doc, first_line, n_lines, content)`` for every chunk of every text; lines count from 0.
 
     A chunk starts where the rolling hash is lower than on the lines before and after. Chunks thus have at
     least two lines, unless the text has only one, and three on average.
+    """
+    return _contents(_cut_texts(docs), F.transform("chunks", lambda chunk: _span(chunk["first"], chunk["last"])))
+
+
+def _with_reach(texts: DataFrame, name: str, sizes: Column, floor: int) -> DataFrame:
+    """Add ``name``: for each of ``sizes``, the indexes ``back`` and ``ahead`` at which a sum from it passes ``floor``.
 
-    Where lines are long, a whole passage may lie across a single cut. So the shortest runs that hold more than
-    ``passage_words`` words in up to six lines, blank ones aside, are listed as chunks as well.
+    They are null if the text ends first. Spark has no running sum of an array in linear time, so sizes are laid
+    out unit by unit and sums read off as positions. Units beyond the first above ``floor`` change no answer.
     """
-    lines, rolling, starts, sizes = map(F.col, ("lines", "rolling", "starts", "sizes"))
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    units, owners, marks = map(F.col, ("units", "owners", "marks"))
+
+    def reach(mark: Column, number: Column) -> Column:
+        before = mark - number
+        back, ahead = F.get(owners, before + units[number] - 1 - floor), F.get(owners, before + floor)
+        return F.struct(back.alias("back"), ahead.alias("ahead"))
+
+    laid_out = select_once(
+        select_once(texts, "*", units=F.transform(sizes, lambda size: F.least(size, F.lit(floor + 1)))),
+        "*",
+        owners=F.flatten(F.transform(units, lambda size, number: F.array_repeat(number, size))),
+        marks=F.flatten(F.transform(units, lambda size: F.sequence(F.lit(0), size))),
+    )
+    firsts = F.filter(F.sequence(F.lit(0), F.size(marks) - 1), lambda mark: F.get(marks, mark) == 0)
+    return select_once(laid_out, *texts.columns, **{name: F.transform(firsts, reach)})
 
-    def starts_chunk(line: Column) -> Column:
-        is_lowest = F.get(rolling, line) < F.least(F.get(rolling, line - 1), F.get(rolling, line + 1))
-        return (line == 0) | (line.between(2, F.size(lines) - 2) & is_lowest)
 
-    def chunk(span: Column) -> Column:
-        first, last = F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int")
-        content = F.array_join(F.transform(F.sequence(first, last), lambda line: lines[line]), "\n")
-        return F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"), content.alias("content"))
+def _farthest(reaches: list[str], number: Column, way: str) -> Column:
+    """Where a run from ``number`` has passed the floors of all ``reaches``; null if it never does."""
+    ends = [F.col(name)[number][way] for name in reaches]
+    farthest = F.greatest if way == "ahead" else F.least
+    return F.when(reduce(and_, (end.isNotNull() for end in ends)), farthest(number, *ends))
+
+
+def _shortest_runs(docs: DataFrame, min_bytes: int, passage_words: int | None) -> DataFrame:
+    """The shortest run that is large enough to count from each chunk on and up to it, and so for passages by line.
+
+    Together they cover any longer run of chunks, or passage, without reaching out of it.
+    """
+    lines, chunks, sizes, filled = map(F.col, ("lines", "chunks", "sizes", "filled"))
+
+    def per_chunk(size: Callable[[Column], Column]) -> Column:
+        def total(chunk: Column) -> Column:
+            return F.aggregate(F.sequence(chunk["first"], chunk["last"]), F.lit(0), lambda n, line: n + size(line))
+
+        return F.transform(chunks, total)
+
+    def n_filled(line: Column) -> Column:
+        """A line that is a passage by itself is as good as two."""
+        return F.when(sizes[line] > F.lit(passage_words), 2).otherwise(F.least(sizes[line], F.lit(1)))
+
+    def runs(chunk: Column, number: Column) -> Column:
+        back, ahead = (F.get(chunks, _farthest(["by_bytes", "by_lines"], number, way)) for way in ("back", "ahead"))
+        # Adjacent blank chunks act as one, or each would have a run across all the others.
+        opens, closes = (filled[number] + F.nvl(F.get(filled, number + step), F.lit(1)) > 0 for step in (-1, 1))
+        return F.array(
+            F.when(opens, _span(chunk["first"], ahead["last"])), F.when(closes, _span(back["first"], chunk["last"]))
+        )
+
+    def passages(size: Column, line: Column) -> Column:
+        back, ahead = (_farthest(reaches, line, way) for way in ("back", "ahead"))
+        return F.when(size > 0, F.array(_span(line, ahead), _span(back, line))).otherwise(F.array())
 
-    texts = select_once(docs.where("text IS NOT NULL"), doc=document_key(), lines=F.split("text", "\n"))
     word_counts = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
-    texts = select_once(texts, "*", hashes=F.transform(lines, lambda line: F.xxhash64(line)), sizes=word_counts)
-    texts = select_once(texts, "*", rolling=F.transform(numbers, lambda line: _rolling_hash(F.col("hashes"), line)))
-    worded = F.filter(numbers, lambda line: sizes[line] > 0)
-    texts = select_once(texts, "*", starts=F.filter(numbers, starts_chunk), worded=worded)
-    runs = F.transform(starts, lambda first, number: _span(first, F.nvl(F.get(starts, number + 1), F.size(lines)) - 1))
-    spans = F.array_union(runs, _passage_spans(sizes, F.col("worded"), passage_words))
-    return texts.select("doc", F.inline(F.transform(spans, chunk)))
+    texts = select_once(select_once(_cut_texts(docs), "*", sizes=word_counts), "*", filled=per_chunk(n_filled))
+    texts = _with_reach(texts, "by_bytes", per_chunk(lambda line: F.octet_length(lines[line]) + 1), max(min_bytes, 0))
+    texts = _with_reach(texts, "by_lines", filled, 1)
+    spans = F.transform(chunks, runs)
+    if passage_words is not None:
+        texts, reaches = _with_reach(texts, "by_words", sizes, passage_words), ["by_words"]
+        # Up to this size, even a passage of one-letter words has bytes enough.
+        if min_bytes > 2 * passage_words + 1:
+            line_bytes = F.transform(lines, lambda line: F.octet_length(line) + 1)
+            texts, reaches = _with_reach(texts, "by_length", line_bytes, min_bytes), [*reaches, "by_length"]
+        spans = F.concat(spans, F.transform(sizes, passages))
+    return _contents(texts, F.array_distinct(F.filter(F.flatten(spans), lambda span: span.isNotNull())))
 
 
 def _digest() -> Column:
@@ -105,22 +169,20 @@ def _has_earlier_copy(*among: str) -> Column:
 
 
 def repeated_chunks(docs: DataFrame, min_bytes: int = 40, passage_words: int | None = 50) -> DataFrame:
-    """``(doc, first_line, n_lines)`` for every chunk that has the same bytes as an earlier one.
+    """``(doc, first_line, n_lines)`` for runs of lines that have the same bytes as earlier ones. They may overlap.
 
-    Earlier means a lower ``doc_id``, then a lower line. Chunks under ``min_bytes`` repeat by chance and never
-    count, nor does a single line that is no passage, with or without blank lines around it.
+    Earlier means a lower ``doc_id``, then a lower line. They cover every repeated run of adjacent chunks, however
+    small each chunk, and every repeated passage: whole lines, however many, with more than ``passage_words`` words.
+    A whole run under ``min_bytes`` repeats by chance and never counts, nor does a single line that is no passage,
+    with or without blank lines around it.
 
     Only hashes of all chunks are shuffled. Chunks whose hash repeats are then picked from a second scan
     through a Bloom filter and shuffled once, by their content. The copies of a very common chunk are compared
     in parts, and the earliest of each part with each other.
     """
-    chunks = line_chunks(docs, passage_words).where(F.octet_length("content") >= min_bytes)
-    repeated = materialize(chunks.groupBy(_digest().alias("digest")).count().where("count > 1"))
-
-    is_run = F.col("content").rlike(r"\S[^\S\n]*+\n\s*+\S")
-    is_passage = F.regexp_count("content", F.lit(r"\S+")) > F.lit(passage_words)
-    suspects = BloomFilter.of(repeated, "digest").possible_hits(chunks, _digest())
-    suspects = select_once(suspects, "*", digest=_digest(), is_large=is_run | is_passage).where("is_large")
+    chunks = _shortest_runs(docs, min_bytes, passage_words).withColumn("digest", _digest())
+    repeated = materialize(chunks.groupBy("digest").count().where("count > 1"))
+    suspects = BloomFilter.of(repeated, "digest").possible_hits(chunks, F.col("digest"))
 
     place = ["doc", "first_line", "n_lines"]
     compared = materialize(
