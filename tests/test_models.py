@@ -284,6 +284,21 @@ def test_noisy_second_accounts_are_found_among_strangers(spark):
     assert n_right >= 0.95 * len(links)
 
 
+def test_accounts_that_no_trait_divides_are_linked_by_their_exact_hours(spark):
+    # These accounts are made up for the test. All have one library and country, and play in one quarter of the day.
+    consoles, games = ("playstation", "steam"), range(20)
+    accounts = [(console, n) for console in consoles for n in range(100)]
+    players, owned = [(*a, None, "Avenia") for a in accounts], [(*a, game) for a in accounts for game in games]
+    titles = [(console, game, f"work {game}") for console in consoles for game in games]
+    links = link_accounts(
+        frame(spark, "console string, playerid long, nickname string, country string", players),
+        frame(spark, "console string, playerid long, gameid long", owned),
+        frame(spark, "console string, gameid long, title_key string", titles),
+        frame(spark, "console string, playerid long, second long", [(c, n, 200 * n + 100) for c, n in accounts]),
+    )
+    assert_rows(links.select("playerid_a", "playerid_b"), [(n, n) for n in range(100)])
+
+
 def test_an_account_has_at_most_one_link_per_other_console(spark, landing_dir):
     links = cross_console_account_linking(spark, landing_dir).toPandas()
     assert len(links) > 0

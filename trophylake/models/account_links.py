@@ -1,7 +1,7 @@
 """Link accounts on different consoles that belong to one person.
 
 Accounts are put into blocks by nickname and by MinHash values of their libraries, and a crowded block is
-divided by further traits until it is small. The pairs of a block are then weighed on all the evidence, in the
+divided by further traits until it is small or none is left. Its pairs are then weighed on all the evidence, in the
 manner of Fellegi and Sunter: starting from the odds against any two accounts being one person, each agreement
 adds the more, the rarer it is. No confirmed links exist to learn the weights from, so they are stated here
 and the score ranks links but is no probability.
@@ -16,7 +16,7 @@ from trophylake.entities import GAME, PLAYER
 from trophylake.entities.reader import Entities
 from trophylake.functions.text import UNKNOWN, match_key
 from trophylake.operators.joins import lookup, salted_lookup
-from trophylake.runtime import checkpoint
+from trophylake.runtime import checkpoint, shuffle_partitions
 
 # Nicknames, as match keys, that stand for having none.
 NO_NICKNAME = ("", "na", "null", "none")
@@ -44,6 +44,8 @@ _PATHS = (
     ("title_0", "country", "hours", "title_4", "library"),
     ("title_1", "hours", "title_5", "library"),
 )
+# A block that stays crowded is paired in tiles of about this many accounts.
+_TILE = 128
 
 _SECONDS_PER_DAY = 86_400
 _PAIR = ("console_a", "playerid_a", "console_b", "playerid_b")
@@ -86,11 +88,36 @@ def _accounts(players: DataFrame, portable: DataFrame, events: DataFrame) -> Dat
     return profiles.join(libraries, list(PLAYER), "left").join(clocks, list(PLAYER), "left")
 
 
-def _candidates(accounts: DataFrame) -> DataFrame:
-    """Pairs of accounts that share the first small block along one of the paths.
+def _best_possible_score(n_accounts: int) -> Column:
+    """What an account would score with a partner that agrees in everything, rounded up."""
+    name_weight = SAME_NICKNAME_WEIGHT + F.ln(F.try_divide(F.lit(n_accounts), "n_namesakes"))
+    return (
+        F.coalesce(name_weight, F.lit(0.0))
+        + F.when(F.isnotnull("country"), SAME_COUNTRY_WEIGHT).otherwise(0.0)
+        + SHARED_TITLE_WEIGHT * F.coalesce("rarity", F.lit(0.0))
+        + SAME_HOURS_WEIGHT * F.coalesce(F.hypot("clock_x", "clock_y"), F.lit(0.0))
+        - math.log(n_accounts)
+        + 1e-6
+    )
+
+
+def _pairs_in_tiles(members: DataFrame) -> DataFrame:
+    """All pairs within each ``block`` of at most ``count`` accounts. Each two tiles of it meet under their own key."""
+    n_tiles = F.ceil(F.col("count") / _TILE)
+    tile, every_tile = F.pmod(F.xxhash64(*PLAYER), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    tiled = members.select(*PLAYER, "block", tile.alias("tile"), every_tile.alias("other"))
+    keys, n_tasks = ["block", "tile_a", "tile_b"], shuffle_partitions(members.sparkSession)
+    first, second = (
+        _side(tiled, own, "block", "other").withColumnRenamed("other", f"tile_{other}").repartition(n_tasks, *keys)
+        for own, other in ("ab", "ba")
+    )
+    return first.join(second, keys).select(*_PAIR)
+
 
-    Accounts whose block is still crowded at a path's end agree in every trait of it, so that none of them
-    could be told from the others as the better match.
+def _candidates(accounts: DataFrame, n_accounts: int) -> DataFrame:
+    """Pairs of accounts that share the first small block along one of the paths, or its last however crowded.
+
+    Crowded blocks are spared only the accounts that can't reach the score of a link with any partner.
     """
 
     def blocks_along(number: int, path: tuple[str, ...]) -> Column:
@@ -99,11 +126,17 @@ def _candidates(accounts: DataFrame) -> DataFrame:
 
     paths = F.posexplode(F.array(*(blocks_along(*each) for each in enumerate(_PATHS)))).alias("path", "blocks")
     entries = accounts.select(*PLAYER, paths).select(*PLAYER, "path", F.posexplode("blocks").alias("depth", "block"))
-    sizes = entries.groupBy("block").count().where(F.col("count").between(2, _SMALL_BLOCK))
+    counts = checkpoint(entries.groupBy("block").count().where("count > 1"))
+    sizes = counts.where(F.col("count") <= _SMALL_BLOCK)
     members = salted_lookup(entries, sizes.select("block"), ["block"], how="semi").groupBy(*PLAYER, "path")
     chosen = checkpoint(members.agg(F.min_by("block", "depth").alias("block")))
     first, second = (_side(chosen, name, "block") for name in "ab")
-    return first.join(second, "block").where("console_a < console_b").select(*_PAIR).distinct()
+
+    hopeful = accounts.where(_best_possible_score(n_accounts) >= MIN_LINK_SCORE)
+    ends = hopeful.select(*PLAYER, paths).select(*PLAYER, F.element_at("blocks", -1).alias("block"))
+    crowded = salted_lookup(ends.where("block IS NOT NULL"), counts.where(F.col("count") > _SMALL_BLOCK), ["block"])
+    pairs = first.join(second, "block").select(*_PAIR).union(_pairs_in_tiles(checkpoint(crowded)))
+    return pairs.where("console_a < console_b").distinct()
 
 
 def _side(rows: DataFrame, name: str, *shared: str) -> DataFrame:
@@ -148,7 +181,7 @@ def link_accounts(players: DataFrame, owned: DataFrame, titles: DataFrame, event
     n_accounts = max(players.count(), 1)
     portable = checkpoint(_portable_titles(owned, titles, n_accounts))
     accounts = checkpoint(_accounts(players, portable, events))
-    offers = _weighed(checkpoint(_candidates(accounts)), accounts, portable, n_accounts)
+    offers = _weighed(checkpoint(_candidates(accounts, n_accounts)), accounts, portable, n_accounts)
     rivals = (Window.partitionBy("console_a", "console_b", f"playerid_{own}").orderBy(F.desc("score")) for own in "ab")
     n_as_good = F.greatest(*(F.count("*").over(window) for window in rivals))
     return offers.where(f"score >= {MIN_LINK_SCORE}").withColumn("n", n_as_good).where("n = 1").drop("n")
