@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from tests.support import assert_rows, frame, rows_of, smallest_connected
+from tests.support import assert_rows, frame, physical_plan, rows_of, smallest_connected
 from trophylake.operators.spelling import one_edit_links
 
 
@@ -30,3 +30,8 @@ def test_a_typo_is_found_at_the_end_of_a_very_long_text(spark):
     long = "abc" * 30_000
     texts = frame(spark, "id long, name string", [(1, long), (2, long + "d"), (3, long + "efg")])
     assert_rows(one_edit_links(texts, "id", "name").distinct(), [(1, 1), (2, 1)])
+
+
+def test_the_many_patterns_of_a_small_table_are_never_broadcast(spark):
+    texts = spark.range(100).selectExpr("id", "'title number ' || id AS name")
+    assert "Broadcast" not in physical_plan(one_edit_links(texts, "id", "name"))

@@ -53,8 +53,9 @@ def group_titles(titles: DataFrame) -> DataFrame:
     spellings = with_dense_key(titles.select("title_key").distinct(), "node", ["title_key"])
     long_enough = spellings.where(f"length(title_key) >= {MIN_TYPO_LENGTH}")
     typos = one_edit_links(long_enough, "node", "title_key", fixed=string.digits)
-    families = with_component(spellings.selectExpr(_ONE_GRAPH, "*"), typos.selectExpr(_ONE_GRAPH, "*"))
-    games = lookup(titles, families.select("title_key", "component"), ["title_key"])
+    # Both sides of these joins grow with the catalogue, though its compressed size makes them look small.
+    families = with_component(spellings.selectExpr(_ONE_GRAPH, "*").hint("merge"), typos.selectExpr(_ONE_GRAPH, "*"))
+    games = lookup(titles.hint("merge"), families.select("title_key", "component"), ["title_key"])
     sizes = games.groupBy("component").agg(
         F.min("title_key").alias("family_key"),
         F.count("*").alias("family_games"),

@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def lowest(links: DataFrame) -> DataFrame:
-        return links.groupBy(*_NODE).agg(F.min("component").alias("lowest"))
+        # This grows with the graph, whatever size Spark estimates for edges that were derived from a small table.
+        return links.groupBy(*_NODE).agg(F.min("component").alias("lowest")).hint("merge")
 
     def is_settled(links: DataFrame) -> bool:
         ends = links.selectExpr("scope", "stack(2, node, 1, component, 0) AS (node, n_parents)")

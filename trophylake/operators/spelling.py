@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trophylake.operators.joins import lookup
-from trophylake.runtime import checkpoint, shuffle_partitions
+from trophylake.runtime import shuffle_partitions
 
 # Two independent 64-bit hashes name a pattern.
 _SEEDS = (1, 2)
@@ -17,10 +16,14 @@ def one_edit_links(texts: DataFrame, id_column: str, text_column: str, fixed: st
     Each text is written with a blank in place of each character, and with a blank in each gap. Two
     texts share such a pattern exactly if one edit lies between them. All texts of a pattern are linked
     to the one with the smallest id. The characters of ``fixed`` are never edited.
+
+    Patterns far outnumber Spark's estimate of them, so a join might broadcast them. They meet in a window
+    instead, which holds at most one text for each character that can fill the blank.
     """
     patterns = _patterns(texts.selectExpr(f"{id_column} AS source", f"{text_column} AS text"), fixed)
-    shared = patterns.groupBy(*_PATTERN).agg(F.min("source").alias("target"), F.count("*").alias("n")).where("n > 1")
-    return lookup(patterns, shared, _PATTERN).select("source", "target")
+    alike = Window.partitionBy(*_PATTERN)
+    linked = patterns.select("source", F.min("source").over(alike).alias("target"), F.count("*").over(alike).alias("n"))
+    return linked.where("n > 1").drop("n")
 
 
 def _patterns(texts: DataFrame, fixed: str) -> DataFrame:
@@ -48,4 +51,4 @@ def _patterns(texts: DataFrame, fixed: str) -> DataFrame:
     # The empty character after the last stands for the gap at the end; every text "contains" it.
     is_editable = ~F.lit(fixed).contains(F.col("character"))
     both = F.when(is_editable, F.array("in_gap", F.struct(*in_place))).otherwise(F.array("in_gap"))
-    return checkpoint(characters.withColumn("in_gap", F.struct(*in_gap)).select("source", F.inline(both)))
+    return characters.withColumn("in_gap", F.struct(*in_gap)).select("source", F.inline(both))
