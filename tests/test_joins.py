@@ -68,3 +68,11 @@ def test_a_version_is_in_force_on_its_first_and_last_day(spark):
     assert_rows(
         lookup_as_of(rows, versions, ["key"], "day"), [(1, day(number), name) for number, name in in_force.items()]
     )
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("salt", [None, Salt({1: 2}, "id")])
+def test_the_hash_of_the_key_is_no_column_of_the_shuffled_rows(spark, salt):
+    rows = spark.range(10).selectExpr("id", "id % 3 AS key")
+    plan = physical_plan(lookup(rows, spark.range(3).toDF("key"), ["key"], salt=salt))
+    assert plan.count("Exchange hashpartitioning(xxhash64(") == 2

@@ -10,7 +10,10 @@ from trophylake.analytics import engagement, standings
 from trophylake.entities.unlocks import first_unlocks
 from trophylake.incremental.batches import delivery_batches
 from trophylake.operators.intervals import trailing_counts, validity_intervals
-from trophylake.plans.gold import gold_fact_achievement
+from trophylake.plans.gold import (
+    gold_fact_achievement,
+    gold_layer_run,
+)
 from trophylake.plans.silver import RULES
 from trophylake.quality import timeliness
 from trophylake.sources.exports import ACHIEVEMENTS, GAMES, HISTORY, LIBRARIES, PLAYERS
@@ -76,3 +79,14 @@ def test_each_file_of_the_fact_holds_one_month_even_after_shuffled_joins(spark,
     files, months = zip(*rows_of(stored.select("_metadata.file_path", F.trunc("date_acquired", "month")).distinct()))
     assert len(set(months)) > 12
     assert len(set(files)) == len(files)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_fact_looks_up_players_before_achievements_widen_its_rows(spark, small_landing, written_plans):
+    gold_fact_achievement(spark, small_landing)
+    joins = re.findall(r"Join .*?(playerid|achievementid)", written_plans[-1])
+    assert joins == ["achievementid", "playerid"]
+
+
+def test_the_sizes_of_the_views_are_counted_in_bitmaps(spark, small_landing):
+    assert "partial_bitmap_construct_agg" in physical_plan(gold_layer_run(spark, small_landing))
