@@ -24,6 +24,9 @@ GENRE_TRUST = 50
 # Every game has the empty word, whose weight is the genre's prior.
 _ANY_GAME = ""
 
+# At most this many weights, those of the commonest words, are broadcast.
+_BROADCAST_WEIGHTS = 100_000
+
 
 def game_words(definitions: DataFrame) -> DataFrame:
     """The distinct lower-case words in the whole text of each game's achievements."""
@@ -43,15 +46,33 @@ def word_weights(training: DataFrame) -> DataFrame:
     return lookup(counts, totals, ["genre"]).select("word", "genre", weight.alias("weight"))
 
 
+def _with_evidence(examples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each word of a game once for every ``genre`` that it has a ``weight`` for, partitioned by game.
+
+    Common words speak for nearly every genre, so they are multiplied only after the last shuffle.
+    """
+    n_words = _BROADCAST_WEIGHTS // max(weights.select("genre").distinct().count(), 1)
+    commonest = examples.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n_words)
+    common = F.broadcast(checkpoint(commonest.select("word")))
+    common_weights = weights.join(common, "word", "semi").toDF("word", "common_genre", "common_weight")
+    return (
+        lookup(examples.join(common, "word", "anti"), weights, ["word"], "left")
+        .unionByName(examples.join(common, "word", "semi"), allowMissingColumns=True)
+        .repartition(*GAME)
+        .join(F.broadcast(common_weights), "word", "left")
+        .withColumns({name: F.coalesce(name, f"common_{name}") for name in ("genre", "weight")})
+    )
+
+
 def predict_genres(games: DataFrame, definitions: DataFrame) -> DataFrame:
     """Each game that has achievements, with its known and its predicted main genre."""
     labels = games.select(
         *GAME, F.expr(f"lower(nullif(get(genres, 0), '{UNKNOWN}')) AS known_genre"), is_held_out("gameid")
     )
     examples = checkpoint(lookup(game_words(definitions), labels, GAME))
-    weights = word_weights(examples.where("NOT is_test AND known_genre IS NOT NULL"))
+    weights = checkpoint(word_weights(examples.where("NOT is_test AND known_genre IS NOT NULL")))
     return (
-        lookup(examples, weights, ["word"], "left")
+        _with_evidence(examples, weights)
         .groupBy(*labels.columns, "genre")
         .agg(F.sum("weight").alias("score"))
         .groupBy(*labels.columns)
