@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, largest_task_share, physical_plan,
 from trophylake.analytics import engagement, standings
 from trophylake.entities.unlocks import first_unlocks
 from trophylake.incremental.batches import delivery_batches
+from trophylake.models.recommendations import suggest_games
 from trophylake.operators.intervals import trailing_counts, validity_intervals
 from trophylake.plans.gold import (
     gold_fact_achievement,
@@ -81,6 +82,14 @@ def test_each_file_of_the_fact_holds_one_month_even_after_shuffled_joins(spark,
     assert len(set(files)) == len(files)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_fits_of_a_player_to_all_tastes_are_never_shuffled(spark, written_plans):
+    owned = spark.range(40).selectExpr("string(id % 2) AS console", "id div 4 AS playerid", "id % 7 AS gameid")
+    suggest_games(owned, n_tastes=2)
+    assert any("partial_sum(ln(" in plan for plan in written_plans)
+    assert not any(re.search(r"Exchange.*\n.*playerid.*partial_sum", plan) for plan in written_plans)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_fact_looks_up_players_before_achievements_widen_its_rows(spark, small_landing, written_plans):
     gold_fact_achievement(spark, small_landing)

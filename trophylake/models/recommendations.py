@@ -23,6 +23,12 @@ MIN_GAMES_TO_HIDE_ONE = 5
 # How much of a taste's distribution is plain popularity, which keeps small tastes from overfitting.
 POPULARITY_WEIGHT = 0.3
 
+# A game's probability under a ``{taste}``.
+_ODDS = (
+    f"{1 - POPULARITY_WEIGHT}D * taste_owners[{{taste}}] / greatest(taste_copies[{{taste}}], 1)"
+    f" + {POPULARITY_WEIGHT}D * (n_owners / n_copies)"
+)
+
 # Tastes are refined until no console's log-likelihood per owned game gains this much in a pass.
 NEGLIGIBLE_GAIN = 0.01
 _MAX_PASSES = 200
@@ -48,33 +54,33 @@ def _per_taste(aggregate: str, n_tastes: int) -> Column:
     return F.array(*(F.expr(aggregate.format(taste=taste)) for taste in range(n_tastes)))
 
 
-def _game_odds(owned: DataFrame, players: DataFrame, n_tastes: int) -> DataFrame:
-    """Per game, the array ``odds``: its probability under each taste."""
-    games = checkpoint(
+def _owner_counts(owned: DataFrame, players: DataFrame, n_tastes: int) -> DataFrame:
+    """Per game, ``n_owners`` and the array ``taste_owners``: how many of them have each taste."""
+    of_taste = _per_taste("int(count_if(taste = {taste}))", n_tastes)
+    return checkpoint(
         lookup(owned, players.select(*PLAYER, "taste"), PLAYER)
         .groupBy(*GAME)
-        .agg(F.count("*").alias("n_owners"), _per_taste("count_if(taste = {taste})", n_tastes).alias("taste_owners"))
-    )
-    consoles = games.groupBy("console").agg(
-        F.sum("n_owners").alias("n_copies"), _per_taste("sum(taste_owners[{taste}])", n_tastes).alias("taste_copies")
+        .agg(F.count("*").alias("n_owners"), of_taste.alias("taste_owners"))
     )
 
-    def odds(owners: Column, copies: Column) -> Column:
-        popularity = F.col("n_owners") / F.col("n_copies")
-        return (1 - POPULARITY_WEIGHT) * owners / F.greatest(copies, F.lit(1)) + POPULARITY_WEIGHT * popularity
 
-    return lookup(games, consoles, ["console"]).select(
-        *GAME, F.zip_with("taste_owners", "taste_copies", odds).alias("odds")
+def _with_totals(rows: DataFrame, games: DataFrame, n_tastes: int) -> DataFrame:
+    """Add the sums of each console's :func:`_owner_counts`, which ``_ODDS`` needs."""
+    consoles = games.groupBy("console").agg(
+        F.sum("n_owners").alias("n_copies"), _per_taste("sum(taste_owners[{taste}])", n_tastes).alias("taste_copies")
     )
+    return rows.join(F.broadcast(consoles), "console")
 
 
 def _likeliest_tastes(owned: DataFrame, games: DataFrame, n_tastes: int) -> DataFrame:
-    """Each player's number of games, the taste under which their library is likeliest, and its ``fit`` there."""
-    log_odds = games.select(*GAME, F.transform("odds", F.ln).alias("log_odds"))
+    """Each player's number of games, the taste under which their library is likeliest, and its ``fit`` there.
+
+    Games reach their owners as counts, which are small and compress well, and become odds only there.
+    """
     return (
-        lookup(owned, log_odds, GAME)
+        _with_totals(lookup(owned, games, GAME).drop("gameid").repartition(*PLAYER), games, n_tastes)
         .groupBy(*PLAYER)
-        .agg(F.count("*").alias("n_owned"), _per_taste("sum(log_odds[{taste}])", n_tastes).alias("fits"))
+        .agg(F.count("*").alias("n_owned"), _per_taste(f"sum(ln({_ODDS}))", n_tastes).alias("fits"))
         .withColumn("fit", F.array_max("fits"))
         .selectExpr(*PLAYER, "n_owned", "fit", "int(array_position(fits, fit)) - 1 AS taste")
     )
@@ -83,7 +89,7 @@ def _likeliest_tastes(owned: DataFrame, games: DataFrame, n_tastes: int) -> Data
 def _settled_tastes(owned: DataFrame, n_tastes: int) -> DataFrame:
     players, before = _first_tastes(owned, n_tastes), {}
     for _ in range(_MAX_PASSES):
-        players = checkpoint(_likeliest_tastes(owned, _game_odds(owned, players, n_tastes), n_tastes))
+        players = checkpoint(_likeliest_tastes(owned, _owner_counts(owned, players, n_tastes), n_tastes))
         fits = dict(players.groupBy("console").agg(F.expr("sum(fit) / sum(n_owned)")).collect())
         if all(fit - before.get(console, -math.inf) < NEGLIGIBLE_GAIN for console, fit in fits.items()):
             return players
@@ -98,7 +104,9 @@ def suggest_games(owned: DataFrame, n_suggestions: int = N_SUGGESTIONS, n_tastes
     looking at just those is exact.
     """
     players = _settled_tastes(owned, n_tastes)
-    scores = _game_odds(owned, players, n_tastes).selectExpr(*GAME, "posexplode(odds) AS (taste, score)")
+    games = _owner_counts(owned, players, n_tastes)
+    odds = F.posexplode(_per_taste(_ODDS, n_tastes)).alias("taste", "score")
+    scores = _with_totals(games, games, n_tastes).select(*GAME, odds)
     rankings = with_position(scores, "rank", ["console", "taste"], [F.desc("score"), "gameid"])
     wanted = players.selectExpr(*PLAYER, "taste", f"explode(sequence(1, n_owned + {n_suggestions})) AS rank")
     unowned = lookup(lookup(wanted, rankings, ["console", "taste", "rank"]), owned, PLAYER_GAME, "anti")
