@@ -12,6 +12,7 @@ from trophylake.incremental.batches import delivery_batches
 from trophylake.models.recommendations import suggest_games
 from trophylake.operators.intervals import trailing_counts, validity_intervals
 from trophylake.plans.gold import (
+    fact_loss_reconciliation,
     gold_fact_achievement,
     gold_layer_run,
 )
@@ -90,6 +91,12 @@ def test_the_fits_of_a_player_to_all_tastes_are_never_shuffled(spark, written_pl
     assert not any(re.search(r"Exchange.*\n.*playerid.*partial_sum", plan) for plan in written_plans)
 
 
+def test_losses_are_counted_without_storing_the_history(spark, small_landing, written_plans):
+    plan = physical_plan(fact_loss_reconciliation(spark, small_landing))
+    assert re.search(r"HashAggregate\(keys=\[console#\d+, playerid#\d+L, well_formed", plan)
+    assert not written_plans
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_fact_looks_up_players_before_achievements_widen_its_rows(spark, small_landing, written_plans):
     gold_fact_achievement(spark, small_landing)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trophylake.entities import ACHIEVEMENT, GAME, PLAYER
 from trophylake.functions.parsing import is_achievement_id, read_game_prefix, read_integer
-from trophylake.operators.joins import SALT_SAMPLE, Salt, in_force, lookup, lookup_as_of
+from trophylake.operators.joins import SALT_SAMPLE, WHOLE_ROW, Salt, in_force, lookup, lookup_as_of
 from trophylake.operators.numbering import with_dense_key
 from trophylake.operators.rows import select_once, select_readable
 from trophylake.runtime import checkpoint
@@ -102,7 +102,8 @@ def fact_losses(
 ) -> DataFrame:
     """Count silver history rows by why :func:`unlock_fact` drops them, and the facts that the rest give.
 
-    Repeated rows are folded first. Matches are counted per id and multiplied, so neither keys nor the fact are built.
+    Matches are counted per id and multiplied, so neither keys nor the fact are built. Each id is dropped once it
+    has been looked up, so that a player's rows fold into a few before the last lookup.
     """
     n_libraries = libraries.where("playerid IS NOT NULL").groupBy("unique_playerid").count()
     n_players = (
@@ -122,21 +123,29 @@ def fact_losses(
     )
 
     reports = history_rows(history)
-    rows = _with_game(checkpoint(reports.groupBy(*reports.columns).count()))
-    salt = Salt.of(rows, ACHIEVEMENT, PLAYER, GAME)
-    rows = lookup(rows, n_achievements, ACHIEVEMENT, "left", salt=salt)
-    rows = lookup(rows, n_players, PLAYER, "left", salt=salt)
-    rows = lookup(rows, n_games.join(first_prices, list(GAME), "left"), GAME, "left", salt=salt)
-    rows = rows.withColumn("well_formed", is_achievement_id("achievementid"))
+    salt = Salt.from_sample(_with_game(reports.sample(SALT_SAMPLE, seed=0)), WHOLE_ROW, ACHIEVEMENT, PLAYER, GAME)
+    rows = (
+        _with_game(lookup(reports, n_achievements, ACHIEVEMENT, "left", salt=salt))
+        .withColumn("well_formed", is_achievement_id("achievementid"))
+        .drop("achievementid")
+    )
+    rows = (
+        lookup(rows, n_games.join(first_prices, list(GAME), "left"), GAME, "left", salt=salt)
+        .withColumns({"is_priced": F.isnotnull("priced_from"), "is_dated": F.isnotnull("date_acquired")})
+        .withColumn("is_early", F.expr("date_acquired < priced_from"))
+        .groupBy(*PLAYER, "well_formed", "n_achievements", "n_games", "is_priced", "is_dated", "is_early")
+        .count()
+    )
+    rows = lookup(rows, n_players, PLAYER, "left")
     outcome = F.expr(
         """CASE WHEN NOT well_formed THEN 'bad_achievement_id'
                 WHEN playerid IS NULL THEN 'bad_player_id'
-                WHEN date_acquired IS NULL THEN 'bad_date'
+                WHEN NOT is_dated THEN 'bad_date'
                 WHEN n_players IS NULL THEN 'no_player'
                 WHEN n_games IS NULL THEN 'no_game'
                 WHEN n_achievements IS NULL THEN 'no_achievement'
-                WHEN priced_from IS NULL THEN 'no_price'
-                WHEN date_acquired < priced_from THEN 'before_first_price'
+                WHEN NOT is_priced THEN 'no_price'
+                WHEN is_early THEN 'before_first_price'
                 ELSE 'kept' END"""
     )
     return (
