@@ -10,6 +10,7 @@ from trophylake.analytics import engagement, standings
 from trophylake.entities.unlocks import first_unlocks
 from trophylake.incremental.batches import delivery_batches
 from trophylake.models.recommendations import suggest_games
+from trophylake.models.segments import player_measures
 from trophylake.operators.intervals import trailing_counts, validity_intervals
 from trophylake.plans.gold import (
     fact_loss_reconciliation,
@@ -97,6 +98,12 @@ def test_losses_are_counted_without_storing_the_history(spark, small_landing, wr
     assert not written_plans
 
 
+def test_unlocks_meet_by_player_and_game_before_distinct_values_are_counted(spark, small_landing):
+    unlocks = first_unlocks(Records(spark, small_landing).history())
+    plan = physical_plan(player_measures(unlocks, unlocks))
+    assert re.search(r"Expand.*\n.*Exchange hashpartitioning\(console#\d+, playerid#\d+L, gameid", plan)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_fact_looks_up_players_before_achievements_widen_its_rows(spark, small_landing, written_plans):
     gold_fact_achievement(spark, small_landing)

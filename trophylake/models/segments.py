@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trophylake.entities import PLAYER
+from trophylake.entities import PLAYER, PLAYER_GAME
 from trophylake.entities.reader import Entities
 from trophylake.models.scaling import standardised
 from trophylake.runtime import checkpoint
@@ -16,7 +16,8 @@ MEASURES = ("n_unlocks", "n_games", "n_days", "n_owned")
 
 def player_measures(unlocks: DataFrame, owned: DataFrame) -> DataFrame:
     """Unlocks, games played, active days and games owned for each player with an unlock."""
-    played = unlocks.groupBy(*PLAYER).agg(
+    # Scattered over all tasks, nearly every unlock would be a new game and a new day to the task that holds it.
+    played = unlocks.repartition(*PLAYER_GAME).groupBy(*PLAYER).agg(
         F.count("*").alias("n_unlocks"),
         F.count_distinct("gameid").alias("n_games"),
         F.count_distinct("unlocked_on").alias("n_days"),
