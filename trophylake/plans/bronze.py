@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trophylake.operators.rows import literal_rows, stack
-from trophylake.runtime import run_together
+from trophylake.runtime import run_together, with_open_files
 from trophylake.sources.csv_exports import ExportScan, RawZone, scan_export
 from trophylake.sources.erased_players import without_erased
 from trophylake.sources.exports import EXPORTS, Export
 from trophylake.sources.records import BRONZE_LAYOUT, DELIVERY_DAY, Records, with_delivery_day, with_key
 from trophylake.sources.warehouse import LOAD_ID, Warehouse
 
+# One task reads a whole CSV file, however large. It holds a row group for each quarter, and never the file.
+_OPEN_QUARTERS = 40
+_WRITE_OPTIONS = {"parquet.block.size": 16 << 20}
+
 
 def _replace(warehouse: Warehouse, rows: DataFrame, export: Export) -> None:
     full_load = f"full-{uuid.uuid4().hex[:8]}"
-    warehouse.replace(export.bronze, without_erased(warehouse, rows), BRONZE_LAYOUT, [full_load])
+    kept = with_open_files(without_erased(warehouse, rows), _OPEN_QUARTERS)
+    warehouse.replace(export.bronze, kept, BRONZE_LAYOUT, [full_load], **_WRITE_OPTIONS)
 
 
 def load_landed(warehouse: Warehouse, records: Records, export: Export) -> None:
