@@ -19,6 +19,7 @@ from trophylake.plans.gold import (
 )
 from trophylake.plans.silver import RULES
 from trophylake.quality import timeliness
+from trophylake.quality.keys import orphan_reference_audit
 from trophylake.sources.exports import ACHIEVEMENTS, GAMES, HISTORY, LIBRARIES, PLAYERS
 from trophylake.sources.records import Records
 
@@ -104,6 +105,12 @@ def test_unlocks_meet_by_player_and_game_before_distinct_values_are_counted(spar
     assert re.search(r"Expand.*\n.*Exchange hashpartitioning\(console#\d+, playerid#\d+L, gameid", plan)
 
 
+def test_orphans_are_found_with_one_shuffle_per_relation_and_no_join(spark, small_landing):
+    plan = physical_plan(orphan_reference_audit(spark, small_landing))
+    assert plan.count("Exchange") == 6
+    assert "Join" not in plan
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_fact_looks_up_players_before_achievements_widen_its_rows(spark, small_landing, written_plans):
     gold_fact_achievement(spark, small_landing)

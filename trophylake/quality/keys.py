@@ -64,9 +64,13 @@ def _ids(records: DataFrame, id_value: Column) -> DataFrame:
 
 
 def _orphans(relation: str, pointers: DataFrame, targets: DataFrame) -> DataFrame:
-    key = ["console", "id"]
-    counted = pointers.groupBy(*key).agg(F.count("*").alias("n_rows"), F.min("delivered_on").alias("first_seen"))
-    return counted.join(targets.select(*key).distinct(), key, "anti").selectExpr(
+    """One aggregate over both sides, so that a task holds each id once and sorts nothing."""
+    counted = (
+        stack([pointers.withColumn("is_target", F.lit(False)), targets.selectExpr("console", "id", "true is_target")])
+        .groupBy("console", "id")
+        .agg(F.count("*").alias("n_rows"), F.min("delivered_on").alias("first_seen"), F.max("is_target").alias("found"))
+    )
+    return counted.where("NOT found").selectExpr(
         f"'{relation}' AS relation", "console", "string(id) AS missing_id", "n_rows", "first_seen"
     )
 
