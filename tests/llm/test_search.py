@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import corpus, prose, with_clashes
 from tests.support import assert_rows, frame, rows_of
-from trophylake.llm import search
+from trophylake.llm import block_max_index, search
 from trophylake.llm.block_max_index import BlockMaxIndex
 from trophylake.llm.frames import read_table
 from trophylake.llm.queries import similar_documents
@@ -50,6 +50,27 @@ def test_pruning_skips_most_documents_and_loses_none_of_the_best():
     assert np.mean(n_scored) < 600
 
 
+@pytest.mark.parametrize("long_cells", [0, 5_000, 1 << 24])
+def test_batches_of_queries_rank_exactly_where_single_precision_would_tie(monkeypatch, long_cells):
+    monkeypatch.setattr(block_max_index, "_LONG_CELLS", long_cells)
+    monkeypatch.setattr(block_max_index, "_BATCH_QUERIES", 7)
+    chance = np.random.default_rng(2)
+    holds = np.tile(chance.random((50, 300)) < 2 / np.arange(2, 302), (10, 1))
+    impacts = holds * (1 + chance.random(holds.shape) * 1e-7)
+    index = BlockMaxIndex(Lists.of_sizes(np.nonzero(holds)[1], holds.sum(axis=1)), impacts[holds], np.arange(500))
+    queries = Lists.of_arrays([*map(np.flatnonzero, holds[:20]), np.array([9, 1, 9, 1, 9]), np.zeros(0, int)])
+    weights = 1 + chance.random(len(queries.values))
+    rankings = index.top_k_of_each(queries, weights, np.zeros(len(queries)), 5)
+    for terms, own, ranking in zip(queries, Lists(weights, queries.offsets), rankings, strict=True):
+        units = np.ceil(impacts[:, terms] * own / block_max_index.SCORE_UNIT).sum(axis=1)
+        best = [doc for doc in np.argsort(-units, kind="stable")[:5] if units[doc]]
+        assert ranking.docs.tolist() == best
+        assert ranking.scores.tolist() == (units[best] * block_max_index.SCORE_UNIT).tolist()
+        floors = np.array([min(ranking.scores, default=0), 1e6])
+        reached, missed = index.top_k_of_each(Lists.of_arrays([terms] * 2), np.tile(own, 2), floors, 5)
+        assert (reached.docs.tolist(), missed.n_scored) == (best, 0)
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("task_terms", [400, 8_000_000])
 def test_any_sharding_ranks_like_scoring_everything(spark, monkeypatch, task_terms):

@@ -5,8 +5,12 @@ maxima of the posting blocks around it add up to the k-th best score found so fa
 all documents of the shard at once, as array arithmetic, in place of moving one cursor per term. Short
 lists are cheaper to read than to bound, so they are read. Long lists, which hold most of a query's postings,
 are known by their block maxima and opened only at the documents that pass.
+
+Queries are taken in batches, whose block bounds are one matrix product. Pruning is done in single
+precision; the few documents that rounding leaves in reach of the best are then scored exactly.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +21,16 @@ from trophylake.llm.words import Lists, ranges
 # documents tie in whichever shards they lie.
 SCORE_UNIT = 2.0**-30
 
-# A list is long if it names more than this share of the shard's documents.
-_LONG_SHARE = 1 / 6
-_BLOCK_DOCS = 8
+# A list is long if it names more than this share of the shard's documents, as far as the cells suffice.
+_LONG_SHARE = 1 / 20
+_LONG_CELLS = 1 << 24
+# A block ends after so many documents, or the postings of so many average ones: long ones need tight bounds.
+_BLOCK_DOCS = 3
+_BLOCK_MEAN_DOCS = 2
 _BLOCK_POSTINGS = 8
+_POSTINGS_AT_ONCE = 1 << 18
+_BATCH_QUERIES = 256
+_BATCH_CELLS = 1 << 21
 
 
 class Ranking(NamedTuple):
@@ -32,76 +42,155 @@ class Ranking(NamedTuple):
 class _ShortLists:
     """Lists of ``(document, impact)``, padded to whole blocks because those are copied faster than postings."""
 
-    def __init__(self, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> None:
+    def __init__(self, sizes: np.ndarray, n_docs: int) -> None:
         self._n_blocks = -(-sizes // _BLOCK_POSTINGS)
         self._first_block = np.cumsum(self._n_blocks) - self._n_blocks
-        shape, slots = (self._n_blocks.sum(), _BLOCK_POSTINGS), ranges(self._first_block * _BLOCK_POSTINGS, sizes)
-        self._docs, self._impacts = np.zeros(shape, docs.dtype), np.zeros(shape)
+        self._ends, shape = self._first_block * _BLOCK_POSTINGS, (self._n_blocks.sum(), _BLOCK_POSTINGS)
+        self._docs, self._impacts = np.zeros(shape, np.min_scalar_type(n_docs)), np.zeros(shape, np.float32)
+
+    def extend(self, lists: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> None:
+        """Give each of the distinct ``lists`` so many more postings."""
+        slots = ranges(self._ends[lists], sizes)
         self._docs.put(slots, docs)
         self._impacts.put(slots, impacts)
+        self._ends[lists] += sizes
 
     def scores(self, lists: np.ndarray, weights: np.ndarray, n_docs: int) -> np.ndarray:
         """What ``lists`` add to the score of every document."""
-        blocks = ranges(self._first_block[lists], self._n_blocks[lists])
+        scores, n_blocks = np.zeros(n_docs, np.float32), self._n_blocks[lists]
+        blocks = ranges(self._first_block[lists], n_blocks)
         shares = self._impacts.take(blocks, axis=0).ravel()
-        shares *= np.repeat(weights, self._n_blocks[lists] * _BLOCK_POSTINGS)
-        return np.bincount(self._docs.take(blocks, axis=0).ravel(), np.ceil(shares, out=shares), n_docs)
+        shares *= np.repeat(weights.astype(np.float32), n_blocks * _BLOCK_POSTINGS)
+        np.add.at(scores, self._docs.take(blocks, axis=0).ravel(), shares)
+        return scores
 
 
 class _LongLists:
     """Lists that can be opened at any document, with their maximum for each block of documents."""
 
-    def __init__(self, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray, n_docs: int) -> None:
-        self._impacts = np.zeros((n_docs, len(sizes)))
-        self._impacts[docs, np.repeat(np.arange(len(sizes)), sizes)] = impacts
-        blocks = self._impacts.reshape(n_docs // _BLOCK_DOCS, _BLOCK_DOCS, len(sizes))
-        self._maxima = np.ascontiguousarray(blocks.max(axis=1).T, np.float32)
+    def __init__(self, impacts: np.ndarray, block_starts: np.ndarray) -> None:
+        self._impacts = impacts
+        self._maxima = np.stack([block.max(axis=0, initial=0) for block in np.split(impacts, block_starts[1:])]).T
 
-    def bounds(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The most that ``lists`` can add to the score of each document, with room for all rounding."""
-        sums = (weights.astype(np.float32) @ self._maxima.take(lists, axis=0)).astype(float)
-        return np.repeat(sums * (1 + (len(lists) + 4) * 2.0**-23) + len(lists), _BLOCK_DOCS)
+    def bounds(self, weights: np.ndarray) -> np.ndarray:
+        """For each row of ``weights``, the most that the lists can add to a score in each block."""
+        return weights @ self._maxima
 
-    def scores(self, lists: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """What ``lists`` add to the scores of ``docs``."""
-        return np.ceil(self._impacts.take(docs, axis=0).take(lists, axis=1) * weights).sum(axis=1)
+    def scores(self, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What the lists add to the scores of ``docs``."""
+        return self._impacts.take(docs, axis=0) @ weights
 
 
 class BlockMaxIndex:
     def __init__(self, doc_terms: Lists, impacts: np.ndarray, tie_order: np.ndarray) -> None:
         """Index each document's distinct terms. Of equal scores, the lower ``tie_order`` ranks first."""
         self._tie_order = tie_order
-        self._n_slots = -(-len(doc_terms) // _BLOCK_DOCS) * _BLOCK_DOCS
+        self._n_docs = len(doc_terms)
         self._terms, n_postings = np.unique(doc_terms.values, return_counts=True)
-        is_long = n_postings > _LONG_SHARE * len(doc_terms)
-        by_term, in_long = np.argsort(doc_terms.values).astype(np.int32), np.repeat(is_long, n_postings)
-        short, long, docs = by_term[~in_long], by_term[in_long], doc_terms.owners
-        self._short = _ShortLists(np.where(is_long, 0, n_postings), docs[short], impacts[short])
-        self._long = _LongLists(n_postings[is_long], docs[long], impacts[long], self._n_slots)
-        self._long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        self._doc_lists, self._impacts = Lists(np.empty(len(impacts), np.int32), doc_terms.offsets), impacts
+
+        long = np.flatnonzero(n_postings > _LONG_SHARE * self._n_docs)
+        long = long[np.argsort(-n_postings[long])][: _LONG_CELLS // max(self._n_docs, 1)]
+        self._n_long, self._long_number = len(long), np.full(len(n_postings), -1, np.int32)
+        self._long_number[long] = np.arange(len(long))
+
+        self._short = _ShortLists(np.where(self._long_number < 0, n_postings, 0), self._n_docs)
+        matrix = np.zeros((self._n_docs, len(long)), np.float32)
+        for start in range(0, len(impacts), _POSTINGS_AT_ONCE):
+            self._file_postings(doc_terms, start, min(start + _POSTINGS_AT_ONCE, len(impacts)), matrix)
+        room = np.maximum(doc_terms.sizes * self._n_docs / max(_BLOCK_MEAN_DOCS * len(impacts), 1), 1 / _BLOCK_DOCS)
+        blocks = np.floor(np.cumsum(room) - room)
+        _, block_starts, self._block_of = np.unique(blocks, return_index=True, return_inverse=True)
+        self._long = _LongLists(matrix, block_starts)
+
+    def _file_postings(self, doc_terms: Lists, start: int, end: int, matrix: np.ndarray) -> None:
+        piece = Lists(doc_terms.values[start:end], np.clip(doc_terms.offsets, start, end) - start)
+        by_term, (terms, sizes) = np.argsort(piece.values), np.unique(piece.values, return_counts=True)
+        lists = np.searchsorted(self._terms, terms)
+        self._doc_lists.values[start + by_term] = np.repeat(lists, sizes)
+        docs, impacts = piece.owners[by_term], self._impacts[start + by_term]
+        is_short, numbers = self._long_number[lists] < 0, np.repeat(self._long_number[lists], sizes)
+        in_long = numbers >= 0
+        matrix[docs[in_long], numbers[in_long]] = impacts[in_long]
+        self._short.extend(lists[is_short], sizes[is_short], docs[~in_long], impacts[~in_long])
 
     def top_k(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Ranking:
         """The ``k`` documents with the highest sum of weight times impact, among those that hold a term."""
+        return next(self.top_k_of_each(Lists.of_arrays([terms]), weights, np.zeros(1), k))
+
+    def top_k_of_each(self, queries: Lists, weights: np.ndarray, floors: np.ndarray, k: int) -> Iterator[Ranking]:
+        """The :meth:`top_k` of each list of terms. Documents that score below the query's floor may be left out."""
+        n_at_once = max(1, min(_BATCH_QUERIES, _BATCH_CELLS // max(self._n_docs // _BLOCK_DOCS, self._n_long, 1)))
+        for first in range(0, len(queries), n_at_once):
+            offsets = queries.offsets[first : first + n_at_once + 1]
+            own = slice(offsets[0], offsets[-1])
+            batch = Lists(queries.values[own], offsets - offsets[0])
+            yield from self._search(batch, weights[own] / SCORE_UNIT, floors[first : first + n_at_once] / SCORE_UNIT, k)
+
+    def _search(self, queries: Lists, weights: np.ndarray, floors: np.ndarray, k: int) -> Iterator[Ranking]:
+        terms, places = np.unique(queries.values, return_inverse=True)
         found = np.searchsorted(self._terms, terms)
         is_known = found < len(self._terms)
         is_known[is_known] = self._terms[found[is_known]] == terms[is_known]
-        lists, weights = found[is_known], weights[is_known] / SCORE_UNIT
-        known_part = self._short.scores(lists, weights, self._n_slots)
-
-        numbers = self._long_number[lists]
-        lists, weights = numbers[numbers >= 0], weights[numbers >= 0]
-        bounds = known_part + self._long.bounds(lists, weights)
-
+        asked, weights = Lists(found[places], queries.offsets).where(is_known[places]), weights[is_known[places]]
+
+        numbers, long_weights = self._long_number[asked.values], np.zeros((len(asked), self._n_long), np.float32)
+        is_long = numbers >= 0
+        np.add.at(long_weights, (asked.owners[is_long], numbers[is_long]), weights[is_long].astype(np.float32))
+        place_of = np.zeros(len(self._terms), np.min_scalar_type(asked.sizes.max()))
+        batch = zip(asked, Lists(weights, asked.offsets), long_weights, self._long.bounds(long_weights), floors)
+        for lists, own, own_long, block_bounds, floor in batch:
+            known_part = self._short.scores(lists, own, self._n_docs)
+            bounds = known_part + block_bounds.take(self._block_of)
+            docs, n_scored = self._contenders(known_part, bounds, own_long, len(lists), floor, k)
+            scores = self._exact_scores(lists, own, docs, place_of)
+            top = np.lexsort((self._tie_order[docs], -scores))[:k]
+            yield Ranking(docs[top], scores[top] * SCORE_UNIT, n_scored)
+
+    def _contenders(
+        self, known_part: np.ndarray, bounds: np.ndarray, long_weights: np.ndarray, n_terms: int, floor: float, k: int
+    ) -> tuple[np.ndarray, int]:
+        """The documents that may be among the best ``k``, and at how many the long lists were opened."""
+        best, scores, n_scored, threshold = np.zeros(0, np.intp), np.zeros(0, np.float32), 0, _lowered(floor, n_terms)
         # The most promising documents go first, so that the threshold rises early.
-        docs, best, scores, n_scored = _promising(bounds, 4 * k), np.zeros(0, np.intp), np.zeros(0), 0
+        pivots = np.flatnonzero(bounds >= threshold)
+        docs = pivots[_promising(bounds[pivots], 4 * k)]
         while len(docs):
-            full = known_part[docs] + self._long.scores(lists, weights, docs)
-            best, scores = np.append(best, docs[full > 0]), np.append(scores, full[full > 0])
-            top = np.lexsort((self._tie_order[best], -scores))[:k]
-            best, scores, n_scored, bounds[docs] = best[top], scores[top], n_scored + len(docs), 0
-            pivots = np.flatnonzero(bounds >= (scores[-1] if len(best) == k else 1))
+            best = np.concatenate([best, docs])
+            scores = np.concatenate([scores, known_part[docs] + self._long.scores(long_weights, docs)])
+            n_scored, bounds[docs] = n_scored + len(docs), 0
+            if len(scores) >= k:
+                threshold = max(threshold, _lowered(np.partition(scores, -k)[-k], n_terms))
+            best, scores = best[scores >= threshold], scores[scores >= threshold]
+            pivots = np.flatnonzero(bounds >= threshold)
             docs = pivots[_promising(bounds[pivots], 4 * n_scored)]
-        return Ranking(best, scores * SCORE_UNIT, n_scored)
+        return best, n_scored
+
+    def _exact_scores(
+        self, lists: np.ndarray, weights: np.ndarray, docs: np.ndarray, place_of: np.ndarray
+    ) -> np.ndarray:
+        """The scores of ``docs`` in whole units. ``place_of`` is working space: a zero for each list."""
+        scores = np.zeros(len(docs))
+        if not len(docs):
+            return scores
+        starts, ends = self._doc_lists.offsets[docs], self._doc_lists.offsets[docs + 1]
+        held = Lists.of_arrays([self._doc_lists.values[start:end] for start, end in zip(starts, ends)])
+        # A query may name a term more than once; each turn takes one mention of every term.
+        while len(lists):
+            place_of[lists] = numbers = np.arange(1, len(lists) + 1)
+            places, is_left = place_of.take(held.values), place_of[lists] != numbers
+            hits = np.flatnonzero(places > 0)
+            owners = np.repeat(np.arange(len(docs)), np.diff(np.searchsorted(hits, held.offsets)))
+            impacts = self._impacts.take(hits + (starts - held.offsets[:-1]).take(owners))
+            scores += np.bincount(owners, np.ceil(weights.take(places.take(hits) - 1) * impacts), len(docs))
+            place_of[lists] = 0
+            lists, weights = lists[is_left], weights[is_left]
+        return scores
+
+
+def _lowered(score: float, n_terms: int) -> np.float32:
+    """A positive threshold that leaves room for all rounding, both in ``score`` and in a rival's."""
+    return np.float32(max(score * (1 - (n_terms + 8) * 2.0**-22) - n_terms, 2.0**-126))
 
 
 def _promising(bounds: np.ndarray, n_wanted: int) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Documents are dealt into shards of bounded size, and each task indexes and searches one. Document
 frequencies and the mean length are those of the whole corpus, so scores from different shards compare, and
-merging the shards' best ``k`` gives exactly what one index would.
+merging the shards' best ``k`` gives exactly what one index would. A part of the shards is searched first.
+The k-th score found there is a floor under the final one, so the other shards can skip nearly every document.
 """
 
 import math
@@ -26,6 +27,8 @@ _SLICES_PER_COUNT = 16
 _PIECES_PER_SHARD = 16
 _PARCEL_TERMS = 500_000
 _MERGE_FAN_IN = 64
+_SEARCHED_FIRST = 1 / 16
+_RANKINGS = "query_id long, doc_ids array<long>, scores array<double>"
 
 
 def _bags(batches: Iterable[pa.RecordBatch]) -> tuple[Lists, np.ndarray]:
@@ -75,15 +78,18 @@ def _index_shard(docs: pa.Table, k1: float, b: float, mean_length: float) -> tup
     """The shard's index, and the id of each of its documents. Working arrays cover a few documents at a time."""
     # Documents of like length have like impacts, which keeps the block maxima tight.
     by_length = pc.sort_indices(pc.binary_length(docs["text"])).to_numpy()
-    pieces = []
+    values, sizes, impacts = [], [], []
     for rows in np.array_split(by_length, min(len(docs), _PIECES_PER_SHARD)):
         own, counts = _bags(bounded_slices(docs.take(rows).to_batches()))
         damping = k1 * (1 - b + b * np.bincount(own.owners, counts, len(own)) / mean_length)
-        pieces.append((own.values, own.sizes, counts * (k1 + 1) / (counts + damping[own.owners])))
-    values, sizes, impacts = map(np.concatenate, zip(*pieces))
-    pieces.clear()
+        values.append(own.values)
+        sizes.append(own.sizes)
+        impacts.append(counts * (k1 + 1) / (counts + damping[own.owners]))
+    # One at a time, so that only one of them is ever held twice.
+    values = np.concatenate(values)
+    impacts = np.concatenate(impacts)
     ids = docs["doc_id"].to_numpy()[by_length]
-    return BlockMaxIndex(Lists.of_sizes(values, sizes), impacts, ids), ids
+    return BlockMaxIndex(Lists.of_sizes(values, np.concatenate(sizes)), impacts, ids), ids
 
 
 def _search_shard(docs: pa.Table, parcels: pa.Table, k: int, k1: float, b: float, mean_length: float) -> pa.Table:
@@ -93,8 +99,8 @@ def _search_shard(docs: pa.Table, parcels: pa.Table, k: int, k1: float, b: float
         for parcel in parcels["parcel"]:
             queries = pq.ParquetFile(parcel.as_buffer()).read(use_threads=False)
             query_ids += queries["query_id"].to_pylist()
-            for query_terms, weights in zip(Lists.from_arrow(queries["terms"]), Lists.from_arrow(queries["weights"])):
-                ranking = index.top_k(query_terms, weights, k)
+            query_terms, weights = Lists.from_arrow(queries["terms"]), Lists.from_arrow(queries["weights"])
+            for ranking in index.top_k_of_each(query_terms, weights.values, queries["floor"].to_numpy(), k):
                 doc_ids.append(ids[ranking.docs])
                 scores.append(ranking.scores)
     return pa.table(
@@ -151,15 +157,29 @@ def bm25_top_k(
     _, n_docs, length = statistics.where("term IS NULL").first() or (None, 0, 0)
     weighted = materialize(_weighted_queries(queries, statistics, n_docs))
 
-    n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(length / task_terms))
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(n_cores, math.ceil(length / task_terms))
     n_blocks = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 1) / task_terms)
     shards = docs.withColumn("shard", _one_of(n_shards, "doc_id")).withColumn("block", _each_of(n_blocks))
-    parcels = weighted.mapInArrow(partial(_pack_queries, parcel_terms=min(task_terms, _PARCEL_TERMS)), "parcel binary")
-    blocks = parcels.withColumn("shard", _each_of(n_shards)).withColumn("block", _one_of(n_blocks, "parcel"))
+    pack = partial(_pack_queries, parcel_terms=min(task_terms, _PARCEL_TERMS))
     search = partial(_search_shard, k=k, k1=k1, b=b, mean_length=length / max(n_docs, 1))
-    found = (
-        shards.groupBy("shard", "block")
-        .cogroup(blocks.groupBy("shard", "block"))
-        .applyInArrow(lambda own, asked: search(own, asked), "query_id long, doc_ids array<long>, scores array<double>")
-    )
-    return _merge(found.where(F.size("scores") > 0), n_shards, k)
+
+    def rankings(first: int, last: int, floored: DataFrame) -> DataFrame:
+        parcels = floored.mapInArrow(pack, "parcel binary").withColumn("block", _one_of(n_blocks, "parcel"))
+        blocks = parcels.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        return (
+            shards.where(F.col("shard").between(first, last))
+            .groupBy("shard", "block")
+            .cogroup(blocks.groupBy("shard", "block"))
+            .applyInArrow(lambda own, asked: search(own, asked), _RANKINGS)
+            .where(F.size("scores") > 0)
+        )
+
+    n_first = max(n_cores, int(n_shards * _SEARCHED_FIRST))
+    found = rankings(0, n_first - 1, weighted.withColumn("floor", F.lit(0.0)))
+    if n_first < n_shards:
+        found = materialize(found)
+        floors = _merge(found, n_first, k).where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+        floored = weighted.join(floors, "query_id", "left").fillna({"floor": 0.0})
+        found = found.union(rankings(n_first, n_shards - 1, floored))
+    return _merge(found, n_shards, k)
