@@ -23,3 +23,7 @@ def test_genres_are_the_same_however_many_words_are_broadcast(spark, monkeypatch
     result = genres.predict_genres(games, definitions)
     assert_rows(result.select("gameid", "predicted_genre"), known.items())
     assert not re.search(SHUFFLED_SCORES, physical_plan(result))
+
+
+def test_the_scorecard_shuffles_no_scores_by_genre(spark, small_landing):
+    assert not re.search(SHUFFLED_SCORES, physical_plan(scorecard.model_scorecard(spark, small_landing)))
