@@ -17,6 +17,7 @@ from trophylake.plans.gold import (
     gold_fact_achievement,
     gold_layer_run,
 )
+from trophylake.plans.latest_only import fact_latest_dimensions
 from trophylake.plans.silver import RULES
 from trophylake.quality import timeliness
 from trophylake.quality.keys import orphan_reference_audit
@@ -85,6 +86,12 @@ def test_each_file_of_the_fact_holds_one_month_even_after_shuffled_joins(spark,
     assert len(set(files)) == len(files)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_labels_of_players_are_not_carried_through_other_lookups(spark, small_landing):
+    last_join = re.search(".*Join.*", physical_plan(fact_latest_dimensions(spark, small_landing)))
+    assert "player_key" in last_join[0]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_fits_of_a_player_to_all_tastes_are_never_shuffled(spark, written_plans):
     owned = spark.range(40).selectExpr("string(id % 2) AS console", "id div 4 AS playerid", "id % 7 AS gameid")

@@ -35,13 +35,15 @@ LATEST_ONLY_RULES: Mapping[Export, Rule] = {
     export: partial(clean_latest, export) for export in (GAMES, ACHIEVEMENTS, PLAYERS, LIBRARIES)
 }
 
-# What the labelled fact shows of each dimension, after the key that leads there.
+# What the labelled fact shows of each dimension, after the key that leads there. A join leaves equal labels side by
+# side, where they compress well in the next shuffle; so the dimensions go from coarse to fine, and players last.
 _LABELS = {
-    "dim_players": ("player_key", "playerid", "nickname", "country"),
+    "dim_prices": ("price_key", "price"),
     "dim_games": ("game_key", "title AS game_title"),
     "dim_achievement": ("achievement_key", "achievementid", "title AS achievement_title"),
-    "dim_prices": ("price_key", "price"),
+    "dim_players": ("player_key", "playerid", "nickname", "country"),
 }
+_LABEL_ORDER = ("playerid", "nickname", "country", "game_title", "achievementid", "achievement_title", "price")
 
 
 def fact_latest_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,4 +52,4 @@ def fact_latest_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = spark.table(f"gold.{FACT}")
     for view, (key, *labels) in _LABELS.items():
         facts = lookup(facts, spark.table(f"gold.{view}").selectExpr(key, *labels), [key]).drop(key)
-    return facts
+    return facts.select(*facts.drop(*_LABEL_ORDER).columns, *_LABEL_ORDER)
