@@ -16,6 +16,7 @@ from trophylake.plans.gold import (
     fact_loss_reconciliation,
     gold_fact_achievement,
     gold_layer_run,
+    monthly_fact_summary,
 )
 from trophylake.plans.latest_only import fact_latest_dimensions
 from trophylake.plans.silver import RULES
@@ -127,3 +128,8 @@ def test_the_fact_looks_up_players_before_achievements_widen_its_rows(spark, sma
 
 def test_the_sizes_of_the_views_are_counted_in_bitmaps(spark, small_landing):
     assert "partial_bitmap_construct_agg" in physical_plan(gold_layer_run(spark, small_landing))
+
+
+def test_the_monthly_summary_shuffles_no_row_per_fact(spark, small_landing):
+    gold_fact_achievement(spark, small_landing)
+    assert not re.search("Exchange.*(fact_key|player_key)", physical_plan(monthly_fact_summary(spark)))

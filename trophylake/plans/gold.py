@@ -288,7 +288,7 @@ def monthly_fact_summary(spark: SparkSession) -> DataFrame:
     summary = priced.groupBy(*month).agg(*map(F.expr, totals))
     # Several distinct counts in one aggregate would copy every fact once for each.
     for key, name in (("fact_key", "n_history_rows"), ("player_key", "n_player_keys")):
-        summary = summary.join(rows.groupBy(*month).agg(F.count_distinct(key).alias(name)), month, "left")
+        summary = summary.join(key_counts(rows, month, key).selectExpr(*month, f"n_keys AS {name}"), month, "left")
     counts = ["n_facts", "n_history_rows", "n_player_keys", "n_game_keys"]
     return summary.select(*month, *counts, F.col("price_total").cast("decimal(22, 2)"))
 
