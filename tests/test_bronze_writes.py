@@ -34,3 +34,9 @@ def test_a_load_keeps_files_open_and_takes_more_quarters_than_files(warehouse, t
     stored = warehouse.table(HISTORY.bronze).selectExpr("playerid", "string(add_months(delivery_quarter, 1))")
     assert_rows(stored, records)
     assert write_settings == [("40", "0", "Asia/Tokyo")]
+
+
+def test_an_append_keeps_files_open(warehouse, raw, write_settings):
+    for drop_no in (1, 2):
+        bronze.append_drop(warehouse, raw, HISTORY, drop_no)
+    assert write_settings == [("40", "0", "Asia/Tokyo")] * 2

@@ -43,7 +43,8 @@ def load_export(warehouse: Warehouse, raw: RawZone, export: Export) -> ExportSca
 
 def append_records(warehouse: Warehouse, records: DataFrame, export: Export, load_id: str | int) -> bool:
     """Add records with lineage to an export's bronze table; return False if it has had this load."""
-    return warehouse.append(export.bronze, with_delivery_day(with_key(records, export)), load_id, BRONZE_LAYOUT)
+    rows = with_open_files(with_delivery_day(with_key(records, export)), _OPEN_QUARTERS)
+    return warehouse.append(export.bronze, rows, load_id, BRONZE_LAYOUT, **_WRITE_OPTIONS)
 
 
 def append_drop(warehouse: Warehouse, drop: RawZone, export: Export, drop_no: int) -> bool:
