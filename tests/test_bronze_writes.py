@@ -40,3 +40,8 @@ def test_an_append_keeps_files_open(warehouse, raw, write_settings):
     for drop_no in (1, 2):
         bronze.append_drop(warehouse, raw, HISTORY, drop_no)
     assert write_settings == [("40", "0", "Asia/Tokyo")] * 2
+
+
+def test_loads_that_run_together_all_keep_files_open(warehouse, raw, write_settings):
+    bronze.run_bronze(warehouse, raw)
+    assert write_settings == [("40", "0", "Asia/Tokyo")] * 6
