@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_rows, write_csv
 from trophylake.plans import bronze
+from trophylake.runtime import build_session
 from trophylake.sources.csv_exports import RawZone
 from trophylake.sources.exports import HISTORY
 from trophylake.sources.warehouse import Warehouse
@@ -45,3 +46,9 @@ def test_an_append_keeps_files_open(warehouse, raw, write_settings):
 def test_loads_that_run_together_all_keep_files_open(warehouse, raw, write_settings):
     bronze.run_bronze(warehouse, raw)
     assert write_settings == [("40", "0", "Asia/Tokyo")] * 6
+
+
+def test_a_load_works_in_a_session_that_was_joined_with_other_startup_settings(warehouse, raw):
+    build_session("trophylake-tests", settings={"spark.task.maxFailures": "5"})
+    bronze.load_export(warehouse, raw, HISTORY)
+    assert warehouse.exists(HISTORY.bronze)
