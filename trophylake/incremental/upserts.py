@@ -19,6 +19,7 @@ from trophylake.entities.reader import GAMES_TABLE, PLAYERS_TABLE, UNLOCKS_TABLE
 from trophylake.entities.unlocks import earliest_reports, unlock_reports
 from trophylake.incremental.batches import backfill
 from trophylake.operators.joins import lookup
+from trophylake.operators.screening import screen
 from trophylake.sources.ledger import Ledger
 from trophylake.sources.merged_table import MergedTable
 from trophylake.sources.records import Records
@@ -44,8 +45,8 @@ class UpsertTable:
     def retract(self, day: date, records: DataFrame) -> None:
         """Work out the keys that the delivery of ``day`` mentions anew, from all the other ``records``."""
         keys = self.read(records.where(F.col("delivered_on") == day)).select(self.table.key).distinct()
-        others = self.combine(self.read(records.where(F.col("delivered_on") != day)))
-        self.table.replace_keys(keys, lookup(others, keys, self.table.key, "semi"))
+        others = screen(self.read(records.where(F.col("delivered_on") != day)), keys, self.table.key).possible
+        self.table.replace_keys(keys, lookup(self.combine(others), keys, self.table.key, "semi"))
 
     def rows(self) -> DataFrame:
         return self.table.rows().drop(*self.hidden)
