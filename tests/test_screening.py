@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, frame, physical_plan, rows_of
 from trophylake.incremental.upserts import unlock_table
 from trophylake.operators import screening
+from trophylake.sources.erased_players import mark_players
 from trophylake.sources.exports import HISTORY
 from trophylake.sources.records import landed_schema
 
@@ -21,6 +22,15 @@ def test_every_match_passes_however_full_the_screen_is(spark, monkeypatch, n_wor
     assert_rows(rows, possible + unmatched)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_rows_of_other_players_are_not_shuffled_for_an_erasure(spark):
+    marks = [("a", "07", True), ("a", "07", True), ("b", "7", False), ("a", None, False), (None, "7", False)]
+    rows = frame(spark, "console string, playerid string", [row[:2] for row in marks])
+    marked = mark_players(rows, frame(spark, "console string, playerid long", [("a", 7)]))
+    assert "LeftAnti, BuildRight" in physical_plan(marked)
+    assert_rows(marked, marks)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_retraction_folds_only_the_reports_that_it_may_concern(spark, warehouse, written_plans):
     sound, faulty = date(2024, 6, 3), date(2024, 7, 1)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from trophylake.functions.parsing import read_integer
 from trophylake.operators.joins import salted_lookup
+from trophylake.operators.rows import stack
+from trophylake.operators.screening import screen
 from trophylake.sources.warehouse import Warehouse
 
 ERASED_PLAYERS = "privacy.erased_players"
@@ -34,7 +36,8 @@ def mark_players(rows: DataFrame, players: DataFrame) -> DataFrame:
     marked = rows.withColumn("is_removed", F.lit(False))
     for console, player in player_columns(rows):
         named = marked.withColumns(dict(zip(key, (F.col(console), read_integer(F.col(player).cast("string"))))))
-        found = salted_lookup(named, listed, key, how="left")
+        possible, unmatched = screen(named, listed, key)
+        found = stack([salted_lookup(possible, listed, key, how="left"), unmatched])
         marked = found.withColumn("is_removed", F.expr("is_removed OR _is_listed IS TRUE")).drop(*listed.columns)
     return marked
 
