@@ -145,3 +145,23 @@ def largest_task_share(rows: DataFrame) -> float:
 def physical_plan(result: DataFrame) -> str:
     """The plan as it stands: the final one if ``result`` has been collected."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_metric(result: DataFrame, operator: str, metric: str) -> int:
+    """Collect ``result``, and add up a metric over the operators of one class in its final plan."""
+
+    def total(node: object) -> int:
+        name, children = node.getClass().getSimpleName(), node.children()
+        if name == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name == operator else 0
+        return own + sum(total(children.apply(number)) for number in range(children.size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    return plan_metric(result, "ShuffleExchangeExec", "shuffleRecordsWritten")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan, shuffled_rows
 from trophylake.models import genres, scorecard
 
 SHUFFLED_SCORES = r"Exchange hashpartitioning\([^)]*gameid[^)]* genre#"
@@ -27,3 +27,16 @@ def test_genres_are_the_same_however_many_words_are_broadcast(spark, monkeypatch
 
 def test_the_scorecard_shuffles_no_scores_by_genre(spark, small_landing):
     assert not re.search(SHUFFLED_SCORES, physical_plan(scorecard.model_scorecard(spark, small_landing)))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_stray_genres_do_not_push_common_words_into_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(genres, "_BROADCAST_WEIGHTS", 400)
+    # Made up for the test: 20 usual genres that share ten words, and 150 misspelt ones of one game each.
+    games = spark.range(550).selectExpr(
+        "'a' AS console", "id AS gameid", "array(if(id < 400, 'usual ' || (id div 20), 'stray ' || id)) AS genres"
+    )
+    definitions = games.selectExpr(
+        "console", "gameid", "if(gameid < 400, 'a b c d e f g h i j', '') AS title", "'' AS description"
+    )
+    assert shuffled_rows(genres.predict_genres(games, definitions)) < 2 * genres.game_words(definitions).count()

@@ -46,14 +46,21 @@ def word_weights(training: DataFrame) -> DataFrame:
     return lookup(counts, totals, ["genre"]).select("word", "genre", weight.alias("weight"))
 
 
+def _common_words(examples: DataFrame, weights: DataFrame) -> DataFrame:
+    """The commonest words whose weights fit a broadcast. A stray genre takes room only for the words that it has."""
+    n_weights = weights.groupBy("word").agg(F.count("*").alias("n_weights"))
+    order = [F.desc("count"), "word"]
+    commonest = examples.groupBy("word").count().join(n_weights, "word").orderBy(*order).limit(_BROADCAST_WEIGHTS)
+    filled = commonest.withColumn("n_taken", F.sum("n_weights").over(Window.orderBy(*order)))
+    return filled.where(F.col("n_taken") <= _BROADCAST_WEIGHTS).select("word")
+
+
 def _with_evidence(examples: DataFrame, weights: DataFrame) -> DataFrame:
     """Each word of a game once for every ``genre`` that it has a ``weight`` for, partitioned by game.
 
     Common words speak for nearly every genre, so they are multiplied only after the last shuffle.
     """
-    n_words = _BROADCAST_WEIGHTS // max(weights.select("genre").distinct().count(), 1)
-    commonest = examples.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n_words)
-    common = F.broadcast(checkpoint(commonest.select("word")))
+    common = F.broadcast(checkpoint(_common_words(examples, weights)))
     common_weights = weights.join(common, "word", "semi").toDF("word", "common_genre", "common_weight")
     return (
         lookup(examples.join(common, "word", "anti"), weights, ["word"], "left")
