@@ -133,3 +133,12 @@ def test_the_sizes_of_the_views_are_counted_in_bitmaps(spark, small_landing):
 def test_the_monthly_summary_shuffles_no_row_per_fact(spark, small_landing):
     gold_fact_achievement(spark, small_landing)
     assert not re.search("Exchange.*(fact_key|player_key)", physical_plan(monthly_fact_summary(spark)))
+
+
+def test_repeated_snapshots_drop_out_without_a_shuffle_of_their_own(spark):
+    days = spark.range(270).selectExpr("id % 90 AS number")
+    snapshots = days.selectExpr("1 AS key", "date_from_unix_date(number) AS day", "number div 40 AS price")
+    versions = validity_intervals(snapshots, ["key"], "day", "price")
+    assert physical_plan(versions).count("Exchange") == 2
+    periods = versions.selectExpr("price", "unix_date(start_date) AS first", "unix_date(end_date) AS last", "previous")
+    assert rows_of(periods) == [(0, 0, 39, None), (1, 40, 79, 0), (2, 80, None, 1)]
