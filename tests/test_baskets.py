@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_metric
 from trophylake.operators.baskets import frequent_pairs, similar_baskets
 
 
@@ -56,3 +56,18 @@ def test_no_similar_pair_is_missed(rows, baskets, threshold, min_size, tile_bask
     ]
     assert expected
     assert_rows(similar_baskets(rows, threshold, min_size, tile_baskets), expected)
+
+
+def test_pairs_that_meet_by_chance_never_enter_a_hash_table(spark):
+    # Each basket is a row or a column of a grid, so no two items meet twice, but for the two of one more basket.
+    grid = spark.range(3_600).selectExpr("'a' AS scope", "explode(array(id % 60, 60 + id div 60)) basket", "id AS item")
+    pairs = frequent_pairs(grid.union(spark.range(2).selectExpr("'a'", "-1L", "id + 100")), 2)
+    n_meetings = 120 * 60 * 59 // 2
+    assert plan_metric(pairs, "HashAggregateExec", "numOutputRows") < n_meetings / 5
+    assert_rows(pairs, [("a", 100, 101, 2, 3, 3)])
+
+
+def test_items_with_too_many_partners_to_sort_at_once_are_counted_in_parts(rows, monkeypatch):
+    expected = frequent_pairs(rows, 5).collect()
+    monkeypatch.setattr("trophylake.operators.baskets._SALT_PARTNERS", 200)
+    assert_rows(frequent_pairs(rows, 5), expected)

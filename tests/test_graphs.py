@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_rows, frame, plain, rows_of, smallest_connected
 from trophylake.analytics.co_ownership import game_communities
 from trophylake.analytics.networks import game_flow_rank
+from trophylake.operators import graphs
 from trophylake.operators.graphs import communities, connected_components, page_rank
 
 EDGES = "scope string, source long, target long, weight long"
@@ -90,3 +91,15 @@ def test_game_communities_are_connected_and_have_the_stated_modularity(spark, me
 @pytest.mark.parametrize("job", [game_flow_rank, game_communities])
 def test_no_records_make_no_graph(spark, empty_landing, job):
     assert rows_of(job(spark, empty_landing)) == []
+
+
+def test_the_arcs_of_a_hub_are_spread_over_short_lists(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_LIST_ARCS", 50)
+    edges = frame(spark, EDGES, [("a", 0, leaf, 1) for leaf in range(1, 501)])
+    nodes = spark.range(501).selectExpr(
+        "'a' AS scope", "id AS node", "if(id = 0, 500, 1) AS degree", "degree AS strength", "1000D AS total"
+    )
+    lists = [row.arcs for row in graphs._arc_lists(edges, nodes).where("neighbour = 0").collect()]
+    assert len(lists) == 10
+    assert max(map(len, lists)) < 100
+    assert sorted(arc.node for arcs in lists for arc in arcs) == list(range(501))

@@ -17,29 +17,30 @@ _BASKET = ("scope", "basket")
 _ITEM = ("scope", "item")
 _BASKET_PAIR = ("scope", "a", "b", "size_a", "size_b")
 _MASK_BITS = 62
+# About the most partners of one item that are sorted together.
+_SALT_PARTNERS = 2_000_000
 
 
 def frequent_pairs(rows: DataFrame, min_count: int, tile_items: int = 256, salt_rows: int = 100_000) -> DataFrame:
     """The pairs ``item_a < item_b`` that ``min_count`` baskets share, with ``n_both``, ``n_a`` and ``n_b``.
 
-    * Items in fewer than ``min_count`` baskets can't be in such a pair and are left out first.
     * Such a pair also occurs outside the ``min_count - 1`` largest baskets. Those propose no partners;
       they become one bit of each item's ``mask``, and their share of a count is read from the masks.
-    * Other baskets are cut into tiles of about ``tile_items``. Each item takes its partners along as
-      short arrays to one task, or to one per ``salt_rows`` baskets if it is popular, and they are
-      counted there. Pairs that are too rare never leave that task.
+    * Other baskets are cut into tiles of about ``tile_items``. Those with several tiles first lose the
+      items that are in fewer than ``min_count`` baskets, which can't be in such a pair.
+    * Each item takes its partners along as short arrays to one task, or to one per ``salt_rows`` baskets
+      if it is popular, and they are counted there. Pairs that are too rare never leave that task.
     """
-    members = checkpoint(_with_basket_role(rows, min(min_count - 1, _MASK_BITS), tile_items))
+    members = _with_basket_role(rows, min(min_count - 1, _MASK_BITS), tile_items)
+    tiles = checkpoint(_gathered(members.withColumn("tile", F.expr("pmod(xxhash64(item), n_tiles)"))))
+    n_salts = f"ceil(greatest(count(*) / {salt_rows}, sum(if(bit IS NULL, size, 0)) / {_SALT_PARTNERS})) AS n_salts"
     items = checkpoint(
-        members.groupBy(*_ITEM)
-        .agg(F.count("*").alias("n"), F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask"))
+        _spread(tiles)
+        .groupBy(*_ITEM)
+        .agg(F.count("*").alias("n"), F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask"), F.expr(n_salts))
         .where(f"n >= {min_count}")
     )
-    # An item that is counted in one task needs there all that the largest baskets can't supply.
-    needs = items.selectExpr(
-        *_ITEM, f"ceil(n / {salt_rows}) AS n_salts", f"if(n_salts = 1, {min_count} - bit_count(mask), 1) AS need"
-    )
-    pairs = _count_partners(_partner_lists(lookup(members.where("bit IS NULL"), needs, _ITEM)))
+    pairs = _count_partners(_partner_lists(tiles.where("bit IS NULL"), items), items, min_count)
     for side in "ab":
         facts = items.selectExpr("scope", f"item AS item_{side}", f"n AS n_{side}", f"mask AS mask_{side}")
         pairs = lookup(pairs, facts, ["scope", f"item_{side}"])
@@ -49,42 +50,68 @@ def frequent_pairs(rows: DataFrame, min_count: int, tile_items: int = 256, salt_
 
 
 def _with_basket_role(rows: DataFrame, n_largest: int, tile_items: int) -> DataFrame:
-    """Add the basket's number of tiles and, if it is among its scope's largest, its ``bit``."""
+    """Add the basket's ``size``, its number of tiles and, if it is among its scope's largest, its ``bit``."""
     sizes = rows.groupBy(*_BASKET).agg(F.count("*").alias("size"))
     by_size = Window.partitionBy("scope").orderBy(F.desc("size"), "basket")
     largest = sizes.select(*_BASKET, F.row_number().over(by_size).alias("bit")).where(f"bit <= {n_largest}")
     roles = sizes.join(largest, list(_BASKET), "left").withColumn("n_tiles", F.ceil(F.col("size") / tile_items))
-    return lookup(rows, roles.drop("size"), _BASKET)
+    return lookup(rows, roles, _BASKET)
+
+
+def _gathered(members: DataFrame) -> DataFrame:
+    """One row per tile, with its ``items`` in ascending order."""
+    return members.groupBy(*members.drop("item").columns).agg(F.expr("sort_array(collect_list(item)) AS items"))
+
+
+def _spread(tiles: DataFrame) -> DataFrame:
+    return tiles.withColumn("item", F.explode("items")).drop("items")
 
 
-def _partner_lists(members: DataFrame) -> DataFrame:
+def _partner_lists(tiles: DataFrame, items: DataFrame) -> DataFrame:
     """For each member and each tile of its basket, the tile's greater items as ``partners``."""
-    tiles = members.groupBy(*_BASKET, "n_tiles", F.expr("pmod(xxhash64(item), n_tiles) AS tile")).agg(
-        F.collect_list(F.struct("item", "n_salts", "need")).alias("members")
+    large = checkpoint(_gathered(lookup(_spread(tiles.where("n_tiles > 1")), items, _ITEM, "semi")))
+    within = (
+        tiles.where("n_tiles = 1")
+        .unionByName(large)
+        .selectExpr(*_BASKET, "items", "posexplode(items) AS (place, item)")
+        .selectExpr(*_BASKET, "item", "slice(items, place + 2, size(items)) AS partners")
     )
-    visitors = tiles.selectExpr(*_BASKET, "n_tiles", "explode(sequence(0, n_tiles - 1)) AS tile", "members")
-    hosts = tiles.selectExpr(*_BASKET, "n_tiles", "tile", "members.item AS hosted")
-    return (
-        visitors.join(hosts, [*_BASKET, "n_tiles", "tile"])
-        .select(*_BASKET, "hosted", F.inline("members"))
-        .selectExpr(
-            *_ITEM,
-            "need",
-            "pmod(xxhash64(basket), n_salts) AS salt",
-            "filter(hosted, other -> other > item) AS partners",
-        )
+    visitors = large.selectExpr(*_BASKET, "explode(array_remove(sequence(0, n_tiles - 1), tile)) AS tile", "items")
+    across = (
+        visitors.repartition(shuffle_partitions(tiles.sparkSession), *_BASKET, "tile")
+        .join(large.selectExpr(*_BASKET, "tile", "items AS hosted"), [*_BASKET, "tile"])
+        .selectExpr(*_BASKET, "hosted", "explode(items) AS item")
+        .selectExpr(*_BASKET, "item", "filter(hosted, other -> other > item) AS partners")
     )
+    return within.union(across)
+
 
+def _count_partners(partner_lists: DataFrame, items: DataFrame, min_count: int) -> DataFrame:
+    """The pairs that the lists hold often enough, ``n_counted`` times, if the largest baskets supply the rest.
 
-def _count_partners(partner_lists: DataFrame) -> DataFrame:
+    Among an item's sorted partners, one that comes ``run`` times or more stands ``run - 1`` places later again.
+    Only those are counted, which spares a hash table of all the pairs that meet once or twice by chance.
+    """
+    n_tasks, part = shuffle_partitions(items.sparkSession), [*_ITEM, "salt"]
+    popular = F.broadcast(items.where("n_salts > 1").select(*_ITEM, "n_salts"))
+    needs = items.withColumn("need", F.expr(f"greatest({min_count} - bit_count(mask), 1)")).selectExpr(
+        *_ITEM, "explode(sequence(0, n_salts - 1)) AS salt", "need", "if(n_salts = 1, need, 1) AS run"
+    )
+    with_later = "inline(arrays_zip(partners, slice(partners, run, size(partners)))) AS (item_b, later)"
     return (
-        partner_lists.repartition(shuffle_partitions(partner_lists.sparkSession), *_ITEM, "salt")
-        .withColumn("item_b", F.explode("partners"))
-        .groupBy(*_ITEM, "salt", "need", "item_b")
+        partner_lists.join(popular, list(_ITEM), "left")
+        .selectExpr(*_ITEM, "pmod(xxhash64(basket), coalesce(n_salts, 1)) AS salt", "partners")
+        .repartition(n_tasks, *part)
+        .groupBy(*part)
+        .agg(F.expr("sort_array(flatten(collect_list(partners))) AS partners"))
+        .join(needs.repartition(n_tasks, *part).hint("shuffle_hash"), part)
+        .selectExpr(*part, "need", "run", with_later)
+        .where("item_b = later")
+        .groupBy(*part, "need", "run", "item_b")
         .count()
-        .where("count >= need")
-        .groupBy("scope", F.col("item").alias("item_a"), "item_b")
-        .agg(F.sum("count").alias("n_counted"))
+        .groupBy("scope", F.col("item").alias("item_a"), "item_b", "need")
+        .agg(F.expr("sum(count + run - 1) AS n_counted"))
+        .where("n_counted >= need")
     )
 
 

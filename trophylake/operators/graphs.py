@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Edges are rows ``(scope, source, target)``, with a ``weight`` where it matters; each scope is a graph
-of its own. No neighbourhood is ever collected: a hub's edges are folded by partial aggregation and
-split in joins. State is checkpointed between passes, and only a count or a residual is collected.
+of its own. No hub's neighbourhood is ever held whole: its edges are folded by partial aggregation and
+split in joins and lists. State is checkpointed between passes, and only a count or a residual is collected.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from trophylake.runtime import checkpoint, shuffle_partitions
 
 _NODE = ("scope", "node")
 _MAX_SWEEPS = 200
+# About the most arcs that one row lists.
+_LIST_ARCS = 10_000
 
 
 def _at(end: str, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -106,23 +108,39 @@ def page_rank(
 
 def modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
     """The ``modularity`` per scope of the division ``(scope, node, community)`` of an undirected graph."""
-    arcs = lookup(_both_ways(edges), members.select(*_NODE, "community"), _NODE)
-    arcs = lookup(arcs, _at("neighbour", members, "community AS other"), ["scope", "neighbour"])
+    for end in ("source", "target"):
+        edges = lookup(edges, _at(end, members, f"community AS at_{end}"), ["scope", end])
+    ends = "stack(2, at_source, at_target, at_target, at_source) AS (community, other)"
     return (
-        arcs.groupBy("scope", "community")
+        edges.selectExpr("scope", ends, "weight")
+        .groupBy("scope", "community")
         .agg(F.expr("double(sum(weight)) AS volume"), F.expr("sum(if(community = other, weight, 0)) AS inside"))
         .groupBy("scope")
         .agg(F.expr("sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2) AS modularity"))
     )
 
 
-def _best_moves(members: DataFrame, arcs: DataFrame) -> DataFrame:
+def _arc_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``arcs`` that reach each ``neighbour``, so that a sweep joins a row per node in place of one per arc."""
+    # A weightless arc to itself lets a node keep its label.
+    arcs = lookup(_both_ways(edges).union(nodes.selectExpr(*_NODE, "node", "0")), nodes, _NODE)
+    hubs = _at("neighbour", nodes.where(f"degree > {_LIST_ARCS}"), f"ceil(degree / {_LIST_ARCS}) AS n_lists")
+    return (
+        arcs.join(F.broadcast(hubs), ["scope", "neighbour"], "left")
+        .groupBy("scope", "neighbour", "total", F.expr("pmod(xxhash64(node), coalesce(n_lists, 1)) AS list_no"))
+        .agg(F.collect_list(F.struct("node", "strength", "weight")).alias("arcs"))
+        .drop("list_no")
+    )
+
+
+def _best_moves(members: DataFrame, arc_lists: DataFrame) -> DataFrame:
     """Each node's ``label``, the ``best`` of those that its arcs reach, and the ``gain`` in modularity from it."""
     volumes = members.groupBy("scope", "label").agg(F.sum("strength").alias("volume"))
     offers = _at("neighbour", lookup(members, volumes, ["scope", "label"]), "label", "volume")
     worth = "2 * (pull - strength * ((volume - if(is_own, strength, 0)) / total)) / total"
     return (
-        lookup(arcs, offers, ["scope", "neighbour"])
+        lookup(arc_lists, offers, ["scope", "neighbour"])
+        .select("scope", "neighbour", "total", "label", "volume", F.inline("arcs"))
         .groupBy(*_NODE, "strength", "total", "label", "volume")
         .agg(F.sum("weight").alias("pull"), F.expr("bool_or(node = neighbour) AS is_own"))
         .withColumn("worth", F.expr(worth))
@@ -137,15 +155,13 @@ def _best_moves(members: DataFrame, arcs: DataFrame) -> DataFrame:
 
 def _local_moves(edges: DataFrame, tolerance: float, moving_percent: int) -> DataFrame:
     """``(scope, node, strength, label)`` once moving gains little; every node starts with a label of its own."""
-    arcs = _both_ways(edges)
-    strengths = arcs.groupBy(*_NODE).agg(F.sum("weight").alias("strength"))
+    strengths = _both_ways(edges).groupBy(*_NODE).agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
     totals = strengths.groupBy("scope").agg(F.expr("double(sum(strength)) AS total"))
     nodes = checkpoint(lookup(strengths, totals, ["scope"]))
-    # A weightless arc to itself lets a node keep its label.
-    arcs = checkpoint(lookup(arcs.union(nodes.selectExpr(*_NODE, "node", "0")), nodes, _NODE))
+    arc_lists = checkpoint(_arc_lists(edges, nodes))
     members = nodes.selectExpr(*_NODE, "strength", "node AS label")
     for sweep in range(_MAX_SWEEPS):
-        moves = checkpoint(_best_moves(members, arcs))
+        moves = checkpoint(_best_moves(members, arc_lists))
         if moves.groupBy("scope").agg(F.sum("gain").alias("gain")).where(F.col("gain") > tolerance).isEmpty():
             return members
         may_move = f"pmod(xxhash64(node, {sweep}), 100) < {moving_percent}"
