@@ -1,12 +1,15 @@
 """Check the published star for what its readers take for granted, since no constraint enforces it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trophylake.functions.parsing import read_integer
+from trophylake.operators.distinct import key_counts
 from trophylake.operators.joins import in_force, lookup
 from trophylake.operators.rows import stack
+from trophylake.operators.screening import screen
 from trophylake.plans.gold import FACT, LISTS, VIEWS, Star, publish_scratch_star, published_star
+from trophylake.runtime import checkpoint
 
 _DIMENSION_KEYS = {view: key for view, key in VIEWS.items() if view.startswith("dim_")}
 # Each dimension's id, and how the fact reads it when it looks for a match.
@@ -21,17 +24,24 @@ _FOREIGN_KEYS = {
 }
 
 
-def _summary(rows: DataFrame, check: str, n_findings: Column) -> DataFrame:
-    checked = rows.groupBy("view_name", F.lit(check).alias("check_name"))
-    return checked.agg(F.count("*").alias("n_rows"), n_findings.alias("n_findings"))
+def _dimension_keys(star: Star) -> DataFrame:
+    return stack(
+        star[view].selectExpr(f"'{view}' AS view_name", f"'{key}' AS key_name", f"{key} AS key")
+        for view, key in _DIMENSION_KEYS.items()
+    )
+
+
+def _numbering(star: Star) -> DataFrame:
+    """The :func:`key_counts` of each dimension by ``is_positive``, which is null for rows without a key."""
+    keys = _dimension_keys(star).withColumn("is_positive", F.col("key") > 0).fillna(0, "key")
+    return key_counts(keys, ["view_name", "key_name", "is_positive"], "key")
 
 
 def _broken_numbering(star: Star) -> DataFrame:
-    keys = stack(
-        star[view].selectExpr(f"'{view}' AS view_name", f"{key} AS key") for view, key in _DIMENSION_KEYS.items()
-    )
-    repeated, skipped = F.count("*") - F.count_distinct("key"), F.max("key") - F.count_distinct("key")
-    return _summary(keys, "repeated_or_skipped_key", repeated + skipped)
+    n_keys = F.expr("sum(n_keys) FILTER (WHERE is_positive IS NOT NULL)")
+    repeated, skipped = F.sum("n_rows") - n_keys, F.expr("max(max_key) FILTER (WHERE is_positive IS NOT NULL)") - n_keys
+    checked = _numbering(star).groupBy("view_name", F.lit("repeated_or_skipped_key").alias("check_name"))
+    return checked.agg(F.sum("n_rows").alias("n_rows"), (repeated + skipped).alias("n_findings"))
 
 
 def _repeated_ids(star: Star) -> DataFrame:
@@ -39,31 +49,56 @@ def _repeated_ids(star: Star) -> DataFrame:
         star[view].select(F.lit(view).alias("view_name"), "console", read(column).cast("string").alias("id"))
         for view, (column, read) in _NATURAL_IDS.items()
     )
-    return _summary(ids, "repeated_natural_id", F.count("id") - F.count_distinct("console", "id"))
+    repeated = F.count("id") - F.count_distinct("console", "id")
+    checked = ids.groupBy("view_name", F.lit("repeated_natural_id").alias("check_name"))
+    return checked.agg(F.count("*").alias("n_rows"), repeated.alias("n_findings"))
 
 
-def _dangling_keys(star: Star) -> DataFrame:
+def _pointer_counts(star: Star, gapless: DataFrame) -> DataFrame:
+    """How often each view points to each key. All keys within a ``gapless`` dimension's range count as one."""
     pointers = stack(
         star[view].withColumn("view_name", F.lit(view)).unpivot("view_name", keys, "key_name", "key")
         for view, keys in _FOREIGN_KEYS.items()
     )
-    targets = stack(
-        star[view].selectExpr(f"'{key}' AS key_name", f"{key} AS key", "true AS is_known")
-        for view, key in _DIMENSION_KEYS.items()
-    )
     return (
-        pointers.groupBy("view_name", "key_name", "key")
+        pointers.join(gapless, "key_name", "left")
+        .withColumn("is_in_range", F.expr("key BETWEEN 1 AND max_key"))
+        .groupBy("view_name", "key_name", "is_in_range", F.expr("if(is_in_range, NULL, key) AS key"))
         .count()
+    )
+
+
+def _dangling_keys(star: Star) -> DataFrame:
+    """A dimension that is found to hold every key from 1 to its highest answers for these without a join."""
+    gapless = F.broadcast(_numbering(star).where("is_positive AND n_keys = max_key").select("key_name", "max_key"))
+    targets = (
+        _dimension_keys(star)
+        .join(gapless, "key_name", "left")
+        .where("max_key IS NULL OR key < 1")
+        .selectExpr("key_name", "key", "true AS is_known")
+    )
+    return (
+        _pointer_counts(star, gapless)
         .join(targets.distinct(), ["key_name", "key"], "left")
         .groupBy("view_name", F.expr("'dangling_' || key_name AS check_name"))
-        .agg(F.sum("count").alias("n_rows"), F.expr("sum(if(is_known, 0, count)) AS n_findings"))
+        .agg(F.sum("count").alias("n_rows"), F.expr("sum(if(is_in_range OR is_known, 0, count)) AS n_findings"))
     )
 
 
 def _prices_out_of_force(star: Star) -> DataFrame:
+    """Facts are joined one by one only to the prices that weren't in force on their first or last fact's day."""
     periods = star["dim_prices"].select("price_key", "start_date", "end_date")
-    priced = lookup(star[FACT], periods, ["price_key"]).withColumn("view_name", F.lit(FACT))
-    return _summary(priced, "price_not_in_force", F.count_if(~in_force("date_acquired")))
+    uses = star[FACT].groupBy("price_key").agg(
+        F.count("*").alias("n"), F.min("date_acquired").alias("first_day"), F.max("date_acquired").alias("last_day")
+    )
+    used = checkpoint(lookup(uses, periods, ["price_key"]))
+    overrun = used.where(~in_force("first_day") | ~in_force("last_day")).select(periods.columns)
+    suspects = lookup(screen(star[FACT], overrun, ["price_key"]).possible, overrun, ["price_key"])
+    return (
+        stack([used.select("n"), suspects.select((~in_force("date_acquired")).alias("is_finding"))])
+        .groupBy(F.lit(FACT).alias("view_name"), F.lit("price_not_in_force").alias("check_name"))
+        .agg(F.sum("n").alias("n_rows"), F.count_if("is_finding").alias("n_findings"))
+    )
 
 
 def audit_star(star: Star) -> DataFrame:
