@@ -1,8 +1,10 @@
 """Bronze loads stream their rows into files, because one task may have to read a very large CSV file."""
 
+import re
+
 import pytest
 
-from tests.support import assert_rows, write_csv
+from tests.support import assert_rows, physical_plan, write_csv
 from trophylake.plans import bronze
 from trophylake.runtime import build_session
 from trophylake.sources.csv_exports import RawZone
@@ -52,3 +54,9 @@ def test_a_load_works_in_a_session_that_was_joined_with_other_startup_settings(w
     build_session("trophylake-tests", settings={"spark.task.maxFailures": "5"})
     bronze.load_export(warehouse, raw, HISTORY)
     assert warehouse.exists(HISTORY.bronze)
+
+
+def test_the_report_holds_the_keys_of_one_table_at_a_time_and_nothing_beside_them(warehouse, raw):
+    plan = physical_plan(bronze.run_bronze(warehouse, raw))
+    bare_keys = r"Exchange.*\n.*HashAggregate\(keys=\[source_folder#\d+, unique_\w+#\d+\], functions=\[\]"
+    assert len(re.findall(bare_keys, plan)) == 6

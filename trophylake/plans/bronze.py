@@ -71,7 +71,6 @@ def bronze_report(warehouse: Warehouse) -> DataFrame:
             f"'{export.table}' AS table_name",
             "source_folder",
             "ingestion_timestamp",
-            f"{export.key_column} AS key",
             f"{export.id_column} IS NULL AS lacks_id",
         )
         for export in EXPORTS
@@ -79,11 +78,17 @@ def bronze_report(warehouse: Warehouse) -> DataFrame:
     group = ["table_name", "source_folder"]
     counts = stored.groupBy(*group).agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("key").alias("n_keys"),
         F.count_if("lacks_id").alias("n_null_ids"),
+        F.count_distinct("ingestion_timestamp").alias("n_load_times"),
     )
-    load_times = stored.groupBy(*group).agg(F.count_distinct("ingestion_timestamp").alias("n_load_times"))
-    return counts.join(load_times, group)
+    # Keys are counted apart and table by table, so a task holds one table's keys and no label or counter with them.
+    keys = stack(
+        warehouse.table(export.bronze)
+        .groupBy("source_folder")
+        .agg(F.lit(export.table).alias("table_name"), F.count_distinct(export.key_column).alias("n_keys"))
+        for export in EXPORTS
+    )
+    return counts.join(keys, group).select(*group, "n_rows", "n_keys", "n_null_ids", "n_load_times")
 
 
 def load_report(warehouse: Warehouse, export: Export, scan: ExportScan, **filled: str) -> DataFrame:
